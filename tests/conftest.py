@@ -10,6 +10,16 @@ from wirekind.sources.store import TableStore
 
 pytest.register_assert_rewrite("tests.support")
 
+# The tests spend their time on planning and compiling, not on rows.
+_MANY_SMALL_QUERIES = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.leafNodeDefaultParallelism": "2",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -21,6 +31,7 @@ def spark() -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         # No result may depend on the session's zone, so the tests use one that is not even whole hours from UTC.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
+        .config(map=_MANY_SMALL_QUERIES)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

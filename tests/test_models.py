@@ -123,7 +123,7 @@ def test_the_search_prefers_the_kernel_that_fits(spark, rings):
 @pytest.mark.parametrize(("trainer", "setting"), [(FOREST, FEW_TREES), (SVM, NARROW_KERNEL)], ids=["forest", "svm"])
 def test_cross_validation_never_sees_the_fold_it_predicts(rings, trainer, setting):
     noise = rings.limit(120).selectExpr("* EXCEPT (label)", "string(pmod(hash(frame_number), 2)) AS label")
-    summary = cross_validate(replace(trainer, folds=3), setting, noise).collect()
+    summary = cross_validate(trainer, setting, noise, folds=3).collect()
     assert [(row.folds, row.mean_score < 0.65) for row in summary] == [(3, True)] * 3
 
 

@@ -43,7 +43,7 @@ def export_flows(
     decoded = Decoded.of(captures).staged()
     has_ports = f"CASE ip_proto WHEN {TCP} THEN tcp_srcport WHEN {UDP} THEN udp_srcport END IS NOT NULL"
     audit = write_audit(audit_captures(decoded.rows, flow_packets=has_ports), f"{output}/audit").require_packets(strict)
-    flows = (flow_meter_features if full else packet_flows)(decoded.frames(), idle_seconds, drop_repeats=False)
+    flows = (flow_meter_features if full else packet_flows)(decoded.frames(), idle_seconds)
     return Export(write_csv(flows.withColumnRenamed("source_file", "source_pcap"), f"{output}/flows"), audit)
 
 

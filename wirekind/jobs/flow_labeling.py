@@ -26,10 +26,10 @@ class LabelledFlows:
     """A scan of the written CSV, and how many rows labelling kept and lost."""
 
     rows: DataFrame
-    total_rows: int
-    kept_rows: int
-    removed_rows: int
-    invalid_mac_rows: int
+    total_rows: int = 0
+    kept_rows: int = 0
+    removed_rows: int = 0
+    invalid_mac_rows: int = 0
 
 
 @dataclass(frozen=True)

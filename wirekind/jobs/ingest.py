@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from wirekind import scratch
 from wirekind.jobs.decode import Decoded
 from wirekind.jobs.export import PACKETS
+from wirekind.operators.joins import join_lookup
 from wirekind.sources.store import Table, TableStore
 
 LOADED_CAPTURES = Table("captures", schema="source_file string, load_no int, packets bigint, damaged boolean")
@@ -17,8 +18,10 @@ def load_new_captures(captures: DataFrame, store: TableStore) -> int:
     a load that was stopped can simply be run again.
     """
     with scratch.scope(), store.commit() as load:
-        new = captures.join(store.read(LOADED_CAPTURES), "source_file", "left_anti")
-        if not new.isEmpty():
+        # Names are compared first, so that the content of captures already loaded is not shuffled along.
+        names = captures.select("source_file").join(store.read(LOADED_CAPTURES), "source_file", "left_anti")
+        if not names.isEmpty():
+            new = join_lookup(captures, names, ["source_file"], "left_semi") if store.has(PACKETS) else captures
             decoded = Decoded.of(new).staged()
             record = decoded.audit().selectExpr(
                 "source_file", f"{load.number} AS load_no", "raw_rows AS packets", "status = 'bad' AS damaged"

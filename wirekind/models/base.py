@@ -76,7 +76,7 @@ class Trainer(Protocol):
     def fit(self, rows: DataFrame, setting: Setting, seed: int) -> Classifier:
         """Fit one setting on all of ``rows``."""
 
-    def cross_predict(self, rows: DataFrame, settings: Sequence[Setting], seed: int) -> DataFrame:
+    def cross_predict(self, rows: DataFrame, folds: int, settings: Sequence[Setting], seed: int) -> DataFrame:
         """Predict each ``fold`` by each setting's fit on the other folds, as ``FOLD_CONFUSION_SCHEMA``."""
 
 

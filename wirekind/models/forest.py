@@ -16,7 +16,6 @@ from wirekind.models.base import FOLD_CONFUSION_SCHEMA, Classifier, run_concurre
 from wirekind.operators.classes import balanced_weights, class_sizes, with_class_values
 from wirekind.operators.features import feature_array
 from wirekind.schema import FEATURES
-from wirekind.scratch import stage
 from wirekind.sources.tables import small_table
 
 # The default search: the values of each parameter, and how many combinations are drawn. None means no limit.
@@ -43,7 +42,7 @@ SMALL_FOREST_SPACE = {
 _MLLIB_MAX_DEPTH = 30
 
 # Each task sends a histogram per open node. Below about this many rows, that costs more than it saves.
-_MIN_ROWS_PER_TASK = 20_000
+_MIN_ROWS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -128,17 +127,17 @@ class ForestTrainer:
     def fit(self, rows: DataFrame, setting: ForestSetting = ForestSetting(), seed: int = 42) -> ForestModel:
         return self._grow(*self._instances(rows), setting, seed)
 
-    def cross_predict(self, rows: DataFrame, settings: Sequence[ForestSetting], seed: int) -> DataFrame:
+    def cross_predict(self, rows: DataFrame, folds: int, settings: Sequence[ForestSetting], seed: int) -> DataFrame:
         spark = rows.sparkSession
-        folds = range(self.folds)
-        inputs = run_concurrently(spark, lambda k: self._instances(rows.where(f"fold != {k}")), folds, self.parallelism)
+        others = [rows.where(f"fold != {fold}") for fold in range(folds)]
+        inputs = run_concurrently(spark, self._instances, others, self.parallelism)
 
         def confusion(trial: tuple[tuple[int, ForestSetting], int]) -> list[tuple]:
             (setting_no, setting), fold = trial
             scored = self._grow(*inputs[fold], setting, seed).score(rows.where(f"fold = {fold}"))
             return [(setting_no, fold, *cell) for cell in scored.groupBy("label", "predicted").count().collect()]
 
-        trials = run_concurrently(spark, confusion, product(enumerate(settings, 1), folds), self.parallelism)
+        trials = run_concurrently(spark, confusion, product(enumerate(settings, 1), range(folds)), self.parallelism)
         return small_table(spark, [cell for cells in trials for cell in cells], FOLD_CONFUSION_SCHEMA)
 
     def _instances(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -154,7 +153,7 @@ class ForestTrainer:
             .selectExpr("_vector", "_class", "_weight")
             .withMetadata("_class", {"ml_attr": {"type": "nominal", "num_vals": max(2, len(sizes))}})
         )
-        return stage(instances).coalesce(math.ceil(sum(sizes.values()) / _MIN_ROWS_PER_TASK)), list(sizes)
+        return instances.coalesce(math.ceil(sum(sizes.values()) / _MIN_ROWS_PER_TASK)), list(sizes)
 
     def _grow(self, instances: DataFrame, classes: list[str], setting: ForestSetting, seed: int) -> ForestModel:
         estimator = RandomForestClassifier(

@@ -60,7 +60,8 @@ def tune(trainer: Trainer, rows: DataFrame, seed: int = 42, key: Sequence[str] =
     if not settings:
         raise ValueError("The search has no setting to try.")
     folded = stage(stratified_folds(rows, trainer.folds, seed, key))
-    scores = summary_metrics(trainer.cross_predict(folded, settings, seed), ["setting_no", "fold"]).collect()
+    confusion = trainer.cross_predict(folded, trainer.folds, settings, seed)
+    scores = summary_metrics(confusion, ["setting_no", "fold"]).collect()
     macro_f1 = {(row.setting_no, row.fold): row.macro_f1 for row in scores}
     trials = [
         Trial(setting, [macro_f1[setting_no, fold] for fold in range(trainer.folds)])
@@ -70,7 +71,7 @@ def tune(trainer: Trainer, rows: DataFrame, seed: int = 42, key: Sequence[str] =
     return SearchResult(trainer, trials, best, trainer.fit(folded, best.setting, seed))
 
 
-def cross_validate(trainer: Trainer, setting: Setting, frames: DataFrame, seed: int = 42) -> DataFrame:
+def cross_validate(trainer: Trainer, setting: Setting, frames: DataFrame, folds: int = 5, seed: int = 42) -> DataFrame:
     """Macro F1, weighted F1 and accuracy of one setting on folds that follow capture order."""
-    folded = stage(ordered_folds(frames, trainer.folds))
-    return fold_summary(trainer.cross_predict(folded, [setting], seed))
+    folded = stage(ordered_folds(frames, folds))
+    return fold_summary(trainer.cross_predict(folded, folds, [setting], seed))

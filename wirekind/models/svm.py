@@ -147,10 +147,10 @@ class SvmTrainer:
         margins = instances.held_out_margins([(1, fold, fitted) for fold, fitted in enumerate(fold_models)])
         return replace(model, calibration=_calibrate(margins, len(model.classes)))
 
-    def cross_predict(self, rows: DataFrame, settings: Sequence[SvmSetting], seed: int) -> DataFrame:
+    def cross_predict(self, rows: DataFrame, folds: int, settings: Sequence[SvmSetting], seed: int) -> DataFrame:
         instances = _Instances(self, rows, "fold")
-        models = instances.fit(settings, range(self.folds), seed)
-        trials = product(range(1, len(settings) + 1), range(self.folds))
+        models = instances.fit(settings, range(folds), seed)
+        trials = product(range(1, len(settings) + 1), range(folds))
         return (
             instances.held_out_margins([(*trial, model) for trial, model in zip(trials, models, strict=True)])
             .selectExpr("*", f"array({', '.join(map(literal, instances.classes))}) AS classes")

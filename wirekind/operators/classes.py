@@ -1,16 +1,16 @@
 """Class sizes, and what follows from them: weights, indexes and balancing caps."""
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wirekind.errors import InputError
-from wirekind.functions.sql import quoted
-from wirekind.sources.tables import small_table
+from wirekind.functions.sql import exprs, literal, quoted
 
-# Tables with one row per class are collected and broadcast. A column with more values is no class column.
-MAX_CLASSES = 100_000
+# One entry per class is collected and sent to every task. A column with more values is no class column.
+MAX_CLASSES = 10_000
 
 
 def class_counts(rows: DataFrame, label: str = "label") -> DataFrame:
@@ -29,10 +29,14 @@ def class_sizes(rows: DataFrame, label: str = "label") -> dict[str, int]:
 
 
 def with_class_values(rows: DataFrame, values: Mapping[str, Sequence], schema: str, label: str = "label") -> DataFrame:
-    """Add the columns of ``schema``, taken for each row from its class's entry in ``values``."""
-    entries = [(name, *entry) for name, entry in values.items()]
-    table = small_table(rows.sparkSession, entries, f"{quoted(label)} {dict(rows.dtypes)[label]}, {schema}")
-    return rows.join(F.broadcast(table), label, "left")
+    """Add the columns of ``schema``, taken for each row from its class's entry in ``values``.
+
+    The entries become one constant in the plan, so no join is needed.
+    """
+    names = StructType.fromDDL(schema).names
+    table = json.dumps({name: dict(zip(names, entry, strict=True)) for name, entry in values.items()})
+    entry = f"try_element_at(from_json({literal(table)}, 'map<string, struct<{schema}>>'), {quoted(label)})"
+    return rows.selectExpr("*", f"{entry} AS _entry").selectExpr("* EXCEPT (_entry)", "_entry.*")
 
 
 def class_distribution(rows: DataFrame) -> DataFrame:
@@ -77,7 +81,7 @@ def balance_report(rows: DataFrame, methods: Sequence[str] = ("value", "all"), m
         .selectExpr("*", "min(packets) OVER () AS smallest")
         .selectExpr("label", "packets", f"stack({len(methods)}, {caps}) AS (method, cap)")
         .groupingSets([["method", "label"], ["method"]], "method", "label")
-        .agg(F.expr("sum(packets) AS rows_before"), F.expr("sum(least(packets, cap)) AS rows_after"))
+        .agg(*exprs("sum(packets) AS rows_before", "sum(least(packets, cap)) AS rows_after"))
         .selectExpr(
             "method",
             "coalesce(label, '') AS label",

@@ -25,10 +25,10 @@ _DIRECTIONS = {"fwd": "is_forward", "bwd": "NOT is_forward"}
 _ORDER = ("frame_time_epoch", "frame_number")
 
 
-def flow_meter_features(frames: DataFrame, idle_seconds: int = IDLE_SECONDS, drop_repeats: bool = True) -> DataFrame:
+def flow_meter_features(frames: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
     """The columns of ``packet_flows`` plus size, timing, flag, subflow, bulk, active and idle features."""
     kept = ["flag_bits", "tcp_window_size_value"]
-    sliced = flows.sliced_packets(flows.with_flag_bits(frames), idle_seconds, kept, drop_repeats)
+    sliced = flows.sliced_packets(flows.with_flag_bits(frames), idle_seconds, kept)
     packets = stage(_with_earlier_packets(stage(flows.with_flow(sliced, idle_seconds))))
     key = list(FLOW_KEY)
     bulks = _bulk_features(packets)

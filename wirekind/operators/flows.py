@@ -46,12 +46,11 @@ def with_conversation(frames: DataFrame) -> DataFrame:
     )
 
 
-def sliced_packets(
-    frames: DataFrame, idle_seconds: int = IDLE_SECONDS, keep: Sequence[str] = (), drop_repeats: bool = True
-) -> DataFrame:
+def sliced_packets(frames: DataFrame, idle_seconds: int = IDLE_SECONDS, keep: Sequence[str] = ()) -> DataFrame:
     """What flows need of each packet, with its time slice and the columns to ``keep``."""
     if idle_seconds < 1:
         raise ValueError("The idle gap must be at least one second.")
+    payload_len = f"if(ip_proto = {TCP}, tcp_len, try_subtract(udp_length, 8))"
     packets = with_conversation(frames).selectExpr(
         *CONVERSATION,
         "from_low",
@@ -59,13 +58,11 @@ def sliced_packets(
         "frame_time_epoch",
         "frame_len",
         "eth_src",
-        "ip_len",
-        f"if(ip_proto = {TCP}, tcp_len, try_subtract(udp_length, 8)) AS payload_len",
+        f"{payload_len} AS payload_len",
+        f"try_subtract(ip_len, {payload_len}) AS header_len",
         *keep,
     )
-    unique = packets.distinct() if drop_repeats else packets
-    sliced = unique.withColumn("time_slice", slice_start("frame_time_epoch", min(idle_seconds, SLICE_SECONDS)))
-    return sliced.selectExpr("*", "try_subtract(ip_len, payload_len) AS header_len")
+    return packets.withColumn("time_slice", slice_start("frame_time_epoch", min(idle_seconds, SLICE_SECONDS)))
 
 
 def packet_spans(packets: DataFrame) -> DataFrame:
@@ -131,16 +128,15 @@ def describe_flows(spans: DataFrame) -> DataFrame:
     )
 
 
-def packet_flows(frames: DataFrame, idle_seconds: int = IDLE_SECONDS, drop_repeats: bool = True) -> DataFrame:
-    """One row per flow, with its ends, duration, and the packets, bytes and byte rate of each direction."""
-    packets = sliced_packets(frames, idle_seconds, drop_repeats=drop_repeats)
-    return describe_flows(merge_spans(packet_spans(packets), idle_seconds))
+def packet_flows(frames: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
+    """One row per flow: its ends, its duration, and the traffic of each direction. Frames must not repeat."""
+    return describe_flows(merge_spans(packet_spans(sliced_packets(frames, idle_seconds)), idle_seconds))
 
 
 def with_flow(packets: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
     """Add to ``sliced_packets`` their flow's ``first_frame`` and ``src_mac``, ``is_forward`` and ``gap``.
 
-    ``gap`` is the seconds since the flow's previous packet, null for its first.
+    ``gap`` is the seconds since the flow's previous packet, null for its first. Repeated packets are kept once.
     """
     in_flow = f"OVER ({_PER_CONVERSATION}, flow_no ORDER BY time_slice)"
     slices = _with_flow_number(packet_spans(packets), idle_seconds).selectExpr(
@@ -151,7 +147,10 @@ def with_flow(packets: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame
     )
     in_slice = f"OVER ({_PER_CONVERSATION}, time_slice ORDER BY frame_time_epoch, frame_number)"
     return (
-        packets.selectExpr("*", f"lag(frame_time_epoch) {in_slice} AS previous_epoch")
+        packets.selectExpr(
+            "*", f"lag(frame_time_epoch) {in_slice} AS previous_epoch", f"lag(frame_number) {in_slice} AS previous"
+        )
+        .where("frame_number IS DISTINCT FROM previous")
         .join(slices, [*CONVERSATION, "time_slice"])
         .selectExpr(
             *packets.columns,
@@ -175,9 +174,9 @@ def flag_count(flag: str, among: str = "true") -> str:
 
 def flow_statistics(frames: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
     """Per flow: its sender, and statistics of packet sizes, gaps and TCP flags over both directions."""
-    packets = sliced_packets(with_flag_bits(frames), idle_seconds, keep=["flag_bits"])
+    packets = sliced_packets(frames, idle_seconds, keep=["tcp_flags"])
     return (
-        with_flow(packets, idle_seconds)
+        with_flag_bits(with_flow(packets, idle_seconds))
         .groupBy(*FLOW_KEY, "src_mac")
         .agg(
             *exprs(

@@ -4,7 +4,7 @@
 previous frame that passes the filter in use. Training filters on listed senders and scoring does not,
 so one packet can have two different displayed gaps.
 
-Redelivered frames count once. Pass ``drop_repeats=False`` to save a shuffle where there can be none.
+Redelivered frames count once; see ``repeats``.
 """
 
 from collections.abc import Mapping
@@ -19,32 +19,30 @@ from wirekind.operators.ordering import with_frame_block, with_previous
 IS_LABELLED = f"{IS_IPV4} AND label IS NOT NULL"
 
 
-def with_previous_frame(frames: DataFrame, values: Mapping[str, str], drop_repeats: bool = True) -> DataFrame:
+def with_previous_frame(frames: DataFrame, values: Mapping[str, str]) -> DataFrame:
     """Add the last non-null value of each SQL expression on the capture's earlier frames."""
     blocked = with_frame_block(frames)
-    return with_previous(blocked, ["source_file"], "frame_block", ["frame_number"], values, drop_repeats)
+    return with_previous(blocked, ["source_file"], "frame_block", ["frame_number"], values, drop_repeats=True)
 
 
-def displayed_packets(frames: DataFrame, displayed: str = IS_IPV4, drop_repeats: bool = True) -> DataFrame:
+def displayed_packets(frames: DataFrame, displayed: str = IS_IPV4) -> DataFrame:
     """The frames that meet the SQL condition ``displayed``, with both gaps."""
     previous = {"frame_time_delta": "frame_time_epoch", "frame_time_delta_displayed": _time_if(displayed)}
     return (
-        with_previous_frame(frames, previous, drop_repeats)
+        with_previous_frame(frames, previous)
         .where(displayed)
         .withColumns({name: seconds_since(name) for name in previous})
     )
 
 
-def labelled_packets(
-    frames: DataFrame, mapping: DataFrame, gaps_as_in_scoring: bool = False, drop_repeats: bool = True
-) -> DataFrame:
+def labelled_packets(frames: DataFrame, mapping: DataFrame, gaps_as_in_scoring: bool = False) -> DataFrame:
     """The IPv4 packets of listed senders, with ``label`` and both gaps and without the sender's MAC.
 
     With ``gaps_as_in_scoring`` the displayed gap also counts the IPv4 packets of unlisted senders.
     """
     labelled = with_label(frames, mapping).drop("mac", "eth_src")
     displayed = IS_IPV4 if gaps_as_in_scoring else IS_LABELLED
-    return displayed_packets(labelled, displayed, drop_repeats).where(IS_LABELLED)
+    return displayed_packets(labelled, displayed).where(IS_LABELLED)
 
 
 def displayed_gap_skew(frames: DataFrame, mapping: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from wirekind.functions.sql import quoted
+from wirekind.operators.execution import estimated_bytes
 from wirekind.scratch import stage
 
 # How many of the most frequent keys are salted. Any other key holds under a thousandth of the rows.
@@ -29,7 +31,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "i
 
 def fits_broadcast(table: DataFrame) -> bool:
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(table) <= limit
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
@@ -43,7 +45,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "i
     hot = F.broadcast(stage(hottest.orderBy(F.desc("_salts")).limit(HOT_KEYS)))
 
     salts = F.coalesce("_salts", F.lit(1))
-    content = F.xxhash64(*[f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, AtomicType)])
+    content = F.xxhash64(*[quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)])
     spread = rows.withColumn("_key", key).join(hot, "_key", "left").withColumn("_salt", F.pmod(content, salts))
     copies = (
         lookup.withColumn("_key", key)

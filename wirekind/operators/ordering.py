@@ -41,8 +41,7 @@ def with_previous(
 ) -> DataFrame:
     """Add, under each name in ``values``, that expression's last non-null value on the group's earlier rows.
 
-    ``drop_repeats`` keeps repeated rows once. Repeats cannot change how a block ends, so the summary
-    then reads only its own few columns of the input and does not wait for the de-duplication.
+    With ``drop_repeats``, rows that are equal in ``order`` are taken for copies and kept once.
     """
     keys = [*group, block]
     position = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
@@ -53,9 +52,11 @@ def with_previous(
         .selectExpr(*keys, *[f"last({name}, true) {_earlier(group, [block])} AS _{name}" for name in values])
         .where(" OR ".join(f"_{name} IS NOT NULL" for name in values))
     )
+    in_block = [f"last({value}, true) {_earlier(keys, order)} AS {name}" for name, value in values.items()]
+    is_repeat = f"{position} <=> lag({position}) OVER ({_sorted(keys, order)})" if drop_repeats else "false"
     return (
-        (rows.distinct() if drop_repeats else rows)
-        .selectExpr("*", *[f"last({v}, true) {_earlier(keys, order)} AS {name}" for name, v in values.items()])
+        rows.selectExpr("*", *in_block, f"{is_repeat} AS _is_repeat")
+        .where("NOT _is_repeat")
         .join(carries, keys, "left")
         .selectExpr(*map(quoted, rows.columns), *[f"coalesce({name}, _{name}) AS {name}" for name in values])
     )

@@ -7,6 +7,7 @@ and only the name of the protocol travels between frames.
 
 from pyspark.sql import DataFrame
 
+from wirekind.operators.execution import new_codegen_stage
 from wirekind.operators.flows import CONVERSATION, with_conversation
 from wirekind.operators.headers import decode_headers, header_at, number_at
 from wirekind.operators.ordering import with_frame_block, with_previous
@@ -48,7 +49,8 @@ _PORTS = ("tcp_srcport", "tcp_dstport", "udp_srcport", "udp_dstport")
 
 def reassembled_stacks(records: DataFrame) -> DataFrame:
     """Each frame's ``frame_protocols``, and whether its ``frame``, ``stream`` or ``datagram`` told the last part."""
-    frames = stage(with_frame_block(_judge_alone(decode_headers(records.where("frame_number IS NOT NULL")))))
+    decoded = new_codegen_stage(decode_headers(records.where("frame_number IS NOT NULL")))
+    frames = stage(with_frame_block(_judge_alone(decoded)))
     is_fragment = "coalesce(more_fragments = 1 OR fragment_offset > 0, false)"
     is_segment = f"NOT {is_fragment} AND tcp_srcport IS NOT NULL"
     others = frames.where(f"NOT {is_fragment} AND tcp_srcport IS NULL").selectExpr(
@@ -99,8 +101,8 @@ def _judge_alone(frames: DataFrame) -> DataFrame:
         return f"CASE carried WHEN {TCP} THEN {for_tcp} WHEN {UDP} THEN {for_udp} END"
 
     def by_signature(signatures: dict[str, str]) -> str:
-        cases = " ".join(rf"WHEN payload RLIKE r'(?s)\A(?:{start})' THEN '{name}'" for name, start in signatures.items())
-        return f"CASE {cases} END"
+        cases = [rf"WHEN payload RLIKE r'(?s)\A(?:{start})' THEN '{name}'" for name, start in signatures.items()]
+        return f"CASE {' '.join(cases)} END"
 
     def by_port(names: dict[int, str]) -> str:
         return f"coalesce({_name_of('to_port', names)}, {_name_of('from_port', names)})"

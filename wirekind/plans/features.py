@@ -53,22 +53,18 @@ def encode_packets(spark: SparkSession, folder: str) -> DataFrame:
 
 def packet_time_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """Measure each packet's gap to the previous frame of its capture, before and after the IPv4 filter."""
-    frames = inputs.delivered_frames(spark, folder).selectExpr(
-        *FRAME_KEY, "frame_time_epoch", "ip_src IS NOT NULL AS is_ipv4"
-    )
-    return gaps.displayed_packets(frames, "is_ipv4").selectExpr(*FRAME_KEY, *GAP_COLUMNS)
+    return gaps.displayed_packets(inputs.sortable_frames(spark, folder)).selectExpr(*FRAME_KEY, *GAP_COLUMNS)
 
 
 def scoring_features(spark: SparkSession, folder: str) -> DataFrame:
     """Build the context and the 28 features of every IPv4 packet."""
-    packets = gaps.displayed_packets(inputs.delivered_frames(spark, folder).drop("ip_dst"))
+    packets = gaps.displayed_packets(inputs.sortable_frames(spark, folder))
     return features.with_features(packets).selectExpr(*FRAME_KEY, *CONTEXT_COLUMNS, *FEATURES)
 
 
 def training_features(spark: SparkSession, folder: str) -> DataFrame:
     """Build the 28 features and the label of every packet from an inventoried device."""
-    frames = inputs.delivered_frames(spark, folder).drop("ip_dst")
-    packets = gaps.labelled_packets(frames, inputs.packet_mapping(spark, folder))
+    packets = gaps.labelled_packets(inputs.sortable_frames(spark, folder), inputs.packet_mapping(spark, folder))
     return features.with_features(packets).selectExpr(*FRAME_KEY, *FEATURES, "label")
 
 
@@ -91,12 +87,10 @@ def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def displayed_delta_skew(spark: SparkSession, folder: str) -> DataFrame:
     """Measure per class how much the displayed gap of the same packets differs between training and scoring."""
-    return gaps.displayed_gap_skew(inputs.delivered_frames(spark, folder), inputs.packet_mapping(spark, folder))
+    return gaps.displayed_gap_skew(inputs.sortable_frames(spark, folder), inputs.packet_mapping(spark, folder))
 
 
 def approx_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate per class the quantiles of packet size, time gap, TTL and TCP window."""
-    frames = inputs.delivered_frames(spark, folder).selectExpr(
-        *FRAME_KEY, *CONTEXT_COLUMNS, "frame_len", "ip_ttl", "tcp_window_size_value"
-    )
+    frames = inputs.sortable_frames(spark, folder)
     return estimate_quantiles(gaps.labelled_packets(frames, inputs.packet_mapping(spark, folder)))

@@ -7,6 +7,7 @@ from wirekind.jobs.decode import Decoded
 from wirekind.jobs.export import export_flows
 from wirekind.operators import flow_meter, flows
 from wirekind.operators.labeling import coverage_counts, with_flow_label
+from wirekind.operators.repeats import unique_frames
 from wirekind.plans import inputs
 from wirekind.scratch import new_folder
 from wirekind.sources.tables import read_table
@@ -14,12 +15,12 @@ from wirekind.sources.tables import read_table
 
 def packet_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Group packets into two-way flows with an idle timeout, and measure each direction."""
-    return flows.packet_flows(inputs.delivered_frames(spark, folder))
+    return flows.packet_flows(unique_frames(inputs.sortable_frames(spark, folder)))
 
 
 def flow_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Describe each flow's packet sizes, gaps and TCP flags, with its device class."""
-    statistics = flows.flow_statistics(inputs.delivered_frames(spark, folder))
+    statistics = flows.flow_statistics(inputs.sortable_frames(spark, folder))
     measures = statistics.drop(*flows.FLOW_KEY, "src_mac").columns
     labelled = with_flow_label(statistics, inputs.flow_mapping(spark, folder), label_column="label")
     return labelled.selectExpr(*flows.FLOW_KEY, "label", *measures)
@@ -32,8 +33,7 @@ def export_capture_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 def flow_meter_features(spark: SparkSession, folder: str) -> DataFrame:
     """Compute a flow meter's full feature set from captures: bulk rates, subflows, active and idle periods."""
-    frames = Decoded.of(inputs.captures(spark, folder)).staged().frames()
-    return flow_meter.flow_meter_features(frames, drop_repeats=False)
+    return flow_meter.flow_meter_features(Decoded.of(inputs.captures(spark, folder)).staged().frames())
 
 
 def label_flows(spark: SparkSession, folder: str) -> DataFrame:

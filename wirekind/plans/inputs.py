@@ -2,7 +2,8 @@
 
 ``frames``, ``model_outputs``, ``holdout_pairs`` and ``search_trials`` hold redelivered copies of rows. They
 are removed with ``distinct`` over the key and just the columns in use, after any filter: that shuffles the
-least, and copies already collapse before the shuffle, however many one row has.
+least, and copies already collapse before the shuffle, however many one row has. Steps that sort frames
+drop the copies themselves.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wirekind.operators.inventory import device_mapping
 from wirekind.operators.labeling import IS_IPV4
 from wirekind.operators.predictions import with_confidence
+from wirekind.operators.repeats import without_floods
 from wirekind.schema import FRAME_KEY, OUTPUT_KEY
 from wirekind.scratch import new_folder
 from wirekind.sources.captures import require_captures
@@ -27,6 +29,11 @@ def delivered_frames(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "frames").drop("arrived_at")
 
 
+def sortable_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """The frames, with no more copies than a sort can bear."""
+    return without_floods(delivered_frames(spark, folder))
+
+
 def ipv4_packets(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """Each IPv4 packet once, with its key and the given columns, or with all."""
     packets = delivered_frames(spark, folder).where(IS_IPV4)

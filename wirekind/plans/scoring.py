@@ -8,6 +8,7 @@ from wirekind.models.stored_forest import load_forest, load_forests
 from wirekind.operators import predictions
 from wirekind.operators.features import with_features
 from wirekind.operators.gaps import displayed_packets, labelled_packets
+from wirekind.operators.labeling import IS_IPV4
 from wirekind.operators.ordering import with_capture_position
 from wirekind.plans import inputs
 from wirekind.plans.inputs import MAIN_MODEL, MAIN_VERSION
@@ -25,7 +26,7 @@ def classify_captures(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_packets(spark: SparkSession, folder: str) -> DataFrame:
     """Classify every IPv4 packet with the stored forest, keeping its context and a running index."""
-    keys = inputs.ipv4_packets(spark, folder, "frame_len")
+    keys = inputs.delivered_frames(spark, folder).where(IS_IPV4).select(*FRAME_KEY).distinct()
     packets = with_capture_position(_packets(spark, folder), "sample_idx", counted=keys)
     return _predict(spark, folder, packets).selectExpr(
         *FRAME_KEY, f"'{MAIN_MODEL}' AS model_name", "sample_idx", "prediction", *CONTEXT_COLUMNS, "confidence"
@@ -40,7 +41,7 @@ def device_class_vote(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_model_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Score the labelled traffic with every stored version of the forest, to decide which to promote."""
-    frames = inputs.delivered_frames(spark, folder).drop("ip_dst")
+    frames = inputs.sortable_frames(spark, folder)
     packets = labelled_packets(frames, inputs.packet_mapping(spark, folder), gaps_as_in_scoring=True)
     versions = load_forests(read_table(spark, folder, "forest_trees"), MAIN_MODEL)
     return compare_versions(with_features(packets), versions, baseline=MAIN_VERSION)
@@ -77,7 +78,7 @@ def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _packets(spark: SparkSession, folder: str) -> DataFrame:
-    return displayed_packets(inputs.delivered_frames(spark, folder).drop("ip_dst"))
+    return displayed_packets(inputs.sortable_frames(spark, folder))
 
 
 def _predict(spark: SparkSession, folder: str, packets: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 -- Each packet that belongs to a flow, with that flow's first frame, its direction and its gap within the flow.
 WITH ended AS (
     SELECT DISTINCT * EXCLUDE (arrived_at),
-           if(ip_proto = 6, tcp_srcport, udp_srcport) AS src_port, if(ip_proto = 6, tcp_dstport, udp_dstport) AS dst_port,
+           if(ip_proto = 6, tcp_srcport, udp_srcport) AS src_port,
+           if(ip_proto = 6, tcp_dstport, udp_dstport) AS dst_port,
            ip_src || '#' || src_port AS sender, ip_dst || '#' || dst_port AS receiver,
            [source_file, ip_proto::TEXT, least(sender, receiver), greatest(sender, receiver)] AS conversation
     FROM frames WHERE ip_proto IN (6, 17) AND sender IS NOT NULL AND receiver IS NOT NULL

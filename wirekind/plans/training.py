@@ -4,6 +4,8 @@ The searches here try a small corner of the search spaces. Pass ``ForestTrainer(
 full 40 settings or 169 pairs, which are the defaults everywhere else.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wirekind.functions.sql import literal
@@ -21,6 +23,7 @@ from wirekind.scratch import stage
 from wirekind.sources.tables import read_table
 
 QUICK_FOREST_SEARCH = ForestTrainer(SMALL_FOREST_SPACE, budget=2)
+ONE_DRAW_PER_ATTEMPT = ForestTrainer(SMALL_FOREST_SPACE, budget=1)
 QUICK_SVM_SEARCH = SvmTrainer(c_values=(1.0, 100.0), gamma_values=(0.01, 0.1))
 
 _IS_TRAIN = "split = 'train'"
@@ -64,10 +67,10 @@ def forest_random_search(spark: SparkSession, folder: str, trainer: ForestTraine
 
 def svm_grid_search(spark: SparkSession, folder: str, trainer: SvmTrainer = QUICK_SVM_SEARCH) -> DataFrame:
     """Tune the support vector classifier by cross-validating a grid of C and gamma on macro F1."""
-    return _leaderboard(spark, folder, trainer)
+    return _leaderboard(spark, folder, replace(trainer, probabilities=False))
 
 
-def forest_attempts(spark: SparkSession, folder: str, trainer: ForestTrainer = QUICK_FOREST_SEARCH) -> DataFrame:
+def forest_attempts(spark: SparkSession, folder: str, trainer: ForestTrainer = ONE_DRAW_PER_ATTEMPT) -> DataFrame:
     """Repeat the forest search under five seeds, keep the best model by validation score and test it."""
     with inputs.new_workspace(spark).run_log.start_run(trainer.model_type) as run:
         return train.select_model(trainer, _split(spark, folder), run).table(spark)

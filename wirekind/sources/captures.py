@@ -10,9 +10,11 @@ from contextlib import closing
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wirekind.errors import DamagedCaptureError, InputError
-from wirekind.operators.ordering import with_sorted_total
+from wirekind.operators.execution import spread_if_small
+from wirekind.operators.ordering import number_block, with_sorted_total
 from wirekind.sources.capture_format import CaptureReader
 from wirekind.sources.files import list_files, open_root
 
@@ -24,19 +26,18 @@ RANGE_BYTES = 256 << 20
 
 _BATCH_ROWS, _BATCH_BYTES, _READ_BUFFER_BYTES = 10_000, 32 << 20, 4 << 20
 
-_RECORDS = """
-    source_file string, frame_number bigint, seconds bigint, nanos int, frame_len int, link_type int,
-    frame_bytes binary, damage string"""
-_RECORD_TYPES = {
-    "source_file": pa.string(),
-    "frame_number": pa.int64(),
-    "seconds": pa.int64(),
-    "nanos": pa.int32(),
-    "frame_len": pa.int32(),
-    "link_type": pa.int32(),
-    "frame_bytes": pa.binary(),
-    "damage": pa.string(),
-}
+_RECORDS = pa.schema(
+    {
+        "source_file": pa.string(),
+        "frame_number": pa.int64(),
+        "seconds": pa.int64(),
+        "nanos": pa.int32(),
+        "frame_len": pa.int32(),
+        "link_type": pa.int32(),
+        "frame_bytes": pa.binary(),
+        "damage": pa.string(),
+    }
+)
 _LOCATION = ("source_file", "root_uri", "size_bytes")
 
 
@@ -72,10 +73,12 @@ def read_records(captures: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFra
     stopped early, or is null. The frames before the damage are kept.
     """
     if "file_bytes" in captures.columns:
-        pieces = captures.select("source_file", "file_bytes")
+        contents = captures.select("source_file", "file_bytes")
+        records = contents.mapInArrow(_read_pieces, from_arrow_schema(_RECORDS))
+        records = spread_if_small(records, contents, "source_file", number_block("frame_number"))
     else:
-        pieces = _plan_ranges(captures, range_bytes)
-    return pieces.mapInArrow(_read_pieces, _RECORDS).selectExpr(
+        records = _plan_ranges(captures, range_bytes).mapInArrow(_read_pieces, from_arrow_schema(_RECORDS))
+    return records.selectExpr(
         "source_file",
         "frame_number",
         "CAST(seconds + nanos * 0.000000001BD AS decimal(19,9)) AS frame_time_epoch",
@@ -167,7 +170,6 @@ def _piece_rows(piece: dict, reader: CaptureReader) -> Iterator[tuple]:
 
 
 def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema(_RECORD_TYPES)
     rows, held_bytes = [], 0
     for batch in batches:
         for piece, reader in _open_captures(batch):
@@ -175,7 +177,7 @@ def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 rows.append(row)
                 held_bytes += len(row[-2])
                 if len(rows) == _BATCH_ROWS or held_bytes > _BATCH_BYTES:
-                    yield pa.record_batch(list(zip(*rows)), schema=schema)
+                    yield pa.record_batch(list(zip(*rows)), schema=_RECORDS)
                     rows, held_bytes = [], 0
     if rows:
-        yield pa.record_batch(list(zip(*rows)), schema=schema)
+        yield pa.record_batch(list(zip(*rows)), schema=_RECORDS)

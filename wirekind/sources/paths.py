@@ -50,7 +50,11 @@ class SharedPath:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+        jvm = self._spark._jvm
+        children = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        # Fetched as one text, because each call into the JVM is slow and a folder may hold thousands.
+        listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(children)[1:-1]
+        return sorted(f",{listing}".split(f",{self._files.makeQualified(self._path)}/")[1:])
 
     def create(self, content: bytes = b"") -> None:
         """Write a new file. An existing one is an error."""

@@ -28,7 +28,7 @@ def start_flows(
 
     def write(batch: DataFrame, commit: Commit) -> None:
         on_time = arrivals.set_late_frames_aside(batch, commit)
-        spans = packet_spans(sliced_packets(on_time, idle_seconds, drop_repeats=False)).drop("time_slice")
+        spans = packet_spans(sliced_packets(on_time, idle_seconds)).drop("time_slice")
         if store.has(_OPEN_SPANS):
             spans = spans.unionByName(store.read(_OPEN_SPANS))
         merged = stage(merge_spans(spans, idle_seconds))

@@ -22,7 +22,7 @@ PRODUCTION = "Production"
 _IS_NUMBERED = r"model_version RLIKE r'\A[0-9]{1,18}\z'"
 
 # Of two versions, the one with the greater value is loaded.
-_PREFERENCE = f"struct(stage <=> '{PRODUCTION}' AS in_production, try_cast(model_version AS bigint) AS n, model_version)"
+_PREFERENCE = f"struct(stage <=> '{PRODUCTION}' AS in_production, try_cast(model_version AS bigint), model_version)"
 
 # ``artifact`` is the folder of a model trained here. Imported versions have none, and may have trees.
 _ENTRIES = Table("entries", schema=f"{SCHEMAS['model_registry']}, artifact string")
