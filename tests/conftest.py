@@ -1,11 +1,14 @@
 import os
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from wirekind.operators import ordering
+from wirekind.plans.catalog import named_queries
 from wirekind.sources.store import TableStore
 
 pytest.register_assert_rewrite("tests.support")
@@ -53,6 +56,26 @@ def tiny_tables(data_root: Path) -> str:
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="module")
+def started_queries(request: pytest.FixtureRequest, spark: SparkSession, data_root: Path) -> Iterator[dict]:
+    """The queries that the module's selected tests name in a ``query`` mark, running side by side."""
+
+    def run(name: str, scale: str) -> pa.Table:
+        return named_queries()[name](spark, str(data_root / scale)).toArrow()
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    wanted = dict.fromkeys(mark.args for test in tests for mark in test.iter_markers("query"))
+    pool = ThreadPoolExecutor(6)
+    yield {args: pool.submit(run, *args) for args in wanted}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request: pytest.FixtureRequest, started_queries: dict) -> pa.Table:
+    """The rows of the query that the test's ``query`` mark names."""
+    return started_queries[request.node.get_closest_marker("query").args].result()
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))

@@ -2,6 +2,7 @@
 
 import csv
 from datetime import UTC, datetime
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -17,8 +18,6 @@ from wirekind.errors import DamagedCaptureError, InputError
 from wirekind.jobs import export
 from wirekind.jobs.decode import Decoded
 from wirekind.jobs.ingest import LOADED_CAPTURES, load_new_captures
-from wirekind.plans import captures as queries
-from wirekind.plans import flows, scoring, streams
 from wirekind.schema import EXPORT_FIELDS, FRAME_KEY
 from wirekind.sources.captures import find_captures, manifest, read_records
 from wirekind.sources.store import Commit
@@ -69,7 +68,7 @@ def frames(dissected):
 def sql(spark, tables, frames):
     """Named SQL over the dissected frames."""
     replaced = table(spark, "frames", frames).toArrow()
-    return lambda name: run_sql(name, tables, frames=replaced)
+    return cache(lambda name: run_sql(name, tables, frames=replaced))
 
 
 @pytest.fixture
@@ -109,56 +108,63 @@ def test_a_frame_written_out_by_hand(spark):
     assert Decoded.of(captures).frames().first()[3:] == (54, *addresses, *fields)
 
 
-@pytest.mark.parametrize("query", [queries.capture_records, queries.capture_scan])
-def test_every_frame_is_decoded(spark, tables, frames, query):
-    found = query(spark, tables).toArrow()
-    assert_same_rows(found, only(frames, found.schema))
+def each_query(*names: str):
+    cases = [pytest.param(name, marks=pytest.mark.query(name, "sf0.01")) for name in names]
+    return pytest.mark.parametrize("result", cases, indirect=True)
 
 
-def test_protocol_stacks(spark, tables, frames):
-    found = queries.capture_protocol_stack(spark, tables).toArrow()
-    assert_same_rows(found, only([row for row in frames if "ip_src" in row], found.schema))
+@each_query("capture_records", "capture_scan")
+def test_every_frame_is_decoded(result, frames):
+    assert_same_rows(result, only(frames, result.schema))
 
 
-def test_raw_export_reads_back_without_loss(spark, tables, sql):
-    found = queries.export_raw_packets(spark, tables)
+@each_query("capture_protocol_stack")
+def test_protocol_stacks(result, frames):
+    assert_same_rows(result, only([row for row in frames if "ip_src" in row], result.schema))
+
+
+@each_query("export_raw_packets")
+def test_the_raw_export_reads_back_without_loss(result, sql):
     expected = sql("store_ipv4_packets").join(sql("packet_time_deltas"), list(FRAME_KEY))
-    assert_same_rows(found, expected.select(found.columns))
+    assert_same_rows(result, expected.select(result.column_names))
 
 
-def test_labelled_export_and_its_audit(spark, tables, sql, dissected):
-    found = queries.export_labeled_packets(spark, tables)
+@each_query("export_labeled_packets")
+def test_the_labelled_export_has_the_gaps_of_training(result, sql):
     gaps = sql("training_features").select([*FRAME_KEY, "frame_time_delta", "frame_time_delta_displayed"])
-    assert_same_rows(found, sql("label_packets").join(gaps, list(FRAME_KEY)).select(found.columns))
+    assert_same_rows(result, sql("label_packets").join(gaps, list(FRAME_KEY)).select(result.column_names))
+
 
-    labelled, expected = gaps["source_file"].to_pylist(), []
+@each_query("ingest_audit")
+def test_the_audit_accounts_for_every_capture(spark, result, sql, dissected):
+    labelled, expected = sql("label_packets")["source_file"].to_pylist(), []
     for name, (rows, damaged) in sorted(dissected.items()):
         status = "bad" if damaged else "ok" if name in labelled else "empty"
         expected.append((name, status, len(rows), sum("ip_src" in row for row in rows), labelled.count(name), damaged))
-    assert rows_of(queries.ingest_audit(spark, tables), "* EXCEPT (reason)", "reason IS NOT NULL") == expected
+    assert rows_of(spark.createDataFrame(result), "* EXCEPT (reason)", "reason IS NOT NULL") == expected
 
 
-def test_flow_export(spark, tables, sql):
-    found = flows.export_capture_flows(spark, tables)
-    assert_same_rows(found.withColumnRenamed("source_pcap", "source_file"), sql("packet_flows"))
+@each_query("export_capture_flows")
+def test_flow_export(result, sql):
+    assert_same_rows(result.rename_columns({"source_pcap": "source_file"}), sql("packet_flows"))
 
 
-def test_captures_are_classified_alike_in_batch_and_stream(spark, tables, sql):
+@each_query("classify_captures", "stream_classify_captures")
+def test_packets_are_classified_and_numbered_within_their_capture(result, sql):
     expected = sql("score_packets").sort_by("sample_idx").to_pandas()
     expected["sample_idx"] = expected.groupby("source_file").cumcount()
     expected["model_version"] = "9"
-    for query in (scoring.classify_captures, streams.stream_classify_captures):
-        found = query(spark, tables).toArrow()
-        assert_same_rows(found, pa.Table.from_pandas(expected, found.schema))
+    assert_same_rows(result, pa.Table.from_pandas(expected, result.schema))
 
 
-def test_each_capture_is_loaded_by_the_first_load_that_sees_it(spark, tables, files, dissected):
+@each_query("incremental_capture_ingest")
+def test_each_capture_is_loaded_by_the_first_load_that_sees_it(spark, result, files, dissected):
     expected = []
     for file in files:
         rows, damaged = dissected[file["source_file"]]
         load_no = 1 if file["arrived_at"] < datetime(2026, 3, 16, tzinfo=UTC) else 2
         expected.append((file["source_file"], load_no, sum("ip_src" in row for row in rows), damaged))
-    assert rows_of(queries.incremental_capture_ingest(spark, tables)) == sorted(expected)
+    assert rows_of(spark.createDataFrame(result)) == sorted(expected)
 
 
 def test_a_stopped_load_neither_loses_nor_doubles_packets(spark, tree, store, monkeypatch):

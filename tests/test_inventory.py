@@ -1,3 +1,5 @@
+from zipfile import ZipFile
+
 import pytest
 
 from tests.support.compare import rows_of
@@ -7,6 +9,7 @@ from wirekind.jobs import inventory_updates as updates
 from wirekind.operators.inventory import device_mapping, rejected_sheets, sheet_columns
 from wirekind.sources.store import Commit
 from wirekind.sources.tables import small_table
+from wirekind.sources.workbooks import read_inventory, read_workbooks
 
 
 def sheets(spark, *contents):
@@ -52,6 +55,31 @@ def test_the_preferred_header_wins_and_then_the_rightmost(spark):
     assert rows_of(rejected_sheets(found)) == [(2, ["MAC", "category"]), (3, None), (4, [])]
 
 
+def test_the_first_sheet_of_a_workbook_is_an_inventory(spark, store, tmp_path):
+    cells = [
+        '<c r="B1" t="s"><v>0</v></c><c r="AB1" t="s"><v>1</v></c>',
+        f'<c r="B2" t="inlineStr"><is><t>{CAMERA}</t></is></c><c r="AB2" t="s"><v>2</v></c>',
+        '<c/><c><v>120000000001</v></c><c r="AB9"><v>7</v></c>',
+    ]
+    parts = {
+        "workbook.xml": '<sheets xmlns:r="urn:links"><sheet r:id="rId2"/><sheet r:id="rId1"/></sheets>',
+        "_rels/workbook.xml.rels": """
+            <Relationship Id="rId1" Type="a/worksheet" Target="worksheets/sheet1.xml"/>
+            <Relationship Id="rId2" Type="a/worksheet" Target="/xl/worksheets/sheet2.xml"/>
+            <Relationship Id="rId3" Type="a/sharedStrings" Target="sharedStrings.xml"/>""",
+        "sharedStrings.xml": "<si><t>MAC</t></si><si><t>Klasa</t></si><si><r><t>tür</t></r><r><t>klingel</t></r></si>",
+        "worksheets/sheet2.xml": f"<sheetData>{''.join(f'<row>{row}</row>' for row in cells)}</sheetData>",
+    }
+    with ZipFile(tmp_path / "devices.xlsx", "w") as workbook:
+        for name, content in parts.items():
+            workbook.writestr(f"xl/{name}", f'<part xmlns="urn:sheets">{content}</part>')
+
+    expected = [(CAMERA, "türklingel"), ("12:00:00:00:00:01", "7")]
+    assert rows_of(device_mapping(read_inventory(spark, str(tmp_path / "devices.xlsx"))), "mac", "label") == expected
+    updates.merge_sheets(read_workbooks(spark, str(tmp_path)), store)
+    assert rows_of(store.read(updates.MAPPING)) == expected
+
+
 def test_updates_survive_a_stop_and_a_repeat(spark, store, monkeypatch):
     update = sheets(
         spark,

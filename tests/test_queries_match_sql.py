@@ -12,9 +12,9 @@ QUERIES = named_queries()
 STATED = [name for name in sql_names() if name in QUERIES]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, tables, name):
-    assert_same_rows(QUERIES[name](spark, tables), run_sql(name, tables))
+@pytest.mark.parametrize("name", [pytest.param(name, marks=pytest.mark.query(name, "sf0.01")) for name in STATED])
+def test_query_matches_its_sql(result, tables, name):
+    assert_same_rows(result, run_sql(name, tables))
 
 
 @pytest.fixture(scope="module")

@@ -52,7 +52,7 @@ def test_storing_packets_twice_leaves_them_once(spark, store):
 
 
 def test_csv_keeps_every_value(spark, tmp_path):
-    texts = [None, "", " ", " 0X18 ", 'a "b", c', "back\\slash\\", "two\nlines", "#hash", "倉庫", "null"]
+    texts = [None, "", " ", " 0X18 ", 'a "b", c', "back\\slash\\", "a\nb", "a\rb", "a\r\nb", "#hash", "倉庫", "null"]
     rows = [frame(n, "0.000000001", tcp_flags=text, arrived_at=at(0.123456)) for n, text in enumerate(texts)]
     frames = table(spark, "frames", rows)
     assert_same_rows(write_csv(frames, str(tmp_path / "out")), frames)

@@ -73,12 +73,13 @@ def gap_meter() -> StoredForest:
     return StoredForest(["a", "b"], trees)
 
 
-def test_scores_are_corrected_when_an_earlier_frame_arrives_later(spark, store, deliver):
+@pytest.mark.parametrize("batches", [partial(in_arrival_order, count=5), in_any_order], ids=["in order", "mixed"])
+def test_scores_are_corrected_when_an_earlier_frame_arrives_later(spark, store, deliver, batches):
     rows, model = unruly_frames(seed=3), gap_meter()
     # The clock of this capture runs backwards, so each frame arrives hours after its successor.
     rows += [frame(number, 24_000 - 6000 * number, source_file="backwards.pcap") for number in range(5)]
     start = partial(packet_scoring.start_packet_scoring, store=store, model=model)
-    deliver(start, "frames", *in_arrival_order(rows, 5))
+    deliver(start, "frames", *batches(rows))
 
     frames, found = table(spark, "frames", rows), store.read(packet_scoring.PREDICTIONS)
     assert_same_rows(found, predict(displayed_packets(frames.where(ON_TIME)), model).select(found.columns))

@@ -24,58 +24,69 @@ def macro_f1(rows: pd.DataFrame) -> float:
     return pd.concat([hits, hits]).groupby(pd.concat([rows.label, rows.prediction]).to_numpy()).mean().mean()
 
 
+def case(name: str, scale: str, *values):
+    return pytest.param(*values, marks=pytest.mark.query(name, scale), id=name)
+
+
 @pytest.mark.parametrize(
-    ("query", "least_f1"), [(training.forest_fit, 0.8), (training.svm_fit, 0.8), (training.linear_svm_fit, 0.7)]
+    "least_f1",
+    [case("forest_fit", "sf0.01", 0.8), case("svm_fit", "sf0.01", 0.8), case("linear_svm_fit", "sf0.01", 0.7)],
 )
-def test_fitted_models_are_good_on_the_test_rows(spark, tables, query, least_f1):
-    rows = query(spark, tables).toPandas()
+def test_fitted_models_are_good_on_the_test_rows(result, tables, least_f1):
+    rows = result.to_pandas()
     assert len(rows) == run_sql("label_packets", tables).num_rows
     assert macro_f1(rows[rows.split == "test"]) >= least_f1
 
 
-def test_svm_probabilities_are_calibrated(spark, tables):
-    rows = training.svm_probabilities(spark, tables).where("split = 'test'").toPandas()
-    probabilities = np.stack(rows.probabilities)
+@pytest.mark.query("svm_probabilities", "sf0.01")
+def test_svm_probabilities_are_calibrated(result):
+    rows = result.to_pandas().query("split == 'test'")
+    classes, probabilities = rows.classes.iloc[0], np.stack(rows.probabilities)
     np.testing.assert_allclose(probabilities.sum(axis=1), 1)
-    assert list(rows.classes[0]) == sorted(set(rows.label))
-    assert list(np.take(rows.classes[0], probabilities.argmax(axis=1))) == list(rows.prediction)
+    assert list(classes) == sorted(set(rows.label))
+    assert list(classes[probabilities.argmax(axis=1)]) == list(rows.prediction)
     assert macro_f1(rows) >= 0.8
     assert rows.confidence.mean() == pytest.approx((rows.label == rows.prediction).mean(), abs=0.05)
 
 
-def test_feature_importances_sum_to_one(spark, tiny_tables):
-    rows = training.feature_importance(spark, tiny_tables).toPandas()
+@pytest.mark.query("feature_importance", "sf0.001")
+def test_feature_importances_sum_to_one(result):
+    rows = result.to_pandas()
     assert rows.importance.sum() == pytest.approx(1)
     assert rows.sort_values("importance_rank").importance.is_monotonic_decreasing
     assert tuple(rows.sort_values("feature_position").feature) == FEATURES
 
 
 @pytest.mark.parametrize(
-    ("query", "settings", "folds"), [(training.forest_random_search, 2, 5), (training.svm_grid_search, 4, 3)]
+    ("settings", "folds"), [case("forest_random_search", "sf0.001", 2, 5), case("svm_grid_search", "sf0.001", 4, 3)]
 )
-def test_a_search_ranks_its_settings_by_mean_fold_score(spark, tiny_tables, query, settings, folds):
-    board = query(spark, tiny_tables).toPandas()
+def test_a_search_ranks_its_settings_by_mean_fold_score(result, settings, folds):
+    board = result.to_pandas()
     scores = np.stack(board.fold_scores)
     assert scores.shape == (settings, folds)
     np.testing.assert_allclose(board[["mean_test_score", "std_test_score"]].T, [scores.mean(1), scores.std(1)])
     assert board[board.is_best].setting_no.tolist() == [board.mean_test_score.argmax() + 1]
 
 
-def test_cross_validated_forests_are_good(spark, tables):
-    summary = rows_of(training.cross_validate_model(spark, tables), "metric", "size(fold_scores)", "mean_score >= 0.8")
-    assert summary == [("accuracy", 5, True), ("macro_f1", 5, True), ("weighted_f1", 5, True)]
+@pytest.mark.query("cross_validate_model", "sf0.01")
+def test_cross_validated_forests_are_good(result):
+    summary = result.to_pandas()
+    assert sorted(summary.metric) == ["accuracy", "macro_f1", "weighted_f1"]
+    assert np.stack(summary.fold_scores).shape == (3, 5)
+    assert summary.mean_score.min() >= 0.8
 
 
-def test_only_the_best_of_five_attempts_is_tested(spark, tiny_tables):
-    attempts = training.forest_attempts(spark, tiny_tables).toPandas()
+@pytest.mark.query("forest_attempts", "sf0.001")
+def test_only_the_best_of_five_attempts_is_tested(result):
+    attempts = result.to_pandas()
     assert attempts.random_state.tolist() == [43, 44, 45, 46, 47]
     best = [attempts.val_f1_macro.argmax()]
     assert list(attempts[attempts.is_best].index) == list(attempts.dropna().index) == best
 
 
-def test_a_loaded_model_scores_every_packet_as_the_fitted_one(spark, tiny_tables):
-    counts = training.model_save_load(spark, tiny_tables).groupBy("same_as_fitted").count()
-    assert rows_of(counts) == [(True, run_sql("scoring_features", tiny_tables).num_rows)]
+@pytest.mark.query("model_save_load", "sf0.001")
+def test_a_loaded_model_scores_every_packet_as_the_fitted_one(result, tiny_tables):
+    assert result["same_as_fitted"].to_pylist() == [True] * run_sql("scoring_features", tiny_tables).num_rows
 
 
 def test_a_training_run_leaves_records_that_agree(spark, tables, tmp_path):
@@ -104,8 +115,9 @@ def test_a_training_run_leaves_records_that_agree(spark, tables, tmp_path):
     assert (tuple(described["features"]), len(described["examples"])) == (FEATURES, 5)
 
 
-def test_an_svm_is_trained_from_captures(spark, tiny_tables):
-    summary = training.train_svm_from_captures(spark, tiny_tables).first()
+@pytest.mark.query("train_svm_from_captures", "sf0.001")
+def test_an_svm_is_trained_from_captures(result):
+    (summary,) = result.to_pandas().itertuples()
     assert (summary.model_type, summary.n_features, summary.settings_tried) == ("SVC", 28, 4)
     assert summary.passed_threshold == (summary.test_f1_macro >= 0.8)
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wirekind.errors import InputError, ModelNotFoundError
-from wirekind.jobs import classify, export, flow_labeling, ingest, prepare, train
+from wirekind.jobs import classify, export, flow_labeling, ingest, inventory_updates, prepare, train
 from wirekind.models.forest import ForestTrainer
 from wirekind.models.svm import SvmTrainer
 from wirekind.operators.flows import IDLE_SECONDS
@@ -15,9 +15,9 @@ from wirekind.operators.inventory import device_mapping
 from wirekind.plans.catalog import named_queries
 from wirekind.plans.training import QUICK_FOREST_SEARCH, QUICK_SVM_SEARCH
 from wirekind.sources.captures import find_captures
-from wirekind.sources.csv import read_inventory
 from wirekind.sources.packet_csv import read_export_lines
 from wirekind.sources.store import TableStore
+from wirekind.sources.workbooks import read_inventory, read_workbooks
 from wirekind.streaming.capture_scoring import start_capture_scoring, watch_captures
 from wirekind.tracking.registry import PRODUCTION, catalog
 from wirekind.tracking.reports import training_summary
@@ -29,7 +29,8 @@ _POSITIONALS = {
     "captures": "a .pcap or .pcapng file, or a folder tree of them",
     "exports": "a packet CSV file, or a folder tree of them",
     "flows": "a flow CSV file, or a folder of them",
-    "inventory": "the device sheet as a .csv file, or a Parquet table",
+    "inventory": "the device sheet as an .xlsx or .csv file, or a Parquet table",
+    "sheets": "an .xlsx file, or a folder tree of them",
     "output": "a new folder for the result",
     "store": "the folder of the stored tables, created on first use",
     "workspace": "the folder of the model registry, run log and scoring history, created on first use",
@@ -55,6 +56,12 @@ def load_captures(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest.load_new_captures(find_captures(spark, args.captures), TableStore(spark, args.store))
 
 
+def merge_sheets(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge update sheets into a stored device mapping."""
+    merged = inventory_updates.merge_sheets(read_workbooks(spark, args.sheets), TableStore(spark, args.store))
+    return merged.groupBy("action").count()
+
+
 def label_flows(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the device class to flow CSV files."""
     mapping = device_mapping(read_inventory(spark, args.inventory), blank_erases=True)
@@ -137,6 +144,7 @@ def build_parser() -> argparse.ArgumentParser:
     for exporter in (packets, flows):
         exporter.add_argument("--strict", action="store_true", help="fail on a damaged capture")
     command(load_captures, "captures", "store")
+    command(merge_sheets, "sheets", "store")
 
     labelling = command(label_flows, "flows", "inventory", "output")
     labelling.add_argument("--tree", action="store_true", help="keep the folder layout, and flows without a class")

@@ -5,6 +5,7 @@ capture gives its frames before the damage, or with ``strict`` fails the export.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,8 +15,9 @@ from wirekind.operators.flows import IDLE_SECONDS, packet_flows
 from wirekind.operators.inventory import device_mapping
 from wirekind.schema import CSV_NAMES, TCP, UDP
 from wirekind.sources.captures import find_captures
-from wirekind.sources.csv import read_inventory, write_csv
+from wirekind.sources.csv import write_csv
 from wirekind.sources.store import Table, TableStore
+from wirekind.sources.workbooks import read_inventory
 
 PACKETS = Table("packets")
 
@@ -43,7 +45,8 @@ def export_flows(
     decoded = Decoded.of(captures).staged()
     has_ports = f"CASE ip_proto WHEN {TCP} THEN tcp_srcport WHEN {UDP} THEN udp_srcport END IS NOT NULL"
     audit = write_audit(audit_captures(decoded.rows, flow_packets=has_ports), f"{output}/audit").require_packets(strict)
-    flows = (flow_meter_features if full else packet_flows)(decoded.frames(), idle_seconds)
+    measure = flow_meter_features if full else partial(packet_flows, drop_repeats=False)
+    flows = measure(decoded.frames(), idle_seconds)
     return Export(write_csv(flows.withColumnRenamed("source_file", "source_pcap"), f"{output}/flows"), audit)
 
 

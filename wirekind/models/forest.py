@@ -171,5 +171,6 @@ class ForestTrainer:
             maxBins=self.max_bins,
             seed=seed,
         )
-        forest = estimator.fit(instances).setPredictionCol("").setRawPredictionCol("")
+        # The copy has no training summary. With two classes that holds the session, which tasks cannot take.
+        forest = estimator.fit(instances).copy().setPredictionCol("").setRawPredictionCol("")
         return ForestModel(classes, self.features, forest)

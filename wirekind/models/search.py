@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wirekind.models.base import Classifier, Setting, Trainer
-from wirekind.operators.metrics import fold_summary, summary_metrics
+from wirekind.operators.metrics import F1_AVERAGES, fold_summary, summary_metrics
 from wirekind.operators.sampling import ordered_folds, stratified_folds
 from wirekind.schema import FRAME_KEY
 from wirekind.scratch import stage
@@ -16,7 +16,7 @@ from wirekind.sources.tables import small_table
 
 @dataclass(frozen=True)
 class Trial:
-    """One setting with its macro F1 on each fold."""
+    """One setting with its F1 on each fold."""
 
     setting: Setting
     fold_scores: list[float]
@@ -54,17 +54,19 @@ class SearchResult:
         return small_table(spark, rows, schema)
 
 
-def tune(trainer: Trainer, rows: DataFrame, seed: int = 42, key: Sequence[str] = FRAME_KEY) -> SearchResult:
-    """Score the trainer's settings by macro F1 on the same stratified folds, and refit the best on all rows."""
+def tune(
+    trainer: Trainer, rows: DataFrame, seed: int = 42, key: Sequence[str] = FRAME_KEY, average: str = "macro"
+) -> SearchResult:
+    """Score the trainer's settings by F1 on the same stratified folds, and refit the best on all rows."""
     settings = trainer.settings(seed)
     if not settings:
         raise ValueError("The search has no setting to try.")
     folded = stage(stratified_folds(rows, trainer.folds, seed, key))
     confusion = trainer.cross_predict(folded, trainer.folds, settings, seed)
     scores = summary_metrics(confusion, ["setting_no", "fold"]).collect()
-    macro_f1 = {(row.setting_no, row.fold): row.macro_f1 for row in scores}
+    f1 = {(row.setting_no, row.fold): row[F1_AVERAGES[average]] for row in scores}
     trials = [
-        Trial(setting, [macro_f1[setting_no, fold] for fold in range(trainer.folds)])
+        Trial(setting, [f1[setting_no, fold] for fold in range(trainer.folds)])
         for setting_no, setting in enumerate(settings, 1)
     ]
     best = max(trials, key=lambda trial: trial.score)

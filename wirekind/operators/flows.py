@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from wirekind.functions.protocols import TCP_FLAG_BITS, tcp_flag_value
 from wirekind.functions.sql import exprs
 from wirekind.functions.times import slice_start
+from wirekind.operators.repeats import unique_frames
 from wirekind.schema import TCP, UDP
 
 IDLE_SECONDS = 120
@@ -128,9 +129,13 @@ def describe_flows(spans: DataFrame) -> DataFrame:
     )
 
 
-def packet_flows(frames: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
-    """One row per flow: its ends, its duration, and the traffic of each direction. Frames must not repeat."""
-    return describe_flows(merge_spans(packet_spans(sliced_packets(frames, idle_seconds)), idle_seconds))
+def packet_flows(frames: DataFrame, idle_seconds: int = IDLE_SECONDS, drop_repeats: bool = True) -> DataFrame:
+    """One row per flow: its ends, its duration, and the packets, bytes and byte rate of each direction.
+
+    Where no frame can repeat, ``drop_repeats=False`` saves the only shuffle of packets.
+    """
+    packets = sliced_packets(unique_frames(frames) if drop_repeats else frames, idle_seconds)
+    return describe_flows(merge_spans(packet_spans(packets), idle_seconds))
 
 
 def with_flow(packets: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:

@@ -17,7 +17,8 @@ F1_THRESHOLD = 0.80
 # Scores are compared at this many decimals, so that the order of a floating-point sum decides nothing.
 SCORE_DECIMALS = 9
 
-FOLD_METRICS = ("macro_f1", "weighted_f1", "accuracy")
+# The ways to average F1 over the classes, each with its column in ``summary_metrics``.
+F1_AVERAGES = {"macro": "macro_f1", "weighted": "weighted_f1", "micro": "accuracy"}
 
 
 def comparable(score: str) -> str:
@@ -109,17 +110,17 @@ def classification_report(confusion: DataFrame, by: Sequence[str] = ()) -> DataF
 
 def quality_gate(confusion: DataFrame, by: Sequence[str] = (), threshold: float = F1_THRESHOLD) -> DataFrame:
     """F1 under macro, weighted and micro averaging, and whether each reaches ``threshold``."""
-    averages = "stack(3, 'macro', macro_f1, 'weighted', weighted_f1, 'micro', accuracy) AS (average, f1)"
-    scores = summary_metrics(confusion, by).selectExpr(*by, averages)
+    averages = ", ".join(f"'{average}', {metric}" for average, metric in F1_AVERAGES.items())
+    scores = summary_metrics(confusion, by).selectExpr(*by, f"stack({len(F1_AVERAGES)}, {averages}) AS (average, f1)")
     return scores.selectExpr("*", f"{reaches('f1', threshold)} AS passed")
 
 
 def fold_summary(confusion: DataFrame, by: Sequence[str] = (), fold: str = "fold") -> DataFrame:
     """Per metric: its value on each fold, in fold order, with their mean and population deviation."""
-    metrics = ", ".join(f"'{metric}', {metric}" for metric in FOLD_METRICS)
+    metrics = ", ".join(f"'{metric}', {metric}" for metric in F1_AVERAGES.values())
     return (
         summary_metrics(confusion, [*by, fold])
-        .selectExpr(*by, fold, f"stack({len(FOLD_METRICS)}, {metrics}) AS (metric, score)")
+        .selectExpr(*by, fold, f"stack({len(F1_AVERAGES)}, {metrics}) AS (metric, score)")
         .groupBy(*by, "metric")
         .agg(
             *exprs(

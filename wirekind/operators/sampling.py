@@ -97,31 +97,37 @@ def deal(rows: DataFrame, quotas: Mapping[str, Sequence[int]], draw: Draw, label
 
 
 def balance_classes(
-    rows: DataFrame, method: str = "value", multiplier: float = 2.0, seed: int = 42, key: Sequence[str] = FRAME_KEY
+    rows: DataFrame,
+    method: str = "value",
+    multiplier: float = 2.0,
+    seed: int = 42,
+    key: Sequence[str] = FRAME_KEY,
+    label: str = "label",
 ) -> Balance:
     """Undersample every class to a cap: ``multiplier`` times the smallest, or with ``all`` the smallest."""
     factor = cap_multiplier(method, multiplier)
-    before = class_sizes(rows)
+    before = class_sizes(rows, label)
     cap = math.floor(min(before.values(), default=0) * factor)
     after = {name: min(size, cap) for name, size in before.items()}
     quotas = {name: [after[name], size - after[name]] for name, size in before.items()}
-    dealt = deal(rows, quotas, Draw("balance", seed, key))
-    sized = with_class_values(dealt, {n: [size, cap] for n, size in before.items()}, "class_size long, class_cap long")
+    dealt = deal(rows, quotas, Draw("balance", seed, key), label)
+    limits = {name: [size, cap] for name, size in before.items()}
+    sized = with_class_values(dealt, limits, "class_size bigint, class_cap bigint", label)
     return Balance(sized.selectExpr("*", "part <=> 0 AS kept").drop("part"), before, after)
 
 
 def stratified_split(
-    rows: DataFrame, shares: Shares = Shares(), seed: int = 42, key: Sequence[str] = FRAME_KEY
+    rows: DataFrame, shares: Shares = Shares(), seed: int = 42, key: Sequence[str] = FRAME_KEY, label: str = "label"
 ) -> DataFrame:
     """Add ``split`` (train, test or val) in the proportions of the classes, and the quotas of the row's class."""
-    sizes = class_sizes(rows)
+    sizes = class_sizes(rows, label)
     train_rows, test_rows, _ = shares.sizes(sum(sizes.values()))
     train = share_out(train_rows, sizes)
     held = {name: size - train[name] for name, size in sizes.items()}
     test = share_out(test_rows, held)
     quotas = {name: [train[name], test[name], held[name] - test[name]] for name in sizes}
-    named = _name_splits(deal(rows, quotas, Draw("split", seed, key)))
-    return with_class_values(named, quotas, "class_train bigint, class_test bigint, class_val bigint")
+    named = _name_splits(deal(rows, quotas, Draw("split", seed, key), label))
+    return with_class_values(named, quotas, "class_train bigint, class_test bigint, class_val bigint", label)
 
 
 def shuffled_split(
@@ -140,15 +146,17 @@ def ordered_split(frames: DataFrame, shares: Shares = Shares()) -> DataFrame:
     return _name_splits(with_capture_position(frames, "row_position").selectExpr("*", part))
 
 
-def stratified_folds(rows: DataFrame, folds: int = 5, seed: int = 42, key: Sequence[str] = FRAME_KEY) -> DataFrame:
+def stratified_folds(
+    rows: DataFrame, folds: int = 5, seed: int = 42, key: Sequence[str] = FRAME_KEY, label: str = "label"
+) -> DataFrame:
     """Add a random ``fold`` from 0. Fold sizes differ by at most one, within each class and overall."""
     _check_folds(folds)
     quotas, dealt = {}, 0
-    for name, size in class_sizes(rows).items():
+    for name, size in class_sizes(rows, label).items():
         # Each class hands out its odd rows starting at the fold where the previous class stopped.
         quotas[name] = [size // folds + ((fold - dealt) % folds < size % folds) for fold in range(folds)]
         dealt += size
-    return deal(rows, quotas, Draw("folds", seed, key)).withColumnRenamed("part", "fold")
+    return deal(rows, quotas, Draw("folds", seed, key), label).withColumnRenamed("part", "fold")
 
 
 def ordered_folds(frames: DataFrame, folds: int = 5) -> DataFrame:

@@ -7,7 +7,6 @@ from wirekind.jobs.decode import Decoded
 from wirekind.jobs.export import export_flows
 from wirekind.operators import flow_meter, flows
 from wirekind.operators.labeling import coverage_counts, with_flow_label
-from wirekind.operators.repeats import unique_frames
 from wirekind.plans import inputs
 from wirekind.scratch import new_folder
 from wirekind.sources.tables import read_table
@@ -15,7 +14,7 @@ from wirekind.sources.tables import read_table
 
 def packet_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Group packets into two-way flows with an idle timeout, and measure each direction."""
-    return flows.packet_flows(unique_frames(inputs.sortable_frames(spark, folder)))
+    return flows.packet_flows(inputs.sortable_frames(spark, folder))
 
 
 def flow_statistics(spark: SparkSession, folder: str) -> DataFrame:

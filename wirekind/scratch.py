@@ -14,7 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wirekind.sources.paths import SharedPath
 
-_scoped_folders: ContextVar[list[SharedPath] | None] = ContextVar("scoped_folders", default=None)
+
+class _StageFolder(SharedPath):
+    """A folder under a new random name. These are the only files that the library ever removes."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, new_folder(spark, "stage"))
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._path)
+
+
+_scoped_folders: ContextVar[list[_StageFolder] | None] = ContextVar("scoped_folders", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -41,7 +55,7 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     ``reader`` is the session that reads it back, by default the one that wrote it.
     """
     spark = reader or rows.sparkSession
-    folder = SharedPath(spark, new_folder(spark, "stage"))
+    folder = _StageFolder(spark)
     scoped = _scoped_folders.get()
     if scoped is not None:
         scoped.append(folder)

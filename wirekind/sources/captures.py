@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from wirekind.errors import DamagedCaptureError, InputError
 from wirekind.operators.execution import spread_if_small
 from wirekind.operators.ordering import number_block, with_sorted_total
+from wirekind.scratch import stage
 from wirekind.sources.capture_format import CaptureReader
 from wirekind.sources.files import list_files, open_root
 
@@ -60,10 +61,9 @@ def manifest(captures: DataFrame) -> DataFrame:
     sized = captures.selectExpr(
         "source_file", "substring_index(source_file, '.', -1) AS extension", f"{size} AS size_bytes"
     )
-    # The shuffle keeps range partitioning from reading the captures a second time for its sample.
-    return with_sorted_total(sized.repartition("source_file"), [], ["source_file"], "1", "earlier").selectExpr(
-        *sized.columns, "earlier + 1 AS file_position"
-    )
+    # Staged, or range partitioning would read the captures a second time for its sample.
+    numbered = with_sorted_total(stage(sized), [], ["source_file"], "1", "earlier")
+    return numbered.selectExpr(*sized.columns, "earlier + 1 AS file_position")
 
 
 def read_records(captures: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:

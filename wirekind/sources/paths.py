@@ -67,9 +67,3 @@ class SharedPath:
     def read_json(self) -> Any:
         with closing(self._files.open(self._path)) as stream:
             return json.loads(stream.readAllBytes())
-
-    def remove(self) -> None:
-        self._files.delete(self._path, True)
-
-    def remove_at_exit(self) -> None:
-        self._files.deleteOnExit(self._path)

@@ -118,9 +118,10 @@ class Commit:
         return self._write(table, rows, _WHOLE)
 
     def upsert(self, table: Table, rows: DataFrame, remove: str = "false", compact: bool = True) -> None:
-        """Insert or update one row per key; where the SQL condition ``remove`` holds, delete the key instead.
+        """Insert or update the key of each row; where the SQL condition ``remove`` holds, delete it instead.
 
-        It must be the commit's last write to the table. Turn ``compact`` off for a table that dwarfs its changes.
+        Rows with the same key must be copies, and this must be the commit's last write to the table. Turn
+        ``compact`` off for a table that only grows.
         """
         self._write(table, rows.selectExpr("*", f"{remove} AS _removed"), _CHANGED)
         folders = self.store.folders(table, pending=self.name) if compact else []

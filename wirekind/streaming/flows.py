@@ -23,11 +23,14 @@ _OPEN_SPANS = Table("open_spans")
 def start_flows(
     frames: DataFrame, store: TableStore, interval: str | None = None, idle_seconds: int = IDLE_SECONDS
 ) -> StreamingQuery:
-    """Append finished flows to ``CLOSED_FLOWS`` and late frames to ``LATE_FRAMES``."""
+    """Append finished flows to ``CLOSED_FLOWS`` and late frames to ``LATE_FRAMES``.
+
+    The feed must follow ``arrived_at`` to within ``FEED_DISORDER_SECONDS``. Anything older is taken for a repeat.
+    """
     reach = idle_seconds + arrivals.LATE_AFTER_SECONDS + arrivals.FEED_DISORDER_SECONDS
 
     def write(batch: DataFrame, commit: Commit) -> None:
-        on_time = arrivals.set_late_frames_aside(batch, commit)
+        on_time = arrivals.set_late_frames_aside(stage(batch, store.spark), commit)
         spans = packet_spans(sliced_packets(on_time, idle_seconds)).drop("time_slice")
         if store.has(_OPEN_SPANS):
             spans = spans.unionByName(store.read(_OPEN_SPANS))

@@ -1,7 +1,8 @@
 """Tables that follow a feed whatever its order: labelled packets, devices and hourly predictions.
 
 No row is dropped for being late and a repeat is recognized however long after, so the key of every row
-stays in the state store. A micro-batch costs time in proportion to its own rows only.
+stays in the state store. A micro-batch costs time in proportion to its own rows only. The device
+mapping is computed once, when a stream starts.
 """
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from wirekind.operators.labeling import label_packets
 from wirekind.operators.predictions import hourly_counts, with_confidence
 from wirekind.operators.profiles import device_activity, sender_packets
 from wirekind.schema import FRAME_KEY, OUTPUT_KEY
+from wirekind.scratch import stage
 from wirekind.sources.store import Commit, Table, TableStore
 from wirekind.streaming.runner import start_stream
 
@@ -23,6 +25,7 @@ def start_labelling(
     frames: DataFrame, mapping: DataFrame, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
     """Append the packets of listed senders to ``LABELLED_PACKETS``."""
+    mapping = stage(mapping)
 
     def write(batch: DataFrame, commit: Commit) -> None:
         commit.append(LABELLED_PACKETS, label_packets(batch, mapping))
@@ -35,6 +38,7 @@ def start_device_tracking(
     frames: DataFrame, mapping: DataFrame, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``DEVICES``: each sender's class, traffic, first and last activity and latest address."""
+    mapping = stage(mapping)
 
     def write(devices: DataFrame, commit: Commit) -> None:
         labelled = devices.join(mapping.select("mac", "label"), "mac", "left")

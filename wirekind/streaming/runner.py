@@ -61,9 +61,13 @@ def start_stream(
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the settings when it starts, so the session gets them back unchanged."""
-    unset = [name for name in _STREAM_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = dict(_STREAM_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        # State partitions are never coalesced, and Spark's default of 200 would swamp a single machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STREAM_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

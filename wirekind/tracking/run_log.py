@@ -97,14 +97,20 @@ class RunLog:
 
     @contextmanager
     def start_run(self, experiment: str) -> Iterator["Run"]:
-        """A new run. Its events are stored when the block ends, as FINISHED or FAILED."""
+        """A new run. It shows as RUNNING at once; all else is stored when the block ends, as FINISHED or FAILED."""
         run = Run(_new_id(), experiment)
         try:
             with run.child(0):
+                self.flush(run)
                 yield run
         finally:
-            rows = [(*event, experiment) for event in run.events]
-            self._store(small_table(self.store.spark, rows, f"{SCHEMAS['run_events']}, experiment string").coalesce(1))
+            self.flush(run)
+
+    def flush(self, run: "Run") -> None:
+        """Store the events that ``run`` has gathered so far."""
+        rows = [(*event, run.experiment) for event in run.events]
+        self._store(small_table(self.store.spark, rows, f"{SCHEMAS['run_events']}, experiment string").coalesce(1))
+        del run.events[: len(rows)]
 
     def _store(self, events: DataFrame) -> None:
         with self.store.commit() as commit:
