@@ -1,7 +1,8 @@
 import pytest
 
 from tests.support.compare import assert_same_rows
-from wirekind.operators.joins import fits_broadcast, join_lookup
+from wirekind.operators import joins
+from wirekind.operators.joins import join_lookup
 
 
 @pytest.fixture
@@ -29,6 +30,10 @@ def test_hot_and_null_keys_are_spread_over_all_tasks(spark, rows, lookup, no_bro
     assert tasks.value_counts(normalize=True).max() < 0.25
 
 
-def test_only_a_small_lookup_fits_a_broadcast(spark, lookup):
-    assert fits_broadcast(lookup)
-    assert not fits_broadcast(spark.range(10**9))
+def test_a_derived_lookup_is_broadcast_only_if_it_measures_small(rows, lookup, monkeypatch, capsys):
+    derived = lookup.join(lookup.select("k"), "k")
+    for limit, salted in ((10 << 20, False), (1 << 20, True)):
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+        join_lookup(rows, derived, ["k"]).explain()
+        assert ("_salt" in capsys.readouterr().out) == salted
+    assert join_lookup(rows, derived.where("v > 0"), ["k"]).isEmpty()

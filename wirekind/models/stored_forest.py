@@ -14,8 +14,8 @@ from wirekind.models.base import Classifier, map_feature_matrix
 from wirekind.schema import FEATURES
 from wirekind.sources.paths import SharedPath
 
-# A forest is sent to every executor, so its size is checked first. This is about 200 MB.
-MAX_FOREST_VALUES = 20_000_000
+# A forest is sent to every executor, so its size is checked first. This is about 50 MB.
+MAX_FOREST_VALUES = 5_000_000
 
 
 @dataclass(frozen=True)

@@ -32,8 +32,8 @@ from wirekind.sources.paths import SharedPath
 C_VALUES = tuple(10 ** (step / 2) for step in range(-4, 9))
 GAMMA_VALUES = tuple(10 ** (step / 2) for step in range(-10, 3))
 
-# Each task sends a matrix per class. Below about this many rows, that costs more than it saves.
-_MIN_ROWS_PER_TASK = 4_000
+# Each task sends a matrix per class, so tasks are few: one per core, within these bounds on their rows.
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 4_000, 10_000_000
 
 
 @dataclass(frozen=True)
@@ -168,8 +168,8 @@ class _Instances:
         if not self.sizes:
             raise InputError("There are no labelled rows to fit on.")
         self.classes = list(self.sizes)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        self.tasks = min(cores, math.ceil(sum(self.sizes.values()) / _MIN_ROWS_PER_TASK))
+        cores, total = rows.sparkSession.sparkContext.defaultParallelism, sum(self.sizes.values())
+        self.tasks = math.ceil(max(total / _MAX_ROWS_PER_TASK, min(cores, total / _MIN_ROWS_PER_TASK)))
         self.rows = stage(
             with_label_index(rows.where("label IS NOT NULL"), self.classes)
             .withColumn("features", feature_array(trainer.features))

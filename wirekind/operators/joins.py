@@ -1,6 +1,6 @@
 """A many-to-one join that stays balanced when a few keys hold most of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -8,6 +8,9 @@ from wirekind.functions.sql import quoted
 from wirekind.operators.execution import estimated_bytes
 from wirekind.scratch import stage
 
+# The most that a measured lookup may hold, uncompressed, to be broadcast.
+MAX_BROADCAST_BYTES = 128 << 20
+
 # How many of the most frequent keys are salted. Any other key holds under a thousandth of the rows.
 HOT_KEYS = 1000
 
@@ -18,22 +21,18 @@ _PROBE_SHARE = 0.02
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``lookup`` with one row per key: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-    The lookup is broadcast only if it fits ``spark.sql.autoBroadcastJoinThreshold``. One that is derived
-    from a large table is first written out, which shows its true size. If it is too large still, both
-    sides are shuffled and the rows of frequent keys are spread over many tasks.
+    A lookup within Spark's own ``spark.sql.autoBroadcastJoinThreshold`` is broadcast at once. Any other is
+    written out and measured. If it exceeds ``MAX_BROADCAST_BYTES``, or the session has turned broadcasts off,
+    both sides are shuffled and the rows of frequent keys are spread over many tasks.
     """
-    if not fits_broadcast(lookup):
-        lookup = stage(lookup)
-        if not fits_broadcast(lookup):
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if estimated_bytes(lookup) > threshold:
+        lookup, size = _stage_and_measure(lookup)
+        if threshold < 0 or size > MAX_BROADCAST_BYTES:
             return salted_join(rows, lookup, on, how)
     return rows.join(F.broadcast(lookup), on, how)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
-
-
 def salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """Shuffle join in which each frequent key, null included, is split in proportion to its share of rows."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -53,3 +52,10 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "i
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     )
     return spread.drop("_key", "_salts").join(copies.drop("_key", "_salts"), [*on, "_salt"], how).drop("_salt")
+
+
+def _stage_and_measure(table: DataFrame) -> tuple[DataFrame, int]:
+    """The staged table and a generous measure of its size in memory: its rows as JSON, plus hash table overhead."""
+    size = Observation()
+    staged = stage(table.observe(size, F.expr("sum(octet_length(to_json(struct(*))) + 64) AS bytes")))
+    return staged, size.get.get("bytes") or 0

@@ -23,7 +23,7 @@ from wirekind.sources.files import list_files, open_root
 IS_CAPTURE = r"source_file RLIKE r'\.pcap(ng)?\z' AND NOT startswith(substring_index(source_file, '/', -1), '._')"
 
 # About how many bytes of a capture one task reads.
-RANGE_BYTES = 256 << 20
+RANGE_BYTES = 128 << 20
 
 _BATCH_ROWS, _BATCH_BYTES, _READ_BUFFER_BYTES = 10_000, 32 << 20, 4 << 20
 
