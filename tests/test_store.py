@@ -31,6 +31,14 @@ def test_a_failed_commit_changes_nothing(spark, store):
     assert (rows_of(store.read(PAIRS)), store.commit_numbers()) == ([("a", 1)], [1])
 
 
+def test_a_numbered_commit_is_published_once(spark, store):
+    with store.commit(7) as slow:
+        slow.append(PAIRS, pairs(spark, a=1))
+        with store.commit(7) as fast:
+            fast.append(PAIRS, pairs(spark, a=1))
+    assert rows_of(store.read(PAIRS)) == [("a", 1)]
+
+
 def test_the_newest_change_to_a_key_wins_also_across_compaction(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PENDING_CHANGES", 2)
     expected = {"a": 1, "b": 1, "c": 1}

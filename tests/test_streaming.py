@@ -20,7 +20,7 @@ from wirekind.sources.paths import SharedPath
 from wirekind.sources.store import TableStore
 from wirekind.sources.tables import read_table
 from wirekind.streaming import capture_scoring, flows, live_tables, packet_scoring
-from wirekind.streaming.arrivals import LATE_FRAMES
+from wirekind.streaming.arrivals import LATE_FRAMES, backfill
 from wirekind.streaming.runner import read_feed
 from wirekind.tracking.registry import ModelRegistry
 
@@ -87,7 +87,7 @@ def test_scores_are_corrected_when_an_earlier_frame_arrives_later(spark, store,
     assert any(folder.endswith("changed") for folder in store.folders(packet_scoring.PREDICTIONS))
 
 
-def test_only_the_ends_of_a_complete_capture_are_remembered(store, deliver):
+def test_only_the_ends_of_a_complete_capture_are_remembered(store, deliver, no_broadcast):
     rows = [frame(number, number) for number in range(1, 100)]
     start = partial(packet_scoring.start_packet_scoring, store=store, model=gap_meter())
     deliver(start, "frames", rows[:30] + rows[60:], rows[30:60])
@@ -114,6 +114,19 @@ def test_a_backfill_equals_the_batch_job_on_the_on_time_frames(spark, tiny_table
     assert_same_rows(found, run_sql(batch_name, tiny_tables, frames=on_time).select(found.columns))
 
 
+def test_a_stopped_backfill_goes_on_where_it_was(spark, store):
+    frames, model = table(spark, "frames", unruly_frames(seed=7, count=30)), gap_meter()
+
+    def refuse(feed, store):
+        raise OSError("made-up outage")
+
+    with pytest.raises(OSError):
+        backfill(frames, store, refuse)
+    backfill(frames, store, partial(packet_scoring.start_packet_scoring, model=model))
+    found = store.read(packet_scoring.PREDICTIONS)
+    assert_same_rows(found, predict(displayed_packets(frames.where(ON_TIME)), model).select(found.columns))
+
+
 @pytest.mark.parametrize("published", [False, True], ids=["before the commit", "after the commit"])
 def test_a_crash_neither_loses_nor_doubles_rows(spark, store, deliver, tiny_tables, inventory, monkeypatch, published):
     rows = unruly_frames(seed=5)

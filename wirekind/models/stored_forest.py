@@ -28,8 +28,11 @@ class StoredForest(Classifier):
     features: Sequence[str] = FEATURES
 
     def with_class_scores(self, rows: DataFrame) -> DataFrame:
-        average = partial(_mean_leaf_probabilities, self.trees, self.features, len(self.classes))
-        return rows.withColumn("class_scores", map_feature_matrix(average, self.features))
+        # Features that no node asks for are then neither sent to Python nor even read.
+        asked = {node[0] for nodes in self.trees for node in nodes}
+        used = [name for name in self.features if name in asked] or self.features[:1]
+        average = partial(_mean_leaf_probabilities, self.trees, used, len(self.classes))
+        return rows.withColumn("class_scores", map_feature_matrix(average, used))
 
     def save(self, spark: SparkSession, path: str) -> None:
         SharedPath(spark, path).write_json(self.trees)

@@ -46,12 +46,14 @@ class TableStore:
 
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator["Commit"]:
-        """Publish everything written inside the block at once, unless the block fails."""
-        if number is None:
-            number = max(self.commit_numbers(), default=0) + 1
-        commit = Commit(self, number)
+        """Publish everything written inside the block at once, unless the block fails.
+
+        A given ``number`` is published only once: if another writer gets there first, its commit stands.
+        """
+        commit = Commit(self, max(self.commit_numbers(), default=0) + 1 if number is None else number)
         yield commit
-        (self.path / f"_commits/{commit.name}").create()
+        if number is None or number not in self.commit_numbers():
+            (self.path / f"_commits/{commit.name}").create()
 
     def has(self, table: Table) -> bool:
         return bool(self.folders(table))

@@ -25,7 +25,7 @@ _IS_NUMBERED = r"model_version RLIKE r'\A[0-9]{1,18}\z'"
 _PREFERENCE = f"struct(stage <=> '{PRODUCTION}' AS in_production, try_cast(model_version AS bigint), model_version)"
 
 # ``artifact`` is the folder of a model trained here. Imported versions have none, and may have trees.
-_ENTRIES = Table("entries", schema=f"{SCHEMAS['model_registry']}, artifact string")
+_ENTRIES = Table("entries", ("model_name", "model_version"), schema=f"{SCHEMAS['model_registry']}, artifact string")
 _TREES = Table("trees", schema=SCHEMAS["forest_trees"])
 
 
@@ -96,11 +96,12 @@ class ModelRegistry:
         return self.store.read(_ENTRIES)
 
     def import_tables(self, entries: DataFrame, trees: DataFrame | None = None) -> None:
-        """Copy in the entries of another registry, and the trees of its forests."""
+        """Copy in the models of another registry whose names are new, and the trees of their forests."""
+        known = self.entries().select("model_name")
         with self.store.commit() as commit:
-            commit.append(_ENTRIES, entries)
+            commit.append(_ENTRIES, entries.join(known, "model_name", "left_anti"))
             if trees is not None:
-                commit.append(_TREES, trees)
+                commit.append(_TREES, trees.join(known, "model_name", "left_anti"))
 
     def register(self, name: str, model: Classifier, signature: Signature, tags: Mapping[str, str]) -> str:
         """Save a model as the next version of ``name``, and return that version."""
@@ -122,11 +123,11 @@ class ModelRegistry:
 
     def set_stage(self, name: str, version: str, stage: str) -> None:
         """Move a version to a stage such as Production or Archived."""
-        entries = self.entries()
-        find_version(entries, name, version=version)
-        moved = f"if(model_name = {literal(name)} AND model_version = {literal(version)}, {literal(stage)}, stage)"
+        entry = self.entries().where(f"model_name = {literal(name)} AND model_version = {literal(version)}")
+        if entry.isEmpty():
+            raise ModelNotFoundError(f"The model {name!r} has no version {version}.")
         with self.store.commit() as commit:
-            commit.replace(_ENTRIES, entries.withColumns(named_exprs(stage=moved)))
+            commit.upsert(_ENTRIES, entry.withColumns(named_exprs(stage=literal(stage))), compact=False)
 
     def load(self, name: str, stage: str | None = None, version: str | None = None) -> RegisteredModel:
         """Load a model from storage alone: the named stage or version, or else the preferred one."""
