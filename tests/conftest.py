@@ -13,9 +13,10 @@ from wirekind.sources.store import TableStore
 
 pytest.register_assert_rewrite("tests.support")
 
-# The tests spend their time on planning and compiling, not on rows.
+# The tests spend their time on planning, compiling and creating files, not on rows.
 _MANY_SMALL_QUERIES = {
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",

@@ -102,6 +102,12 @@ def test_newton_steps_over_many_tasks_reach_the_minimum_that_gradient_descent_fi
     np.testing.assert_allclose(objective(weights), objective(descended), rtol=2 * hinge.TOLERANCE)
 
 
+def test_newton_steps_converge_at_a_very_high_cost(rings, caplog):
+    model = replace(SVM, probabilities=False).fit(rings, SvmSetting(c=10_000.0, gamma=1.0))
+    assert "converged" not in caplog.text
+    assert model.score(rings).where("predicted != label").isEmpty()
+
+
 def test_the_default_searches_are_the_full_ones():
     drawn = ForestTrainer().settings(seed=42)
     assert len(set(drawn)) == 40

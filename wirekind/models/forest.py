@@ -7,6 +7,7 @@ from dataclasses import asdict, dataclass, field
 from itertools import product
 from typing import Any, ClassVar
 
+from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,17 @@ _MLLIB_MAX_DEPTH = 30
 _MIN_ROWS_PER_TASK = 10_000
 
 
+class _LeanForest(RandomForestClassificationModel):
+    """PySpark reads ``trees`` of every new model, at some 60 calls into the JVM per tree. Nothing here needs them."""
+
+    trees = None
+
+
+class _LeanForestClassifier(RandomForestClassifier):
+    def _create_model(self, java_model: JavaObject) -> RandomForestClassificationModel:
+        return _LeanForest(java_model)
+
+
 @dataclass(frozen=True)
 class ForestSetting:
     n_estimators: int = 60
@@ -156,7 +168,7 @@ class ForestTrainer:
         return instances.coalesce(math.ceil(sum(sizes.values()) / _MIN_ROWS_PER_TASK)), list(sizes)
 
     def _grow(self, instances: DataFrame, classes: list[str], setting: ForestSetting, seed: int) -> ForestModel:
-        estimator = RandomForestClassifier(
+        estimator = _LeanForestClassifier(
             featuresCol="_vector",
             labelCol="_class",
             weightCol="_weight",
