@@ -6,9 +6,9 @@ executor, and Spark knows its size when it plans the next step.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,18 +48,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/wirekind/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def stage(rows: DataFrame, reader: SparkSession | None = None, options: dict[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of a new Parquet table.
 
     The table lasts until the enclosing ``scope`` ends, or else until the application does.
-    ``reader`` is the session that reads it back, by default the one that wrote it.
+    ``reader`` is the session that reads it back, by default the one that wrote it. ``options`` go to the writer.
     """
     spark = reader or rows.sparkSession
     folder = _StageFolder(spark)
     scoped = _scoped_folders.get()
     if scoped is not None:
         scoped.append(folder)
-    rows.write.parquet(str(folder))
+    rows.write.options(**(options or {})).parquet(str(folder))
     if scoped is None:
         folder.remove_at_exit()
     return spark.read.schema(rows.schema).parquet(str(folder))
@@ -76,3 +76,10 @@ def scope() -> Iterator[None]:
         _scoped_folders.reset(token)
         for folder in folders:
             folder.remove()
+
+
+def stage_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the rows that ``build`` returns, and remove the tables that it staged on the way to them."""
+    outside = copy_context()
+    with scope():
+        return outside.run(stage, build())
