@@ -33,26 +33,27 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, np.delete(codes, gaps), offsets - np.searchsorted(gaps, offsets))
 
 
-def encode_words(words: Words, encode: Callable[[list[str]], pa.Array], cache: dict) -> pa.Array:
-    """Per text, the binary encodings of its words, joined. ``encode`` is given only words that ``cache`` lacks."""
-    known = cache.get("words", pa.array([], words.vocabulary.type))
-    encodings = cache.get("encodings", pa.array([], pa.binary()))
-    found = pc.index_in(known, words.vocabulary).fill_null(-1).to_numpy()
-    places = np.full(len(words.vocabulary), -1)
-    places[found[found >= 0]] = np.flatnonzero(found >= 0)
-    missing = np.flatnonzero(places < 0)
-    places[missing] = len(known) + np.arange(len(missing))
-
+def encode_words(words: Words, encode: Callable[[pa.Array], pa.Array], cache: list[pa.RecordBatch]) -> pa.Array:
+    """Per text, the binary encodings of its words, joined. ``encode`` is given only words that ``cache`` lacks.
+
+    The cache grows by a segment per call and is never copied. Frequent words are met early, so it makes room by
+    dropping its latest segments.
+    """
+    places, encodings = [], []
+    if cache:
+        found = pc.index_in(pa.chunked_array([segment["word"] for segment in cache]), words.vocabulary)
+        hits = pa.Table.from_batches(cache).select(["encoding"]).append_column("place", found).drop_null()
+        places, encodings = [hits["place"].to_numpy()], hits["encoding"].chunks
+    missing = np.delete(np.arange(len(words.vocabulary)), places)
     new_words = words.vocabulary.take(missing)
-    known = pa.concat_arrays([known, new_words])
-    encodings = pa.concat_arrays([encodings, encode(new_words.to_numpy(zero_copy_only=False).tolist())])
-    joined = encodings.take(places[words.codes])
-    # Frequent words are met early, so a full cache keeps its older half.
-    while known.nbytes + encodings.nbytes > CACHE_BYTES:
-        known, encodings = known[: len(known) // 2], encodings[: len(known) // 2]
-    cache.update(words=known, encodings=encodings)
-
-    content, offsets = from_cells(joined, np.uint8)
+    added = pa.record_batch({"word": new_words, "encoding": encode(new_words)})
+    while cache and sum(segment.nbytes for segment in [*cache, added]) > CACHE_BYTES:
+        cache.pop()
+    cache.append(added)
+
+    rows = np.argsort(np.concatenate([*places, missing])).astype(np.int32)
+    content, offsets = from_cells(pa.concat_arrays([*encodings, added["encoding"]]).take(rows[words.codes]), np.uint8)
+    pa.default_memory_pool().release_unused()
     return to_cells(content, offsets[words.offsets])
 
 

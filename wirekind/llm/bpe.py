@@ -112,7 +112,7 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list
 def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``doc_id`` and ``token_ids`` for each input row. A null or empty text has no ids; no token is special."""
     # A broadcast value lives as long as the Python worker, so the cache in it serves all the worker's tasks.
-    shared = docs.sparkSession.sparkContext.broadcast((ranks, {}))
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, []))
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known_ranks, cache = shared.value
@@ -146,6 +146,6 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return rows.mapInArrow(decode_batches, rows.selectExpr("*", "CAST(NULL AS binary) AS decoded").schema)
 
 
-def _encode_pieces(pieces: list[str], ranks: dict[bytes, int], queue: RankQueue) -> pa.Array:
-    ids = [merge_bytes(piece.encode(), ranks, queue) for piece in pieces]
+def _encode_pieces(pieces: pa.Array, ranks: dict[bytes, int], queue: RankQueue) -> pa.Array:
+    ids = [merge_bytes(piece.encode(), ranks, queue) for piece in pieces.to_numpy(zero_copy_only=False)]
     return to_cells(np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(list(map(len, ids))))

@@ -7,7 +7,6 @@ of the sequence length. Similar documents so share sequences, and only the very
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +20,7 @@ from wirekind.llm import arrays
 from wirekind.llm.documents import id_and_text
 from wirekind.llm.hilbert import hilbert_keys
 from wirekind.llm.staging import stage_bulk
+from wirekind.llm.tokenizing import BulkTokenizer
 from wirekind.operators.execution import spread_if_small
 from wirekind.operators.ordering import with_sorted_total
 
@@ -32,7 +32,6 @@ CURVE_BITS = 10
 
 _TOKENIZED = "doc_id long, doc_tokens long, curve_key long, ids binary"
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
-_WORDS_AT_ONCE = 4096
 
 
 def pack(docs: DataFrame, tokenizer_path: str, end_id: int, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -48,8 +47,8 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, sequence_length: int
         raise ValueError("sequence_length must be positive.")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     id_type = "<u2" if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else "<u4"
-    # A broadcast value lives as long as the Python worker, so the cache in it serves all the worker's tasks.
-    shared = docs.sparkSession.sparkContext.broadcast((definition, {}))
+    # A broadcast value lives as long as the Python worker, so a tokenizer kept in it serves all its tasks.
+    shared = docs.sparkSession.sparkContext.broadcast((definition, []))
 
     texts = spread_if_small(docs.select(*id_and_text()), docs, "doc_id")
     tokenized = texts.mapInArrow(partial(_tokenize, shared=shared, end_id=end_id, id_type=id_type), _TOKENIZED)
@@ -94,15 +93,11 @@ def curve_keys(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _tokenize(
     batches: Iterator[pa.RecordBatch], shared: Broadcast, end_id: int, id_type: str
 ) -> Iterator[pa.RecordBatch]:
-    definition, cache = shared.value
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    encode, by_word = partial(_encode, tokenizer, id_type), _drops_white_space(tokenizer)
-    for chunk in arrays.chunks(batches, "text"):
-        texts = chunk["text"]
-        cells = arrays.encode_words(arrays.split_words(texts), encode, cache) if by_word else encode(texts.to_pylist())
-        ids, offsets = arrays.from_cells(cells, id_type)
+    definition, loaded = shared.value
+    if not loaded:
+        loaded.append(BulkTokenizer(definition, id_type))
+    for chunk in arrays.chunks(batches, "text", 2 * arrays.CHUNK_BYTES):
+        ids, offsets = loaded[0].encode(chunk["text"])
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         yield pa.record_batch(
             {
@@ -114,22 +109,6 @@ def _tokenize(
         )
 
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether white space only separates words, so that each distinct word needs encoding just once."""
-    text = " One  of the\ttwo,\r\nor\x0bit's\x0c 3. "
-    whole, *words = tokenizer.encode_batch_fast([text, *text.split()], add_special_tokens=False)
-    return whole.ids == [token for word in words for token in word.ids]
-
-
-def _encode(tokenizer: Tokenizer, id_type: str, texts: list[str]) -> pa.Array:
-    ids = [
-        encoding.ids
-        for group in batched(texts, _WORDS_AT_ONCE)
-        for encoding in tokenizer.encode_batch_fast(group, add_special_tokens=False)
-    ]
-    return arrays.to_cells(np.fromiter(chain.from_iterable(ids), id_type), arrays.offsets_of(list(map(len, ids))))
-
-
 def _cut(batches: Iterator[pa.RecordBatch], sequence_length: int, id_type: str) -> Iterator[pa.RecordBatch]:
     for chunk in arrays.chunks(batches, "ids"):
         ids, offsets = arrays.from_cells(chunk["ids"], id_type)
