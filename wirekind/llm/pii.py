@@ -119,6 +119,7 @@ _CARD = r"[0-9](?:[ -]?[0-9])++"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 _IBAN = r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b"
 _CARD_AMONG_NUMBERS = r"\b(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})\b"
+_PHONE_AMONG_NUMBERS = r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}\b"
 _IPV6 = r"(?<![\w:])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?!\w)"
 _SOCIAL_SECURITY = r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"
 _LOCAL_PHONE = r"(?<![\w+-])(?:(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|0[1-9](?:[ ./-]?[0-9]){7,10})\b"
@@ -135,6 +136,7 @@ BASE_DETECTORS = (
 SCORED_DETECTORS = (
     _detector("iban", _IBAN, _iban_length, 0.8, _BANK_WORDS),
     _detector("embedded_card", _CARD_AMONG_NUMBERS, _whole(_is_card), 0.5, _CARD_WORDS),
+    _detector("embedded_phone", _PHONE_AMONG_NUMBERS, _whole(_is_phone), 0.5, _PHONE_WORDS),
     _detector("ipv6", _IPV6, _whole(_is_ipv6), 0.6, _HOST_WORDS),
     _detector("ssn", _SOCIAL_SECURITY, _whole(_is_social_security_number), 0.4, "ssn social security taxpayer"),
     _detector("routing_number", r"\b[0-9]{9}\b", _whole(_is_routing_number), 0.3, "routing aba bank"),
