@@ -17,7 +17,7 @@ from itertools import combinations, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wirekind.llm.arrays import mix, run_offsets
@@ -76,9 +76,9 @@ def drop_near_duplicates(
         firsts = _grouped(docs, shingle_words, max_distance).where("doc_id <=> component_id")
         return firsts.groupBy("root").agg(F.min("row_key").alias(key)).select(key)
 
-    key = spare_name(docs, "row_key")
-    keyed = docs.withColumn(key, _row_key()).dropDuplicates([key])
-    return keyed.join(stage_result(first_rows), key, "left_semi").drop(key)
+    key, copy = spare_name(docs, "row_key"), spare_name(docs, "copy")
+    keyed = docs.withColumn(key, _row_key()).withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    return keyed.where(F.col(copy) == 1).join(stage_result(first_rows), key, "left_semi").drop(key, copy)
 
 
 def link_fingerprints(nodes: DataFrame, max_distance: int = MAX_DISTANCE, max_bucket: int = MAX_BUCKET) -> DataFrame:
