@@ -99,7 +99,7 @@ def _row_hashes() -> list[Column]:
 
 
 def _recurring_lines(docs: DataFrame, min_documents: int) -> DataFrame:
-    """A row for each line and each of its recurring templates, with that template's documents and first text."""
+    """The lines with recurring templates: the one in most ``documents``, and the lowest text hash that has any."""
     if min_documents < 2:
         raise ValueError("min_documents must be at least 2.")
     texts = spread_if_small(docs.select(*_row_hashes(), text_of().alias("text")), docs, "id_hash")
@@ -107,16 +107,25 @@ def _recurring_lines(docs: DataFrame, min_documents: int) -> DataFrame:
 
     # A leaf with too few lines can hold no recurring template, and most lines of prose end in such a leaf.
     busy_leaves = lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
-    lines = stage_bulk(salted_join(lines, busy_leaves, ["leaf"], "left_semi"))
-    candidates = lines.select(*_LINE, F.explode(_possible_templates()).alias("template"))
+    lines = salted_join(lines, busy_leaves, ["leaf"], "left_semi")
+    lines = stage_bulk(lines.withColumn("form", F.xxhash64("leaf", "fields")))
+    templates = F.explode(_possible_templates()).alias("template")
     recurring = (
-        candidates.select("template", "text_hash")
+        lines.select(templates, "text_hash")
         .distinct()
         .groupBy("template")
         .agg(F.count("*").alias("documents"), F.min("text_hash").alias("first_text"))
         .where(F.col("documents") >= min_documents)
     )
-    return salted_join(candidates, stage_bulk(recurring), ["template"])
+
+    # Lines that are equal once masked have the same templates, so these are looked up once per form.
+    forms = stage_bulk(lines.drop(*_LINE).distinct()).select("form", templates)
+    verdicts = (
+        salted_join(forms, stage_bulk(recurring), ["template"])
+        .groupBy("form")
+        .agg(F.max(F.struct("documents", "template")).alias("widest"), F.min("first_text").alias("first_text"))
+    )
+    return salted_join(lines.select(*_LINE, "form"), verdicts.select("form", "widest.*", "first_text"), ["form"])
 
 
 def _possible_templates() -> Column:
