@@ -111,9 +111,11 @@ def train_chain(
     targets = [f"target_{number}" for number in range(len(categories))]
     by_id = labels.groupBy("doc_id").agg(*flags).toDF("doc_id", *targets)
     texts = docs.select("doc_id", text_of().alias("text")).withColumn("lot", F.xxhash64("text"))
+    # Thinned first, to a few times the sample, or every partition would send a whole sample to one task.
+    one_in = by_id.count() // (4 * max_rows) + 1
     drawn = (
         texts.select("doc_id", "lot", F.octet_length("text").alias("bytes"))
-        .where(F.col("bytes") <= max_bytes)
+        .where((F.col("bytes") <= max_bytes) & (F.pmod("lot", F.lit(one_in)) == 0))
         .join(by_id, "doc_id")
         .groupBy("lot", "bytes")
         .agg(F.min("doc_id").alias("doc_id"), *[F.max(target).alias(target) for target in targets])

@@ -31,8 +31,10 @@ def checked_vectors(embeddings: DataFrame, dimension: int | None = None) -> tupl
 
 def sample_matrix(vectors: DataFrame, dimension: int) -> np.ndarray:
     """A bounded sample of the column ``vector``, chosen by hash and so the same under any partitioning."""
-    sample = vectors.select("vector").orderBy(F.xxhash64("vector")).limit(max(1, SAMPLE_VALUES // dimension))
-    return matrix(sample.toArrow()["vector"], dimension)
+    size, lot = max(1, SAMPLE_VALUES // dimension), F.xxhash64("vector")
+    # Thinned first, or every partition would send a whole sample to the task that picks from them.
+    thinned = vectors.select("vector").where(F.pmod(lot, F.lit(vectors.count() // size + 1)) == 0).distinct()
+    return matrix(thinned.orderBy(lot).limit(size).toArrow()["vector"], dimension)
 
 
 def matrix(lists: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
