@@ -1,4 +1,6 @@
 import csv
+import io
+import random
 
 import pytest
 from pyspark.errors import PythonException
@@ -8,10 +10,10 @@ from tests.support.rows import CAMERA, PLUG, STRANGER, mapping
 from wirekind.errors import InputError
 from wirekind.jobs.flow_labeling import label_flow_csv, label_flow_folder, label_flow_records
 from wirekind.plans import inputs
-from wirekind.sources.files import write_tree
+from wirekind.sources.lines import read_lines, write_tree
 from wirekind.sources.tables import read_table, small_table
 
-LINES = "relative_path string, header string, line_no bigint, line_text string"
+LINES = "relative_path string, line_no bigint, line_text string"
 
 
 def texts_under(folder) -> dict[str, str]:
@@ -42,7 +44,7 @@ def test_a_tree_keeps_its_layout_and_each_file_its_header(spark, tmp_path):
         "again.csv": f"src_mac,klasa_urzadzen,x\n{PLUG.upper()},plug,2\n",
     }
     assert rows_of(written) == [("again.csv", 1), ("site 1/küche 50%.csv", 2)]
-    for pattern, complaint in (("*.bak", "src_mac"), ("*.tsv", "no lines")):
+    for pattern, complaint in (("*.bak", "src_mac"), ("*.tsv", "No file")):
         with pytest.raises(InputError, match=complaint):
             label_flow_folder(spark, str(tmp_path / "in"), mapping(spark), str(tmp_path / "other"), pattern)
 
@@ -59,16 +61,51 @@ def test_the_returned_records_are_the_written_ones(spark, tables, tmp_path):
     assert sorted(written) == rows_of(tree.rows, "flow_file", *[f"coalesce(string({name}), '')" for name in columns])
 
 
-def test_a_long_file_becomes_a_folder_of_parts(spark, tmp_path):
-    rows = [("long.csv", "n", n, str(n)) for n in (5, 3, 2, 4)] + [("short.csv", "n", 2, "2")]
-    write_tree(small_table(spark, rows, LINES), str(tmp_path), lines_per_file=4)
-    parts = {"long.csv/part-00000.csv": "n\n2\n3\n", "long.csv/part-00001.csv": "n\n4\n5\n"}
-    assert texts_under(tmp_path) == parts | {"short.csv": "n\n2\n"}
+def test_a_file_is_one_file_at_any_length(spark, tmp_path):
+    numbers = [1, 2, 16_383, 16_384, 250_000, 10**10]
+    rows = [("long.csv", n, str(n)) for n in reversed(numbers)] + [("short.csv", 1, "n")]
+    assert rows_of(write_tree(small_table(spark, rows, LINES), str(tmp_path))) == [("long.csv", 6), ("short.csv", 1)]
+    assert texts_under(tmp_path) == {"long.csv": "".join(f"{n}\n" for n in numbers), "short.csv": "n\n"}
     with pytest.raises(InputError, match="not empty"):
         write_tree(small_table(spark, rows, LINES), str(tmp_path))
 
 
+def test_hidden_names_bare_headers_and_quoted_line_breaks_survive(spark, tmp_path):
+    row = f'"two\nlines",{CAMERA}\n'
+    files = {"a.csv": row, "_b.csv": row, "_site/.c.csv": row, "bare.csv": ""}
+    (tmp_path / "in/_site").mkdir(parents=True)
+    for name, rows in files.items():
+        (tmp_path / "in" / name).write_text(f"note,src_mac\n{rows}")
+
+    label_flow_folder(spark, str(tmp_path / "in"), mapping(spark), str(tmp_path / "tree"))
+    assert texts_under(tmp_path / "tree") == {
+        name: f"note,src_mac,klasa_urzadzen\n{rows.replace(CAMERA, CAMERA.upper() + ',camera')}"
+        for name, rows in files.items()
+    }
+    result = label_flow_csv(spark, str(tmp_path / "in"), mapping(spark), str(tmp_path / "table"))
+    assert (result.total_rows, result.kept_rows, result.removed_rows) == (3, 3, 0)
+    assert rows_of(result.rows) == [("two\nlines", CAMERA.upper(), "camera")] * 3
+
+
+@pytest.mark.parametrize("range_bytes", [7, 300])
+def test_ranges_that_start_within_quotes_give_the_rows_of_a_csv_reader(spark, tmp_path, range_bytes):
+    generator = random.Random(range_bytes)
+    cells = ["", "plain", '5" disk', '"a,b"', '""', '"\n"', '"""\n,""\n\n,é"', '"' + "x,\n" * 150 + '"']
+    text = "".join(",".join(generator.choices(cells, k=3)) + generator.choice(["\n", "\r\n"]) for _ in range(40))
+    (tmp_path / "a.csv").write_bytes(text.encode("utf-8-sig"))
+    lines = read_lines(spark, str(tmp_path), quoted_breaks=True, range_bytes=range_bytes)
+    found = rows_of(lines, "line_no", "line_text")
+    expected = list(enumerate(csv.reader(io.StringIO(text, newline="")), 1))
+    assert [(number, next(csv.reader([line]))) for number, line in found] == expected
+
+
+def test_a_quote_that_is_never_closed_is_an_error(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('src_mac\n"open\nmore\n')
+    with pytest.raises(PythonException, match="never closed"):
+        read_lines(spark, str(tmp_path), quoted_breaks=True)
+
+
 def test_nothing_is_written_outside_the_output_folder(spark, tmp_path):
     with pytest.raises(PythonException, match="leads out"):
-        write_tree(small_table(spark, [("../escaped.csv", "n", 2, "2")], LINES), str(tmp_path / "out"))
+        write_tree(small_table(spark, [("../escaped.csv", 2, "2")], LINES), str(tmp_path / "out"))
     assert not texts_under(tmp_path)

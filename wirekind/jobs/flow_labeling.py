@@ -15,8 +15,9 @@ from wirekind.functions.sql import literal, quoted
 from wirekind.operators.joins import join_lookup
 from wirekind.operators.labeling import FLOW_LABEL_COLUMN, FLOW_MAC_COLUMN, coverage_counts, with_flow_label
 from wirekind.schema import UNKNOWN_CLASS
-from wirekind.sources.csv import DIALECT, read_csv, write_csv
-from wirekind.sources.files import read_lines, write_tree
+from wirekind.scratch import stage
+from wirekind.sources.csv import format_line, parse_line, read_csv, write_csv
+from wirekind.sources.lines import read_lines, write_tree
 
 logger = logging.getLogger(__name__)
 
@@ -34,7 +35,7 @@ class LabelledFlows:
 
 @dataclass(frozen=True)
 class LabelledTree:
-    """The labelled rows, and ``(written_path, lines)`` of each file that holds them."""
+    """The rows as written, and ``(written_path, flows)`` of each file that holds them."""
 
     rows: DataFrame
     files: DataFrame
@@ -63,50 +64,60 @@ def label_flow_csv(spark: SparkSession, path: str, mapping: DataFrame, output: s
 
 
 def label_flow_folder(
-    spark: SparkSession,
-    path: str,
+    spark: SparkSession, path: str, mapping: DataFrame, output: str, pattern: str = "*.csv", **options: str
+) -> DataFrame:
+    """``label_flow_lines`` of the matching files of a folder tree."""
+    return label_flow_lines(read_lines(spark, path, pattern, quoted_breaks=True), mapping, output, **options)
+
+
+def label_flow_records(records: DataFrame, mapping: DataFrame, output: str, suffix: str = ".csv") -> LabelledTree:
+    """``label_flow_lines`` of a tree that is held as a table with ``flow_file`` and ``line_no``, read back."""
+    matching = records.where(f"endswith(flow_file, {literal(suffix)})").withColumnRenamed("flow_file", "relative_path")
+    if matching.isEmpty():
+        raise InputError(f"No flow file ends in {suffix}.")
+    fields = matching.drop("relative_path").schema
+    headers = matching.select("relative_path", F.lit(1), F.lit(",".join(fields.names))).distinct()
+    lines = matching.select("relative_path", "line_no", format_line(fields.names).alias("line_text")).union(headers)
+    files = label_flow_lines(lines, mapping, output)
+
+    written = read_lines(records.sparkSession, output, f"*{suffix}", quoted_breaks=True).where("line_no > 1")
+    rows = written.withColumn("cells", parse_line(f"{fields.toNullable().toDDL()}, {FLOW_LABEL_COLUMN} string"))
+    return LabelledTree(rows.selectExpr("relative_path AS flow_file", "cells.*"), files)
+
+
+def label_flow_lines(
+    lines: DataFrame,
     mapping: DataFrame,
     output: str,
-    pattern: str = "*.csv",
     mac_column: str = FLOW_MAC_COLUMN,
     label_column: str = FLOW_LABEL_COLUMN,
     unknown: str = UNKNOWN_CLASS,
 ) -> DataFrame:
-    """Copy the matching files of a folder tree to ``output`` with a class on every row, and list the new files.
+    """Write the files that ``lines`` hold to ``output`` with a class on every row, and list the new files.
 
-    The files may have different columns. All are handled in one pass over their lines, in which only the
-    MAC cell and the class cell are touched. A file without rows is not copied.
+    The files may have different columns, or no rows. All are handled in one pass over their lines, in which only
+    the MAC cell and the class cell are touched.
     """
-    lines = read_lines(spark, path, pattern)
-    layouts = _flow_layouts(lines.where("line_no = 1"), mac_column, label_column)
+    layouts = stage(_flow_layouts(lines.where("line_no = 1"), mac_column, label_column))
     if lacking := layouts.where("mac_position IS NULL").first():
         raise InputError(f"The flow file {lacking.relative_path} has no column {mac_column!r}.")
     flows = (
-        join_lookup(lines.where("line_no > 1 AND line_text != ''"), layouts, ["relative_path"])
+        join_lookup(lines.where("line_no != 1 AND line_text != ''"), layouts.drop("header"), ["relative_path"])
         .withColumn("cells", split_cells("line_text"))
         .selectExpr("*", "try_element_at(cells, mac_position) AS mac")
         .withColumn("mac", cell_value("mac"))
     )
+    # Cells beyond the header stay at the end of their line.
     rewritten = """
-        array_join(transform(sequence(1, width), place ->
+        array_join(transform(sequence(1, greatest(width, label_position)), place ->
             CASE place WHEN mac_position THEN mac WHEN label_position THEN label
-                       ELSE try_element_at(cells, place) END), ',', '') AS line_text"""
+                       ELSE try_element_at(cells, place) END) || slice(cells, width + 1, size(cells)), ',', '')"""
     labelled = with_flow_label(flows, mapping, "mac", "label").fillna(unknown, ["label"])
     labelled = labelled.withColumn("label", written_cell("label"))
-    return _write_files(labelled.selectExpr("relative_path", "header", "line_no", rewritten), output)
-
-
-def label_flow_records(records: DataFrame, mapping: DataFrame, output: str, suffix: str = ".csv") -> LabelledTree:
-    """``label_flow_folder`` for a tree that is already loaded as a table with ``flow_file`` and ``line_no``."""
-    matching = records.where(f"endswith(flow_file, {literal(suffix)})")
-    if matching.isEmpty():
-        raise InputError(f"No flow file ends in {suffix}.")
-    labelled = with_flow_label(matching, mapping).fillna(UNKNOWN_CLASS, [FLOW_LABEL_COLUMN])
-    columns = labelled.drop("flow_file").columns
-    lines = labelled.withColumn("line_text", F.to_csv(F.struct(*columns), DIALECT)).selectExpr(
-        "flow_file AS relative_path", f"{literal(','.join(columns))} AS header", "line_no", "line_text"
-    )
-    return LabelledTree(labelled, _write_files(lines, output))
+    rows = labelled.selectExpr("relative_path", "line_no", f"{rewritten} AS line_text")
+    files = write_tree(rows.union(layouts.selectExpr("relative_path", "1", "header")), output)
+    logger.info("Wrote %d labelled flow files under %s", files.count(), output)
+    return files.selectExpr("written_path", "lines - 1 AS flows")
 
 
 def _flow_layouts(headers: DataFrame, mac_column: str, label_column: str) -> DataFrame:
@@ -124,13 +135,7 @@ def _flow_layouts(headers: DataFrame, mac_column: str, label_column: str) -> Dat
             "relative_path",
             "mac_position",
             "coalesce(existing, array_size(names) + 1) AS label_position",
-            "array_size(names) + int(existing IS NULL) AS width",
+            "array_size(names) AS width",
             "if(existing IS NULL, concat(line_text, ',', new_name), line_text) AS header",
         )
     )
-
-
-def _write_files(lines: DataFrame, output: str) -> DataFrame:
-    files = write_tree(lines, output)
-    logger.info("Wrote %d labelled flow files under %s", files.count(), output)
-    return files

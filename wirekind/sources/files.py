@@ -1,24 +1,18 @@
-"""Folder trees: listing them, reading them line by line and writing them with a given layout."""
+"""List folder trees in parallel, and reach their files from within tasks."""
 
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from wirekind.errors import InputError
-from wirekind.functions.sql import exprs, literal
-from wirekind.operators.joins import join_lookup
+from wirekind.functions.sql import literal
 from wirekind.scratch import stage
 from wirekind.sources.paths import SharedPath
 from wirekind.sources.tables import small_table
 
-# A written file holds at most this many lines; a longer one becomes a folder of parts.
-LINES_PER_FILE = 250_000
-
 # A null size marks a folder that has yet to be listed.
 _ENTRIES = "relative_path string, size_bytes bigint"
 
@@ -35,13 +29,6 @@ def existing_path(spark: SparkSession, path: str) -> SharedPath:
     return location
 
 
-def relative_path(root: SharedPath) -> str:
-    """SQL for the path of a scanned file below ``root``, or for its name if it is ``root`` itself."""
-    depth = urlsplit(root.uri()).path.count("/") - root.is_file()
-    encoded = f"regexp_replace(_metadata.file_path, r'^[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/', '')"
-    return f"url_decode(replace({encoded}, '+', '%2B'))"
-
-
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """``(root_uri, relative_path, size_bytes)`` of one file, or of every file under a folder.
 
@@ -63,58 +50,6 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return entries.selectExpr(f"{literal(root_uri)} AS root_uri", "*")
 
 
-def read_lines(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
-    """``(relative_path, line_no, line_text)`` of one text file, or of the matching files under a folder.
-
-    Large files are read in parallel splits. A line's number is its place in its split plus the lines of
-    the splits before it.
-    """
-    location = existing_path(spark, path)
-    text = spark.read.text(str(location), recursiveFileLookup=True, pathGlobFilter=pattern)
-    if text.isEmpty():
-        raise InputError(f"{path} holds no lines in files that match {pattern}.")
-    lines = stage(
-        text.selectExpr(
-            f"{relative_path(location)} AS relative_path",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS read_order",
-            "value AS line_text",
-        )
-    )
-    splits = (
-        lines.groupBy("relative_path", "split_start")
-        .agg(*exprs("count(*) AS lines", "max(read_order) AS last_read"))
-        .selectExpr(
-            "relative_path",
-            "split_start",
-            "sum(lines) OVER (PARTITION BY relative_path ORDER BY split_start) - last_read AS shift",
-        )
-    )
-    return join_lookup(lines, splits, ["relative_path", "split_start"]).selectExpr(
-        "relative_path", "read_order + shift AS line_no", "line_text"
-    )
-
-
-def write_tree(lines: DataFrame, path: str, lines_per_file: int = LINES_PER_FILE) -> DataFrame:
-    """Write ``(relative_path, header, line_no, line_text)`` as text files under a new or empty folder.
-
-    Each file gets its own relative path, which ``partitionBy`` cannot do. A file with line numbers from
-    ``lines_per_file`` up becomes a folder of that name, whose parts are written in parallel and each have
-    the header. Returns ``(written_path, lines)`` for every file made.
-    """
-    root = SharedPath(lines.sparkSession, path)
-    if root.child_names():
-        raise InputError(f"The output folder {path} is not empty.")
-    parts = lines.selectExpr("*", f"line_no DIV {lines_per_file:d} AS part")
-    long_files = lines.where(f"line_no >= {lines_per_file:d}").selectExpr("relative_path", "true AS is_long")
-    root_uri = root.uri()
-    return stage(
-        join_lookup(parts, long_files.distinct(), ["relative_path"], "left")
-        .groupBy("relative_path", "part")
-        .applyInArrow(lambda part: _write_file(root_uri, part), "written_path string, lines bigint")
-    )
-
-
 def _list_folders(root_uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, root = open_root(root_uri)
     wanted = (fs.FileType.File,) if recursive else (fs.FileType.File, fs.FileType.Directory)
@@ -125,22 +60,3 @@ def _list_folders(root_uri: str, recursive: bool, batches: Iterator[pa.RecordBat
             kept = [entry for entry in found if entry.type in wanted]
             paths = [entry.path.removeprefix(root).lstrip("/") for entry in kept]
             yield pa.record_batch([paths, [entry.size for entry in kept]], schema=batch.schema)
-
-
-def _write_file(root_uri: str, lines: pa.Table) -> pa.Table:
-    first = lines.slice(0, 1).to_pylist()[0]
-    name = first["relative_path"]
-    if ".." in name.split("/"):
-        raise ValueError(f"The path {name!r} leads out of the output folder.")
-    if first["is_long"]:
-        name += f"/part-{first['part']:05d}.csv"
-    files, root = open_root(root_uri)
-    folder = f"{root}/{name}".rpartition("/")[0]
-    files.create_dir(folder)
-    # Each task attempt writes a draft of its own, so a lost or repeated attempt leaves no partial file.
-    draft = f"{folder}/.attempt-{TaskContext.get().taskAttemptId()}"
-    with files.open_output_stream(draft) as stream:
-        text = [first["header"], *lines.sort_by("line_no")["line_text"].to_pylist(), ""]
-        stream.write("\n".join(text).encode())
-    files.move(draft, f"{root}/{name}")
-    return pa.table({"written_path": [name], "lines": [lines.num_rows]})

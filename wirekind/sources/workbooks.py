@@ -21,7 +21,7 @@ def read_inventory(spark: SparkSession, path: str) -> DataFrame:
     """A device inventory with a ``row_no``: one ``.xlsx`` or ``.csv`` sheet, or a Parquet table."""
     extension = posixpath.splitext(path)[1].lower()
     if extension == ".csv":
-        return read_csv(spark, path, multi_line=True).withColumn("row_no", F.monotonically_increasing_id())
+        return read_csv(spark, path, row_number="row_no")
     if extension == ".xlsx":
         sheet = read_workbooks(spark, path)
         header = sheet.where("sheet_row = 1").first()
