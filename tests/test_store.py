@@ -1,3 +1,5 @@
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -6,11 +8,12 @@ import pytest
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import at, frame, table
 from wirekind import scratch
-from wirekind.errors import InputError
+from wirekind.errors import CommitConflictError, InputError
 from wirekind.jobs.export import PACKETS, store_packets
 from wirekind.sources import store as store_module
 from wirekind.sources.csv import write_csv
-from wirekind.sources.store import Table
+from wirekind.sources.paths import SharedPath
+from wirekind.sources.store import Table, TableStore
 from wirekind.sources.tables import small_table
 
 PAIRS = Table("pairs", key=("k",))
@@ -28,15 +31,41 @@ def test_a_failed_commit_changes_nothing(spark, store):
     with pytest.raises(ZeroDivisionError), store.commit() as commit:
         commit.replace(PAIRS, pairs(spark, b=2))
         raise ZeroDivisionError
-    assert (rows_of(store.read(PAIRS)), store.commit_numbers()) == ([("a", 1)], [1])
+    assert (rows_of(store.read(PAIRS)), store.head().number) == ([("a", 1)], 1)
 
 
-def test_a_numbered_commit_is_published_once(spark, store):
-    with store.commit(7) as slow:
+def test_of_two_overlapping_commits_only_the_first_stands(spark, store):
+    with pytest.raises(CommitConflictError), store.commit() as slow:
         slow.append(PAIRS, pairs(spark, a=1))
-        with store.commit(7) as fast:
-            fast.append(PAIRS, pairs(spark, a=1))
-    assert rows_of(store.read(PAIRS)) == [("a", 1)]
+        with TableStore(spark, str(store.path)).commit() as fast:
+            fast.append(PAIRS, pairs(spark, b=2))
+    assert rows_of(store.read(PAIRS)) == [("b", 2)]
+
+
+def test_racing_blind_commits_each_get_a_number_of_their_own(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "SNAPSHOT_EVERY", 5)
+    ready = threading.Barrier(8)
+
+    def write(number: int) -> None:
+        with TableStore(spark, str(store.path)).commit(blind=True) as commit:
+            commit.append(PAIRS, pairs(spark, k=number))
+            ready.wait()
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(write, range(16)))
+    assert (store.head().number, rows_of(store.read(PAIRS), "v")) == (16, [(number,) for number in range(16)])
+
+
+def test_a_new_reader_starts_from_the_last_snapshot(spark, store, monkeypatch):
+    with store.commit(batch_id=3) as commit:
+        commit.append(PAIRS, pairs(spark, a=1))
+    for _ in range(store_module.SNAPSHOT_EVERY + 1):
+        with store.commit():
+            pass
+    records, read_json = [], SharedPath.read_json
+    monkeypatch.setattr(SharedPath, "read_json", lambda path: records.append(path) or read_json(path))
+    reader = TableStore(spark, str(store.path))
+    assert (rows_of(reader.read(PAIRS)), reader.head().batch_id, len(records)) == ([("a", 1)], 3, 3)
 
 
 def test_the_newest_change_to_a_key_wins_also_across_compaction(spark, store, monkeypatch):
@@ -73,3 +102,14 @@ def test_tables_staged_in_a_scope_end_with_it(spark):
         assert passing.exists()
     assert not passing.parent.exists()
     assert lasting.count() == 3
+
+
+def test_a_staged_result_outlasts_the_tables_behind_it(spark):
+    steps = []
+
+    def build():
+        steps.append(scratch.stage(spark.range(3)))
+        return steps[0].where("id > 0")
+
+    assert scratch.stage_result(build).count() == 2
+    assert not Path(urlsplit(steps[0].inputFiles()[0]).path).exists()

@@ -1,6 +1,7 @@
 """Streams give the batch result, whatever the batch boundaries, redeliveries and restarts."""
 
 import random
+import time
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -9,20 +10,20 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import wire
 from tests.support.compare import assert_same_rows, rows_of, run_sql
-from tests.support.rows import CAMERA, PLUG, at, frame, mapping, reply, table, unruly_frames
-from wirekind.jobs.classify import predict
+from tests.support.rows import CAMERA, PLUG, STRANGER, at, frame, mapping, reply, table, unruly_frames
+from wirekind.jobs.classify import Scoring, classify_captures_at, predict
 from wirekind.models.storage import Signature
 from wirekind.models.stored_forest import StoredForest
 from wirekind.operators.gaps import displayed_packets
 from wirekind.plans import streams
 from wirekind.schema import GAP_COLUMNS
 from wirekind.sources.paths import SharedPath
-from wirekind.sources.store import TableStore
 from wirekind.sources.tables import read_table
 from wirekind.streaming import capture_scoring, flows, live_tables, packet_scoring
 from wirekind.streaming.arrivals import LATE_FRAMES, backfill
+from wirekind.streaming.repeats import SEEN
 from wirekind.streaming.runner import read_feed
-from wirekind.tracking.registry import ModelRegistry
+from wirekind.tracking.workspace import Workspace
 
 ON_TIME = "unix_micros(arrived_at) <= (frame_time_epoch + 3600) * 1000000"
 
@@ -132,15 +133,15 @@ def test_a_crash_neither_loses_nor_doubles_rows(spark, store, deliver, tiny_tabl
     rows = unruly_frames(seed=5)
     first, second = in_any_order(rows)
     start = partial(live_tables.start_labelling, mapping=mapping(spark), store=store)
-    create = SharedPath.create
+    move_to = SharedPath.move_to
 
-    def crash(marker):
+    def crash(draft, target):
         if published:
-            create(marker)
+            move_to(draft, target)
         raise OSError("made-up outage")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(SharedPath, "create", crash)
+        patch.setattr(SharedPath, "move_to", crash)
         deliver(start, "frames", first)
     deliver(start, "frames", second)
     replaced = {"frames": table(spark, "frames", rows).toArrow(), "device_inventory": inventory}
@@ -152,33 +153,56 @@ def test_device_state_does_not_depend_on_arrival_order(spark, store, deliver, ti
     start = partial(live_tables.start_device_tracking, mapping=mapping(spark), store=store)
     deliver(start, "frames", *in_any_order(rows))
     replaced = {"frames": table(spark, "frames", rows).toArrow(), "device_inventory": inventory}
-    assert_same_rows(store.read(live_tables.DEVICES), run_sql("stream_device_state", tiny_tables, **replaced))
+    assert_same_rows(live_tables.devices(store), run_sql("stream_device_state", tiny_tables, **replaced))
 
 
 def test_prediction_windows_do_not_depend_on_arrival_order(store, deliver, tiny_tables):
     rows = pq.read_table(f"{tiny_tables}/model_outputs.parquet").to_pylist()
     deliver(partial(live_tables.start_prediction_windows, store=store), "model_outputs", *in_any_order(rows))
-    assert_same_rows(store.read(live_tables.PREDICTION_WINDOWS), run_sql("stream_prediction_windows", tiny_tables))
+    assert_same_rows(live_tables.prediction_windows(store), run_sql("stream_prediction_windows", tiny_tables))
 
 
-def test_a_watched_folder_is_scored_by_one_version_across_restarts(spark, store, tmp_path):
-    registry, folder = ModelRegistry(TableStore(spark, str(tmp_path / "registry"))), tmp_path / "captures"
-    (folder / "site 1").mkdir(parents=True)
+def test_the_state_has_a_row_per_block_and_knows_a_repeat_many_batches_later(spark, store, deliver):
+    rows = [frame(number) for number in [-(2**63), -1, *range(300), 2**15 - 1, 2**15, 2**63 - 1]]
+    start = partial(live_tables.start_labelling, mapping=mapping(spark), store=store)
+    unlisted = frame(1, source_file="b.pcap", eth_src=STRANGER)
+    deliver(start, "frames", rows[::3], rows[1::3], [unlisted], rows[2::3], rows)
+    assert rows_of(store.read(live_tables.LABELLED_PACKETS), "frame_number") == [(row["frame_number"],) for row in rows]
+    assert store.read(SEEN).count() == 5
+
+
+def test_a_wrong_collector_clock_and_a_feed_in_any_order_cost_no_frame(spark, store, deliver, tiny_tables):
+    from_the_future, rows = frame(1, 25 * 3600 * 9, source_file="future.pcap"), unruly_frames(seed=8)
+    first, second = in_any_order(rows)
+    deliver(partial(flows.start_flows, store=store), "frames", [from_the_future, *first], second[:60], second[60:])
+    on_time = table(spark, "frames", [from_the_future, *rows]).where(ON_TIME).toArrow()
+    assert_same_rows(flows.all_flows(store), run_sql("packet_flows", tiny_tables, frames=on_time))
+    assert_same_rows(store.read(LATE_FRAMES), table(spark, "frames", rows).where(f"NOT {ON_TIME}").distinct())
+
+
+def test_a_watched_folder_is_scored_as_a_batch_would_by_one_version_across_restarts(spark, store, tmp_path):
+    workspace, folder = Workspace(spark, str(tmp_path / "workspace")), tmp_path / "captures"
     content = wire.pcap([wire.ethernet(wire.ipv4(6, wire.tcp()))] * 3)
-    # The last file is cut short on purpose.
-    arrivals = [("old", {"notes.txt": content}), ("new", {"site 1/50%.pcap": content, "cut.pcap": content[:-1]})]
-    for label, files in arrivals:
+    # One file is cut short on purpose.
+    arrivals = {
+        "old": {"notes.txt": content, "_b.pcap": content, "empty.pcap": b""},
+        "new": {"site 1/50%.pcap": content, "_site/.c.pcap": content, "cut.pcap": content[:-1]},
+    }
+    for commits, (label, files) in enumerate(arrivals.items(), 2):
         model = StoredForest([label], [[(None, None, None, None, [1.0])]], ["frame_len"])
-        registry.register("m", model, Signature({"frame_len": "int"}, [label], []), {})
-        feed = capture_scoring.watch_captures(spark, str(folder))
+        workspace.registry.register("m", model, Signature({"frame_len": "int"}, [label], []), {})
         for name, data in files.items():
+            (folder / name).parent.mkdir(parents=True, exist_ok=True)
             (folder / name).write_bytes(data)
-        stream = capture_scoring.start_capture_scoring(feed, registry, "m", store, interval="100 milliseconds")
-        stream.processAllAvailable()
+        pinned = capture_scoring.pinned_model(workspace.registry, "m", store)
+        stream = capture_scoring.watch_folder(str(folder), pinned, store, "1 second")
+        deadline = time.monotonic() + 300
+        while store.head().number < commits and time.monotonic() < deadline:
+            stream.awaitTermination(0.2)
         stream.stop()
 
-    predictions = store.read(capture_scoring.PREDICTIONS).groupBy("source_file", "model_version", "prediction").count()
-    assert rows_of(predictions) == [("cut.pcap", "1", "old", 2), ("site 1/50%.pcap", "1", "old", 3)]
-    assert rows_of(store.read(capture_scoring.CAPTURE_AUDIT), "status") == [("bad",), ("ok",)]
-    assert rows_of(store.read(capture_scoring.BATCH_COUNTS), "batch_no", "count") == [(2, 5)]
-    assert rows_of(store.read(capture_scoring.BATCH_METRICS), "avg_confidence", "rows_scored") == [(1.0, 5)]
+    batch = classify_captures_at(spark, str(folder), "m", workspace.path, Scoring(version="1"))
+    assert_same_rows(store.read(capture_scoring.PREDICTIONS), batch.predictions)
+    assert_same_rows(store.read(capture_scoring.CAPTURE_AUDIT).drop("batch_no"), batch.audit.table)
+    assert rows_of(store.read(capture_scoring.BATCH_COUNTS), "device_name", "count") == [("old", 3), ("old", 8)]
+    assert rows_of(store.read(capture_scoring.BATCH_METRICS), "avg_confidence", "rows_scored") == [(1.0, 3), (1.0, 8)]

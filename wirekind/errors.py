@@ -1,4 +1,4 @@
-"""Errors that a job raises when its input cannot give a useful result."""
+"""Errors that a job raises when it cannot give a useful result."""
 
 
 class InputError(ValueError):
@@ -11,3 +11,7 @@ class DamagedCaptureError(InputError):
 
 class ModelNotFoundError(LookupError):
     """The registry holds no loadable version of the requested model."""
+
+
+class CommitConflictError(RuntimeError):
+    """Another writer changed a store while a commit to it was being prepared."""

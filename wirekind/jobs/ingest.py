@@ -5,23 +5,24 @@ from pyspark.sql import DataFrame
 from wirekind import scratch
 from wirekind.jobs.decode import Decoded
 from wirekind.jobs.export import PACKETS
-from wirekind.operators.joins import join_lookup
-from wirekind.sources.store import Table, TableStore
+from wirekind.operators.joins import with_keys_of
+from wirekind.sources.store import Table, TableStore, retry_on_conflict
 
 LOADED_CAPTURES = Table("captures", schema="source_file string, load_no int, packets bigint, damaged boolean")
 
 
+@retry_on_conflict
 def load_new_captures(captures: DataFrame, store: TableStore) -> int:
     """Append the packets of the captures that no earlier load recorded, and return this load's number.
 
     Empty and damaged captures are recorded too, and not tried again. Packets and record are one commit, so
-    a load that was stopped can simply be run again.
+    a load that was stopped can simply be run again, and of two that overlap the later one starts over.
     """
     with scratch.scope(), store.commit() as load:
-        # Names are compared first, so that the content of captures already loaded is not shuffled along.
+        # Names are compared first, so that the content of captures already loaded is left where it lies.
         names = captures.select("source_file").join(store.read(LOADED_CAPTURES), "source_file", "left_anti")
         if not names.isEmpty():
-            new = join_lookup(captures, names, ["source_file"], "left_semi") if store.has(PACKETS) else captures
+            new = with_keys_of(captures, names) if store.has(PACKETS) else captures
             decoded = Decoded.of(new).staged()
             record = decoded.audit().selectExpr(
                 "source_file", f"{load.number} AS load_no", "raw_rows AS packets", "status = 'bad' AS damaged"

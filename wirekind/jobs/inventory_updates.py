@@ -10,7 +10,7 @@ from wirekind.operators.inventory import mapping_changes, merge_updates, rejecte
 from wirekind.operators.joins import join_lookup
 from wirekind.operators.labeling import IS_IPV4, label_packets, with_sender
 from wirekind.schema import FRAME_KEY
-from wirekind.sources.store import Table, TableStore
+from wirekind.sources.store import Table, TableStore, retry_on_conflict
 
 MAPPING = Table("mapping", key=("mac",), schema="mac string, label string")
 LAST_MERGE = Table("last_merge")
@@ -23,11 +23,13 @@ LAST_RELABELLING = Table("last_relabelling")
 _APPLIED_MAPPING = Table("applied_mapping", schema=MAPPING.schema)
 
 
+@retry_on_conflict
 def store_mapping(mapping: DataFrame, store: TableStore) -> None:
     with store.commit() as commit:
         commit.replace(MAPPING, mapping.select("mac", "label"))
 
 
+@retry_on_conflict
 def merge_sheets(sheets: DataFrame, store: TableStore) -> DataFrame:
     """Insert, update and erase classes in the stored mapping, and return what happened to each MAC.
 
@@ -41,6 +43,7 @@ def merge_sheets(sheets: DataFrame, store: TableStore) -> DataFrame:
     return merged
 
 
+@retry_on_conflict
 def store_packet_labels(frames: DataFrame, store: TableStore) -> None:
     """Store the key and label of every packet that the stored mapping labels."""
     with store.commit() as commit:
@@ -48,6 +51,7 @@ def store_packet_labels(frames: DataFrame, store: TableStore) -> None:
         commit.replace(PACKET_LABELS, label_packets(frames, mapping).select(*FRAME_KEY, "label").distinct())
 
 
+@retry_on_conflict
 def relabel_packets(frames: DataFrame, store: TableStore) -> DataFrame:
     """Bring the stored packet labels in line with the stored mapping, and return the packets that changed."""
     with store.commit() as commit:

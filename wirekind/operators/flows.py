@@ -99,7 +99,7 @@ def merge_spans(spans: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame
     )
 
 
-def describe_flows(spans: DataFrame) -> DataFrame:
+def describe_flows(spans: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Merged spans as flow rows. The sender of the first packet is the source, and its packets go forward."""
 
     def source(measure: str) -> str:
@@ -126,6 +126,7 @@ def describe_flows(spans: DataFrame) -> DataFrame:
         f"coalesce(try_divide({source('bytes')}, flow_duration), 0D) AS fwd_byte_rate",
         f"coalesce(try_divide({destination('bytes')}, flow_duration), 0D) AS bwd_byte_rate",
         f"coalesce({source('min_header')}, 0) AS fwd_min_header",
+        *keep,
     )
 
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, BinaryType
 
-from wirekind.functions.sql import quoted
+from wirekind.functions.sql import literal, quoted
 from wirekind.operators.execution import estimated_bytes
 from wirekind.scratch import stage
 
@@ -14,6 +14,9 @@ MAX_BROADCAST_BYTES = 128 << 20
 # How many of the most frequent keys are salted. Any other key holds under a thousandth of the rows.
 HOT_KEYS = 1000
 
+# Up to this many values of a key are written into a scan's filter.
+MAX_PUSHED_VALUES = 2000
+
 # The share of rows read to find those keys. It shapes the partitioning only, never the result.
 _PROBE_SHARE = 0.02
 
@@ -44,7 +47,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "i
     hot = F.broadcast(stage(hottest.orderBy(F.desc("_salts")).limit(HOT_KEYS)))
 
     salts = F.coalesce("_salts", F.lit(1))
-    content = F.xxhash64(*[quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)])
+    atomic = [field for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    content = F.xxhash64(*[quoted(field.name) for field in atomic if field.dataType != BinaryType()])
     spread = rows.withColumn("_key", key).join(hot, "_key", "left").withColumn("_salt", F.pmod(content, salts))
     copies = (
         lookup.withColumn("_key", key)
@@ -54,6 +58,22 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "i
     return spread.drop("_key", "_salts").join(copies.drop("_key", "_salts"), [*on, "_salt"], how).drop("_salt")
 
 
+def with_keys_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of the distinct ``keys``, whose first column holds text or integers, and no null.
+
+    A join alone would read all of ``rows``. If that first column has few values, they also go into the scan's
+    filter, and Parquet skips the row groups and pages without any.
+    """
+    first = quoted(keys.columns[0])
+    found = keys.select(first).distinct().take(MAX_PUSHED_VALUES + 1)
+    values = [literal(value) if isinstance(value, str) else f"{value:d}L" for (value,) in found]
+    if len(values) <= MAX_PUSHED_VALUES:
+        rows = rows.where(f"{first} IN ({', '.join(values)})" if values else "false")
+        if len(keys.columns) == 1:
+            return rows
+    return join_lookup(rows, keys, keys.columns, "left_semi")
+
+
 def _stage_and_measure(table: DataFrame) -> tuple[DataFrame, int]:
     """The staged table and a generous measure of its size in memory: its rows as JSON, plus hash table overhead."""
     size = Observation()

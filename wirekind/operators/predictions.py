@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from wirekind.functions.probabilities import confidence, top_classes
 from wirekind.functions.sql import exprs, literal
-from wirekind.functions.times import slice_start
 from wirekind.operators.labeling import with_label, with_sender
+from wirekind.operators.metrics import comparable
 from wirekind.schema import UNKNOWN_CLASS
 
 # Below this confidence a prediction counts as unsure.
@@ -23,9 +23,11 @@ def with_confidence(outputs: DataFrame) -> DataFrame:
     return outputs.withColumn("confidence", confidence())
 
 
-def reject_unsure(outputs: DataFrame, threshold: float | None, unknown: str = UNKNOWN_CLASS) -> DataFrame:
-    """Add ``rejected``, true where ``confidence`` is strictly below ``threshold``, and the final ``prediction``."""
-    rejected = "false" if threshold is None else f"coalesce(confidence < {threshold!r}D, false)"
+def reject_unsure(
+    outputs: DataFrame, threshold: float | None, unknown: str = UNKNOWN_CLASS, judged: str = "confidence"
+) -> DataFrame:
+    """Add ``rejected``, true where the SQL ``judged`` is strictly below ``threshold``, and the final ``prediction``."""
+    rejected = "false" if threshold is None else f"coalesce({judged} < {threshold!r}D, false)"
     return outputs.selectExpr(
         "*", f"{rejected} AS rejected", f"if({rejected}, {literal(unknown)}, predicted) AS prediction"
     )
@@ -35,7 +37,8 @@ def interpret(
     outputs: DataFrame, threshold: float | None = None, top_k: int = 1, unknown: str = UNKNOWN_CLASS
 ) -> DataFrame:
     """Add ``confidence``, ``rejected``, ``prediction`` and, if ``top_k`` is above 1, the list ``topk``."""
-    decided = reject_unsure(with_confidence(outputs), threshold, unknown)
+    # A forest's mean may miss the threshold by a rounding error, depending on the order of its trees.
+    decided = reject_unsure(with_confidence(outputs), threshold, unknown, comparable("confidence"))
     return decided.withColumn("topk", top_classes(top_k)) if top_k > 1 else decided
 
 
@@ -66,23 +69,6 @@ def inference_metrics(outputs: DataFrame, by: Sequence[str], predicted: str = "p
     )
 
 
-def hourly_counts(outputs: DataFrame, unsure_below: float = UNSURE_BELOW) -> DataFrame:
-    """Packets and mean ``confidence`` per model, UTC hour and predicted class. Works on streams too."""
-    return (
-        outputs.where("frame_time_epoch IS NOT NULL")
-        .withColumn("hour_start", slice_start("frame_time_epoch", 3600))
-        .selectExpr("*", "timestamp_seconds(hour_start) AS window_start", "predicted AS device_name")
-        .groupBy("model_name", "window_start", "device_name")
-        .agg(
-            *exprs(
-                "count(*) AS packets",
-                "avg(confidence) AS avg_confidence",
-                f"count_if(confidence < {unsure_below!r}D) AS unsure_packets",
-            )
-        )
-    )
-
-
 def threshold_sweep(outputs: DataFrame, mapping: DataFrame, percents: Sequence[int] = range(0, 100, 10)) -> DataFrame:
     """Per model and threshold: the share of listed senders' packets accepted, and the accuracy on those.
 

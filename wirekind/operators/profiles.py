@@ -71,19 +71,6 @@ def unlisted_devices(frames: DataFrame, mapping: DataFrame) -> DataFrame:
     )
 
 
-def device_activity(packets: DataFrame) -> DataFrame:
-    """Per ``mac``: traffic, first and last activity, and the address of its latest packet. Works on streams too."""
-    return packets.groupBy("mac").agg(
-        *exprs(
-            "count(*) AS packets",
-            "sum(frame_len) AS total_bytes",
-            "min(frame_time_epoch) AS first_seen",
-            "max(frame_time_epoch) AS last_seen",
-            "max_by(ip_src, struct(frame_time_epoch, source_file, frame_number)) AS last_ip",
-        )
-    )
-
-
 def estimate_peers(packets: DataFrame) -> DataFrame:
     """Per ``mac``: its packets, and estimates of the distinct addresses and services that it contacts."""
 

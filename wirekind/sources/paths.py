@@ -65,7 +65,8 @@ class SharedPath:
         """Rename this to a path that does not exist yet."""
         self._files.mkdirs(target._path.getParent())
         if target.exists() or not self._files.rename(self._path, target._path):
-            raise OSError(f"Cannot move {self} to {target}.")
+            error = FileExistsError if target.exists() else OSError
+            raise error(f"Cannot move {self} to {target}.")
 
     def write_json(self, value: Any) -> None:
         self.create(json.dumps(value).encode())

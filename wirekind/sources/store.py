@@ -1,19 +1,22 @@
 """Parquet tables that a job updates in all-or-nothing steps.
 
-A commit writes new folders, ``<store>/<table>/commit=<number>-<id>-<kind>``, and then creates the empty
-marker ``<store>/_commits/<number>-<id>``. Readers ignore folders without a marker, so a job that stops
-halfway changes nothing. Stored files are never overwritten or removed.
+A commit writes new folders, ``<store>/<table>/commit=<number>-<id>-<kind>``, and then claims the next number by
+moving the list of these folders to ``<store>/_commits/<number>``. Only one writer can win a number, given a file
+system with atomic renames. Readers see only listed folders, so a job that stops halfway or loses the race
+changes nothing. Stored files are never overwritten or removed.
 """
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
+from functools import wraps
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirekind.errors import InputError
+from wirekind.errors import CommitConflictError, InputError
 from wirekind.sources.paths import SharedPath
 from wirekind.sources.tables import small_table
 
@@ -23,15 +26,42 @@ _WHOLE, _ADDED, _CHANGED = "whole", "added", "changed"
 # After this many sets of changes a table is written out whole again, to keep reading it cheap.
 MAX_PENDING_CHANGES = 64
 
+# One commit in this many lists all folders in use, so a reader never goes further back.
+SNAPSHOT_EVERY = 32
+
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. It needs a ``key`` to be updated, and a ``schema`` to be read before its first commit."""
+    """A stored table. It needs a ``key`` to be updated, and a ``schema`` to be read before its first commit.
+
+    The files of a ``clustered`` table are sorted by key, so that a filter on it skips most of them.
+    """
 
     name: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     schema: str | None = None
+    clustered: bool = False
+
+
+class Head(NamedTuple):
+    """The last commit's number, the last micro-batch committed, and the folders in use by table."""
+
+    number: int
+    batch_id: int
+    folders: dict[str, list[str]]
+
+
+def retry_on_conflict(job: Callable) -> Callable:
+    """Run ``job`` again whenever another writer commits first. Each conflict means that some writer got through."""
+
+    @wraps(job)
+    def retrying(*args, **options):
+        while True:
+            with suppress(CommitConflictError):
+                return job(*args, **options)
+
+    return retrying
 
 
 class TableStore:
@@ -40,39 +70,51 @@ class TableStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = SharedPath(spark, path)
-
-    def commit_numbers(self) -> list[int]:
-        return [int(name.partition("-")[0]) for name in self._commit_names()]
+        self._head = Head(0, -1, {})
+
+    def head(self) -> Head:
+        """Catch up with the commits made since the last call. Numbers have no gaps, so none need be listed."""
+        head = self._head
+        last, step = head.number, 1
+        while step:
+            if self._record(last + step).exists():
+                last, step = last + step, 2 * step
+            else:
+                step //= 2
+        if not last and any(name[12:13] == "-" for name in (self.path / "_commits").child_names()):
+            raise InputError(f"The store {self.path} has the commit markers of wirekind 0.1. Load it anew.")
+        for number in range(max(head.number + 1, last - last % SNAPSHOT_EVERY), last + 1):
+            record = self._record(number).read_json()
+            earlier = head.folders if number % SNAPSHOT_EVERY else {}
+            head = Head(number, record["batch_id"], _in_use(earlier, record["folders"]))
+        self._head = head
+        return head
 
     @contextmanager
-    def commit(self, number: int | None = None) -> Iterator["Commit"]:
+    def commit(self, batch_id: int = -1, blind: bool = False) -> Iterator["Commit"]:
         """Publish everything written inside the block at once, unless the block fails.
 
-        A given ``number`` is published only once: if another writer gets there first, its commit stands.
+        Raises ``CommitConflictError`` if another commit came since the block began, so read the store inside it.
+        A ``blind`` commit only appends rows that do not depend on the store, and simply takes the next number.
         """
-        commit = Commit(self, max(self.commit_numbers(), default=0) + 1 if number is None else number)
+        head = self.head()
+        commit = Commit(self, head)
         yield commit
-        if number is None or number not in self.commit_numbers():
-            (self.path / f"_commits/{commit.name}").create()
+        while not self._publish(commit, head, batch_id):
+            if not blind:
+                raise CommitConflictError(f"Another writer made commit {head.number + 1} of {self.path}.")
+            head = self.head()
 
     def has(self, table: Table) -> bool:
-        return bool(self.folders(table))
+        return table.name in self.head().folders
 
     def read(self, table: Table) -> DataFrame:
         """The table as of the last commit."""
         return self.read_folders(table, self.folders(table))
 
-    def folders(self, table: Table, pending: str | None = None) -> list[str]:
-        """The folders that make up the table, now or after a ``pending`` commit. All others may be archived."""
-        published = {f"commit={name}" for name in [*self._commit_names(), pending]}
-        live: list[str] = []
-        for name in (self.path / table.name).child_names():
-            commit, _, kind = name.rpartition("-")
-            if commit in published:
-                if kind == _WHOLE:
-                    live.clear()
-                live.append(f"{self.path}/{table.name}/{name}")
-        return live
+    def folders(self, table: Table) -> list[str]:
+        """The names of the folders that make up the table. All others may be archived."""
+        return self.head().folders.get(table.name, [])
 
     def read_folders(self, table: Table, folders: list[str]) -> DataFrame:
         """The rows in ``folders``, with the newest change to each key applied."""
@@ -85,12 +127,13 @@ class TableStore:
         if not changed:
             return self._scan(table, plain, table.schema).drop("commit")
         changes = self._scan(table, changed)
+        values = [name for name in changes.columns if name not in (*table.key, "commit")]
         newest = (
             changes.groupBy(*table.key)
-            .agg(F.expr("max_by(struct(*), `commit`) AS newest"))
-            .select("newest.*")
+            .agg(F.max_by(F.struct(*values), "commit").alias("newest"))
+            .select(*table.key, "newest.*")
             .where("NOT _removed")
-            .drop("_removed", "commit")
+            .select(changes.drop("_removed", "commit").columns)
         )
         if not plain:
             return newest
@@ -98,19 +141,33 @@ class TableStore:
         return newest.unionByName(self.read_folders(table, plain).join(changes, list(table.key), "left_anti"))
 
     def _scan(self, table: Table, folders: list[str], schema: str | None = None) -> DataFrame:
-        return self.spark.read.load(folders, "parquet", schema, basePath=f"{self.path}/{table.name}")
+        base = f"{self.path}/{table.name}"
+        return self.spark.read.load([f"{base}/{folder}" for folder in folders], "parquet", schema, basePath=base)
 
-    def _commit_names(self) -> list[str]:
-        return (self.path / "_commits").child_names()
+    def _record(self, number: int) -> SharedPath:
+        return self.path / f"_commits/{number:012d}/commit.json"
+
+    def _publish(self, commit: "Commit", head: Head, batch_id: int) -> bool:
+        """A rename never replaces a folder that has content, so the record that is there afterwards is the winner's."""
+        number = head.number + 1
+        folders = commit.written if number % SNAPSHOT_EVERY else _in_use(head.folders, commit.written)
+        record = {"name": commit.name, "batch_id": max(batch_id, head.batch_id), "folders": folders}
+        draft = self.path / f"_commits/draft-{uuid.uuid4().hex}"
+        (draft / "commit.json").write_json(record)
+        with suppress(FileExistsError):
+            draft.move_to(self.path / f"_commits/{number:012d}")
+        return self._record(number).read_json()["name"] == commit.name
 
 
 class Commit:
     """The writes of one commit. ``append`` and ``replace`` return the rows as a scan of the new files."""
 
-    def __init__(self, store: TableStore, number: int):
+    def __init__(self, store: TableStore, head: Head):
         self.store = store
-        self.number = number
-        self.name = f"{number:012d}-{uuid.uuid4().hex}"
+        self.number = head.number + 1
+        self.name = f"{self.number:012d}-{uuid.uuid4().hex}"
+        self.written: dict[str, list[str]] = {}
+        self._before = head.folders
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows whose keys the table has never held."""
@@ -126,11 +183,23 @@ class Commit:
         ``compact`` off for a table that only grows.
         """
         self._write(table, rows.selectExpr("*", f"{remove} AS _removed"), _CHANGED)
-        folders = self.store.folders(table, pending=self.name) if compact else []
-        if sum(folder.endswith(_CHANGED) for folder in folders) > MAX_PENDING_CHANGES:
+        folders = _in_use(self._before, self.written)[table.name]
+        if compact and sum(folder.endswith(_CHANGED) for folder in folders) > MAX_PENDING_CHANGES:
             self.replace(table, self.store.read_folders(table, folders))
 
     def _write(self, table: Table, rows: DataFrame, kind: str) -> DataFrame:
-        folder = f"{self.store.path}/{table.name}/commit={self.name}-{kind}"
-        rows.write.parquet(folder, partitionBy=list(table.partition_by) or None)
+        name = f"commit={self.name}-{kind}"
+        folder = f"{self.store.path}/{table.name}/{name}"
+        ordered = rows.sortWithinPartitions(*table.key) if table.clustered else rows
+        ordered.write.parquet(folder, partitionBy=list(table.partition_by) or None)
+        self.written.setdefault(table.name, []).append(name)
         return self.store.spark.read.schema(rows.schema).parquet(folder)
+
+
+def _in_use(before: dict[str, list[str]], written: dict[str, list[str]]) -> dict[str, list[str]]:
+    """The folders of each table from its last whole one on."""
+    after = dict(before)
+    for table, names in written.items():
+        names = before.get(table, []) + names
+        after[table] = names[max((at for at, name in enumerate(names) if name.endswith(_WHOLE)), default=0) :]
+    return after

@@ -1,18 +1,20 @@
-"""Classify captures as their files arrive. Captures are independent, so the stream needs no state."""
+"""Classify captures as their files arrive. Captures are independent, so nothing is carried between batches.
 
-from pyspark.sql import DataFrame, SparkSession
+The model version is chosen when a store is first used, and kept across restarts.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wirekind.functions.sql import literal
+from wirekind import scratch
 from wirekind.jobs.classify import capture_predictions
 from wirekind.jobs.decode import Decoded
 from wirekind.operators.predictions import inference_metrics, prediction_counts
-from wirekind.scratch import stage
 from wirekind.sources.captures import IS_CAPTURE
-from wirekind.sources.files import existing_path, relative_path
-from wirekind.sources.store import Commit, Table, TableStore
+from wirekind.sources.files import existing_path, list_files
+from wirekind.sources.store import Commit, Table, TableStore, retry_on_conflict
 from wirekind.sources.tables import small_table
-from wirekind.streaming.runner import feed_options, start_stream
+from wirekind.streaming.runner import start_stream
 from wirekind.tracking.registry import ModelRegistry, RegisteredModel
 
 PREDICTIONS = Table("predictions")
@@ -23,51 +25,63 @@ CAPTURE_AUDIT = Table("capture_audit")
 _CHOSEN_MODEL = Table("model", schema="model_name string, model_version string")
 
 
-def watch_captures(spark: SparkSession, path: str) -> DataFrame:
-    """The files that appear under a folder, as a stream of their locations.
-
-    Files must be moved in whole. Spark does not see empty ones, or names that start with an underscore or a dot.
-    """
-    root = existing_path(spark, path)
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .load(str(root), recursiveFileLookup=True, **feed_options())
-    )
-    return files.selectExpr(
-        f"{relative_path(root)} AS source_file", f"{literal(root.uri())} AS root_uri", "length AS size_bytes"
-    )
-
-
 def start_capture_scoring(
     files: DataFrame, registry: ModelRegistry, model_name: str, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each capture's packets to ``PREDICTIONS``, with counts, metrics and an audit per micro-batch.
+    """Append the packets of a stream of captures to ``PREDICTIONS``, with counts, metrics and an audit per batch."""
+    model = pinned_model(registry, model_name, store)
+    return start_stream(files.where(IS_CAPTURE), store, lambda batch, commit: _score(batch, model, commit), interval)
+
 
-    The model version is chosen at the first start and kept across restarts. ``stop()`` on the result ends it.
+def watch_folder(path: str, model: RegisteredModel, store: TableStore, interval: str) -> StreamingQuery:
+    """Run ``score_new_captures`` at every ``interval`` until ``stop()`` is called on the result.
+
+    Spark's file source would miss empty files and names that start with an underscore or a dot. The stream
+    therefore only keeps time, and each tick lists the folder as a batch job does.
     """
-    model = _pinned_model(registry, model_name, store)
-
-    def write(batch: DataFrame, commit: Commit) -> None:
-        decoded = Decoded(stage(Decoded.of(batch).rows, store.spark))
-        predictions = commit.append(PREDICTIONS, capture_predictions(decoded.frames(), model))
-        reports = {
-            BATCH_COUNTS: prediction_counts(predictions, ["model_name"], "prediction"),
-            BATCH_METRICS: inference_metrics(predictions, ["model_name"], "prediction"),
-            CAPTURE_AUDIT: decoded.audit(),
-        }
-        for table, report in reports.items():
-            commit.append(table, report.selectExpr(f"{commit.number}L AS batch_no", "*"))
-
-    return start_stream(files.where(IS_CAPTURE), store, write, interval)
-
-
-def _pinned_model(registry: ModelRegistry, name: str, store: TableStore) -> RegisteredModel:
-    if chosen := store.read(_CHOSEN_MODEL).first():
-        if chosen.model_name != name:
-            raise ValueError(f"The stream in {store.path} scores with {chosen.model_name!r}, not {name!r}.")
-        return registry.load(name, version=chosen.model_version)
-    model = registry.load(name)
-    with store.commit(0) as commit:
-        commit.replace(_CHOSEN_MODEL, small_table(store.spark, [(name, model.version)], _CHOSEN_MODEL.schema))
-    return model
+    spark = store.spark
+    existing_path(spark, path)
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    writer = ticks.writeStream.foreachBatch(lambda tick, number: score_new_captures(path, model, store))
+    return writer.trigger(processingTime=interval).start(checkpointLocation=scratch.new_folder(spark, "ticks"))
+
+
+@retry_on_conflict
+def score_new_captures(path: str, model: RegisteredModel, store: TableStore) -> None:
+    """Score the captures under a folder that the store's audit lacks, as one batch. Files must be moved in whole."""
+
+    def unscored() -> DataFrame:
+        return listed.join(store.read(CAPTURE_AUDIT), "source_file", "anti") if store.has(CAPTURE_AUDIT) else listed
+
+    with scratch.scope():
+        listed = list_files(store.spark, path).withColumnRenamed("relative_path", "source_file").where(IS_CAPTURE)
+        if not unscored().isEmpty():
+            with store.commit() as commit:
+                _score(scratch.stage(unscored()), model, commit)
+
+
+@retry_on_conflict
+def pinned_model(registry: ModelRegistry, name: str, store: TableStore) -> RegisteredModel:
+    """The version of a model that ``store`` is scored with. A new store takes the registry's preferred one."""
+    if not store.has(_CHOSEN_MODEL):
+        model = registry.load(name)
+        with store.commit() as commit:
+            if not store.has(_CHOSEN_MODEL):
+                commit.replace(_CHOSEN_MODEL, small_table(store.spark, [(name, model.version)], _CHOSEN_MODEL.schema))
+                return model
+    chosen = store.read(_CHOSEN_MODEL).first()
+    if chosen.model_name != name:
+        raise ValueError(f"The stream in {store.path} scores with {chosen.model_name!r}, not {name!r}.")
+    return registry.load(name, version=chosen.model_version)
+
+
+def _score(captures: DataFrame, model: RegisteredModel, commit: Commit) -> None:
+    decoded = Decoded(scratch.stage(Decoded.of(captures).rows, commit.store.spark))
+    predictions = commit.append(PREDICTIONS, capture_predictions(decoded.frames(), model))
+    reports = {
+        BATCH_COUNTS: prediction_counts(predictions, ["model_name"], "prediction"),
+        BATCH_METRICS: inference_metrics(predictions, ["model_name"], "prediction"),
+        CAPTURE_AUDIT: decoded.audit(),
+    }
+    for table, report in reports.items():
+        commit.append(table, report.selectExpr(f"{commit.number}L AS batch_no", "*"))

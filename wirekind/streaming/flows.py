@@ -2,47 +2,79 @@
 
 Each micro-batch is reduced to spans and merged with the flows still open, by the same code as in a batch
 job. A frame that comes out of order can thus extend a flow, join two, or become a flow's first packet.
-A flow closes once no frame that could still be on time can touch it, which bounds the open ones to about
-two hours of traffic. Spark's ``session_window`` would not do: it judges gaps in microseconds and never
-shows a session that is still open.
+Spark's ``session_window`` would not do: it judges gaps in microseconds and never shows a session that is still open.
+
+A flow closes once no frame that could still be on time should touch it, which bounds the open ones to about two
+hours of traffic. Closing only saves work. If the feed strays further from the order of arrival, or a collector's
+clock is wrong, the closed flows concerned are opened again, so the result is exact in any order.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wirekind.operators.flows import IDLE_SECONDS, describe_flows, merge_spans, packet_spans, sliced_packets
+from wirekind.operators import flows
+from wirekind.operators.flows import CONVERSATION, FLOW_KEY, IDLE_SECONDS
+from wirekind.operators.joins import with_keys_of
+from wirekind.schema import FRAME_KEY
 from wirekind.scratch import stage
 from wirekind.sources.store import Commit, Table, TableStore
-from wirekind.streaming import arrivals
+from wirekind.streaming.arrivals import LATE_AFTER_SECONDS, set_late_frames_aside
+from wirekind.streaming.repeats import first_deliveries
 from wirekind.streaming.runner import start_stream
 
-CLOSED_FLOWS = Table("flows")
+# How far the feed usually strays from the order of ``arrived_at``, as when several collectors write to it.
+USUAL_DISORDER_SECONDS = 3600
+
+# A closed flow keeps its ``span``, from which it can be opened again, and the number of the commit that closed it.
+CLOSED_FLOWS = Table("flows", key=(*FLOW_KEY, "closed_in"), clustered=True)
 _OPEN_SPANS = Table("open_spans")
+_LAST_CLOSED = Table("last_closed", schema="end_epoch decimal(19,9)")
 
 
 def start_flows(
     frames: DataFrame, store: TableStore, interval: str | None = None, idle_seconds: int = IDLE_SECONDS
 ) -> StreamingQuery:
-    """Append finished flows to ``CLOSED_FLOWS`` and late frames to ``LATE_FRAMES``.
-
-    The feed must follow ``arrived_at`` to within ``FEED_DISORDER_SECONDS``. Anything older is taken for a repeat.
-    """
-    reach = idle_seconds + arrivals.LATE_AFTER_SECONDS + arrivals.FEED_DISORDER_SECONDS
+    """Keep finished flows in ``CLOSED_FLOWS`` and late frames in ``LATE_FRAMES``."""
+    reach = idle_seconds + LATE_AFTER_SECONDS + USUAL_DISORDER_SECONDS
 
     def write(batch: DataFrame, commit: Commit) -> None:
-        on_time = arrivals.set_late_frames_aside(stage(batch, store.spark), commit)
-        spans = packet_spans(sliced_packets(on_time, idle_seconds)).drop("time_slice")
+        on_time = set_late_frames_aside(stage(first_deliveries(batch, FRAME_KEY, commit), store.spark), commit)
+        spans = flows.packet_spans(flows.sliced_packets(on_time, idle_seconds)).drop("time_slice")
+        reopened = None
         if store.has(_OPEN_SPANS):
+            spans = stage(spans)
+            reopened = _touched_closed_flows(spans, store, idle_seconds)
             spans = spans.unionByName(store.read(_OPEN_SPANS))
-        merged = stage(merge_spans(spans, idle_seconds))
+        if reopened is not None:
+            spans = spans.unionByName(reopened.select("span.*"))
+        merged = stage(flows.merge_spans(spans, idle_seconds))
+
         now = on_time.selectExpr("max(arrival_epoch)").first()[0]
         is_closed = "false" if now is None else f"end_epoch < {now - reach}BD"
-        commit.append(CLOSED_FLOWS, describe_flows(merged.where(is_closed)))
+        closed = merged.where(is_closed).selectExpr("*", "struct(*) AS span", f"{commit.number}L AS closed_in")
+        commit.append(CLOSED_FLOWS, flows.describe_flows(closed, keep=["span", "closed_in"]))
+        if reopened is not None:
+            commit.upsert(CLOSED_FLOWS, reopened, remove="true", compact=False)
         commit.replace(_OPEN_SPANS, merged.where(f"NOT {is_closed}"))
+        ends = closed.select("end_epoch").union(store.read(_LAST_CLOSED))
+        commit.replace(_LAST_CLOSED, ends.selectExpr("max(end_epoch) AS end_epoch"))
 
-    return start_stream(arrivals.first_deliveries(frames), store, write, interval)
+    return start_stream(frames, store, write, interval)
 
 
 def all_flows(store: TableStore) -> DataFrame:
     """The closed flows, and the open ones as they stand."""
-    return store.read(CLOSED_FLOWS).unionByName(describe_flows(store.read(_OPEN_SPANS)))
+    return store.read(CLOSED_FLOWS).drop("span", "closed_in").unionByName(flows.describe_flows(store.read(_OPEN_SPANS)))
+
+
+def _touched_closed_flows(spans: DataFrame, store: TableStore, idle_seconds: int) -> DataFrame | None:
+    """The closed flows of the conversations in which a new span reaches back among them, if there are such spans."""
+    last_end = store.read(_LAST_CLOSED).first().end_epoch
+    if last_end is None:
+        return None
+    stragglers = spans.where(f"opening.frame_time_epoch <= {last_end + idle_seconds}BD").select(*CONVERSATION)
+    if stragglers.isEmpty():
+        return None
+    closed = with_keys_of(store.read(CLOSED_FLOWS), stragglers.select("source_file").distinct())
+    same_conversation = [closed["span"][name] == stragglers[name] for name in CONVERSATION]
+    return stage(closed.join(stragglers, same_conversation, "left_semi"))

@@ -1,7 +1,9 @@
-"""What the streaming jobs share: file feeds, and one commit per micro-batch."""
+"""What the streaming jobs share: file feeds, and one commit per micro-batch.
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+A job keeps its state in the same store as its results, so both move on in one step.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,63 +15,29 @@ from wirekind.sources.tables import SCHEMAS
 # A backlog is worked off in micro-batches of about this much input.
 MAX_BATCH_BYTES = 64 << 30
 
-# Used unless the session says otherwise. State lives on disk, so it may outgrow the executors' memory.
-_STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
-
-def feed_options(max_batch_bytes: int | None = MAX_BATCH_BYTES) -> dict[str, str | int]:
-    """Options of a file source. By default Spark would skip files dated a week before the newest one."""
-    limit = {} if max_batch_bytes is None else {"maxBytesPerTrigger": max_batch_bytes}
-    return {"maxFileAge": "36500d", **limit}
-
 
 def read_feed(spark: SparkSession, path: str, table: str, max_batch_bytes: int | None = MAX_BATCH_BYTES) -> DataFrame:
     """The Parquet files that land in a folder, oldest first, as a stream with the schema of an input table."""
-    return spark.readStream.schema(SCHEMAS[table]).options(**feed_options(max_batch_bytes)).parquet(path)
+    limit = {} if max_batch_bytes is None else {"maxBytesPerTrigger": max_batch_bytes}
+    # By default Spark would skip files dated a week before the newest one.
+    return spark.readStream.schema(SCHEMAS[table]).options(maxFileAge="36500d", **limit).parquet(path)
 
 
 def start_stream(
     rows: DataFrame, store: TableStore, write: Callable[[DataFrame, Commit], None], interval: str | None = None
 ) -> StreamingQuery:
-    """Start a stream whose micro-batch n is commit n + 1 of ``store``, so that each counts exactly once.
+    """Start a stream of which each micro-batch is one commit of ``store``, and so counts exactly once.
 
     With an ``interval`` such as ``"1 minute"`` the stream runs until it is stopped. Without one it works
     off what has arrived and ends. Either way, starting it again on the same store resumes it.
     """
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id + 1 in store.commit_numbers():
-            # The job stopped between its commit and Spark's. Only Spark's state has to catch up.
-            batch.write.format("noop").mode("append").save()
-            return
-        with scratch.scope(), store.commit(batch_id + 1) as commit:
-            write(batch, commit)
+        # A batch comes again if the job stopped between its own commit and Spark's.
+        if batch_id > store.head().batch_id:
+            with scratch.scope(), store.commit(batch_id) as commit:
+                write(batch, commit)
 
-    writer = rows.writeStream.foreachBatch(write_once).outputMode("update")
+    writer = rows.writeStream.foreachBatch(write_once)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _stream_defaults(rows.sparkSession):
-        return writer.start(checkpointLocation=f"{store.path}/_checkpoint")
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the settings when it starts, so the session gets them back unchanged."""
-    defaults = dict(_STREAM_DEFAULTS)
-    if spark.sparkContext.master.startswith("local"):
-        # State partitions are never coalesced, and Spark's default of 200 would swamp a single machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return writer.start(checkpointLocation=f"{store.path}/_checkpoint")

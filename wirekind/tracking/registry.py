@@ -14,7 +14,7 @@ from wirekind.models.base import Classifier
 from wirekind.models.storage import Signature, load_model, save_model
 from wirekind.models.stored_forest import load_forest
 from wirekind.operators.joins import join_lookup
-from wirekind.sources.store import Table, TableStore
+from wirekind.sources.store import Table, TableStore, retry_on_conflict
 from wirekind.sources.tables import SCHEMAS, small_table
 
 PRODUCTION = "Production"
@@ -95,38 +95,28 @@ class ModelRegistry:
     def entries(self) -> DataFrame:
         return self.store.read(_ENTRIES)
 
+    @retry_on_conflict
     def import_tables(self, entries: DataFrame, trees: DataFrame | None = None) -> None:
         """Copy in the models of another registry whose names are new, and the trees of their forests."""
-        known = self.entries().select("model_name")
         with self.store.commit() as commit:
+            known = self.entries().select("model_name")
             commit.append(_ENTRIES, entries.join(known, "model_name", "left_anti"))
             if trees is not None:
                 commit.append(_TREES, trees.join(known, "model_name", "left_anti"))
 
     def register(self, name: str, model: Classifier, signature: Signature, tags: Mapping[str, str]) -> str:
         """Save a model as the next version of ``name``, and return that version."""
-        spark = self.store.spark
         artifact = f"artifacts/{uuid.uuid4().hex}"
-        save_model(spark, model, signature, f"{self.store.path}/{artifact}")
-        known, highest = (
-            self.entries()
-            .where(f"model_name = {literal(name)}")
-            .selectExpr("count(*)", f"coalesce(max(if({_IS_NUMBERED}, bigint(model_version), NULL)), 0)")
-            .first()
-        )
-        version, now = str(highest + 1), datetime.now(UTC)
-        rows = [] if known else [(name, None, None, [], now, None)]
-        rows.append((name, version, "None", list(tags.items()), now, artifact))
-        with self.store.commit() as commit:
-            commit.append(_ENTRIES, small_table(spark, rows, _ENTRIES.schema).coalesce(1))
-        return version
+        save_model(self.store.spark, model, signature, f"{self.store.path}/{artifact}")
+        return self._add_version(name, tags, artifact)
 
+    @retry_on_conflict
     def set_stage(self, name: str, version: str, stage: str) -> None:
         """Move a version to a stage such as Production or Archived."""
-        entry = self.entries().where(f"model_name = {literal(name)} AND model_version = {literal(version)}")
-        if entry.isEmpty():
-            raise ModelNotFoundError(f"The model {name!r} has no version {version}.")
         with self.store.commit() as commit:
+            entry = self.entries().where(f"model_name = {literal(name)} AND model_version = {literal(version)}")
+            if entry.isEmpty():
+                raise ModelNotFoundError(f"The model {name!r} has no version {version}.")
             commit.upsert(_ENTRIES, entry.withColumns(named_exprs(stage=literal(stage))), compact=False)
 
     def load(self, name: str, stage: str | None = None, version: str | None = None) -> RegisteredModel:
@@ -137,3 +127,18 @@ class ModelRegistry:
         else:
             classifier = load_model(self.store.spark, f"{self.store.path}/{entry.artifact}")
         return RegisteredModel(name, entry.model_version, entry.stage or "None", classifier)
+
+    @retry_on_conflict
+    def _add_version(self, name: str, tags: Mapping[str, str], artifact: str) -> str:
+        with self.store.commit() as commit:
+            known, highest = (
+                self.entries()
+                .where(f"model_name = {literal(name)}")
+                .selectExpr("count(*)", f"coalesce(max(if({_IS_NUMBERED}, bigint(model_version), NULL)), 0)")
+                .first()
+            )
+            version, now = str(highest + 1), datetime.now(UTC)
+            rows = [] if known else [(name, None, None, [], now, None)]
+            rows.append((name, version, "None", list(tags.items()), now, artifact))
+            commit.append(_ENTRIES, small_table(self.store.spark, rows, _ENTRIES.schema).coalesce(1))
+        return version

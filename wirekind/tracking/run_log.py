@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from wirekind.functions.sql import exprs
 from wirekind.operators.joins import join_lookup
-from wirekind.sources.store import Table, TableStore
+from wirekind.sources.store import Table, TableStore, retry_on_conflict
 from wirekind.sources.tables import SCHEMAS, small_table
 
 RUN = ["run_id", "attempt"]
@@ -87,13 +87,15 @@ class RunLog:
     def events(self) -> DataFrame:
         return self.store.read(_EVENTS).drop("experiment_folder")
 
+    @retry_on_conflict
     def append(self, events: DataFrame) -> None:
         """Store those of ``events`` whose ids are new."""
-        known = events
-        if self.store.has(_EVENTS):
-            stored = self.events()
-            events, known = events.join(stored, "event_id", "left_anti"), events.unionByName(stored)
-        self._store(join_lookup(events, run_states(known).drop("status"), RUN, "left"))
+        with self.store.commit() as commit:
+            known = events
+            if self.store.has(_EVENTS):
+                stored = self.events()
+                events, known = events.join(stored, "event_id", "left_anti"), events.unionByName(stored)
+            commit.append(_EVENTS, _filed(join_lookup(events, run_states(known).drop("status"), RUN, "left")))
 
     @contextmanager
     def start_run(self, experiment: str) -> Iterator["Run"]:
@@ -109,12 +111,14 @@ class RunLog:
     def flush(self, run: "Run") -> None:
         """Store the events that ``run`` has gathered so far."""
         rows = [(*event, run.experiment) for event in run.events]
-        self._store(small_table(self.store.spark, rows, f"{SCHEMAS['run_events']}, experiment string").coalesce(1))
+        events = small_table(self.store.spark, rows, f"{SCHEMAS['run_events']}, experiment string")
+        with self.store.commit(blind=True) as commit:
+            commit.append(_EVENTS, _filed(events.coalesce(1)))
         del run.events[: len(rows)]
 
-    def _store(self, events: DataFrame) -> None:
-        with self.store.commit() as commit:
-            commit.append(_EVENTS, events.selectExpr("*", EXPERIMENT_FOLDER).drop("experiment"))
+
+def _filed(events: DataFrame) -> DataFrame:
+    return events.selectExpr("*", EXPERIMENT_FOLDER).drop("experiment")
 
 
 def _new_id() -> int:
