@@ -26,6 +26,11 @@ def ipv4(
     return fixed + ip_address(source).packed + ip_address(target).packed + options + payload
 
 
+def ipv6(next_header: int, payload: bytes, source: str = "2001:db8::2", target: str = "2001:db8::1") -> bytes:
+    fixed = struct.pack(">IHBB", 6 << 28, len(payload), next_header, 64)
+    return fixed + ip_address(source).packed + ip_address(target).packed + payload
+
+
 def tcp(payload: bytes = b"", ports: tuple[int, int] = (40000, 443), flags: int = 0x18, options: bytes = b"") -> bytes:
     return struct.pack(">HHIIHHI", *ports, 1, 1, (5 + len(options) // 4) << 12 | flags, 65535, 0) + options + payload
 

@@ -103,6 +103,7 @@ def test_a_guessed_boundary_is_confirmed_by_walking_to_it(write):
     payloads = [bytes([n]) * (30 + n % 17) for n in range(100)]
     capture = reader(write(payloads))
     boundary = capture.guess_boundary(2000)
-    before = capture.count_frames(0, boundary)
-    assert [frame[-1] for frame in capture.frames(boundary)] == payloads[before:]
-    assert capture.count_frames(0, boundary + 1) is None
+    before = capture.survey(0, boundary)
+    declarations = CaptureReader.declarations_after(b"", before)
+    assert [frame[-1] for frame in capture.frames(boundary, None, declarations)] == payloads[before.frames :]
+    assert capture.survey(0, boundary + 1) is None

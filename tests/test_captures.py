@@ -18,9 +18,10 @@ from wirekind.errors import DamagedCaptureError, InputError
 from wirekind.jobs import export
 from wirekind.jobs.decode import Decoded
 from wirekind.jobs.ingest import LOADED_CAPTURES, load_new_captures
+from wirekind.operators import execution
 from wirekind.schema import EXPORT_FIELDS, FRAME_KEY
 from wirekind.sources.captures import find_captures, manifest, read_records
-from wirekind.sources.store import Commit
+from wirekind.sources.store import Commit, TableStore
 
 TLS = b"\x17\x03\x03\x00\x01x"
 ODD_FRAMES = [
@@ -185,6 +186,25 @@ def test_a_stopped_load_neither_loses_nor_doubles_packets(spark, tree, store, mo
     assert rows_of(store.read(LOADED_CAPTURES), "load_no") == [(1,), (2,), (2,), (2,)]
 
 
+def test_two_overlapping_loads_store_each_packet_once(spark, tree, store, monkeypatch):
+    captures, append = find_captures(spark, tree), Commit.append
+
+    def let_another_load_overtake(commit, stored, rows):
+        monkeypatch.undo()
+        load_new_captures(captures.where("source_file = 'cut.pcap'"), TableStore(spark, str(store.path)))
+        return append(commit, stored, rows)
+
+    monkeypatch.setattr(Commit, "append", let_another_load_overtake)
+    assert load_new_captures(captures, store) == 2
+    assert_same_rows(store.read(export.PACKETS), Decoded.of(captures).staged().raw_packets())
+
+
+def test_an_export_takes_the_callers_filter(spark, tree, tmp_path):
+    result = export.export_packets_at(spark, tree, str(tmp_path / "out"), wanted="tcp_srcport = 53 OR ip_proto = 17")
+    assert (result.audit.rows, result.audit.empty_captures) == (2, 1)
+    assert rows_of(result.rows, "frame_time_delta", "frame_time_delta_displayed") == [(0.0, 0.0), (1.0, 0.0)]
+
+
 def test_listing_keeps_empty_and_underscored_captures(spark, tree):
     assert rows_of(manifest(find_captures(spark, tree)), "file_position", "source_file", "size_bytes > 0") == [
         (1, "_hidden/.deep/er/still/_x.pcapng", True),
@@ -227,12 +247,17 @@ def test_an_export_fails_without_packets_or_strictly_on_damage(spark, tree, tmp_
 def test_large_captures_are_read_in_ranges_with_the_same_result(spark, tmp_path):
     payloads = [ethernet(ipv4(17, udp(bytes(n % 90)))) for n in range(400)]
     half = wire.pcapng(payloads[:200])
-    # Made up to mislead: frames that carry captures themselves, a second section, and junk in the middle.
+    packets = b"".join(map(wire.packet, payloads))
+    big_endian = wire.section(">") + wire.interface(order=">") + b"".join(wire.packet(p, order=">") for p in payloads)
+    # Made up to mislead: frames that carry captures themselves, further sections, and damage in the middle.
     contents = {
         "plain.pcap": wire.pcap(payloads, order=">"),
         "plain.pcapng": half + wire.block(5, bytes(12)) + b"".join(map(wire.packet, payloads[200:])),
         "nested.pcap": wire.pcap([wire.pcap(payloads[:30])[24:]] * 12),
-        "sections.pcapng": half + wire.section() + wire.interface(101, 9) + b"".join(map(wire.packet, payloads)),
+        "sections.pcapng": half + wire.section() + wire.interface(101, 9) + packets,
+        "orders.pcapng": half + big_endian + half,
+        "undeclared.pcapng": half + wire.packet(b"x", on=1) + half,
+        "untimely.pcapng": half + wire.interface(1, 0) + packets + wire.packet(b"x", on=1) + packets,
         "damaged.pcap": wire.pcap(payloads[:200]) + b"\xff" * 16 + wire.pcap(payloads)[24:],
         "junk.pcap": b"JUNK" * 9000,
         "small.pcap": wire.pcap(payloads[:3]),
@@ -244,3 +269,17 @@ def test_large_captures_are_read_in_ranges_with_the_same_result(spark, tmp_path)
     assert_same_rows(ranged.drop_columns("task"), read_records(captures))
     tasks = ranged.to_pandas().groupby("source_file").task.nunique()
     assert min(tasks["plain.pcap"], tasks["plain.pcapng"]) >= 5
+    after_first_section = ranged.to_pandas().query("frame_number > 200").groupby("source_file").task.nunique()
+    assert min(after_first_section["sections.pcapng"], after_first_section["orders.pcapng"]) >= 4
+
+
+def test_only_the_long_cells_of_a_large_table_are_spread(spark, tiny_blocks, monkeypatch):
+    monkeypatch.setattr(execution, "_SMALL_BYTES_PER_CORE", 0)
+    rows = [{"source_file": f"{count}.pcap", "file_bytes": wire.pcap([TLS] * count)} for count in (20, 400)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        records = read_records(table(spark, "capture_files", rows), range_bytes=4096)
+        found = records.selectExpr("*", "spark_partition_id() AS task").toPandas().groupby("source_file")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert (found.frame_number.count().tolist(), found.task.nunique().tolist()) == ([20, 400], [1, 8])

@@ -1,17 +1,15 @@
-import struct
-
 from tests.support import wire
 from tests.support.compare import rows_of
 from tests.support.rows import table
-from tests.support.wire import ethernet, ipv4, tcp, udp
+from tests.support.wire import ethernet, ipv4, ipv6, tcp, udp
 from wirekind.operators.reassembly import reassembled_stacks
+from wirekind.plans import captures
 from wirekind.plans.captures import capture_protocol_stack, capture_records, reassembled_protocol_stack
 from wirekind.sources.captures import read_records
 
 
 def test_stacks_follow_connections_and_fragments(spark, tiny_blocks):
     backward = ipv4(6, tcp(b"noise", (443, 40000)), source="192.0.2.200", target="10.0.0.2")
-    ipv6 = struct.pack(">IHBB32x", 6 << 28, 12, 17, 1) + udp(ports=(5353, 5353))
     cases = [
         (ethernet(ipv4(6, tcp(b"noise"))), "ip:tcp:data", "frame"),
         (ethernet(ipv4(6, tcp(b"\x17\x03\x03\x40\x00"))), "ip:tcp:tls", "frame"),
@@ -28,7 +26,7 @@ def test_stacks_follow_connections_and_fragments(spark, tiny_blocks):
         (ethernet(ipv4(17, b"middle", fragment=0x2005, identifier=7)), "ip:udp:dns", "datagram"),
         (ethernet(ipv4(17, b"orphan", fragment=5, identifier=8)), "ip:data", "frame"),
         (ethernet(ipv4(1, b"\x03" + bytes(7) + ipv4(17, udp()))), "ip:icmp:ip:udp", "frame"),
-        (ethernet(ipv6, ether_type=0x86DD), "ipv6:udp:mdns", "frame"),
+        (ethernet(ipv6(17, udp(ports=(5353, 5353))), ether_type=0x86DD), "ipv6:udp:mdns", "frame"),
     ]
     content = wire.pcap([data for data, _, _ in cases])
     records = read_records(table(spark, "capture_files", [{"source_file": "a.pcap", "file_bytes": content}]))
@@ -36,6 +34,35 @@ def test_stacks_follow_connections_and_fragments(spark, tiny_blocks):
     assert rows_of(reassembled_stacks(records).drop("source_file")) == expected
 
 
+def test_raw_ip_and_ipv6_are_followed_through_extension_headers(spark):
+    def fragment(offset_and_more: int) -> bytes:
+        return bytes([17, 0]) + offset_and_more.to_bytes(2) + (2**32 - 1).to_bytes(4)
+
+    options = bytes([60, 0, *bytes(6)]) + bytes([6, 1, *bytes(14)])
+    cases = [
+        (ipv4(17, udp()), "ip:udp:dns", "frame"),
+        (ipv6(6, tcp(b"\x16\x03\x01\x02\x00")), "ipv6:tcp:tls", "frame"),
+        (ipv6(6, tcp(b"noise")), "ipv6:tcp:tls", "stream"),
+        (ipv6(0, options + tcp(b"noise")), "ipv6:ipv6.hopopts:ipv6.dstopts:tcp:tls", "stream"),
+        (ipv6(6, tcp(b"noise"), source="2001:db8::3"), "ipv6:tcp:data", "frame"),
+        (ipv6(44, fragment(16) + b"early tail"), "ipv6:ipv6.fraghdr:udp:dns", "datagram"),
+        (ipv6(44, fragment(1) + udp()), "ipv6:ipv6.fraghdr:udp:dns", "frame"),
+        (ipv6(0, b"cut"), "ipv6:data", "frame"),
+        (b"", "data", "frame"),
+    ]
+    content = wire.pcap([data for data, _, _ in cases], link=101)
+    records = read_records(table(spark, "capture_files", [{"source_file": "a.pcap", "file_bytes": content}]))
+    expected = [(number, f"raw:{stack}", by) for number, (_, stack, by) in enumerate(cases, 1)]
+    assert rows_of(reassembled_stacks(records).drop("source_file")) == expected
+
+
+def test_uplink_traffic_is_named_beyond_its_network_layer(spark, tables):
+    stacks = captures.trunk_protocol_stack(spark, tables).toPandas()
+    assert not stacks.duplicated(["source_file", "frame_number"]).any()
+    assert stacks.frame_protocols.str.contains("^raw$|ipv6:data$").mean() < 0.01
+    assert stacks[stacks.named_by == "stream"].frame_protocols.str.contains("ipv6.*:tls$").any()
+
+
 def test_every_frame_gets_a_stack_that_extends_the_simple_one(spark, tables):
     found = reassembled_protocol_stack(spark, tables).collect()
     full = {row[:2]: row.frame_protocols for row in found}

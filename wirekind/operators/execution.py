@@ -11,10 +11,14 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a scan of the table would leave cores idle."""
+    return estimated_bytes(table) < table.sparkSession.sparkContext.defaultParallelism * _SMALL_BYTES_PER_CORE
+
+
 def spread_if_small(rows: DataFrame, source: DataFrame, *keys: str | Column) -> DataFrame:
     """Spread ``rows`` over all cores before costly work, if the scan of their ``source`` is too small to do so."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if estimated_bytes(source) < cores * _SMALL_BYTES_PER_CORE else rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys) if is_small(source) else rows
 
 
 def new_codegen_stage(rows: DataFrame) -> DataFrame:

@@ -2,14 +2,15 @@
 
 A frame alone often cannot tell: the middle of a long TLS record looks like noise, and only the first
 fragment of a datagram has ports. Payloads are not glued together. Each frame is matched where it lies,
-and only the name of the protocol travels between frames.
+and only the name of the protocol travels between frames, in the order of capture. A signature that is itself split
+over two segments is therefore missed, and its connection is named from the next whole one on.
 """
 
 from pyspark.sql import DataFrame
 
 from wirekind.operators.execution import new_codegen_stage
 from wirekind.operators.flows import CONVERSATION, with_conversation
-from wirekind.operators.headers import decode_headers, header_at, number_at
+from wirekind.operators.headers import ETHERNET_LINK, decode_headers, header_at, number_at
 from wirekind.operators.ordering import with_frame_block, with_previous
 from wirekind.schema import FRAME_KEY, ICMP, TCP, UDP
 from wirekind.scratch import stage
@@ -44,14 +45,20 @@ TCP_SIGNATURES = {
 UDP_SIGNATURES = {"dtls": r"[\x14-\x19]\xfe[\xfd\xff]", "stun": r"[\x00\x01].{3}\x21\x12\xa4\x42"}
 
 _DATAGRAM = ("source_file", "ip_src", "ip_dst", "ip_proto", "ip_id")
-_PORTS = ("tcp_srcport", "tcp_dstport", "udp_srcport", "udp_dstport")
+_PORTS = {"srcport": "from_port", "dstport": "to_port"}
+
+RAW_IP_LINK = 101
+
+# IPv6 extension headers by type. The standard lets each occur once, and destination options twice.
+IPV6_EXTENSION_NAMES = {0: "ipv6.hopopts", 43: "ipv6.routing", 44: "ipv6.fraghdr", 60: "ipv6.dstopts"}
+_IPV6_FRAGMENT, _MAX_EXTENSION_HEADERS = 44, 5
 
 
 def reassembled_stacks(records: DataFrame) -> DataFrame:
     """Each frame's ``frame_protocols``, and whether its ``frame``, ``stream`` or ``datagram`` told the last part."""
-    decoded = new_codegen_stage(decode_headers(records.where("frame_number IS NOT NULL")))
-    frames = stage(with_frame_block(_judge_alone(decoded)))
-    is_fragment = "coalesce(more_fragments = 1 OR fragment_offset > 0, false)"
+    decoded = new_codegen_stage(decode_headers(_as_ethernet(records.where("frame_number IS NOT NULL"))))
+    frames = stage(with_frame_block(_judge_alone(_with_network_layer(decoded))))
+    is_fragment = "(more_fragments = 1 OR fragment_offset > 0)"
     is_segment = f"NOT {is_fragment} AND tcp_srcport IS NOT NULL"
     others = frames.where(f"NOT {is_fragment} AND tcp_srcport IS NULL").selectExpr(
         *FRAME_KEY,
@@ -90,14 +97,65 @@ def _follow_datagrams(fragments: DataFrame) -> DataFrame:
     )
 
 
+def _as_ethernet(records: DataFrame) -> DataFrame:
+    """Put an Ethernet header before raw IP packets, so that one decoder serves both. ``link`` keeps the true type."""
+    is_raw = f"link_type = {RAW_IP_LINK}"
+    ether_type = "if(substring(frame_bytes, 1, 1) BETWEEN X'60' AND X'6F', X'86DD', X'0800')"
+    return records.selectExpr(
+        *FRAME_KEY,
+        "link_type AS link",
+        f"if({is_raw}, {ETHERNET_LINK}, link_type) AS link_type",
+        f"if({is_raw}, concat(X'{'00' * 12}', {ether_type}, frame_bytes), frame_bytes) AS frame_bytes",
+        f"captured_len + if({is_raw}, 14, 0) AS captured_len",
+    )
+
+
+def _with_network_layer(frames: DataFrame) -> DataFrame:
+    """For both IP versions: the addresses, the fragment fields, and which protocol is ``carried`` from where on."""
+
+    def byte_at(offset: str) -> str:
+        return f"int(conv(hex(substring(frame_bytes, {offset} + 1, 1)), 16, 10))"
+
+    # Each extension header starts with the next header's type and, but for the fragment header, its own length.
+    is_fragment = f"walk.next = {_IPV6_FRAGMENT}"
+    step = f"""
+        if(walk.next IN {tuple(IPV6_EXTENSION_NAMES)} AND walk.place + 8 <= captured_len, struct(
+            {byte_at("walk.place")} AS next,
+            walk.place + 8 + if({is_fragment}, 0, 8 * {byte_at("walk.place + 1")}) AS place,
+            concat(walk.stack, ':', {_name_of("walk.next", IPV6_EXTENSION_NAMES)}) AS stack,
+            if({is_fragment}, substring(frame_bytes, walk.place + 3, 6), walk.fragment) AS fragment), walk)"""
+    first = f"struct({byte_at('ip_at + 6')} AS next, ip_at + 40 AS place, 'ipv6' AS stack, binary(NULL) AS fragment)"
+    walked = f"aggregate(sequence(1, {_MAX_EXTENSION_HEADERS}), {first}, (walk, n) -> {step})"
+    network = f"coalesce(if(ip_header IS NULL, ipv6.stack, 'ip'), {_name_of('ether_type', ETHER_TYPE_NAMES)}, 'data')"
+    link = f"if(link = {ETHERNET_LINK} AND eth_header IS NOT NULL, link_stack, {_name_of('link', LINK_NAMES)})"
+    return (
+        frames.selectExpr("*", header_at("ip_at", 40, "ether_type = '86DD'") + " AS ipv6_header")
+        .selectExpr("*", f"if(ipv6_header IS NULL, NULL, {walked}) AS ipv6")
+        .selectExpr(
+            *FRAME_KEY,
+            "frame_bytes",
+            "captured_len",
+            "udp_srcport IS NOT NULL AS has_udp",
+            "coalesce(ip_src, hex(substring(ipv6_header, 9, 16))) AS ip_src",
+            "coalesce(ip_dst, hex(substring(ipv6_header, 25, 16))) AS ip_dst",
+            "coalesce(ip_proto, ipv6.next) AS ip_proto",
+            f"coalesce(ip_id, {number_at('ipv6.fragment', 2, 4)}) AS ip_id",
+            f"coalesce(more_fragments, {number_at('ipv6.fragment', 0, 2)} & 1, 0) AS more_fragments",
+            f"coalesce(fragment_offset, {number_at('ipv6.fragment', 0, 2)} DIV 8, 0) AS fragment_offset",
+            "coalesce(transport_at, ipv6.place) AS carried_at",
+            f"ip_at + coalesce(ip_len, 40 + {number_at('ipv6_header', 4, 2)}) AS payload_end",
+            f"concat_ws(':', coalesce({link}, 'data'), if(eth_header IS NULL, NULL, {network})) AS network_stack",
+        )
+        .selectExpr("*", "if(fragment_offset = 0, ip_proto, NULL) AS carried")
+    )
+
+
 def _judge_alone(frames: DataFrame) -> DataFrame:
-    """The layers that each frame shows by itself. IPv6 is followed as far as its first next header."""
-    network = f"if(ip_header IS NULL, coalesce({_name_of('ether_type', ETHER_TYPE_NAMES)}, 'data'), 'ip')"
-    foreign_link = f"coalesce({_name_of('link_type', LINK_NAMES)}, 'data')"
-    quoted_udp = f"if(carried = {ICMP} AND udp_srcport IS NOT NULL, ':ip:udp', '')"
+    """The layers above the network that each frame shows by itself."""
+    quoted_udp = f"if(carried = {ICMP} AND has_udp, ':ip:udp', '')"
     transport = f"concat(coalesce({_name_of('carried', IP_PROTOCOL_NAMES)}, 'data'), {quoted_udp})"
 
-    def by_transport(for_tcp: str, for_udp: str) -> str:
+    def by_transport(for_tcp: str, for_udp: str = "NULL") -> str:
         return f"CASE carried WHEN {TCP} THEN {for_tcp} WHEN {UDP} THEN {for_udp} END"
 
     def by_signature(signatures: dict[str, str]) -> str:
@@ -107,35 +165,28 @@ def _judge_alone(frames: DataFrame) -> DataFrame:
     def by_port(names: dict[int, str]) -> str:
         return f"coalesce({_name_of('to_port', names)}, {_name_of('from_port', names)})"
 
-    ipv6_header = header_at("ip_at", 40, "ether_type = '86DD'")
-    tcp_header_len = f"4 * shiftright({number_at(header_at('carried_at', 20), 12, 1)}, 4)"
     payload = "decode(substring(frame_bytes, payload_at + 1, payload_end - payload_at), 'ISO-8859-1')"
     guess = f"coalesce(signature, {by_transport(by_port(TCP_PORT_NAMES), by_port(UDP_PORT_NAMES))}, 'data')"
     return (
-        frames.selectExpr("*", f"{ipv6_header} AS ipv6_header")
-        .selectExpr(
-            "*",
-            f"coalesce(transport, {number_at('ipv6_header', 6, 1)}) AS carried",
-            "coalesce(transport_at, ip_at + 40) AS carried_at",
-            f"ip_at + coalesce(ip_len, 40 + {number_at('ipv6_header', 4, 2)}) AS payload_end",
-        )
-        .selectExpr(
+        frames.selectExpr(
             "*",
-            f"carried_at + {by_transport(tcp_header_len, '8')} AS payload_at",
+            f"{number_at(header_at('carried_at', 20, f'carried = {TCP}'), 12, 2)} AS tcp_length_and_flags",
             f"{number_at(header_at('carried_at', 4), 0, 2)} AS from_port",
             f"{number_at(header_at('carried_at', 4), 2, 2)} AS to_port",
         )
+        .selectExpr("*", f"carried_at + {by_transport('4 * shiftright(tcp_length_and_flags, 12)', '8')} AS payload_at")
         .selectExpr("*", f"{payload} AS payload")
         .selectExpr("*", f"{by_transport(by_signature(TCP_SIGNATURES), by_signature(UDP_SIGNATURES))} AS signature")
         .selectExpr(
             *_DATAGRAM,
-            *_PORTS,
+            *[f"if(tcp_length_and_flags IS NULL, NULL, {port}) AS tcp_{end}" for end, port in _PORTS.items()],
+            *[f"int(NULL) AS udp_{end}" for end in _PORTS],
             "frame_number",
             "more_fragments",
             "fragment_offset",
             "signature",
-            "(shiftright(tcp_word_3, 16) & 2) != 0 AS is_syn",
-            f"if(eth_header IS NULL, {foreign_link}, concat(link_stack, ':', {network})) AS network_stack",
+            "(tcp_length_and_flags & 2) != 0 AS is_syn",
+            "network_stack",
             f"if(carried IS NULL, NULL, {transport}) AS transport_stack",
             f"if(payload_end > payload_at, {guess}, NULL) AS application",
         )

@@ -10,7 +10,7 @@ from wirekind.operators.reassembly import reassembled_stacks
 from wirekind.plans import inputs
 from wirekind.schema import FRAME_KEY
 from wirekind.scratch import new_folder
-from wirekind.sources.captures import IS_CAPTURE, manifest, read_records
+from wirekind.sources.captures import IS_CAPTURE, manifest, read_records, require_captures
 from wirekind.sources.tables import read_table
 
 
@@ -40,6 +40,11 @@ def reassembled_protocol_stack(spark: SparkSession, folder: str) -> DataFrame:
     return reassembled_stacks(read_records(inputs.captures(spark, folder)))
 
 
+def trunk_protocol_stack(spark: SparkSession, folder: str) -> DataFrame:
+    """Name the full protocol stack of every frame from the sites' uplinks, where IPv6 and raw IP are common."""
+    return reassembled_stacks(read_records(require_captures(read_table(spark, folder, "trunk_captures"))))
+
+
 def export_raw_packets(spark: SparkSession, folder: str) -> DataFrame:
     """Write the IPv4 packets of all captures as one CSV table, and read it back."""
     return export_packets(inputs.captures(spark, folder), new_folder(spark, "raw-export")).rows

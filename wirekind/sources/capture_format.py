@@ -2,9 +2,11 @@
 
 import io
 import struct
+from collections import deque
 from collections.abc import Iterator
-from itertools import islice
-from typing import BinaryIO
+from contextlib import suppress
+from itertools import islice, product
+from typing import BinaryIO, NamedTuple
 
 from wirekind.errors import DamagedCaptureError
 
@@ -18,6 +20,7 @@ PCAP_MAGIC = {
     b"\xa1\xb2\x3c\x4d": (">", 10**9),
     b"\x4d\x3c\xb2\xa1": ("<", 10**9),
 }
+PCAP_HEADER_BYTES = 24
 
 # pcapng: the section marker, its byte order marks, block types with their least lengths, and one option code.
 SECTION_MAGIC = b"\x0a\x0d\x0d\x0a"
@@ -26,10 +29,22 @@ SECTION_BLOCK, INTERFACE_BLOCK, PACKET_BLOCK = 0x0A0D0D0A, 1, 6
 LEAST_BLOCK_LENGTH = {SECTION_BLOCK: 28, INTERFACE_BLOCK: 20, PACKET_BLOCK: 32}
 TIME_RESOLUTION_OPTION = 9
 
-# A guessed frame boundary must be followed by this many sound frames, within this many bytes.
+# A guessed boundary must be followed by this many sound records, within this many bytes.
 _GUESS_FRAMES, _GUESS_BYTES = 8, 1 << 20
 
 
+class Survey(NamedTuple):
+    """What can be told about a range of a capture without knowing what comes before it.
+
+    In pcapng, ``byte_order`` is the one assumed at its start, and ``outline`` holds the blocks whose soundness or
+    effect depends on earlier ones: all declarations, and between them the latest packet of each interface.
+    """
+
+    frames: int
+    byte_order: str | None = None
+    outline: bytes = b""
+
+
 class CaptureReader:
     """Walks the frames of one capture of ``size`` bytes."""
 
@@ -37,56 +52,90 @@ class CaptureReader:
         self._stream = stream
         self._size = size
         self._position = 0
-        self._declarations = 0
+        self._order: str | None = None
+        self._interfaces: list[tuple[int, int]] = []
+        self._declarations = b""
 
-    def frames(self, start: int = 0, stop: int | None = None) -> Iterator[Frame]:
-        """The frames between two frame boundaries. Raises ``DamagedCaptureError`` after the last sound one."""
-        self._seek(0)
-        frames = self._all_frames()
-        if start:
-            next(frames, None)
-            self._seek(start)
-        if stop is None:
-            yield from frames
-        else:
-            while self._position < stop and (frame := next(frames, None)):
-                yield frame
+    @classmethod
+    def of(cls, content: bytes) -> "CaptureReader":
+        return cls(io.BytesIO(content), len(content))
+
+    def frames(self, start: int = 0, stop: int | None = None, declarations: bytes = b"") -> Iterator[Frame]:
+        """The frames between two record boundaries. Raises ``DamagedCaptureError`` after the last sound one.
+
+        In pcapng, ``declarations`` are the section and interface blocks that are in effect at ``start``.
+        """
+        stop = self._size if stop is None else stop
+        magic = self._magic()
+        if magic in PCAP_MAGIC:
+            return self._pcap_frames(*PCAP_MAGIC[magic], start, stop)
+        if magic not in (SECTION_MAGIC, b""):
+            raise DamagedCaptureError("starts as neither pcap nor pcapng")
+        if declarations:
+            earlier = self.of(declarations)._read_through()
+            self._order, self._interfaces = earlier._order, earlier._interfaces
+        return self._pcapng_frames(start, stop)
 
     def guess_boundary(self, offset: int) -> int | None:
-        """The likely end of some frame soon after ``offset``. Only ``count_frames`` can confirm it."""
-        try:
-            if next(self.frames(), None) is None or self._position > offset:
-                return None
-        except DamagedCaptureError:
-            return None
-        head_size = self._position
+        """The likely end of some record soon after ``offset``. Only ``survey`` can confirm it."""
+        is_pcap = self._magic() in PCAP_MAGIC
         self._seek(0)
-        sample = self._take(head_size)
+        head = self._take(min(PCAP_HEADER_BYTES, self._size))
         self._seek(offset)
-        sample += self._take(min(_GUESS_BYTES, self._size - offset))
-        probe = CaptureReader(io.BytesIO(sample), len(sample))
-        for start in range(head_size, min(len(sample), head_size + _GUESS_BYTES // _GUESS_FRAMES)):
-            try:
-                ends = [probe._position for frame in islice(probe.frames(start), _GUESS_FRAMES) if frame[4]]
-            except DamagedCaptureError:
-                continue
-            if len(ends) == _GUESS_FRAMES:
-                return offset + ends[0] - head_size
+        probe = self.of(head + self._take(min(_GUESS_BYTES, self._size - offset)))
+        starts = range(len(head), min(probe._size, _GUESS_BYTES // _GUESS_FRAMES))
+        # A pcapng block starts at a multiple of four, and its section may have either byte order.
+        for start, order in product(starts, [None]) if is_pcap else product(starts[-offset % 4 :: 4], "<>"):
+            probe._order = order
+            records = probe.frames(start) if is_pcap else probe._pcapng_blocks(start, probe._size)
+            with suppress(DamagedCaptureError):
+                ends = [probe._position for record in islice(records, _GUESS_FRAMES) if record[-1]]
+                if len(ends) == _GUESS_FRAMES:
+                    return offset + ends[0] - len(head)
         return None
 
-    def count_frames(self, start: int, stop: int) -> int | None:
-        """The number of frames from ``start`` to exactly ``stop``.
+    def survey(self, start: int, stop: int) -> Survey | None:
+        """Walk from ``start`` to exactly ``stop``. None if no record ends there, or one before is damaged."""
+        for order in "<>" if self._magic() == SECTION_MAGIC else [None]:
+            with suppress(DamagedCaptureError):
+                found = self._outline(start, stop, order) if order else Survey(sum(1 for _ in self.frames(start, stop)))
+                if self._position == stop:
+                    return found
+        return None
 
-        None if reading could not go on from ``stop`` with only the head of the file: no frame ends there,
-        or the range holds damage or declares a further section or interface.
-        """
+    @classmethod
+    def declarations_after(cls, declarations: bytes, survey: Survey) -> bytes | None:
+        """What is in effect after a surveyed range, given what is before it. None if the range is damaged then."""
+        before = cls.of(declarations)._read_through()
+        if survey.byte_order not in (None, before._order):
+            return None
         try:
-            next(self.frames(), None)
-            declared_at_head = self._declarations
-            count = sum(1 for _ in self.frames(start, stop))
+            return cls.of(declarations + survey.outline)._read_through()._declarations
         except DamagedCaptureError:
             return None
-        return count if self._position == stop and self._declarations == declared_at_head else None
+
+    def _outline(self, start: int, stop: int, order: str) -> Survey:
+        self._seek(start)
+        assumed = None if self._take(4) == SECTION_MAGIC else order
+        frames, outline, latest, self._order = 0, [], {}, order
+        for block_type, block in self._pcapng_blocks(start, stop):
+            if block_type == PACKET_BLOCK:
+                interface, ticks, _, _ = self._packet_fields(block)
+                frames += 1
+                if interface not in latest or ticks > latest[interface][0]:
+                    latest[interface] = ticks, block
+            elif block_type in (SECTION_BLOCK, INTERFACE_BLOCK):
+                outline += [*(packet for _, packet in latest.values()), block]
+                latest = {}
+        return Survey(frames, assumed, b"".join([*outline, *(packet for _, packet in latest.values())]))
+
+    def _read_through(self) -> "CaptureReader":
+        deque(self.frames(), maxlen=0)
+        return self
+
+    def _magic(self) -> bytes:
+        self._seek(0)
+        return self._take(min(4, self._size))
 
     def _seek(self, position: int) -> None:
         self._position = self._stream.seek(position)
@@ -100,60 +149,59 @@ class CaptureReader:
     def _damage(self, what: str) -> DamagedCaptureError:
         return DamagedCaptureError(f"{what} before offset {self._position}")
 
-    def _all_frames(self) -> Iterator[Frame]:
-        magic = self._take(min(4, self._size))
-        if magic in PCAP_MAGIC:
-            return self._pcap_frames(*PCAP_MAGIC[magic])
-        if magic not in (SECTION_MAGIC, b""):
-            raise DamagedCaptureError("starts as neither pcap nor pcapng")
-        self._seek(0)
-        return self._pcapng_frames()
-
-    def _pcap_frames(self, order: str, ticks_per_second: int) -> Iterator[Frame]:
+    def _pcap_frames(self, order: str, ticks_per_second: int, start: int, stop: int) -> Iterator[Frame]:
         link_type = struct.unpack(order + "16xI", self._take(20))[0] & 0xFFFF
+        self._seek(max(start, PCAP_HEADER_BYTES))
         record_header = struct.Struct(order + "4I")
         nanos_per_tick = 10**9 // ticks_per_second
-        while self._position < self._size:
+        while self._position < stop:
             seconds, ticks, stored, on_wire = record_header.unpack(self._take(16))
             if ticks >= ticks_per_second or not stored <= on_wire < 2**31:
                 raise self._damage("impossible time or length")
             yield seconds, ticks * nanos_per_tick, on_wire, link_type, self._take(stored)
 
-    def _pcapng_frames(self) -> Iterator[Frame]:
-        self._declarations = 0
-        interfaces: list[tuple[int, int]] = []
-        for order, block_type, block in self._pcapng_blocks():
+    def _pcapng_frames(self, start: int, stop: int) -> Iterator[Frame]:
+        for block_type, block in self._pcapng_blocks(start, stop):
             if block_type == PACKET_BLOCK:
-                interface, high, low, stored, on_wire = struct.unpack_from(order + "5I", block, 8)
-                if interface >= len(interfaces):
+                interface, ticks, stored, on_wire = self._packet_fields(block)
+                if interface >= len(self._interfaces):
                     raise self._damage("undeclared interface")
-                link_type, ticks_per_second = interfaces[interface]
-                seconds, ticks = divmod(high << 32 | low, ticks_per_second)
-                if seconds >= 10**10 or stored > len(block) - 32 or not stored <= on_wire < 2**31:
-                    raise self._damage("impossible time or length")
+                link_type, ticks_per_second = self._interfaces[interface]
+                seconds, ticks = divmod(ticks, ticks_per_second)
+                if seconds >= 10**10:
+                    raise self._damage("impossible time")
                 yield seconds, ticks * 10**9 // ticks_per_second, on_wire, link_type, block[28 : 28 + stored]
             elif block_type == INTERFACE_BLOCK:
-                self._declarations += 1
-                interfaces.append((struct.unpack_from(order + "H", block, 8)[0], _resolution(order, block[16:-4])))
+                link_type = struct.unpack_from(self._order + "H", block, 8)[0]
+                self._interfaces.append((link_type, _resolution(self._order, block[16:-4])))
+                self._declarations += block
             elif block_type == SECTION_BLOCK:
-                self._declarations += 1
-                interfaces = []
+                self._interfaces, self._declarations = [], block
+
+    def _packet_fields(self, block: bytes) -> tuple[int, int, int, int]:
+        interface, high, low, stored, on_wire = struct.unpack_from(self._order + "5I", block, 8)
+        if stored > len(block) - 32 or not stored <= on_wire < 2**31:
+            raise self._damage("impossible length")
+        return interface, high << 32 | low, stored, on_wire
 
-    def _pcapng_blocks(self) -> Iterator[tuple[str, int, bytes]]:
-        order = None
-        while self._position < self._size:
+    def _pcapng_blocks(self, start: int, stop: int) -> Iterator[tuple[int, bytes]]:
+        self._seek(start)
+        while self._position < stop:
             head = self._take(12)
             if head[:4] == SECTION_MAGIC:
-                order = BYTE_ORDER_MARKS.get(head[8:])
-            if order is None:
+                self._order = BYTE_ORDER_MARKS.get(head[8:])
+            if self._order is None:
                 raise self._damage("unknown byte order")
-            block_type, length = struct.unpack_from(order + "2I", head)
+            block_type, length = struct.unpack_from(self._order + "2I", head)
             if length % 4 or length < LEAST_BLOCK_LENGTH.get(block_type, 12):
                 raise self._damage("impossible block length")
+            # Read in the wrong byte order, a length may well be gigabytes.
+            if self._position + length - 12 > stop:
+                raise DamagedCaptureError(f"cut short: {length} bytes are needed at offset {self._position - 12}")
             block = head + self._take(length - 12)
             if block[-4:] != head[4:8]:
                 raise self._damage("block lengths that disagree")
-            yield order, block_type, block
+            yield block_type, block
 
 
 def _resolution(order: str, options: bytes) -> int:

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wirekind.errors import DamagedCaptureError, InputError
-from wirekind.operators.execution import spread_if_small
+from wirekind.operators.execution import is_small, spread_if_small
 from wirekind.operators.ordering import number_block, with_sorted_total
 from wirekind.scratch import stage
-from wirekind.sources.capture_format import CaptureReader
+from wirekind.sources.capture_format import CaptureReader, Survey
 from wirekind.sources.files import list_files, open_root
 
 # A capture has one of two extensions and is not a "._" sidecar.
@@ -40,6 +40,11 @@ _RECORDS = pa.schema(
     }
 )
 _LOCATION = ("source_file", "root_uri", "size_bytes")
+_SPAN = dict.fromkeys(_LOCATION[:2], pa.string()) | dict.fromkeys(("size_bytes", "start", "stop"), pa.int64())
+_RANGES = pa.schema(_SPAN | {"frames_before": pa.int64(), "declarations": pa.binary()})
+_SURVEYS = pa.schema(
+    _SPAN | {"range_no": pa.int64(), "frames": pa.int64(), "byte_order": pa.string(), "outline": pa.binary()}
+)
 
 
 def find_captures(spark: SparkSession, path: str) -> DataFrame:
@@ -73,9 +78,7 @@ def read_records(captures: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFra
     stopped early, or is null. The frames before the damage are kept.
     """
     if "file_bytes" in captures.columns:
-        contents = captures.select("source_file", "file_bytes")
-        records = contents.mapInArrow(_read_pieces, from_arrow_schema(_RECORDS))
-        records = spread_if_small(records, contents, "source_file", number_block("frame_number"))
+        records = _read_cells(captures.select("source_file", "file_bytes"), range_bytes)
     else:
         records = _plan_ranges(captures, range_bytes).mapInArrow(_read_pieces, from_arrow_schema(_RECORDS))
     return records.selectExpr(
@@ -90,6 +93,20 @@ def read_records(captures: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFra
     )
 
 
+def _read_cells(contents: DataFrame, range_bytes: int) -> DataFrame:
+    """One task must cut a cell into records, but many share the far costlier decoding of a long capture."""
+
+    def records(cells: DataFrame) -> DataFrame:
+        return cells.mapInArrow(_read_pieces, from_arrow_schema(_RECORDS))
+
+    block = ("source_file", number_block("frame_number"))
+    if is_small(contents):
+        return spread_if_small(records(contents), contents, *block)
+    # A second scan is cheaper than shuffling the frames of all captures.
+    is_long = f"octet_length(file_bytes) >= {range_bytes}"
+    return records(contents.where(f"NOT {is_long}")).union(records(contents.where(is_long)).repartition(*block))
+
+
 def _plan_ranges(captures: DataFrame, range_bytes: int) -> DataFrame:
     """Cut captures into byte ranges that start on frame boundaries, each with the number of earlier frames.
 
@@ -101,66 +118,63 @@ def _plan_ranges(captures: DataFrame, range_bytes: int) -> DataFrame:
     tasks = max(captures.sparkSession.sparkContext.defaultParallelism, 2 * total_bytes // range_bytes)
     is_large = f"size_bytes >= {2 * range_bytes}"
     whole = captures.where(f"NOT {is_large}").selectExpr(
-        *_LOCATION, "0L AS start", "bigint(NULL) AS stop", "0L AS frames_before"
+        *_LOCATION, "0L AS start", "bigint(NULL) AS stop", "0L AS frames_before", "X'' AS declarations"
     )
     if total_bytes < 2 * range_bytes:
         return whole.repartition(tasks, "source_file")
 
-    nominal = (
+    proved = (
         captures.where(is_large)
         .selectExpr(*_LOCATION, f"explode(sequence(0L, size_bytes - {range_bytes}, {range_bytes}L)) AS start")
-        .selectExpr(
-            "*",
-            f"if(start + {2 * range_bytes} <= size_bytes, start + {range_bytes}, NULL) AS stop",
-            "start AS range_no",
-            "bigint(NULL) AS frames",
-        )
-    )
-    earlier = "OVER (PARTITION BY source_file ORDER BY range_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    proved = (
-        nominal.repartition(tasks, "source_file", "range_no")
-        .mapInArrow(_walk_ranges, nominal.schema.toNullable())
-        .selectExpr(
-            *_LOCATION,
-            "start",
-            "if(frames IS NULL, NULL, stop) AS stop",
-            f"coalesce(sum(frames) {earlier}, 0) AS frames_before",
-            f"count_if(frames IS NULL) {earlier} AS unsound_before",
-        )
-        .where("unsound_before = 0")
-        .drop("unsound_before")
+        .selectExpr("*", f"if(start + {2 * range_bytes} <= size_bytes, start + {range_bytes}, NULL) AS stop")
+        .selectExpr("*", "start AS range_no")
+        .repartition(tasks, "source_file", "range_no")
+        .mapInArrow(_survey_ranges, from_arrow_schema(_SURVEYS))
+        .groupBy("source_file")
+        .applyInArrow(_chain_ranges, from_arrow_schema(_RANGES))
     )
     return whole.unionByName(proved).repartition(tasks, "source_file", "start")
 
 
 def _open_captures(batch: pa.RecordBatch) -> Iterator[tuple[dict, CaptureReader]]:
-    roots = {}
+    if "file_bytes" in batch.column_names:
+        for name, content in zip(batch["source_file"].to_pylist(), batch["file_bytes"], strict=True):
+            yield {"source_file": name}, CaptureReader.of(content.as_py())
+        return
+    roots = {uri: open_root(uri) for uri in batch["root_uri"].unique().to_pylist()}
     for piece in batch.to_pylist():
-        if "file_bytes" in piece:
-            yield piece, CaptureReader(io.BytesIO(piece["file_bytes"]), len(piece["file_bytes"]))
-            continue
-        if piece["root_uri"] not in roots:
-            roots[piece["root_uri"]] = open_root(piece["root_uri"])
         files, root = roots[piece["root_uri"]]
         with closing(files.open_input_file(f"{root}/{piece['source_file']}")) as raw:
             yield piece, CaptureReader(io.BufferedReader(raw, _READ_BUFFER_BYTES), piece["size_bytes"])
 
 
-def _walk_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _survey_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        walked = []
         for piece, reader in _open_captures(batch):
             start = piece["start"] and reader.guess_boundary(piece["start"])
             stop = piece["stop"] and reader.guess_boundary(piece["stop"])
-            frames = None if None in (start, stop) else reader.count_frames(start, stop)
-            walked.append(piece | {"start": start, "stop": stop, "frames": frames})
-        yield pa.RecordBatch.from_pylist(walked, pa.schema([field.with_nullable(True) for field in batch.schema]))
+            survey = None if None in (start, stop) else reader.survey(start, stop)
+            found = survey._asdict() if survey else {}
+            yield pa.RecordBatch.from_pylist([piece | found | {"start": start, "stop": stop}], _SURVEYS)
+
+
+def _chain_ranges(surveys: pa.Table) -> pa.Table:
+    """Carry the frame count and the declared interfaces of one capture from each sound range to the next."""
+    ranges, frames, declarations = [], 0, b""
+    for piece in surveys.sort_by("range_no").to_pylist():
+        ranges.append(piece | {"frames_before": frames, "declarations": declarations})
+        survey = Survey(piece["frames"], piece["byte_order"], piece["outline"])
+        if survey.frames is None or (declarations := CaptureReader.declarations_after(declarations, survey)) is None:
+            break
+        frames += survey.frames
+    ranges[-1]["stop"] = None
+    return pa.Table.from_pylist(ranges, _RANGES)
 
 
 def _piece_rows(piece: dict, reader: CaptureReader) -> Iterator[tuple]:
     name, stop, damage = piece["source_file"], piece.get("stop"), None
     try:
-        frames = reader.frames(piece.get("start", 0), stop)
+        frames = reader.frames(piece.get("start", 0), stop, piece.get("declarations", b""))
         for number, frame in enumerate(frames, piece.get("frames_before", 0) + 1):
             yield name, number, *frame, None
     except DamagedCaptureError as error:

@@ -15,6 +15,7 @@ SCHEMAS = {
         tcp_hdr_len int, tcp_flags string, tcp_window_size_value int, udp_srcport int,
         udp_dstport int, udp_length int, frame_protocols string, arrived_at timestamp""",
     "capture_files": "source_file string, arrived_at timestamp, file_bytes binary",
+    "trunk_captures": "source_file string, arrived_at timestamp, file_bytes binary",
     "export_lines": "export_file string, line_no bigint, line_text string",
     "flow_records": """
         flow_file string, line_no bigint, src_mac string, src_ip string, dst_ip string, src_port int,
