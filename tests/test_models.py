@@ -8,14 +8,15 @@ import pytest
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import table
 from wirekind.errors import InputError, ModelNotFoundError
-from wirekind.models import hinge, stored_forest
+from wirekind.models import hinge
 from wirekind.models.comparison import compare_versions
 from wirekind.models.forest import SEARCH_SPACE, SMALL_FOREST_SPACE, ForestSetting, ForestTrainer
 from wirekind.models.search import cross_validate, tune
 from wirekind.models.storage import Signature, load_model, save_model
-from wirekind.models.stored_forest import StoredForest, load_forest
+from wirekind.models.stored_forest import GroupedForest, StoredForest, load_forest, load_forests
 from wirekind.models.svm import KernelMap, SvmSetting, SvmTrainer
 from wirekind.operators.features import Scaler
+from wirekind.operators.metrics import fold_summary
 from wirekind.sources.tables import small_table
 
 PLANE = ("x", "y", "flat")
@@ -78,14 +79,16 @@ def test_fourier_features_approximate_the_radial_kernel():
     np.testing.assert_allclose(mapped @ mapped.T, np.exp(-0.3 * distances), atol=0.03)
 
 
-def test_newton_steps_over_many_tasks_reach_the_minimum_that_gradient_descent_finds(spark):
+def test_newton_steps_over_many_tasks_reach_the_minimum_that_gradient_descent_finds(spark, monkeypatch):
     generator = np.random.default_rng(2)
     labels, folds = generator.integers(0, 3, 400), np.arange(400) % 4
     features = np.column_stack([generator.normal(size=(400, 2)) + 2 * np.eye(3)[labels, :2], np.ones(400)])
     rows = zip(features.tolist(), labels.tolist(), folds.tolist(), strict=True)
     instances = small_table(spark, rows, "features array<double>, label_index int, fold int").repartition(12)
     costs = np.array([1.0, 2.0, 0.5])
-    (weights,) = hinge.fit_machines(instances, 12, [hinge.Problem(np.asarray, 3, costs, held_out_fold=0)])
+    monkeypatch.setattr(hinge, "_COLLECTED_BYTES", 1000)
+    (solutions,) = hinge.fit_machines(instances, 12, [hinge.Problem(np.asarray, 3, costs, [1, 0.1], held_out_fold=0)])
+    weights = solutions[1].weights
 
     signs, row_costs = 2 * np.eye(3)[labels] - 1, (costs[labels] * (folds != 0))[:, None]
     penalized = np.array([[1], [1], [0]])
@@ -102,17 +105,33 @@ def test_newton_steps_over_many_tasks_reach_the_minimum_that_gradient_descent_fi
     np.testing.assert_allclose(objective(weights), objective(descended), rtol=2 * hinge.TOLERANCE)
 
 
-def test_newton_steps_converge_at_a_very_high_cost(rings, caplog):
+def test_newton_steps_converge_at_a_very_high_cost(rings):
     model = replace(SVM, probabilities=False).fit(rings, SvmSetting(c=10_000.0, gamma=1.0))
-    assert "converged" not in caplog.text
+    assert model.converged
     assert model.score(rings).where("predicted != label").isEmpty()
 
 
+def test_many_costs_share_their_scans(rings, monkeypatch):
+    scans, sum_grams = [], hinge._sum_grams
+    monkeypatch.setattr(hinge, "_sum_grams", lambda *arguments: scans.append(1) or sum_grams(*arguments))
+    settings = replace(SVM, gamma_values=(0.1, 1.0)).settings(seed=0)
+    predicted = SVM.cross_predict(rings.selectExpr("*", "int(frame_number DIV 6 % 3) AS fold"), 3, settings, seed=0)
+    assert rows_of(predicted.select("setting_no", "converged").distinct()) == [(n, True) for n in range(1, 27)]
+    assert len(scans) <= 4 * len(SVM.c_values)
+
+
+def test_a_fit_that_its_limit_stops_says_so(rings):
+    search = tune(replace(SVM, c_values=(1e-9, 100.0), gamma_values=(1.0,), max_scans=3, probabilities=False), rings)
+    assert ([trial.converged for trial in search.trials], search.model.converged) == ([True, False], False)
+    assert not replace(SVM, max_calibration_steps=2).fit(rings, NARROW_KERNEL).converged
+
+
 def test_the_default_searches_are_the_full_ones():
     drawn = ForestTrainer().settings(seed=42)
     assert len(set(drawn)) == 40
     assert drawn == ForestTrainer().settings(seed=42) != ForestTrainer().settings(seed=43)
     assert all(getattr(setting, name) in values for setting in drawn for name, values in SEARCH_SPACE.items())
+    assert min(map(len, SMALL_FOREST_SPACE.values())) >= 2
     assert all(set(SMALL_FOREST_SPACE[name]) <= set(values) for name, values in SEARCH_SPACE.items())
     assert len(ForestTrainer({"max_depth": (5, 10)}).settings(seed=0)) == 2
     grid = SvmTrainer().settings(seed=42)
@@ -129,7 +148,7 @@ def test_the_search_prefers_the_kernel_that_fits(spark, rings):
 @pytest.mark.parametrize(("trainer", "setting"), [(FOREST, FEW_TREES), (SVM, NARROW_KERNEL)], ids=["forest", "svm"])
 def test_cross_validation_never_sees_the_fold_it_predicts(rings, trainer, setting):
     noise = rings.limit(120).selectExpr("* EXCEPT (label)", "string(pmod(hash(frame_number), 2)) AS label")
-    summary = cross_validate(trainer, setting, noise, folds=3).collect()
+    summary = fold_summary(cross_validate(trainer, setting, noise, folds=3)).collect()
     assert [(row.folds, row.mean_score < 0.65) for row in summary] == [(3, True)] * 3
 
 
@@ -146,11 +165,18 @@ def test_a_stored_forest_sends_equal_values_left_and_ties_to_the_earliest_class(
     assert compare_versions(rows, {}, baseline="9").isEmpty()
 
 
-def test_a_missing_or_oversized_forest_is_not_loaded(spark, monkeypatch):
-    tree = {"model_name": "m", "model_version": "1", "tree_no": 0, "classes": ["a", "b"], "nodes": STUMP}
-    trees = table(spark, "forest_trees", [tree])
+def test_forests_beyond_the_size_limit_are_applied_in_groups_of_trees(spark, tmp_path):
+    stumps = [[("frame_len", threshold, 1, 2, None), *STUMP[1:]] for threshold in (1.0, 2.0, 3.0, 4.0, 5.0)]
+    rows = [
+        {"model_name": "m", "model_version": str(size), "tree_no": 2 * n, "classes": ["a", "b"], "nodes": nodes}
+        for size in (1, 2, 5)
+        for n, nodes in enumerate(stumps[-size:])
+    ]
+    trees, packets = table(spark, "forest_trees", rows), spark.range(8).selectExpr("id AS frame_len", "'a' AS label")
     with pytest.raises(ModelNotFoundError):
-        load_forest(trees, "m", "2")
-    monkeypatch.setattr(stored_forest, "MAX_FOREST_VALUES", 10)
-    with pytest.raises(InputError):
-        load_forest(trees, "m", "1")
+        load_forest(trees, "m", "3")
+    whole, grouped = load_forests(trees, "m"), load_forests(trees, "m", max_values=40)
+    assert [isinstance(forest, GroupedForest) for forest in grouped.values()] == [False, True, True]
+    assert_same_rows(compare_versions(packets, grouped, "1"), compare_versions(packets, whole, "1"))
+    save_model(spark, grouped["5"], Signature({"frame_len": "int"}, ["a", "b"], []), str(tmp_path))
+    assert_same_rows(load_model(spark, str(tmp_path)).score(packets), whole["5"].score(packets))

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, ClassVar, Protocol
 
 import numpy as np
@@ -15,7 +16,7 @@ from wirekind.functions.probabilities import likeliest_class
 from wirekind.functions.sql import literal
 from wirekind.operators.features import feature_array
 
-FOLD_CONFUSION_SCHEMA = "setting_no int, fold int, label string, predicted string, pairs bigint"
+FOLD_CONFUSION_SCHEMA = "setting_no int, fold int, label string, predicted string, pairs bigint, converged boolean"
 
 
 class Classifier(ABC):
@@ -25,6 +26,9 @@ class Classifier(ABC):
     classes: Sequence[str]
     features: Sequence[str]
 
+    # False if an iterative fit was stopped by its limit.
+    converged = True
+
     @property
     def has_probabilities(self) -> bool:
         return True
@@ -102,6 +106,6 @@ def map_feature_matrix(function: Callable[[np.ndarray], np.ndarray], features: S
 def run_concurrently(spark: SparkSession, action: Callable, items: Iterable, threads: int) -> list:
     """``action`` of each item, with several at a time submitting their Spark jobs."""
     with ThreadPoolExecutor(threads) as pool:
-        # Wrapped once per item, so that no two threads share their job properties.
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        # Wrapped once per item, so that no two threads share their job properties. The context holds the staging scope.
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]

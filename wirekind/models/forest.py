@@ -32,19 +32,16 @@ SEARCH_BUDGET = 40
 
 # The corner of that space with small forests, for a first look at new data.
 SMALL_FOREST_SPACE = {
-    "n_estimators": (10,),
+    "n_estimators": (10, 60),
     "max_depth": (5, 10),
     "max_features": ("sqrt", "log2"),
     "min_samples_leaf": (1, 3, 5, 7, 9),
-    "min_samples_split": (2,),
+    "min_samples_split": (2, 252),
     "max_samples": (None, 0.7, 0.8, 0.9),
 }
 
 _MLLIB_MAX_DEPTH = 30
 
-# Each task sends a histogram per open node. Below about this many rows, that costs more than it saves.
-_MIN_ROWS_PER_TASK = 10_000
-
 
 class _LeanForest(RandomForestClassificationModel):
     """PySpark reads ``trees`` of every new model, at some 60 calls into the JVM per tree. Nothing here needs them."""
@@ -105,7 +102,8 @@ class ForestModel(Classifier):
 class ForestTrainer:
     """Fits forests and draws settings for a random search.
 
-    MLlib splits on ``max_bins`` quantiles of each feature. ``parallelism`` fits run at a time.
+    MLlib splits on ``max_bins`` quantiles of each feature. ``parallelism`` fits run at a time. Each task sends
+    a histogram per open node, which costs more than it saves below about ``min_rows_per_task``.
     """
 
     model_type: ClassVar[str] = "RandomForest"
@@ -119,6 +117,7 @@ class ForestTrainer:
     class_weighted: bool = True
     max_bins: int = 64
     parallelism: int = 8
+    min_rows_per_task: int = 10_000
     features: Sequence[str] = FEATURES
 
     def describe(self) -> dict[str, Any]:
@@ -147,7 +146,7 @@ class ForestTrainer:
         def confusion(trial: tuple[tuple[int, ForestSetting], int]) -> list[tuple]:
             (setting_no, setting), fold = trial
             scored = self._grow(*inputs[fold], setting, seed).score(rows.where(f"fold = {fold}"))
-            return [(setting_no, fold, *cell) for cell in scored.groupBy("label", "predicted").count().collect()]
+            return [(setting_no, fold, *cell, True) for cell in scored.groupBy("label", "predicted").count().collect()]
 
         trials = run_concurrently(spark, confusion, product(enumerate(settings, 1), range(folds)), self.parallelism)
         return small_table(spark, [cell for cells in trials for cell in cells], FOLD_CONFUSION_SCHEMA)
@@ -165,7 +164,7 @@ class ForestTrainer:
             .selectExpr("_vector", "_class", "_weight")
             .withMetadata("_class", {"ml_attr": {"type": "nominal", "num_vals": max(2, len(sizes))}})
         )
-        return instances.coalesce(math.ceil(sum(sizes.values()) / _MIN_ROWS_PER_TASK)), list(sizes)
+        return instances.coalesce(math.ceil(sum(sizes.values()) / self.min_rows_per_task)), list(sizes)
 
     def _grow(self, instances: DataFrame, classes: list[str], setting: ForestSetting, seed: int) -> ForestModel:
         estimator = _LeanForestClassifier(
@@ -186,3 +185,6 @@ class ForestTrainer:
         # The copy has no training summary. With two classes that holds the session, which tasks cannot take.
         forest = estimator.fit(instances).copy().setPredictionCol("").setRawPredictionCol("")
         return ForestModel(classes, self.features, forest)
+
+
+QUICK_FOREST_SEARCH = ForestTrainer(SMALL_FOREST_SPACE, budget=2)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wirekind.models.base import Classifier, Setting, Trainer
-from wirekind.operators.metrics import F1_AVERAGES, fold_summary, summary_metrics
+from wirekind.operators.metrics import F1_AVERAGES, confusion_counts, summary_metrics
 from wirekind.operators.sampling import ordered_folds, stratified_folds
 from wirekind.schema import FRAME_KEY
 from wirekind.scratch import stage
@@ -16,10 +16,11 @@ from wirekind.sources.tables import small_table
 
 @dataclass(frozen=True)
 class Trial:
-    """One setting with its F1 on each fold."""
+    """One setting with its F1 on each fold, and whether all those fits converged."""
 
     setting: Setting
     fold_scores: list[float]
+    converged: bool
 
     @property
     def score(self) -> float:
@@ -63,17 +64,20 @@ def tune(
         raise ValueError("The search has no setting to try.")
     folded = stage(stratified_folds(rows, trainer.folds, seed, key))
     confusion = trainer.cross_predict(folded, trainer.folds, settings, seed)
-    scores = summary_metrics(confusion, ["setting_no", "fold"]).collect()
+    scores = summary_metrics(confusion, ["setting_no", "fold", "converged"]).collect()
     f1 = {(row.setting_no, row.fold): row[F1_AVERAGES[average]] for row in scores}
+    unconverged = {row.setting_no for row in scores if not row.converged}
     trials = [
-        Trial(setting, [f1[setting_no, fold] for fold in range(trainer.folds)])
+        Trial(setting, [f1[setting_no, fold] for fold in range(trainer.folds)], setting_no not in unconverged)
         for setting_no, setting in enumerate(settings, 1)
     ]
     best = max(trials, key=lambda trial: trial.score)
     return SearchResult(trainer, trials, best, trainer.fit(folded, best.setting, seed))
 
 
-def cross_validate(trainer: Trainer, setting: Setting, frames: DataFrame, folds: int = 5, seed: int = 42) -> DataFrame:
-    """Macro F1, weighted F1 and accuracy of one setting on folds that follow capture order."""
-    folded = stage(ordered_folds(frames, folds))
-    return fold_summary(trainer.cross_predict(folded, folds, [setting], seed))
+def cross_validate(
+    trainer: Trainer, setting: Setting, rows: DataFrame, folds: int = 5, seed: int = 42, key: Sequence[str] = FRAME_KEY
+) -> DataFrame:
+    """The confusion table by ``fold`` of one setting, on folds that follow the order of files and numbers."""
+    predicted = trainer.cross_predict(stage(ordered_folds(rows, folds, key)), folds, [setting], seed)
+    return confusion_counts(predicted, ["fold"])

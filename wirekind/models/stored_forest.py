@@ -8,15 +8,18 @@ from typing import ClassVar
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from wirekind.errors import InputError, ModelNotFoundError
-from wirekind.functions.sql import literal
+from wirekind.errors import ModelNotFoundError
+from wirekind.functions.sql import exprs, literal
 from wirekind.models.base import Classifier, map_feature_matrix
 from wirekind.schema import FEATURES
+from wirekind.scratch import stage
 from wirekind.sources.paths import SharedPath
 
-# A forest is sent to every executor, so its size is checked first. This is about 50 MB.
+# Trees are sent to every executor, by default with at most this many values at a time. This is about 50 MB.
 MAX_FOREST_VALUES = 5_000_000
 
+_VALUES = "array_size(nodes) * (4L + array_size(classes))"
+
 
 @dataclass(frozen=True)
 class StoredForest(Classifier):
@@ -42,28 +45,69 @@ class StoredForest(Classifier):
         return cls(classes, SharedPath(spark, path).read_json(), features)
 
 
-def load_forests(trees: DataFrame, name: str) -> dict[str, StoredForest]:
-    """Every version of the model ``name`` in a table of trees."""
+@dataclass(frozen=True)
+class GroupedForest(Classifier):
+    """A forest that stays in its table, and is loaded and applied ``max_values`` at a time.
+
+    The rows are staged after each group of trees, so no process ever holds more than one group.
+    """
+
+    kind: ClassVar[str] = "grouped_forest"
+    classes: Sequence[str]
+    trees: DataFrame
+    max_values: int = MAX_FOREST_VALUES
+    features: Sequence[str] = FEATURES
+
+    def with_class_scores(self, rows: DataFrame) -> DataFrame:
+        sizes = self.trees.selectExpr("tree_no", _VALUES).orderBy("tree_no").collect()
+        groups, room = [], 0
+        for tree_no, values in sizes:
+            if values > room:
+                groups.append([])
+                room = self.max_values
+            groups[-1].append(tree_no)
+            room -= values
+        rows = rows.selectExpr("*", f"array_repeat(0D, {len(self.classes)}) AS _sums")
+        for group in groups:
+            part = _collected(self.trees.where(f"tree_no BETWEEN {group[0]} AND {group[-1]}"), self.features)
+            sums = f"zip_with(_sums, class_scores, (total, mean) -> total + {len(group)} * mean) AS _sums"
+            rows = stage(part.with_class_scores(rows).selectExpr("* EXCEPT (_sums, class_scores)", sums))
+        return rows.selectExpr("* EXCEPT (_sums)", f"transform(_sums, total -> total / {len(sizes)}) AS class_scores")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.trees.write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, classes: Sequence[str], features: Sequence[str]) -> "GroupedForest":
+        return cls(classes, spark.read.parquet(path), features=features)
+
+
+def load_forests(trees: DataFrame, name: str, max_values: int = MAX_FOREST_VALUES) -> dict[str, Classifier]:
+    """Every version of the model ``name`` in a table of trees, whatever their size.
+
+    Versions are loaded at once, from the smallest up, while together they hold at most ``max_values``.
+    """
     own = trees.where(f"model_name = {literal(name)}")
-    values = own.selectExpr("coalesce(sum(array_size(nodes) * (4L + array_size(classes))), 0)").first()[0]
-    if values > MAX_FOREST_VALUES:
-        raise InputError(f"The trees of {name!r} hold {values} values, more than {MAX_FOREST_VALUES}.")
-    versions: dict[str, list] = {}
-    for tree in sorted(own.collect(), key=lambda tree: tree.tree_no):
-        versions.setdefault(tree.model_version, []).append(tree)
-    return {
-        version: StoredForest(found[0].classes, [list(map(tuple, tree.nodes)) for tree in found])
-        for version, found in versions.items()
-    }
-
-
-def load_forest(trees: DataFrame, name: str, version: str) -> StoredForest:
-    forests = load_forests(trees.where(f"model_version = {literal(version)}"), name)
+    sizes = own.groupBy("model_version").agg(*exprs(f"sum({_VALUES}) AS size", "first(classes)")).collect()
+    forests, room = {}, max_values
+    for version, size, classes in sorted(sizes, key=lambda row: row.size):
+        of_version, room = own.where(f"model_version = {literal(version)}"), room - size
+        forests[version] = _collected(of_version) if room >= 0 else GroupedForest(classes, of_version, max_values)
+    return forests
+
+
+def load_forest(trees: DataFrame, name: str, version: str, max_values: int = MAX_FOREST_VALUES) -> Classifier:
+    forests = load_forests(trees.where(f"model_version = {literal(version)}"), name, max_values)
     if not forests:
         raise ModelNotFoundError(f"Version {version} of the model {name!r} has no trees.")
     return forests[version]
 
 
+def _collected(trees: DataFrame, features: Sequence[str] = FEATURES) -> StoredForest:
+    found = sorted(trees.collect(), key=lambda tree: tree.tree_no)
+    return StoredForest(found[0].classes, [list(map(tuple, tree.nodes)) for tree in found], features)
+
+
 def _mean_leaf_probabilities(trees: Sequence, features: Sequence[str], classes: int, matrix: np.ndarray) -> np.ndarray:
     """Send a whole batch down each tree, splitting the row numbers at every node."""
     columns = dict(zip(features, np.ascontiguousarray(matrix.T), strict=True))

@@ -21,7 +21,7 @@ from wirekind.errors import InputError
 from wirekind.functions.probabilities import likeliest_class
 from wirekind.functions.sql import literal
 from wirekind.models.base import Classifier, as_lists, as_matrix, map_feature_matrix, run_concurrently
-from wirekind.models.hinge import Problem, fit_machines
+from wirekind.models.hinge import MAX_SCANS, Problem, fit_machines
 from wirekind.operators.classes import balanced_weights, class_sizes, with_label_index
 from wirekind.operators.features import Scaler, feature_array
 from wirekind.schema import FEATURES
@@ -88,6 +88,7 @@ class SvmModel(Classifier):
     kernel_map: KernelMap
     weights: np.ndarray
     calibration: np.ndarray | None = None
+    converged: bool = True
 
     @property
     def has_probabilities(self) -> bool:
@@ -99,13 +100,15 @@ class SvmModel(Classifier):
 
     def save(self, spark: SparkSession, path: str) -> None:
         arrays = asdict(self.kernel_map) | {"weights": self.weights, "calibration": self.calibration}
-        SharedPath(spark, path).write_json({name: a.tolist() for name, a in arrays.items() if a is not None})
+        lists = {name: array.tolist() for name, array in arrays.items() if array is not None}
+        SharedPath(spark, path).write_json(lists | {"converged": self.converged})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, classes: Sequence[str], features: Sequence[str]) -> "SvmModel":
         arrays = {name: np.array(values) for name, values in SharedPath(spark, path).read_json().items()}
         weights, calibration = arrays.pop("weights"), arrays.pop("calibration", None)
-        return cls(classes, features, KernelMap(**arrays), weights, calibration)
+        converged = bool(arrays.pop("converged", True))
+        return cls(classes, features, KernelMap(**arrays), weights, calibration, converged)
 
 
 @dataclass(frozen=True)
@@ -113,6 +116,7 @@ class SvmTrainer:
     """Fits support vector classifiers over a grid of C and gamma. A gamma of None is the linear kernel.
 
     ``components`` is the number of Fourier features. With ``probabilities``, ``fit`` also calibrates.
+    A fit that is stopped by ``max_scans`` or ``max_calibration_steps`` gives a model that is not ``converged``.
     """
 
     model_type: ClassVar[str] = "SVC"
@@ -125,6 +129,8 @@ class SvmTrainer:
     class_weighted: bool = True
     scaled: bool = True
     components: int = 256
+    max_scans: int = MAX_SCANS
+    max_calibration_steps: int = 500
     features: Sequence[str] = FEATURES
 
     def describe(self) -> dict[str, Any]:
@@ -145,7 +151,9 @@ class SvmTrainer:
         if not self.probabilities:
             return model
         margins = instances.held_out_margins([(1, fold, fitted) for fold, fitted in enumerate(fold_models)])
-        return replace(model, calibration=_calibrate(margins, len(model.classes)))
+        calibration, calibrated = _calibrate(margins, len(model.classes), self.max_calibration_steps)
+        converged = calibrated and all(fitted.converged for fitted in (model, *fold_models))
+        return replace(model, calibration=calibration, converged=converged)
 
     def cross_predict(self, rows: DataFrame, folds: int, settings: Sequence[SvmSetting], seed: int) -> DataFrame:
         instances = _Instances(self, rows, "fold")
@@ -155,10 +163,14 @@ class SvmTrainer:
             instances.held_out_margins([(*trial, model) for trial, model in zip(trials, models, strict=True)])
             .selectExpr("*", f"array({', '.join(map(literal, instances.classes))}) AS classes")
             .withColumn("predicted", likeliest_class(scores="margins"))
-            .selectExpr("setting_no", "fold", "classes[label_index] AS label", "predicted", "1L AS pairs")
+            .selectExpr("setting_no", "fold", "classes[label_index] AS label", "predicted", "1L AS pairs", "converged")
         )
 
 
+# A corner of the default grid, for a first look at new data.
+QUICK_SVM_SEARCH = SvmTrainer(c_values=(1.0, 100.0), gamma_values=(0.01, 0.1))
+
+
 class _Instances:
     """The labelled rows of one or more fits, staged once in the form that every scan reads."""
 
@@ -179,17 +191,25 @@ class _Instances:
     def fit(self, settings: Sequence[SvmSetting], held_out: Sequence[int | None], seed: int) -> list[SvmModel]:
         """One model per setting and held-out fold, each with the scaling and class weights of its own rows."""
         statistics = run_concurrently(self.rows.sparkSession, self._statistics, held_out, len(held_out))
-        problems = []
-        for setting, (fold, (scaler, weights)) in product(settings, zip(held_out, statistics, strict=True)):
-            kernel_map = KernelMap.draw(scaler, setting.gamma, self.trainer.components, seed)
-            problems.append(Problem(kernel_map, kernel_map.width, setting.c * weights, fold))
-        fitted = zip(problems, fit_machines(self.rows, self.tasks, problems), strict=True)
-        return [SvmModel(self.classes, self.trainer.features, problem.embed, weights) for problem, weights in fitted]
+        problems = {}
+        for gamma in dict.fromkeys(setting.gamma for setting in settings):
+            costs = [setting.c for setting in settings if setting.gamma == gamma]
+            for fold, (scaler, weights) in zip(held_out, statistics, strict=True):
+                kernel_map = KernelMap.draw(scaler, gamma, self.trainer.components, seed)
+                problems[gamma, fold] = Problem(kernel_map, kernel_map.width, weights, costs, fold)
+        solved = dict(zip(problems, fit_machines(self.rows, self.tasks, [*problems.values()], self.trainer.max_scans)))
+
+        def model(setting: SvmSetting, fold: int | None) -> SvmModel:
+            weights, converged = solved[setting.gamma, fold][setting.c]
+            kernel_map = problems[setting.gamma, fold].embed
+            return SvmModel(self.classes, self.trainer.features, kernel_map, weights, converged=converged)
+
+        return [model(setting, fold) for setting, fold in product(settings, held_out)]
 
     def held_out_margins(self, trials: Sequence[tuple[int, int, SvmModel]]) -> DataFrame:
         """The margins that each ``(setting_no, fold, model)`` gives the rows of its fold, from a single scan."""
-        work = [(setting_no, fold, model.kernel_map, model.weights) for setting_no, fold, model in trials]
-        schema = "setting_no int, fold int, label_index int, margins array<double>"
+        work = [(setting_no, fold, fit.kernel_map, fit.weights, fit.converged) for setting_no, fold, fit in trials]
+        schema = "setting_no int, fold int, label_index int, margins array<double>, converged boolean"
         return self.rows.coalesce(self.tasks).mapInArrow(partial(_fold_margins, work), schema)
 
     def _statistics(self, held_out: int | None) -> tuple[Scaler, np.ndarray]:
@@ -205,13 +225,16 @@ class _Instances:
         return scaler, np.array([weights.get(index, 0.0) for index in range(len(self.classes))])
 
 
-def _calibrate(margins: DataFrame, classes: int) -> np.ndarray:
+def _calibrate(margins: DataFrame, classes: int, max_steps: int) -> tuple[np.ndarray, bool]:
+    """The map from margins to log odds, and whether its fit converged."""
     if classes == 1:
-        return np.zeros((2, 1))
+        return np.zeros((2, 1)), True
     vectors = stage(margins.select(array_to_vector(margins["margins"]).alias("features"), "label_index"))
     # The light penalty keeps the fit finite when the margins separate the classes perfectly.
-    fitted = LogisticRegression(labelCol="label_index", family="multinomial", regParam=1e-4, maxIter=30).fit(vectors)
-    return np.vstack([fitted.coefficientMatrix.toArray().T, fitted.interceptVector.toArray()])
+    regression = LogisticRegression(labelCol="label_index", family="multinomial", regParam=1e-4, tol=1e-4)
+    fitted = regression.setMaxIter(max_steps).fit(vectors)
+    calibration = np.vstack([fitted.coefficientMatrix.toArray().T, fitted.interceptVector.toArray()])
+    return calibration, fitted.summary.totalIterations < max_steps
 
 
 def _class_scores(
@@ -227,7 +250,7 @@ def _class_scores(
 
 def _fold_margins(work: list[tuple], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for setting_no, fold, kernel_map, weights in work:
+        for setting_no, fold, kernel_map, weights, converged in work:
             rows = batch.filter(batch["fold"].to_numpy() == fold)
             margins = kernel_map(as_matrix(rows["features"], len(kernel_map.means))) @ weights
             yield pa.record_batch(
@@ -236,5 +259,6 @@ def _fold_margins(work: list[tuple], batches: Iterator[pa.RecordBatch]) -> Itera
                     "fold": rows["fold"],
                     "label_index": rows["label_index"],
                     "margins": as_lists(margins),
+                    "converged": np.full(len(rows), converged),
                 }
             )

@@ -10,6 +10,7 @@ from wirekind.errors import InputError
 from wirekind.functions.sql import exprs, literal, quoted
 
 # One entry per class is collected and sent to every task. A column with more values is no class column.
+# The session setting ``spark.wirekind.maxClasses`` overrides this.
 MAX_CLASSES = 10_000
 
 
@@ -22,9 +23,10 @@ def class_counts(rows: DataFrame, label: str = "label") -> DataFrame:
 
 def class_sizes(rows: DataFrame, label: str = "label") -> dict[str, int]:
     """The number of rows of each class, in code point order of the classes."""
-    counts = class_counts(rows, label).limit(MAX_CLASSES + 1).collect()
-    if len(counts) > MAX_CLASSES:
-        raise InputError(f"The column {label!r} has over {MAX_CLASSES} distinct values.")
+    most = int(rows.sparkSession.conf.get("spark.wirekind.maxClasses", str(MAX_CLASSES)))
+    counts = class_counts(rows, label).limit(most + 1).collect()
+    if len(counts) > most:
+        raise InputError(f"The column {label!r} has over {most} distinct values; see spark.wirekind.maxClasses.")
     return dict(sorted(counts))
 
 

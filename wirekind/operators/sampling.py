@@ -116,16 +116,20 @@ def balance_classes(
     return Balance(sized.selectExpr("*", "part <=> 0 AS kept").drop("part"), before, after)
 
 
-def stratified_split(
-    rows: DataFrame, shares: Shares = Shares(), seed: int = 42, key: Sequence[str] = FRAME_KEY, label: str = "label"
-) -> DataFrame:
-    """Add ``split`` (train, test or val) in the proportions of the classes, and the quotas of the row's class."""
-    sizes = class_sizes(rows, label)
+def split_quotas(sizes: Mapping[str, int], shares: Shares = Shares()) -> dict[str, list[int]]:
+    """Each class's numbers of train, test and validation rows."""
     train_rows, test_rows, _ = shares.sizes(sum(sizes.values()))
     train = share_out(train_rows, sizes)
     held = {name: size - train[name] for name, size in sizes.items()}
     test = share_out(test_rows, held)
-    quotas = {name: [train[name], test[name], held[name] - test[name]] for name in sizes}
+    return {name: [train[name], test[name], held[name] - test[name]] for name in sizes}
+
+
+def stratified_split(
+    rows: DataFrame, shares: Shares = Shares(), seed: int = 42, key: Sequence[str] = FRAME_KEY, label: str = "label"
+) -> DataFrame:
+    """Add ``split`` (train, test or val) in the proportions of the classes, and the quotas of the row's class."""
+    quotas = split_quotas(class_sizes(rows, label), shares)
     named = _name_splits(deal(rows, quotas, Draw("split", seed, key), label))
     return with_class_values(named, quotas, "class_train bigint, class_test bigint, class_val bigint", label)
 
@@ -159,11 +163,11 @@ def stratified_folds(
     return deal(rows, quotas, Draw("folds", seed, key), label).withColumnRenamed("part", "fold")
 
 
-def ordered_folds(frames: DataFrame, folds: int = 5) -> DataFrame:
-    """Add ``fold`` without shuffling: each class is cut, in capture order, into runs of nearly equal size."""
+def ordered_folds(frames: DataFrame, folds: int = 5, key: Sequence[str] = FRAME_KEY) -> DataFrame:
+    """Add ``fold`` without shuffling: each class is cut, by file and number, into runs of nearly equal size."""
     _check_folds(folds)
     sizes = {name: [size] for name, size in class_sizes(frames).items()}
-    placed = with_class_values(with_capture_position(frames, "_position", ["label"]), sizes, "_size bigint")
+    placed = with_class_values(with_capture_position(frames, "_position", ["label"], key), sizes, "_size bigint")
     return placed.selectExpr(*map(quoted, frames.columns), f"int(_position * {folds:d} DIV _size) AS fold")
 
 
