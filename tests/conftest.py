@@ -7,6 +7,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from wirekind.models.forest import QUICK_FOREST_SEARCH
+from wirekind.models.svm import QUICK_SVM_SEARCH
 from wirekind.operators import ordering
 from wirekind.plans.catalog import named_queries
 from wirekind.sources.store import TableStore
@@ -61,8 +63,9 @@ def tiny_tables(data_root: Path) -> str:
 def started_queries(request: pytest.FixtureRequest, spark: SparkSession, data_root: Path) -> Iterator[dict]:
     """The queries that the module's selected tests name in a ``query`` mark, running side by side."""
 
-    def run(name: str, scale: str) -> pa.Table:
-        return named_queries()[name](spark, str(data_root / scale)).toArrow()
+    def run(name: str, scale: str, quick: bool = False) -> pa.Table:
+        options = {"trainer": QUICK_SVM_SEARCH if "svm" in name else QUICK_FOREST_SEARCH} if quick else {}
+        return named_queries()[name](spark, str(data_root / scale), **options).toArrow()
 
     tests = [item for item in request.session.items if item.module is request.module]
     wanted = dict.fromkeys(mark.args for test in tests for mark in test.iter_markers("query"))

@@ -1,6 +1,7 @@
 """The command line, from a folder of captures and a device sheet to predictions."""
 
 import json
+from pathlib import Path
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -8,7 +9,13 @@ import pytest
 
 from tests.support.compare import rows_of
 from wirekind.cli import main
-from wirekind.tracking.run_log import current_values
+from wirekind.jobs.export import PACKETS
+from wirekind.models.storage import Signature
+from wirekind.models.stored_forest import StoredForest
+from wirekind.schema import FRAME_KEY
+from wirekind.sources.store import TableStore
+from wirekind.streaming.capture_scoring import PREDICTIONS
+from wirekind.tracking.run_log import current_values, run_states
 from wirekind.tracking.workspace import Workspace
 
 
@@ -33,6 +40,17 @@ def site(spark, tiny_tables, tmp_path_factory):
     return folder
 
 
+@pytest.fixture
+def two_versions(spark, tmp_path):
+    """A workspace whose model "m" is sure about short frames only. Its second version swaps the classes."""
+    workspace = Workspace(spark, str(tmp_path / "workspace"))
+    stump = [("frame_len", 100.0, 1, 2, None), *[(None, None, None, None, leaf) for leaf in ([0.9, 0.1], [0.4, 0.6])]]
+    for classes in (["plug", "camera"], ["camera", "plug"]):
+        model = StoredForest(classes, [stump], ["frame_len"])
+        workspace.registry.register("m", model, Signature({"frame_len": "int"}, classes, []), {})
+    return workspace
+
+
 def test_train_then_classify(spark, site, tmp_path, capsys):
     run("train-model", site / "captures", site / "devices.csv", tmp_path, "--quick")
     workspace = Workspace(spark, str(tmp_path))
@@ -56,6 +74,8 @@ def test_train_then_classify(spark, site, tmp_path, capsys):
         capsys.readouterr()
         run(listing, tmp_path)
         assert name in capsys.readouterr().out
+    run("write-reports", tmp_path, tmp_path / "reports")
+    assert spark.read.json(str(tmp_path / "reports")).select("section").distinct().count() == 4
 
 
 def test_exported_packets_can_be_prepared(site, tmp_path):
@@ -65,6 +85,36 @@ def test_exported_packets_can_be_prepared(site, tmp_path):
     assert sorted(prepared.frame_time_delta) == pytest.approx(sorted(exported["frame.time_delta"]))
 
 
+def test_packet_exports_are_classified_by_a_chosen_version_raw_or_prepared(spark, two_versions, tmp_path):
+    (tmp_path / "exports/_site").mkdir(parents=True)
+    (tmp_path / "exports/_site/_a.csv").write_text("frame.len\n60\n\n60\n1500\n")
+    (tmp_path / "exports/training.csv").write_text("frame.len,label\n60,plug\n")
+    run("prepare-table", tmp_path / "exports", tmp_path / "prepared")
+    run("set-stage", two_versions.path, "m", 1, "--stage", "Staging")
+    options = ("--threshold", 0.7, "--unknown", "unsure", "--experiment", "Trial")
+    run("classify-packets", tmp_path / "exports", "m", two_versions.path, "--stage", "Staging", *options)
+    run("classify-packets", tmp_path / "prepared", "m", two_versions.path, "--version", 1, *options)
+
+    runs = rows_of(run_states(two_versions.run_log.events()), "run_id", "experiment")
+    assert [experiment for _, experiment in runs] == ["Trial"] * 2
+    for run_id, _ in runs:
+        predictions = read_parts(Path(two_versions.run_folder(run_id), "predictions")).sort_values("line_no")
+        found = predictions[["model_version", "line_no", "sample_idx", "prediction"]].to_numpy().tolist()
+        assert found == [[1, 2, 0, "plug"], [1, 4, 1, "plug"], [1, 5, 2, "unsure"]]
+    for wrong in (("exports", "--stage", "Production"), ("exports/training.csv",)):
+        with pytest.raises(SystemExit):
+            run("classify-packets", tmp_path / wrong[0], "m", two_versions.path, *wrong[1:])
+
+
+def test_loading_and_watching_a_folder_twice_takes_each_packet_once(spark, site, two_versions, tmp_path):
+    for _ in range(2):
+        run("load-captures", site / "captures", tmp_path / "packets")
+        run("watch-folder", site / "captures", "m", two_versions.path, tmp_path / "live")
+    loaded = rows_of(TableStore(spark, str(tmp_path / "packets")).read(PACKETS), *FRAME_KEY)
+    assert loaded == rows_of(TableStore(spark, str(tmp_path / "live")).read(PREDICTIONS), *FRAME_KEY)
+    assert len(loaded) == len(set(loaded)) > 0
+
+
 def test_exported_flows_can_be_labelled(site, tmp_path):
     run("export-flows", site / "captures", tmp_path / "export")
     run("label-flows", tmp_path / "export/flows", site / "devices.csv", tmp_path / "labelled")

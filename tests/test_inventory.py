@@ -4,12 +4,13 @@ import pytest
 
 from tests.support.compare import rows_of
 from tests.support.rows import CAMERA, PLUG, STRANGER, at, frame, mapping, table
+from wirekind.cli import main
 from wirekind.errors import InputError
 from wirekind.jobs import inventory_updates as updates
 from wirekind.operators.inventory import device_mapping, rejected_sheets, sheet_columns
 from wirekind.sources.store import Commit
 from wirekind.sources.tables import small_table
-from wirekind.sources.workbooks import read_inventory, read_workbooks
+from wirekind.sources.workbooks import read_inventory
 
 
 def sheets(spark, *contents):
@@ -76,7 +77,7 @@ def test_the_first_sheet_of_a_workbook_is_an_inventory(spark, store, tmp_path):
 
     expected = [(CAMERA, "türklingel"), ("12:00:00:00:00:01", "7")]
     assert rows_of(device_mapping(read_inventory(spark, str(tmp_path / "devices.xlsx"))), "mac", "label") == expected
-    updates.merge_sheets(read_workbooks(spark, str(tmp_path)), store)
+    main(["merge-sheets", str(tmp_path), str(store.path)])
     assert rows_of(store.read(updates.MAPPING)) == expected
 
 

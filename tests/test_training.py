@@ -1,5 +1,6 @@
 """The training queries and jobs on the supplied traffic, judged on held-out rows."""
 
+import inspect
 import json
 import re
 
@@ -9,9 +10,14 @@ import pytest
 
 from tests.support.compare import rows_of, run_sql
 from wirekind.errors import InputError
-from wirekind.jobs.train import train_from_captures, train_model
+from wirekind.jobs.prepare import prepare_training_table
+from wirekind.jobs.train import TrainingPlan, train_from_captures, train_model
+from wirekind.jobs.train_from_csv import train_from_packets_at
+from wirekind.models.forest import QUICK_FOREST_SEARCH
+from wirekind.models.svm import QUICK_SVM_SEARCH
 from wirekind.operators.sampling import Shares
-from wirekind.plans import inputs, training
+from wirekind.plans import inputs
+from wirekind.plans.catalog import named_queries
 from wirekind.schema import FEATURES
 from wirekind.sources.tables import read_table, small_table
 from wirekind.tracking import reports
@@ -24,8 +30,8 @@ def macro_f1(rows: pd.DataFrame) -> float:
     return pd.concat([hits, hits]).groupby(pd.concat([rows.label, rows.prediction]).to_numpy()).mean().mean()
 
 
-def case(name: str, scale: str, *values):
-    return pytest.param(*values, marks=pytest.mark.query(name, scale), id=name)
+def case(name: str, scale: str, *values, quick: bool = False):
+    return pytest.param(*values, marks=pytest.mark.query(name, scale, quick), id=name)
 
 
 @pytest.mark.parametrize(
@@ -58,7 +64,8 @@ def test_feature_importances_sum_to_one(result):
 
 
 @pytest.mark.parametrize(
-    ("settings", "folds"), [case("forest_random_search", "sf0.001", 2, 5), case("svm_grid_search", "sf0.001", 4, 3)]
+    ("settings", "folds"),
+    [case("forest_random_search", "sf0.001", 2, 5, quick=True), case("svm_grid_search", "sf0.001", 4, 3, quick=True)],
 )
 def test_a_search_ranks_its_settings_by_mean_fold_score(result, settings, folds):
     board = result.to_pandas()
@@ -76,7 +83,7 @@ def test_cross_validated_forests_are_good(result):
     assert summary.mean_score.min() >= 0.8
 
 
-@pytest.mark.query("forest_attempts", "sf0.001")
+@pytest.mark.query("forest_attempts", "sf0.001", True)
 def test_only_the_best_of_five_attempts_is_tested(result):
     attempts = result.to_pandas()
     assert attempts.random_state.tolist() == [43, 44, 45, 46, 47]
@@ -92,7 +99,7 @@ def test_a_loaded_model_scores_every_packet_as_the_fitted_one(result, tiny_table
 def test_a_training_run_leaves_records_that_agree(spark, tables, tmp_path):
     workspace = Workspace(spark, str(tmp_path))
     captures, inventory = inputs.captures(spark, tables), read_table(spark, tables, "device_inventory")
-    result = train_from_captures(training.QUICK_FOREST_SEARCH, captures, inventory, workspace)
+    result = train_from_captures(QUICK_FOREST_SEARCH, captures, inventory, workspace)
     summary, folder = result.summary(spark).first(), workspace.run_folder(result.run_id)
     assert re.fullmatch(r"RandomForest_\d{8}-\d{6}", summary.model_name) and summary.passed_threshold
 
@@ -115,16 +122,57 @@ def test_a_training_run_leaves_records_that_agree(spark, tables, tmp_path):
     assert (tuple(described["features"]), len(described["examples"])) == (FEATURES, 5)
 
 
-@pytest.mark.query("train_svm_from_captures", "sf0.001")
-def test_an_svm_is_trained_from_captures(result):
-    (summary,) = result.to_pandas().itertuples()
-    assert (summary.model_type, summary.n_features, summary.settings_tried) == ("SVC", 28, 4)
-    assert summary.passed_threshold == (summary.test_f1_macro >= 0.8)
+def test_an_svm_from_captures_is_good_and_agrees_with_its_report(spark, tables, tmp_path):
+    workspace = Workspace(spark, str(tmp_path))
+    captures, inventory = inputs.captures(spark, tables), read_table(spark, tables, "device_inventory")
+    result = train_from_captures(QUICK_SVM_SEARCH, captures, inventory, workspace, gaps_as_in_scoring=True)
+    summary = result.summary(spark).first()
+    assert (summary.model_type, summary.settings_tried, summary.passed_threshold) == ("SVC", 4, True)
+    report = spark.read.json(f"{workspace.run_folder(result.run_id)}/classification_report")
+    scores = (summary.test_f1_macro, summary.test_precision_macro, summary.test_recall_macro, summary.n_test)
+    (macro,) = rows_of(report.where("row_kind = 'macro'"), "f1_score", "precision_score", "recall_score", "support")
+    assert macro == pytest.approx(scores)
+    assert dict(workspace.registry.entries().where("model_version = '1'").first().tags)["converged"] == "true"
+
+
+def test_the_searches_of_the_named_queries_are_the_full_ones():
+    for name, query in named_queries().items():
+        if trainer := inspect.signature(query).parameters.get("trainer"):
+            assert len(trainer.default.settings(seed=0)) == (169 if "svm" in name else 40)
+
+
+def test_a_prepared_table_trains_a_model_whose_report_has_all_sections(spark, tables, tmp_path):
+    prepared = prepare_training_table(read_table(spark, tables, "export_lines"), str(tmp_path / "prepared"))
+    plan = TrainingPlan(attempts=1, experiment="From exports")
+    result = train_from_packets_at(spark, QUICK_FOREST_SEARCH, str(tmp_path / "prepared"), str(tmp_path / "w"), plan)
+    classes, report = result.by_class(spark).toPandas().set_index("label"), result.report.toPandas()
+    assert classes.n_kept.to_dict() == (classes.n_train + classes.n_val + classes.n_test).to_dict()
+    assert (classes.n_kept.to_dict(), classes.test_predicted.sum()) == (prepared.balance.after, classes.n_test.sum())
+
+    figures, run = report.set_index(["section", "item", "measure"]).number_value, classes.iloc[0]
+    assert set(report.section) == {"params", "cv", "test", "class"}
+    assert [figures["class", name, "f1"] for name in classes.index] == pytest.approx(classes.f1_score.tolist())
+    assert [figures["class", name, "support"] for name in classes.index] == classes.n_test.tolist()
+    assert [figures["test", "macro_f1", "value"], classes.f1_score.mean()] == pytest.approx([run.test_f1_macro] * 2)
+    assert figures["cv", "weighted_f1", "std"] == pytest.approx(run.cv_weighted_f1_std)
+    assert figures["cv", "accuracy", "mean"] == pytest.approx(run.cv_accuracy_mean) and run.cv_accuracy_mean > 0.6
+    states = run_states(Workspace(spark, str(tmp_path / "w")).run_log.events())
+    assert rows_of(states, "experiment", "status") == [("From exports", "FINISHED")] * 2
+
+
+def test_exports_with_too_few_rows_train_nothing_and_those_without_labels_fail(spark, tmp_path, caplog):
+    (tmp_path / "a.csv").write_text("frame.len,kind\n" + "60,plug\n" * 5 + "70,hub\n80,\n")
+    paths = (str(tmp_path / "a.csv"), str(tmp_path / "w"))
+    found = rows_of(train_from_packets_at(spark, QUICK_SVM_SEARCH, *paths, label="kind").by_class(spark))
+    assert found == [("hub", 1, 1, *[None] * 19), ("plug", 5, 2, *[None] * 19)]
+    assert "Nothing was trained" in caplog.text and not (tmp_path / "w").exists()
+    with pytest.raises(InputError, match="label column"):
+        train_from_packets_at(spark, QUICK_SVM_SEARCH, *paths)
 
 
 def test_too_few_rows_fail_the_run(spark, tmp_path):
     workspace = Workspace(spark, str(tmp_path))
     rows = small_table(spark, [("a.pcap", 1, "plug")], "source_file string, frame_number bigint, label string")
     with pytest.raises(InputError, match="100 rows"):
-        train_model(training.QUICK_FOREST_SEARCH, rows, workspace)
+        train_model(QUICK_FOREST_SEARCH, rows, workspace)
     assert rows_of(run_states(workspace.run_log.events()), "experiment", "status") == [("RandomForest", "FAILED")]

@@ -3,24 +3,26 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wirekind.errors import InputError, ModelNotFoundError
-from wirekind.jobs import classify, export, flow_labeling, ingest, inventory_updates, prepare, train
-from wirekind.models.forest import ForestTrainer
-from wirekind.models.svm import SvmTrainer
+from wirekind.jobs import classify, export, flow_labeling, ingest, inventory_updates, prepare, train, train_from_csv
+from wirekind.models.base import Trainer
+from wirekind.models.forest import QUICK_FOREST_SEARCH, ForestTrainer
+from wirekind.models.svm import QUICK_SVM_SEARCH, SvmTrainer
 from wirekind.operators.flows import IDLE_SECONDS
 from wirekind.operators.inventory import device_mapping
+from wirekind.operators.labeling import IS_IPV4
 from wirekind.plans.catalog import named_queries
-from wirekind.plans.training import QUICK_FOREST_SEARCH, QUICK_SVM_SEARCH
 from wirekind.sources.captures import find_captures
 from wirekind.sources.packet_csv import read_export_lines
 from wirekind.sources.store import TableStore
 from wirekind.sources.workbooks import read_inventory, read_workbooks
-from wirekind.streaming.capture_scoring import start_capture_scoring, watch_captures
+from wirekind.streaming import capture_scoring
 from wirekind.tracking.registry import PRODUCTION, catalog
-from wirekind.tracking.reports import training_summary
+from wirekind.tracking.reports import training_summary, write_evaluation_report
 from wirekind.tracking.workspace import Workspace
 
 SHOWN_ROWS = 50
@@ -28,6 +30,7 @@ SHOWN_ROWS = 50
 _POSITIONALS = {
     "captures": "a .pcap or .pcapng file, or a folder tree of them",
     "exports": "a packet CSV file, or a folder tree of them",
+    "packets": "a packet CSV file, a folder tree of them, or the output of prepare-table",
     "flows": "a flow CSV file, or a folder of them",
     "inventory": "the device sheet as an .xlsx or .csv file, or a Parquet table",
     "sheets": "an .xlsx file, or a folder tree of them",
@@ -42,7 +45,7 @@ _POSITIONALS = {
 
 def export_packets(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export captures as a CSV table of packets."""
-    export.export_packets_at(spark, args.captures, args.output, args.inventory, args.strict)
+    export.export_packets_at(spark, args.captures, args.output, args.inventory, strict=args.strict, wanted=args.filter)
 
 
 def export_flows(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -76,27 +79,43 @@ def prepare_table(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def train_model(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Train, tune, test and register a classifier."""
-    full, quick = {"forest": (ForestTrainer(), QUICK_FOREST_SEARCH), "svm": (SvmTrainer(), QUICK_SVM_SEARCH)}[args.kind]
-    plan = train.TrainingPlan(attempts=args.attempts, base_seed=args.seed)
-    trainer = quick if args.quick else full
-    training = train.train_from_captures_at(spark, trainer, args.captures, args.inventory, args.workspace, plan)
-    return training.summary(spark)
+    """Train, tune, test and register a classifier from captures."""
+    options = {"plan": _plan(args), "gaps_as_in_scoring": args.gaps_as_in_scoring}
+    paths = (args.captures, args.inventory, args.workspace)
+    return train.train_from_captures_at(spark, _trainer(args), *paths, **options).summary(spark)
+
+
+def train_from_packets(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Train, tune, test and register a classifier from labelled packet exports."""
+    options = {"plan": _plan(args), "label": args.label_column}
+    result = train_from_csv.train_from_packets_at(spark, _trainer(args), args.packets, args.workspace, **options)
+    return result.by_class(spark)
 
 
 def classify_captures(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Classify every packet of some captures."""
-    options = {"threshold": args.threshold, "top_k": args.top_k}
-    result = classify.classify_captures_at(spark, args.captures, args.model, args.workspace, **options)
-    print(f"The results are in {result.folder}")
-    return result.counts
+    return _counts(classify.classify_captures_at(spark, args.captures, args.model, args.workspace, _scoring(args)))
+
+
+def classify_packets(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Classify every row of some packet exports."""
+    return _counts(classify.classify_packets_at(spark, args.packets, args.model, args.workspace, _scoring(args)))
 
 
 def watch_folder(spark: SparkSession, args: argparse.Namespace) -> None:
     """Classify captures as they arrive in a folder."""
-    registry, store = Workspace(spark, args.workspace).registry, TableStore(spark, args.store)
-    files = watch_captures(spark, args.captures)
-    start_capture_scoring(files, registry, args.model, store, args.interval).awaitTermination()
+    store = TableStore(spark, args.store)
+    model = capture_scoring.pinned_model(Workspace(spark, args.workspace).registry, args.model, store)
+    if args.interval:
+        capture_scoring.watch_folder(args.captures, model, store, args.interval).awaitTermination()
+    else:
+        capture_scoring.score_new_captures(args.captures, model, store)
+
+
+def write_reports(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the evaluation report of every training run."""
+    workspace = Workspace(spark, args.workspace)
+    write_evaluation_report(workspace.holdout(), workspace.run_log.events(), args.output)
 
 
 def list_models(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -126,6 +145,24 @@ def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     return result.write.parquet(args.output) if args.output else result
 
 
+def _trainer(args: argparse.Namespace) -> Trainer:
+    full, quick = {"forest": (ForestTrainer(), QUICK_FOREST_SEARCH), "svm": (SvmTrainer(), QUICK_SVM_SEARCH)}[args.kind]
+    return quick if args.quick else full
+
+
+def _plan(args: argparse.Namespace) -> train.TrainingPlan:
+    return train.TrainingPlan(attempts=args.attempts, base_seed=args.seed, experiment=args.experiment)
+
+
+def _scoring(args: argparse.Namespace) -> classify.Scoring:
+    return classify.Scoring(**{field.name: getattr(args, field.name) for field in fields(classify.Scoring)})
+
+
+def _counts(result: classify.Classification) -> DataFrame:
+    print(f"The results are in {result.folder}")
+    return result.counts
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wirekind", description="Classify smart devices from their network traffic.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -139,6 +176,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     packets, flows = command(export_packets, "captures", "output"), command(export_flows, "captures", "output")
     packets.add_argument("--inventory", help="export only listed senders, labelled and without addresses")
+    packets.add_argument("--filter", default=IS_IPV4, help="SQL condition on the packet fields (default: %(default)s)")
     flows.add_argument("--idle-seconds", type=int, default=IDLE_SECONDS, help="the pause that ends a flow")
     flows.add_argument("--full", action="store_true", help="add all flow meter features")
     for exporter in (packets, flows):
@@ -151,21 +189,32 @@ def build_parser() -> argparse.ArgumentParser:
     preparing = command(prepare_table, "exports", "output")
     preparing.add_argument("--training", action="store_true", help="take the labelled exports and balance them")
 
-    training = command(train_model, "captures", "inventory", "workspace")
-    training.add_argument("--kind", choices=("forest", "svm"), default="forest")
-    training.add_argument("--attempts", type=int, default=train.SINGLE_ATTEMPT.attempts, help="searches to run")
-    training.add_argument("--seed", type=int, default=train.SINGLE_ATTEMPT.base_seed)
-    training.add_argument("--quick", action="store_true", help="try a few small settings, not the full search")
-
-    scoring = command(classify_captures, "captures", "model", "workspace")
-    scoring.add_argument("--threshold", type=float, help="below this confidence the class is unknown")
-    scoring.add_argument("--top-k", type=int, default=1, help="also list this many likeliest classes")
+    from_captures = command(train_model, "captures", "inventory", "workspace")
+    from_captures.add_argument("--gaps-as-in-scoring", action="store_true", help="let gaps count unlisted senders too")
+    from_packets = command(train_from_packets, "packets", "workspace")
+    from_packets.add_argument("--label-column", default="label")
+    for training in (from_captures, from_packets):
+        training.add_argument("--kind", choices=("forest", "svm"), default="forest")
+        training.add_argument("--attempts", type=int, default=train.SINGLE_ATTEMPT.attempts, help="searches to run")
+        training.add_argument("--seed", type=int, default=train.SINGLE_ATTEMPT.base_seed)
+        training.add_argument("--quick", action="store_true", help="try a few small settings, not the full search")
+        training.add_argument("--experiment", help="where the run is logged; by default the type of the model")
+
+    for action, source in ((classify_captures, "captures"), (classify_packets, "packets")):
+        scoring = command(action, source, "model", "workspace")
+        scoring.add_argument("--stage", help="use the highest version in this stage")
+        scoring.add_argument("--version", help="use this version")
+        scoring.add_argument("--threshold", type=float, help="below this confidence the class is unknown")
+        scoring.add_argument("--top-k", type=int, default=1, help="also list this many likeliest classes")
+        scoring.add_argument("--unknown", default=classify.Scoring.unknown, help="the class of unsure packets")
+        scoring.add_argument("--experiment", default=classify.Scoring.experiment, help="where the run is logged")
     watching = command(watch_folder, "captures", "model", "workspace", "store")
     watching.add_argument("--interval", help="such as '1 minute'; without it, stop once the backlog is done")
 
     command(set_stage, "workspace", "model", "version").add_argument("--stage", default=PRODUCTION)
     for listing in (list_models, list_trainings, list_scorings):
         command(listing, "workspace")
+    command(write_reports, "workspace", "output")
 
     querying = command(query, "tables")
     querying.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")

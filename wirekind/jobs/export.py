@@ -9,14 +9,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wirekind import scratch
 from wirekind.jobs.decode import Audit, Decoded, audit_captures, write_audit
 from wirekind.operators.flow_meter import flow_meter_features
 from wirekind.operators.flows import IDLE_SECONDS, packet_flows
 from wirekind.operators.inventory import device_mapping
+from wirekind.operators.labeling import IS_IPV4
 from wirekind.schema import CSV_NAMES, TCP, UDP
 from wirekind.sources.captures import find_captures
 from wirekind.sources.csv import write_csv
-from wirekind.sources.store import Table, TableStore
+from wirekind.sources.store import Table, TableStore, retry_on_conflict
 from wirekind.sources.workbooks import read_inventory
 
 PACKETS = Table("packets")
@@ -30,12 +32,18 @@ class Export:
     audit: Audit
 
 
-def export_packets(captures: DataFrame, output: str, mapping: DataFrame | None = None, strict: bool = False) -> Export:
-    """Write ``<output>/packets``: all IPv4 packets, or with a mapping the labelled ones without addresses."""
-    decoded = Decoded.of(captures).staged()
-    audit = write_audit(decoded.audit(mapping), f"{output}/audit").require_packets(strict)
-    packets = decoded.raw_packets() if mapping is None else decoded.labelled_packets(mapping)
-    return Export(write_csv(packets, f"{output}/packets", CSV_NAMES), audit)
+def export_packets(
+    captures: DataFrame, output: str, mapping: DataFrame | None = None, strict: bool = False, wanted: str = IS_IPV4
+) -> Export:
+    """Write ``<output>/packets``: all wanted packets, or with a mapping the labelled ones without addresses.
+
+    ``wanted`` is an SQL condition on the decoded fields, such as ``tcp_dstport = 443`` or ``true``.
+    """
+    with scratch.scope():
+        decoded = Decoded.of(captures).staged()
+        audit = write_audit(decoded.audit(mapping, wanted), f"{output}/audit").require_packets(strict)
+        packets = decoded.raw_packets(wanted) if mapping is None else decoded.labelled_packets(mapping, wanted)
+        return Export(write_csv(packets, f"{output}/packets", CSV_NAMES), audit)
 
 
 def export_flows(
@@ -51,11 +59,11 @@ def export_flows(
 
 
 def export_packets_at(
-    spark: SparkSession, capture_path: str, output: str, inventory_path: str | None = None, strict: bool = False
+    spark: SparkSession, capture_path: str, output: str, inventory_path: str | None = None, **options
 ) -> Export:
     """``export_packets`` of one capture file or a folder tree, labelled if an inventory is given."""
     mapping = None if inventory_path is None else device_mapping(read_inventory(spark, inventory_path))
-    return export_packets(find_captures(spark, capture_path), output, mapping, strict)
+    return export_packets(find_captures(spark, capture_path), output, mapping, **options)
 
 
 def export_flows_at(spark: SparkSession, capture_path: str, output: str, **options) -> Export:
@@ -63,6 +71,7 @@ def export_flows_at(spark: SparkSession, capture_path: str, output: str, **optio
     return export_flows(find_captures(spark, capture_path), output, **options)
 
 
+@retry_on_conflict
 def store_packets(packets: DataFrame, store: TableStore) -> str:
     """Make ``packets`` the whole of the store's ``PACKETS`` table. Returns the folder of their CSV copy."""
     with store.commit() as commit:

@@ -4,45 +4,60 @@
 previous frame that passes the filter in use. Training filters on listed senders and scoring does not,
 so one packet can have two different displayed gaps.
 
-Redelivered frames count once; see ``repeats``.
+Copies of a frame count once. Say that the frames are ``redelivered`` if one may have very many; see ``repeats``.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from wirekind.functions.sql import exprs
 from wirekind.functions.times import seconds_since
+from wirekind.operators import ordering
 from wirekind.operators.labeling import IS_IPV4, with_label
-from wirekind.operators.ordering import with_frame_block, with_previous
+from wirekind.operators.ordering import with_frame_block
+from wirekind.operators.repeats import is_flooded
+from wirekind.schema import GAP_COLUMNS
+from wirekind.scratch import stage
 
-IS_LABELLED = f"{IS_IPV4} AND label IS NOT NULL"
 
-
-def with_previous_frame(frames: DataFrame, values: Mapping[str, str]) -> DataFrame:
+def with_previous_frame(frames: DataFrame, values: Mapping[str, str], redelivered: bool = False) -> DataFrame:
     """Add the last non-null value of each SQL expression on the capture's earlier frames."""
-    blocked = with_frame_block(frames)
-    return with_previous(blocked, ["source_file"], "frame_block", ["frame_number"], values, drop_repeats=True)
+    blocked, summary = _summarized(frames, values) if redelivered else (with_frame_block(frames), None)
+    return _with_previous(blocked, values, summary)
 
 
-def displayed_packets(frames: DataFrame, displayed: str = IS_IPV4) -> DataFrame:
+def displayed_packets(frames: DataFrame, displayed: str = IS_IPV4, redelivered: bool = False) -> DataFrame:
     """The frames that meet the SQL condition ``displayed``, with both gaps."""
-    previous = {"frame_time_delta": "frame_time_epoch", "frame_time_delta_displayed": _time_if(displayed)}
-    return (
-        with_previous_frame(frames, previous)
-        .where(displayed)
-        .withColumns({name: seconds_since(name) for name in previous})
-    )
+    return _as_gaps(with_previous_frame(frames, _gap_starts(displayed), redelivered).where(displayed))
+
 
+def numbered_packets(frames: DataFrame, name: str) -> DataFrame:
+    """The IPv4 packets among redelivered frames, with both gaps, numbered from 0 across all captures."""
+    # Copies of a frame set the same bit.
+    bit = f"if({IS_IPV4}, frame_number & {(1 << ordering.BLOCK_BITS) - 1}, NULL)"
+    blocked, summary = _summarized(frames, _gap_starts(IS_IPV4), f"bitmap_count(bitmap_construct_agg({bit})) AS count")
+    packets = _as_gaps(_with_previous(blocked, _gap_starts(IS_IPV4), summary).where(IS_IPV4))
+    return ordering.with_capture_position(packets, name, block_sizes=summary)
 
-def labelled_packets(frames: DataFrame, mapping: DataFrame, gaps_as_in_scoring: bool = False) -> DataFrame:
-    """The IPv4 packets of listed senders, with ``label`` and both gaps and without the sender's MAC.
 
-    With ``gaps_as_in_scoring`` the displayed gap also counts the IPv4 packets of unlisted senders.
+def labelled_packets(
+    frames: DataFrame,
+    mapping: DataFrame,
+    gaps_as_in_scoring: bool = False,
+    redelivered: bool = False,
+    wanted: str = IS_IPV4,
+) -> DataFrame:
+    """The ``wanted`` packets of listed senders, with ``label`` and both gaps and without the sender's MAC.
+
+    With ``gaps_as_in_scoring`` the displayed gap also counts the wanted packets of unlisted senders.
     """
-    labelled = with_label(frames, mapping).drop("mac", "eth_src")
-    displayed = IS_IPV4 if gaps_as_in_scoring else IS_LABELLED
-    return displayed_packets(labelled, displayed).where(IS_LABELLED)
+    labelled, kept = with_label(frames, mapping).drop("mac", "eth_src"), is_labelled(wanted)
+    return displayed_packets(labelled, wanted if gaps_as_in_scoring else kept, redelivered).where(kept)
+
+
+def is_labelled(wanted: str = IS_IPV4) -> str:
+    return f"({wanted}) AND label IS NOT NULL"
 
 
 def displayed_gap_skew(frames: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -50,11 +65,11 @@ def displayed_gap_skew(frames: DataFrame, mapping: DataFrame) -> DataFrame:
     labelled = with_label(frames, mapping).selectExpr(
         "source_file", "frame_number", "frame_time_epoch", "ip_src", "label"
     )
-    previous = {"in_training": _time_if(IS_LABELLED), "in_scoring": "frame_time_epoch"}
+    previous = {"in_training": _time_if(is_labelled()), "in_scoring": "frame_time_epoch"}
     difference = "abs(coalesce(in_training, frame_time_epoch) - coalesce(in_scoring, frame_time_epoch))"
     return (
-        with_previous_frame(labelled.where(IS_IPV4), previous)
-        .where(IS_LABELLED)
+        with_previous_frame(labelled.where(IS_IPV4), previous, redelivered=True)
+        .where(is_labelled())
         .selectExpr("label", f"double({difference}) AS difference")
         .groupBy("label")
         .agg(
@@ -68,5 +83,27 @@ def displayed_gap_skew(frames: DataFrame, mapping: DataFrame) -> DataFrame:
     )
 
 
+def _summarized(frames: DataFrame, values: Mapping[str, str], *more: str) -> tuple[DataFrame, DataFrame]:
+    """The frames, safe to sort, and a staged summary of their blocks. The same scan looks for floods of copies."""
+    blocked, floods = with_frame_block(frames), Observation()
+    summary = blocked.groupBy("source_file", "frame_block").agg(
+        *ordering.last_values(["frame_number"], values), *exprs("count(*) AS block_rows", *more)
+    )
+    summary = stage(summary.observe(floods, *exprs(f"count_if({is_flooded('block_rows')}) AS blocks")))
+    return blocked.distinct() if floods.get["blocks"] else blocked, summary
+
+
+def _with_previous(blocked: DataFrame, values: Mapping[str, str], summary: DataFrame | None) -> DataFrame:
+    return ordering.with_previous(blocked, ["source_file"], "frame_block", ["frame_number"], values, True, summary)
+
+
+def _gap_starts(displayed: str) -> dict[str, str]:
+    return dict(zip(GAP_COLUMNS, ("frame_time_epoch", _time_if(displayed)), strict=True))
+
+
+def _as_gaps(packets: DataFrame) -> DataFrame:
+    return packets.withColumns({name: seconds_since(name) for name in GAP_COLUMNS})
+
+
 def _time_if(condition: str) -> str:
     return f"if({condition}, frame_time_epoch, NULL)"

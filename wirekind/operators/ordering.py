@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wirekind.functions.sql import exprs, quoted
+from wirekind.schema import FRAME_KEY
 from wirekind.scratch import stage
 
 # Rows that are numbered within a file are cut into blocks of 2**14 numbers.
@@ -24,11 +25,16 @@ def number_block(number: str) -> Column:
     return F.shiftright(number, BLOCK_BITS)
 
 
-def with_frame_block(frames: DataFrame) -> DataFrame:
+def with_frame_block(frames: DataFrame, number: str = "frame_number") -> DataFrame:
     """Add ``frame_block`` unless it is there. Steps that share this column also share one shuffle."""
     if "frame_block" in frames.columns:
         return frames
-    return frames.withColumn("frame_block", number_block("frame_number"))
+    return frames.withColumn("frame_block", number_block(number))
+
+
+def last_values(order: Sequence[str], values: Mapping[str, str]) -> list[Column]:
+    """The aggregates that summarize a block for ``with_previous``."""
+    return exprs(*[f"max_by({v}, if(({v}) IS NULL, NULL, {_position(order)})) AS {name}" for name, v in values.items()])
 
 
 def with_previous(
@@ -38,17 +44,17 @@ def with_previous(
     order: Sequence[str],
     values: Mapping[str, str],
     drop_repeats: bool = False,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Add, under each name in ``values``, that expression's last non-null value on the group's earlier rows.
 
-    With ``drop_repeats``, rows that are equal in ``order`` are taken for copies and kept once.
+    With ``drop_repeats``, rows that are equal in ``order`` are taken for copies and kept once. A caller who
+    has aggregated ``last_values`` by group and block already may pass that ``summary``.
     """
     keys = [*group, block]
-    position = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    last_values = [f"max_by({v}, if(({v}) IS NULL, NULL, {position})) AS {name}" for name, v in values.items()]
+    position = _position(order)
     carries = (
-        rows.groupBy(*keys)
-        .agg(*exprs(*last_values))
+        (rows.groupBy(*keys).agg(*last_values(order, values)) if summary is None else summary)
         .selectExpr(*keys, *[f"last({name}, true) {_earlier(group, [block])} AS _{name}" for name in values])
         .where(" OR ".join(f"_{name} IS NOT NULL" for name in values))
     )
@@ -93,24 +99,32 @@ def with_sorted_total(
 
 
 def with_capture_position(
-    frames: DataFrame, name: str, group: Sequence[str] = (), counted: DataFrame | None = None
+    rows: DataFrame,
+    name: str,
+    group: Sequence[str] = (),
+    key: Sequence[str] = FRAME_KEY,
+    block_sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Number the frames of each group, or all frames, from 0 by ``source_file``, then ``frame_number``.
+    """Number the rows of each group, or all rows, from 0 by their ``key``: a file, then a number within it.
 
-    Only one count per block is sorted across files; the frames never leave their block. For ``counted`` see
-    ``with_position``.
+    Only one count per block is sorted across files; the rows never leave their block. If they are costly to
+    compute, ``block_sizes`` may give that ``count`` by group, file and ``frame_block``.
     """
-    keys = [*group, "source_file", "frame_block"]
-    sizes = with_frame_block(frames if counted is None else counted).groupBy(*keys).count()
-    offsets = with_sorted_total(sizes, group, keys[-2:], "count", "_offset")
+    file, number = key
+    keys = [*group, file, "frame_block"]
+    blocked = with_frame_block(rows, number)
+    sizes = blocked.groupBy(*keys).count() if block_sizes is None else block_sizes.select(*keys, "count")
     return (
-        with_frame_block(frames)
-        .selectExpr("*", f"row_number() OVER ({_sorted(keys, ['frame_number'])}) - 1 AS _within")
-        .join(offsets, keys)
-        .selectExpr(*map(quoted, frames.columns), f"_offset + _within AS {name}")
+        blocked.selectExpr("*", f"row_number() OVER ({_sorted(keys, [number])}) - 1 AS _within")
+        .join(with_sorted_total(sizes, group, keys[-2:], "count", "_offset"), keys)
+        .selectExpr(*map(quoted, rows.columns), f"_offset + _within AS {name}")
     )
 
 
+def _position(order: Sequence[str]) -> str:
+    return order[0] if len(order) == 1 else f"struct({', '.join(order)})"
+
+
 def _sorted(partition: Sequence[str], order: Sequence[str]) -> str:
     partitioning = f"PARTITION BY {', '.join(map(quoted, partition))}" if partition else ""
     return f"{partitioning} ORDER BY {', '.join(order)}"

@@ -20,8 +20,12 @@ def without_floods(frames: DataFrame) -> DataFrame:
     Only then are they de-duplicated here, where copies collapse in each task before any are shuffled.
     """
     sizes = ordering.with_frame_block(frames).groupBy("source_file", "frame_block").count()
-    flooded = sizes.where(f"count > {MAX_BLOCK_LOAD << ordering.BLOCK_BITS}")
-    return frames if flooded.isEmpty() else frames.distinct()
+    return frames if sizes.where(is_flooded("count")).isEmpty() else frames.distinct()
+
+
+def is_flooded(block_rows: str) -> str:
+    """SQL for whether a block with this many rows must not be sorted as it is."""
+    return f"{block_rows} > {MAX_BLOCK_LOAD << ordering.BLOCK_BITS}"
 
 
 def unique_frames(frames: DataFrame) -> DataFrame:

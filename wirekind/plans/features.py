@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wirekind.jobs import prepare
 from wirekind.models.storage import Signature
-from wirekind.operators import features, gaps
+from wirekind.operators import drift, features, gaps
 from wirekind.operators.classes import class_sizes, with_label_index
 from wirekind.operators.profiles import estimate_quantiles
 from wirekind.plans import inputs
@@ -53,18 +53,18 @@ def encode_packets(spark: SparkSession, folder: str) -> DataFrame:
 
 def packet_time_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """Measure each packet's gap to the previous frame of its capture, before and after the IPv4 filter."""
-    return gaps.displayed_packets(inputs.sortable_frames(spark, folder)).selectExpr(*FRAME_KEY, *GAP_COLUMNS)
+    return inputs.displayed_packets(spark, folder).selectExpr(*FRAME_KEY, *GAP_COLUMNS)
 
 
 def scoring_features(spark: SparkSession, folder: str) -> DataFrame:
     """Build the context and the 28 features of every IPv4 packet."""
-    packets = gaps.displayed_packets(inputs.sortable_frames(spark, folder))
+    packets = inputs.displayed_packets(spark, folder)
     return features.with_features(packets).selectExpr(*FRAME_KEY, *CONTEXT_COLUMNS, *FEATURES)
 
 
 def training_features(spark: SparkSession, folder: str) -> DataFrame:
     """Build the 28 features and the label of every packet from an inventoried device."""
-    packets = gaps.labelled_packets(inputs.sortable_frames(spark, folder), inputs.packet_mapping(spark, folder))
+    packets = inputs.labelled_packets(spark, folder)
     return features.with_features(packets).selectExpr(*FRAME_KEY, *FEATURES, "label")
 
 
@@ -87,10 +87,15 @@ def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def displayed_delta_skew(spark: SparkSession, folder: str) -> DataFrame:
     """Measure per class how much the displayed gap of the same packets differs between training and scoring."""
-    return gaps.displayed_gap_skew(inputs.sortable_frames(spark, folder), inputs.packet_mapping(spark, folder))
+    return gaps.displayed_gap_skew(inputs.delivered_frames(spark, folder), inputs.packet_mapping(spark, folder))
 
 
 def approx_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate per class the quantiles of packet size, time gap, TTL and TCP window."""
-    frames = inputs.sortable_frames(spark, folder)
-    return estimate_quantiles(gaps.labelled_packets(frames, inputs.packet_mapping(spark, folder)))
+    return estimate_quantiles(inputs.labelled_packets(spark, folder))
+
+
+def feature_drift(spark: SparkSession, folder: str, cutoff: str = "2026-03-16 00:00:00Z") -> DataFrame:
+    """Measure per class how far each feature has moved since a cutoff, which shows when retraining is due."""
+    packets = features.with_features(inputs.labelled_packets(spark, folder, gaps_as_in_scoring=True))
+    return drift.feature_drift(packets, f"frame_time_epoch < unix_seconds(TIMESTAMP '{cutoff}')")

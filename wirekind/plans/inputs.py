@@ -8,6 +8,7 @@ drop the copies themselves.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wirekind.operators import gaps
 from wirekind.operators.inventory import device_mapping
 from wirekind.operators.labeling import IS_IPV4
 from wirekind.operators.predictions import with_confidence
@@ -34,6 +35,17 @@ def sortable_frames(spark: SparkSession, folder: str) -> DataFrame:
     return without_floods(delivered_frames(spark, folder))
 
 
+def displayed_packets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each IPv4 packet once, with its gaps as scoring sees them."""
+    return gaps.displayed_packets(delivered_frames(spark, folder), redelivered=True)
+
+
+def labelled_packets(spark: SparkSession, folder: str, gaps_as_in_scoring: bool = False) -> DataFrame:
+    """Each IPv4 packet of a listed sender once, with its label and gaps."""
+    frames, mapping = delivered_frames(spark, folder), packet_mapping(spark, folder)
+    return gaps.labelled_packets(frames, mapping, gaps_as_in_scoring, redelivered=True)
+
+
 def ipv4_packets(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """Each IPv4 packet once, with its key and the given columns, or with all."""
     packets = delivered_frames(spark, folder).where(IS_IPV4)

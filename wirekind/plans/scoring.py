@@ -7,9 +7,7 @@ from wirekind.models.comparison import compare_versions
 from wirekind.models.stored_forest import load_forest, load_forests
 from wirekind.operators import predictions
 from wirekind.operators.features import with_features
-from wirekind.operators.gaps import displayed_packets, labelled_packets
-from wirekind.operators.labeling import IS_IPV4
-from wirekind.operators.ordering import with_capture_position
+from wirekind.operators.gaps import numbered_packets
 from wirekind.plans import inputs
 from wirekind.plans.inputs import MAIN_MODEL, MAIN_VERSION
 from wirekind.schema import CONTEXT_COLUMNS, FRAME_KEY, OUTPUT_KEY
@@ -24,10 +22,16 @@ def classify_captures(spark: SparkSession, folder: str) -> DataFrame:
     return classify.classify_captures(inputs.captures(spark, folder), MAIN_MODEL, workspace).predictions
 
 
+def classify_packet_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Classify the raw packet exports with the forest's version in Staging, calling unsure packets unknown."""
+    lines, workspace = read_table(spark, folder, "export_lines"), inputs.workspace_with_main_model(spark, folder)
+    scoring = classify.Scoring(stage="Staging", threshold=predictions.UNSURE_BELOW)
+    return classify.classify_exports(lines, MAIN_MODEL, workspace, scoring).predictions
+
+
 def score_packets(spark: SparkSession, folder: str) -> DataFrame:
     """Classify every IPv4 packet with the stored forest, keeping its context and a running index."""
-    keys = inputs.delivered_frames(spark, folder).where(IS_IPV4).select(*FRAME_KEY).distinct()
-    packets = with_capture_position(_packets(spark, folder), "sample_idx", counted=keys)
+    packets = numbered_packets(inputs.delivered_frames(spark, folder), "sample_idx")
     return _predict(spark, folder, packets).selectExpr(
         *FRAME_KEY, f"'{MAIN_MODEL}' AS model_name", "sample_idx", "prediction", *CONTEXT_COLUMNS, "confidence"
     )
@@ -35,14 +39,13 @@ def score_packets(spark: SparkSession, folder: str) -> DataFrame:
 
 def device_class_vote(spark: SparkSession, folder: str) -> DataFrame:
     """Name each device's class by the vote of its packets, and compare it with the inventory."""
-    scored = _predict(spark, folder, _packets(spark, folder))
+    scored = _predict(spark, folder, inputs.displayed_packets(spark, folder))
     return predictions.device_votes(scored, inputs.packet_mapping(spark, folder))
 
 
 def compare_model_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Score the labelled traffic with every stored version of the forest, to decide which to promote."""
-    frames = inputs.sortable_frames(spark, folder)
-    packets = labelled_packets(frames, inputs.packet_mapping(spark, folder), gaps_as_in_scoring=True)
+    packets = inputs.labelled_packets(spark, folder, gaps_as_in_scoring=True)
     versions = load_forests(read_table(spark, folder, "forest_trees"), MAIN_MODEL)
     return compare_versions(with_features(packets), versions, baseline=MAIN_VERSION)
 
@@ -77,9 +80,5 @@ def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return predictions.threshold_sweep(outputs, inputs.packet_mapping(spark, folder))
 
 
-def _packets(spark: SparkSession, folder: str) -> DataFrame:
-    return displayed_packets(inputs.sortable_frames(spark, folder))
-
-
 def _predict(spark: SparkSession, folder: str, packets: DataFrame) -> DataFrame:
     return classify.predict(packets, load_forest(read_table(spark, folder, "forest_trees"), MAIN_MODEL, MAIN_VERSION))

@@ -1,7 +1,7 @@
 """Queries that fit and tune models, always on all their training rows.
 
-The searches here try a small corner of the search spaces. Pass ``ForestTrainer()`` or ``SvmTrainer()`` for the
-full 40 settings or 169 pairs, which are the defaults everywhere else.
+The searches cover their full spaces: 40 forest settings, or 169 pairs of C and gamma. For a first look, pass
+``QUICK_FOREST_SEARCH`` or ``QUICK_SVM_SEARCH`` as the trainer.
 """
 
 from dataclasses import replace
@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wirekind.functions.sql import literal
 from wirekind.jobs import train
+from wirekind.jobs.train_from_csv import train_from_exports
 from wirekind.models.base import Classifier, Setting, Trainer
-from wirekind.models.forest import SMALL_FOREST_SPACE, ForestSetting, ForestTrainer
+from wirekind.models.forest import ForestSetting, ForestTrainer
 from wirekind.models.search import cross_validate
 from wirekind.models.storage import Signature
 from wirekind.models.svm import SvmSetting, SvmTrainer
+from wirekind.operators.metrics import fold_summary
 from wirekind.operators.predictions import interpret
 from wirekind.plans import inputs
 from wirekind.plans.features import scoring_features, training_features
@@ -22,10 +24,6 @@ from wirekind.schema import FEATURES, FRAME_KEY
 from wirekind.scratch import stage
 from wirekind.sources.tables import read_table
 
-QUICK_FOREST_SEARCH = ForestTrainer(SMALL_FOREST_SPACE, budget=2)
-ONE_DRAW_PER_ATTEMPT = ForestTrainer(SMALL_FOREST_SPACE, budget=1)
-QUICK_SVM_SEARCH = SvmTrainer(c_values=(1.0, 100.0), gamma_values=(0.01, 0.1))
-
 _IS_TRAIN = "split = 'train'"
 _SCORED = (*FRAME_KEY, "label", "split")
 
@@ -60,17 +58,17 @@ def svm_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     return interpret(model.score(split)).selectExpr(*_SCORED, "classes", "probabilities", "prediction", "confidence")
 
 
-def forest_random_search(spark: SparkSession, folder: str, trainer: ForestTrainer = QUICK_FOREST_SEARCH) -> DataFrame:
+def forest_random_search(spark: SparkSession, folder: str, trainer: ForestTrainer = ForestTrainer()) -> DataFrame:
     """Tune the forest by cross-validating randomly drawn settings on macro F1."""
     return _leaderboard(spark, folder, trainer).drop("criterion")
 
 
-def svm_grid_search(spark: SparkSession, folder: str, trainer: SvmTrainer = QUICK_SVM_SEARCH) -> DataFrame:
+def svm_grid_search(spark: SparkSession, folder: str, trainer: SvmTrainer = SvmTrainer()) -> DataFrame:
     """Tune the support vector classifier by cross-validating a grid of C and gamma on macro F1."""
     return _leaderboard(spark, folder, replace(trainer, probabilities=False))
 
 
-def forest_attempts(spark: SparkSession, folder: str, trainer: ForestTrainer = ONE_DRAW_PER_ATTEMPT) -> DataFrame:
+def forest_attempts(spark: SparkSession, folder: str, trainer: ForestTrainer = ForestTrainer()) -> DataFrame:
     """Repeat the forest search under five seeds, keep the best model by validation score and test it."""
     with inputs.new_workspace(spark).run_log.start_run(trainer.model_type) as run:
         return train.select_model(trainer, _split(spark, folder), run).table(spark)
@@ -80,7 +78,7 @@ def cross_validate_model(
     spark: SparkSession, folder: str, trainer: Trainer = ForestTrainer(), setting: Setting = ForestSetting()
 ) -> DataFrame:
     """Estimate a classifier's quality and its spread by fitting it anew on five folds in capture order."""
-    return cross_validate(trainer, setting, stage(training_features(spark, folder)))
+    return fold_summary(cross_validate(trainer, setting, stage(training_features(spark, folder))))
 
 
 def model_save_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,16 +101,22 @@ def model_save_load(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def train_forest_from_captures(spark: SparkSession, folder: str, trainer: Trainer = QUICK_FOREST_SEARCH) -> DataFrame:
+def train_forest_from_captures(spark: SparkSession, folder: str, trainer: Trainer = ForestTrainer()) -> DataFrame:
     """Train, tune, test and register a random forest, starting from raw captures and the inventory."""
     return _train_from_captures(spark, folder, trainer)
 
 
-def train_svm_from_captures(spark: SparkSession, folder: str, trainer: Trainer = QUICK_SVM_SEARCH) -> DataFrame:
+def train_svm_from_captures(spark: SparkSession, folder: str, trainer: Trainer = SvmTrainer()) -> DataFrame:
     """Train, tune, test and register a support vector classifier, starting from raw captures and the inventory."""
     return _train_from_captures(spark, folder, trainer)
 
 
+def train_from_packet_csv(spark: SparkSession, folder: str, trainer: Trainer = ForestTrainer()) -> DataFrame:
+    """Train, tune, cross-validate, test and register a classifier from labelled exports, and report on each class."""
+    lines = read_table(spark, folder, "export_lines")
+    return train_from_exports(trainer, lines, inputs.new_workspace(spark)).by_class(spark)
+
+
 def _split(spark: SparkSession, folder: str) -> DataFrame:
     return train.split_rows(stage(training_features(spark, folder)))
 
