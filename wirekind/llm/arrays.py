@@ -133,3 +133,18 @@ def from_cells(cells: pa.Array | pa.ChunkedArray, dtype: type | str) -> tuple[np
     offsets = np.frombuffer(offset_buffer, np.int64, len(cells) + 1, cells.offset * 8)
     values = np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
     return values, (offsets - offsets[0]) // values.itemsize
+
+
+def to_count_cells(counts: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """``to_cells`` for numbers that are mostly small: seven bits to a byte, with the top bit on a number's last."""
+    sizes = 1 + np.searchsorted(1 << np.arange(7, 63, 7), counts, "right")
+    starts = offsets_of(sizes)
+    content = (np.repeat(counts, sizes) >> 7 * segment_positions(starts) & 127).astype(np.uint8)
+    content[starts[1:] - 1] |= 128
+    return to_cells(content, starts[offsets])
+
+
+def from_count_cells(cells: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    content, _ = from_cells(cells, np.uint8)
+    starts = np.append(0, np.flatnonzero(content >= 128) + 1)
+    return np.add.reduceat((content & 127).astype(np.int64) << 7 * segment_positions(starts), starts[:-1])

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from wirekind.llm import arrays
 from wirekind.llm.documents import id_and_text
-from wirekind.llm.staging import stage_bulk
+from wirekind.llm.staging import releasing_shuffles, stage_bulk
 from wirekind.operators.execution import spread_if_small
 from wirekind.scratch import stage_result
 
@@ -103,6 +103,7 @@ def score_corpus(docs: DataFrame, is_training: Column, order: int = ORDER) -> Sc
         for n in range(1, order + 1):
             weights.append(maximise_weights(*_held_out_counts(blocks, replies[:n], kept, weights)))
 
+        replies = [table.drop("kept_totals") for table in replies]
         scores = _apply(lambda block, totals: _score_block(block, totals, trained, weights), blocks, replies, _SCORES)
         return scores.withColumn("train_tokens", F.lit(trained.tokens).cast("long"))
 
@@ -165,7 +166,8 @@ def _held_out_counts(
     deleted = F.col("role") == _DELETED
     replies = [table.where(deleted).drop("totals") for table in replies]
     counts = _apply(count_events, blocks.where(deleted), replies, "bucket long, ratio double, count_all long")
-    return [column.to_numpy() for column in counts.groupBy("bucket", "ratio").sum("count_all").toArrow().columns]
+    with releasing_shuffles(blocks.sparkSession):
+        return [column.to_numpy() for column in counts.groupBy("bucket", "ratio").sum("count_all").toArrow().columns]
 
 
 def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,7 +183,8 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "doc_ids": pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"]),
                     "lengths": [(np.diff(words.offsets) + 1).tobytes()],
                     "vocabulary": [np.append(arrays.hash_strings(words.vocabulary), _END).tobytes()],
-                    "codes": [codes.tobytes()],
+                    # All first bytes, then all second ones, and so on, which compresses far better.
+                    "codes": [codes.view(np.uint8).reshape(-1, 4).T.tobytes()],
                 }
             )
 
@@ -189,7 +192,7 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _grams(block: pa.Table | pa.RecordBatch, order: int) -> tuple[list[np.ndarray], np.ndarray]:
     """For each order, the hash of the n-gram that ends at each token of a block; and where the texts start."""
     vocabulary, _ = arrays.from_cells(block["vocabulary"], np.uint64)
-    codes, _ = arrays.from_cells(block["codes"], np.int32)
+    codes = np.column_stack(arrays.from_cells(block["codes"], np.uint8)[0].reshape(4, -1)).view(np.int32).ravel()
     lengths, _ = arrays.from_cells(block["lengths"], np.int64)
     grams, starts = [vocabulary[codes]], arrays.offsets_of(lengths)[:-1]
     while len(grams) < order:
@@ -215,7 +218,7 @@ def _request_totals(batches: Iterator[pa.RecordBatch], n: int, shards: int) -> I
                 "role": pa.repeat(block["role"][0], len(offsets) - 1),
                 "shard": owners[offsets[:-1]].astype(np.int32),
                 "grams": arrays.to_cells(grams, offsets),
-                "counts": arrays.to_cells(counts.astype(np.uint32), offsets),
+                "counts": arrays.to_count_cells(counts, offsets),
             }
         )
 
@@ -223,7 +226,7 @@ def _request_totals(batches: Iterator[pa.RecordBatch], n: int, shards: int) -> I
 def _sum_shard(requests: pa.Table) -> pa.Table:
     """Answer every request. Only deleted blocks get ``kept_totals``, and the first row has the distinct counts."""
     grams, offsets = arrays.from_cells(requests["grams"], np.uint64)
-    counts, _ = arrays.from_cells(requests["counts"], np.uint32)
+    counts = arrays.from_count_cells(requests["counts"])
     cell_roles, sizes = requests["role"].to_numpy(), np.diff(offsets)
     roles = np.repeat(cell_roles, sizes)
     _, which = np.unique(grams, return_inverse=True)
@@ -234,8 +237,8 @@ def _sum_shard(requests: pa.Table) -> pa.Table:
     return pa.table(
         {
             **{name: requests[name] for name in ("block", "role", "shard")},
-            "totals": arrays.to_cells(totals[which], offsets),
-            "kept_totals": arrays.to_cells(kept_totals[which[roles == _DELETED]], deleted_offsets),
+            "totals": arrays.to_count_cells(totals[which], offsets),
+            "kept_totals": arrays.to_count_cells(kept_totals[which[roles == _DELETED]], deleted_offsets),
             "types": is_first * np.count_nonzero(totals),
             "kept_types": is_first * np.count_nonzero(kept_totals),
         }
@@ -247,7 +250,7 @@ def _totals_by_position(block: pa.Table, replies: pa.Table, column: str) -> tupl
     grams, starts = _grams(block, pc.max(replies["n"]).as_py())
     counts = []
     for n, hashes in enumerate(grams, 1):
-        totals, _ = arrays.from_cells(replies.filter(pc.equal(replies["n"], n)).sort_by("shard")[column], np.int64)
+        totals = arrays.from_count_cells(replies.filter(pc.equal(replies["n"], n)).sort_by("shard")[column])
         counts.append(totals[np.unique(hashes, return_inverse=True)[1]])
     return counts, starts
 

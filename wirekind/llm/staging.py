@@ -1,6 +1,9 @@
 """Intermediate tables that are about as large as the corpus itself."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from wirekind.scratch import stage
 
@@ -16,12 +19,18 @@ _BULK_OPTIONS = {
 }
 
 
-def stage_bulk(rows: DataFrame) -> DataFrame:
-    """Stage ``rows`` tightly compressed, and free the shuffle files behind them as soon as they are written."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return stage(rows, options=_BULK_OPTIONS)
+        yield
     finally:
-        conf.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
+def stage_bulk(rows: DataFrame) -> DataFrame:
+    """Stage ``rows`` tightly compressed, and free the shuffle files behind them."""
+    with releasing_shuffles(rows.sparkSession):
+        return stage(rows, options=_BULK_OPTIONS)
