@@ -4,10 +4,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-# A feature is considered only if its G statistic against the target reaches this. By chance one in 10,000 does.
-MIN_ASSOCIATION = 15.0
+# A feature is considered only if its G statistic against the target reaches this. By chance one in 2,000 does.
+MIN_ASSOCIATION = 12.0
 
-# Features that may join the model in one round.
+# Features that may join the model in one pass.
 _NEW_FEATURES = 48
 
 # Passes of coordinate descent for one Newton step.
@@ -48,7 +48,7 @@ def fit_logistic(
 ) -> Fit:
     """Minimise the log loss of the ``used`` rows plus an elastic-net penalty, which spares ``dense`` its L1 part.
 
-    Each round lets in the associated features whose gradient most exceeds the penalty, refits, and drops those at
+    Each pass lets in the associated features whose gradient most exceeds the penalty, refits, and drops those at
     zero. It ends when no feature lowers the loss any more, or when ``max_features`` are in.
     """
     associated = (_association(features, target, used) >= MIN_ASSOCIATION)[features.columns]

@@ -140,7 +140,7 @@ def _search_tile(
     ids, vectors = index_rows["vec_id"].to_numpy(), matrix(index_rows["vector"], dimension)
     signs = unpack_signs(arrays.from_cells(index_rows["code"], np.uint8)[0].reshape(len(ids), -1))
     scales, margins = index_rows["scale"].to_numpy(), confidence * index_rows["error"].to_numpy()
-    first_round = min(2 * k, len(ids))
+    shortlist = min(2 * k, len(ids))
 
     for batch in query_rows.combine_chunks().to_batches(_QUERIES_AT_ONCE):
         query_ids, queries = batch["vec_id"].to_numpy(), matrix(batch["vector"], dimension)
@@ -149,11 +149,11 @@ def _search_tile(
         upper = np.where(allowed, quantizer.estimate(units, signs, scales) + margins, -np.inf)
 
         # The exact products of the most promising vectors set the bar that the bound of any other must reach.
-        promising = np.argpartition(upper, -first_round, axis=1)[:, -first_round:]
+        promising = np.argpartition(upper, -shortlist, axis=1)[:, -shortlist:]
         askers = np.arange(len(queries))[:, None]
         exact = np.array([(vectors[chosen] - quantizer.centre) @ unit for chosen, unit in zip(promising, units)])
         exact = np.sort(np.where(allowed[askers, promising], exact, -np.inf), axis=1)
-        rerank = upper >= exact[:, -min(k, first_round), None]
+        rerank = upper >= exact[:, -min(k, shortlist), None]
         rerank[askers, promising] = True
 
         asker, candidate = np.nonzero(rerank & allowed)

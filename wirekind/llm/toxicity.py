@@ -4,9 +4,9 @@ Each category has a logistic model that sees the words of a text and the probabi
 it. In training those probabilities are out-of-fold predictions, so a later model learns how far to trust an
 earlier one on texts that it has not seen.
 
-The features are the presence of hashed words and of their first letters, which lets a model carry over to other
-forms of a word. Presence is not diluted by length, so an insult counts as much in a book as in a line. A few more
-describe the style of a text: shouting, symbols, repetition and brevity.
+The features say whether a hashed word occurs once, twice or more often, and the same for its first letters, which
+lets a model carry over to other forms of a word. They are not diluted by length, so an insult counts as much in a
+book as in a line. A few more describe the style of a text: shouting, symbols, repetition and brevity.
 """
 
 from collections.abc import Sequence
@@ -31,13 +31,14 @@ MAX_TRAINING_BYTES = 32 << 20
 FOLDS = 3
 THRESHOLD = 0.5
 
-STEM_LENGTHS = (4, 6)
+STEM_LENGTHS = (3, 4, 5, 7)
+LEAST_COUNTS = (1, 2, 3)
 STYLE_SHARES = (0.05, 0.1, 0.2, 0.4, 0.8)
 STYLE_LENGTHS = (4, 8, 16, 32, 64)
 
 MAX_FEATURES = 512
-L1_PENALTY = 0.1
-L2_PENALTY = 0.1
+L1_PENALTY = 0.05
+L2_PENALTY = 0.2
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ class ClassifierChain:
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The probability of each category, in columns, for texts without nulls."""
         known = np.unique(np.array([feature for link in self.links for feature in link.features], np.uint32))
-        rows, features = text_features(texts, known)
+        rows, features = text_features(texts, known).T
         columns = np.searchsorted(known, features)
         probabilities = np.empty((len(texts), 0))
         for link in self.links:
@@ -151,30 +152,39 @@ def fit_chain(texts: pa.Array, targets: np.ndarray, categories: Sequence[str], f
     return ClassifierChain(links)
 
 
-def text_features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and a 32-bit feature of it, optionally only for ``wanted`` features."""
-    rows, features = [np.empty(0, np.int32)], [np.empty(0, np.uint32)]
+def text_features(texts: pa.Array, wanted: np.ndarray | None = None) -> np.ndarray:
+    """The distinct pairs of a text's number and a feature of it, by feature; optionally only ``wanted`` features.
+
+    A feature is a 30-bit hash, followed by two bits that say which of the ``LEAST_COUNTS`` is reached.
+    """
+    packed = [np.empty(0, "<u8")]
     for part in arrays.slices(texts, arrays.CHUNK_BYTES if wanted is not None else 1 << 20):
         words = arrays.split_words(texts[part])
-        found, offsets = arrays.from_cells(_word_features(words.vocabulary, wanted).take(words.codes), np.uint32)
-        pairs = arrays.segment_numbers(offsets[words.offsets]).astype(np.int64) << 32 | found
+        hashes = _word_hashes(words.vocabulary, None if wanted is None else wanted >> 2)
+        found, offsets = arrays.from_cells(hashes.take(words.codes), np.uint32)
         styled, styles = np.nonzero(_styles(words))
-        style_pairs = styled << 32 | styles
-        pairs = np.sort(np.append(pairs, style_pairs if wanted is None else style_pairs[np.isin(styles, wanted)]))
-        pairs = pairs[arrays.run_offsets(pairs)[:-1]]
-        rows.append(((pairs >> 32) + part.start).astype(np.int32))
-        features.append(pairs.astype(np.uint32))
-    return np.concatenate(rows), np.concatenate(features)
-
-
-def _word_features(words: pa.Array, wanted: np.ndarray | None) -> pa.Array:
-    """A cell of features for each word between white space, which punctuation may cut into several terms."""
+        owners = np.append(arrays.segment_numbers(offsets[words.offsets]), styled)
+        distinct, counts = np.unique(owners << 30 | np.append(found, styles), return_counts=True)
+        pairs = np.concatenate([distinct[counts >= least] << 2 | level for level, least in enumerate(LEAST_COUNTS)])
+        if wanted is not None:
+            pairs = pairs[np.isin(pairs.astype(np.uint32), wanted)]
+        packed.append((pairs << 32 | (pairs >> 32) + part.start).astype("<u8"))
+    packed = np.concatenate(packed)
+    packed.sort()
+    return packed.view("<u4").reshape(-1, 2)
+
+
+def _word_hashes(words: pa.Array, wanted: np.ndarray | None) -> pa.Array:
+    """A cell of hashes for each word between white space, which punctuation may cut into several terms."""
     terms = arrays.split_words(pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pM\pN]+", " "))
     forms = [terms.vocabulary, *(pc.utf8_slice_codeunits(terms.vocabulary, 0, length) for length in STEM_LENGTHS)]
-    hashes = np.column_stack([arrays.hash_strings(form) + kind for kind, form in enumerate(forms)]).astype(np.uint32)
-    counted = np.isin(hashes, wanted) if wanted is not None else np.full(hashes.shape, True)
+    hashes = np.column_stack([arrays.hash_strings(form) + kind for kind, form in enumerate(forms)]) % 2**30
+    # A stem leaves room for an ending.
+    counted = pc.utf8_length(terms.vocabulary).to_numpy()[:, None] > (0, *STEM_LENGTHS)
+    if wanted is not None:
+        counted &= np.isin(hashes, wanted)
     offsets = arrays.offsets_of(counted.sum(axis=1)[terms.codes])[terms.offsets]
-    return arrays.to_cells(hashes[terms.codes][counted[terms.codes]], offsets)
+    return arrays.to_cells(hashes[terms.codes][counted[terms.codes]].astype(np.uint32), offsets)
 
 
 def _styles(words: arrays.Words) -> np.ndarray:
@@ -192,13 +202,8 @@ def _styles(words: arrays.Words) -> np.ndarray:
 
 def _presence(texts: pa.Array) -> tuple[np.ndarray, Presence]:
     """The features that at least two texts have, and which texts have them."""
-    rows, features = text_features(texts)
-    pairs = features.astype(np.uint64)
-    pairs <<= 32
-    pairs |= rows.view(np.uint32)
-    pairs.sort()
-    rows[:], features[:] = pairs.astype(np.int32), (pairs >> 32).astype(np.uint32)
-    del pairs
+    rows, features = text_features(texts).T
+    pa.default_memory_pool().release_unused()
     runs = arrays.run_offsets(features)
     sizes = np.diff(runs)
     columns = arrays.segment_numbers(arrays.offsets_of(sizes[sizes > 1]))
