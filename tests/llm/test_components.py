@@ -1,24 +1,14 @@
 import random
 from itertools import pairwise
 
-import pytest
-
 from tests.llm.corpus import components
 from tests.support.compare import rows_of
 from wirekind.llm import components as graph
 from wirekind.sources.tables import small_table
 
 
-@pytest.fixture
-def few_edges_at_once(spark, monkeypatch):
-    """A union-find sees only a small part of the graph, as it does in a large one."""
+def test_a_path_a_hub_and_a_clique_are_resolved_piecemeal(spark, monkeypatch, small_batches):
     monkeypatch.setattr(graph, "_BATCHES_AT_ONCE", 1)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-
-
-def test_a_path_a_hub_and_a_clique_are_resolved_piecemeal(spark, few_edges_at_once):
     nodes = random.Random(0).sample(range(-(2**62), 2**62 - 1), 200)
     links = [*pairwise(nodes[:60]), *((max(nodes[60:170]), node) for node in nodes[60:170])]
     links += [(one, other) for one in nodes[170:190] for other in nodes[170:190]]

@@ -51,7 +51,7 @@ def chain_text(seed: int) -> str:
     return " ".join(VOCABULARY[number] for number in numbers)
 
 
-def test_scores_equal_those_of_plain_counting_across_many_blocks(spark, monkeypatch):
+def test_scores_equal_those_of_plain_counting_across_many_blocks(spark, monkeypatch, small_batches):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 2000)
     rows = odd_rows() + [(number, chain_text(number)) for number in range(150)]
     result = score_corpus(documents(spark, rows), F.col("doc_id") % 5 != 0)

@@ -38,7 +38,7 @@ def rows():
     return odd_rows() + near_copies + [(100 + number, prose(100 + number % 20)) for number in range(40)]
 
 
-def test_groups_equal_those_of_all_pairs(spark, rows):
+def test_groups_equal_those_of_all_pairs(spark, rows, small_batches):
     found = simhash.near_duplicate_groups(documents(spark, rows)).collect()
     assert Counter((doc_id, value % 2**64, first) for doc_id, value, first in found) == brute_force(rows)
     assert len({row.component_id for row in found}) < len({row.fingerprint for row in found})

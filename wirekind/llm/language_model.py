@@ -9,12 +9,13 @@ predicts that part best. The final counts cover all training documents again.
 
 No n-gram is pruned and the counts are never in one place. The corpus is cut into blocks. For each order, a block
 sends its distinct n-grams, as 64-bit hashes, to the shards that own them, and gets their totals back in the same
-order. However frequent an n-gram is, a block sends it once, so the shards are evenly loaded.
+order. However frequent an n-gram is, a block sends it once, and a shard holds about a million distinct ones.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -141,7 +142,10 @@ def _blocks(docs: DataFrame, is_training: Column) -> DataFrame:
 
 def _exchange(blocks: DataFrame, n: int, shards: int) -> DataFrame:
     requests = blocks.drop("doc_ids").mapInArrow(partial(_request_totals, n=n, shards=shards), _REQUESTS)
-    return stage_bulk(requests.groupBy("shard").applyInArrow(_sum_shard, _REPLIES)).withColumn("n", F.lit(n))
+    # The shard of a frequent n-gram hears from every block. Rather than hold all its requests, it reads them twice.
+    twice = requests.repartition("shard").selectExpr("*", "explode(array(2L * shard, 2L * shard + 1)) AS reading")
+    replies = twice.sortWithinPartitions("reading").mapInArrow(_serve_shards, _REPLIES)
+    return stage_bulk(replies).withColumn("n", F.lit(n))
 
 
 def _apply(function: Callable, blocks: DataFrame, replies: list[DataFrame], schema: str) -> DataFrame:
@@ -223,26 +227,56 @@ def _request_totals(batches: Iterator[pa.RecordBatch], n: int, shards: int) -> I
         )
 
 
-def _sum_shard(requests: pa.Table) -> pa.Table:
-    """Answer every request. Only deleted blocks get ``kept_totals``, and the first row has the distinct counts."""
-    grams, offsets = arrays.from_cells(requests["grams"], np.uint64)
-    counts = arrays.from_count_cells(requests["counts"])
-    cell_roles, sizes = requests["role"].to_numpy(), np.diff(offsets)
-    roles = np.repeat(cell_roles, sizes)
-    _, which = np.unique(grams, return_inverse=True)
-    totals = np.bincount(which, counts * (roles != _SCORED)).astype(np.int64)
-    kept_totals = np.bincount(which, counts * (roles == _KEPT)).astype(np.int64)
-    deleted_offsets = arrays.offsets_of(sizes * (cell_roles == _DELETED))
-    is_first = np.arange(len(requests)) == 0
-    return pa.table(
-        {
-            **{name: requests[name] for name in ("block", "role", "shard")},
-            "totals": arrays.to_count_cells(totals[which], offsets),
-            "kept_totals": arrays.to_count_cells(kept_totals[which[roles == _DELETED]], deleted_offsets),
-            "types": is_first * np.count_nonzero(totals),
-            "kept_types": is_first * np.count_nonzero(kept_totals),
-        }
+def _serve_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum each shard's requests on the first reading, and answer them on the second."""
+    runs = (
+        batch[start:stop]
+        for batch in batches
+        for start, stop in pairwise(arrays.run_offsets(batch["reading"].to_numpy()).tolist())
     )
+    readings = (requests for _, requests in groupby(runs, lambda run: run["reading"][0]))
+    for first_reading in readings:
+        grams, totals, kept_totals = _sum_requests(first_reading)
+        yield from _answer(next(readings), grams, totals.astype(np.int64), kept_totals.astype(np.int64))
+
+
+def _sum_requests(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
+    """The distinct n-grams in order, with their counts in all training blocks and in the kept ones."""
+
+    def merged(parts: list[tuple]) -> tuple[np.ndarray, ...]:
+        grams, *counts = map(np.concatenate, zip(*parts))
+        distinct, which = np.unique(grams, return_inverse=True)
+        return distinct, *(np.bincount(which, values) for values in counts)
+
+    parts = []
+    for requests in batches:
+        if sum(len(part[0]) for part in parts[1:]) > SHARD_TOKENS:
+            parts = [merged(parts)]
+        grams, offsets = arrays.from_cells(requests["grams"], np.uint64)
+        roles = np.repeat(requests["role"].to_numpy(), np.diff(offsets))
+        counts = arrays.from_count_cells(requests["counts"])
+        parts.append((grams, counts * (roles != _SCORED), counts * (roles == _KEPT)))
+    return merged(parts)
+
+
+def _answer(
+    batches: Iterable[pa.RecordBatch], grams: np.ndarray, totals: np.ndarray, kept_totals: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Only deleted blocks get ``kept_totals``, and only a shard's first reply has its numbers of distinct n-grams."""
+    for number, requests in enumerate(batches):
+        asked, offsets = arrays.from_cells(requests["grams"], np.uint64)
+        which, sizes = np.searchsorted(grams, asked), np.diff(offsets)
+        is_deleted, is_first = requests["role"].to_numpy() == _DELETED, np.arange(len(requests)) + number == 0
+        for_deleted = kept_totals[which[np.repeat(is_deleted, sizes)]]
+        yield pa.record_batch(
+            {
+                **{name: requests[name] for name in ("block", "role", "shard")},
+                "totals": arrays.to_count_cells(totals[which], offsets),
+                "kept_totals": arrays.to_count_cells(for_deleted, arrays.offsets_of(sizes * is_deleted)),
+                "types": is_first * np.count_nonzero(totals),
+                "kept_types": is_first * np.count_nonzero(kept_totals),
+            }
+        )
 
 
 def _totals_by_position(block: pa.Table, replies: pa.Table, column: str) -> tuple[list[np.ndarray], np.ndarray]:
