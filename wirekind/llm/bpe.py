@@ -9,10 +9,10 @@ Ids are stored as little-endian unsigned 32-bit integers in one binary cell, the
 """
 
 import base64
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import partial
 from heapq import heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from wirekind.llm.arrays import Words, chunks, encode_words, from_cells, offsets_of, to_cells
+from wirekind.llm.arrays import Words, chunks, encode_words, from_cells, to_cells
 from wirekind.llm.documents import id_and_text
 from wirekind.operators.execution import spread_if_small
 
@@ -29,6 +29,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 ID_TYPE = "<u4"
 
+# In UTF-8, the last byte but one of any white space beyond ASCII is one of these.
+_IN_WIDE_SPACES = (0xC2, 0x9A, 0x80, 0x81)
+
 
 class RankQueue:
     """Positions by rank. ``pop`` gives the lowest rank and, within it, the leftmost position.
@@ -116,13 +119,14 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known_ranks, cache = shared.value
-        split = regex.compile(pattern).findall
-        encode_pieces = partial(_encode_pieces, ranks=known_ranks, queue=RankQueue(max(known_ranks.values())))
+        split, queue = regex.compile(pattern).findall, RankQueue(max(known_ranks.values()))
+        encode_spans = partial(_encode_spans, split=split, ranks=known_ranks, queue=queue)
         for chunk in chunks(batches, "text"):
-            pieces = [pa.array(split(text.as_py()), pa.string()) for text in chunk["text"]]
-            distinct = pc.dictionary_encode(pa.concat_arrays(pieces))
-            words = Words(distinct.dictionary, distinct.indices.to_numpy(), offsets_of(list(map(len, pieces))))
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "token_ids": encode_words(words, encode_pieces, cache)})
+            if pattern == SPLIT_PATTERN:
+                ids = encode_words(_independent_spans(chunk["text"]), encode_spans, cache)
+            else:
+                ids = encode_spans(chunk["text"])
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "token_ids": ids})
 
     texts = spread_if_small(docs.select(*id_and_text()), docs, "doc_id")
     return texts.mapInArrow(encode_batches, "doc_id long, token_ids binary")
@@ -146,6 +150,27 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return rows.mapInArrow(decode_batches, rows.selectExpr("*", "CAST(NULL AS binary) AS decoded").schema)
 
 
-def _encode_pieces(pieces: pa.Array, ranks: dict[bytes, int], queue: RankQueue) -> pa.Array:
-    ids = [merge_bytes(piece.encode(), ranks, queue) for piece in pieces.to_numpy(zero_copy_only=False)]
-    return to_cells(np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(list(map(len, ids))))
+def _independent_spans(texts: pa.Array) -> Words:
+    """Cut texts where ``SPLIT_PATTERN`` is sure to, so that it need only run on the distinct spans.
+
+    That is before a space that follows something other than white space, and between a letter and a stop or comma.
+    """
+    content, offsets = from_cells(texts, np.uint8)
+    two_back, before, here = content[:-2], content[1:-1], content[2:]
+    after_text = (before > ord(" ")) & ~np.isin(two_back, _IN_WIDE_SPACES)
+    after_letter = (before >= ord("a")) & (before <= ord("z"))
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[2:-1] = (here == ord(" ")) & after_text | ((here == ord(".")) | (here == ord(","))) & after_letter
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    distinct = pc.dictionary_encode(to_cells(content, cuts).view(pa.string()))
+    return Words(distinct.dictionary, distinct.indices.to_numpy(), np.searchsorted(cuts, offsets))
+
+
+def _encode_spans(spans: pa.Array, split: Callable, ranks: dict[bytes, int], queue: RankQueue) -> pa.Array:
+    ids, ends = array("I"), [0]
+    for span in spans.to_numpy(zero_copy_only=False):
+        for piece in split(span):
+            ids.extend(merge_bytes(piece.encode(), ranks, queue))
+        ends.append(len(ids))
+    return to_cells(np.asarray(ids, ID_TYPE), ends)
