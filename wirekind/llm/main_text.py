@@ -23,13 +23,15 @@ from wirekind.llm import arrays
 from wirekind.llm.documents import text_of
 from wirekind.llm.html_blocks import HEADINGS, PARAGRAPHS, Block, Element, Page, parse_page
 from wirekind.llm.suffix_array import sharing_streams
+from wirekind.operators.execution import estimated_bytes
 from wirekind.operators.joins import join_lookup
 
 # The shortest substring that counts as repeated, in tokens: a block of one word with two tags on either side.
 MIN_REPEAT = 5
 
-# A host with more HTML is dealt at random into equal shares of at most about this size, each with a suffix array.
-SHARE_BYTES = 4 << 20
+# A larger host is dealt at random into equal shares within about these bounds, each with a suffix array of its own.
+SHARE_PAGES = 256
+SHARE_BYTES = 16 << 20
 
 # "Most" of a block's words, of a host's pages or of a block's characters.
 MOST = 0.75
@@ -51,7 +53,7 @@ class _Evidence(NamedTuple):
     worth: list[float]
 
 
-def extract_main_text(pages: DataFrame, min_repeat: int = MIN_REPEAT, share_bytes: int = SHARE_BYTES) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_repeat: int = MIN_REPEAT, share_pages: int = SHARE_PAGES) -> DataFrame:
     """``page_id``, ``url`` and ``text`` for each row of ``pages`` (page_id, url, html), repeated rows included.
 
     The text is the article's blocks in page order, joined by single spaces, with character references decoded. It
@@ -67,11 +69,14 @@ def extract_main_text(pages: DataFrame, min_repeat: int = MIN_REPEAT, share_byte
     host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST, 1))
     page_id = F.col("page_id").cast("long").alias("page_id")
     rows = pages.select(page_id, url.alias("url"), text_of("html").alias("html"), host.alias("host"))
-    # Even an empty page takes some room.
-    shares = F.ceil(F.sum(F.octet_length("html") + 100) / share_bytes).alias("shares")
+    shares = F.ceil(F.greatest(F.count("*") / share_pages, F.sum(F.octet_length("html")) / SHARE_BYTES)).alias("shares")
     rows = join_lookup(rows, rows.groupBy("host").agg(shares).where("shares > 1"), ["host"], "left")
     rows = rows.withColumn("share", F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shares", F.lit(1))))
-    return rows.groupBy("host", "share").applyInArrow(extract, "page_id long, url string, text string")
+    # A byte costs far more here than in the joins that the session's number of partitions is meant for.
+    tasks = max(2 * pages.sparkSession.sparkContext.defaultParallelism, estimated_bytes(pages) // (SHARE_BYTES // 4))
+    tasks = min(tasks, 8 * int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    by_share = rows.repartition(tasks, "host", "share").groupBy("host", "share")
+    return by_share.applyInArrow(extract, "page_id long, url string, text string")
 
 
 def main_texts(htmls: Iterable[str], min_repeat: int = MIN_REPEAT) -> list[str]:
