@@ -27,9 +27,10 @@ _CLOSES["tr"] = {"tr", "td", "th"}
 _ASIDE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _ASIDE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _ASIDE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus
-    footer header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
-    replies reply respond share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments consent
+    cookie cookies copyright disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter
+    notice pager pagination popup promo recommended related replies reply respond responses share sharing sidebar
+    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
 # A class such as ``has-sidebar`` or ``tag-cookies`` describes the page, not the element.
@@ -163,6 +164,8 @@ class _BlockReader(HTMLParser):
             name = "".join(_NAME_WORD.findall("".join(names.split()[:1])))
             role = attributes.get("role", "").lower()
             marks |= _ASIDE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names))) | _ASIDE_ROLES & {role}
+            if tag in HEADINGS or tag in ("tr", "th"):
+                marks -= {"header"}
             if role in ("main", "article") and tag in ("div", "section"):
                 tag = role
         step = f"{tag}.{name}"

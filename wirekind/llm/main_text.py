@@ -3,10 +3,10 @@
 The token streams of a host's pages, words and tags, are concatenated, and a suffix array finds the substrings
 that distinct pages share. The runs that stay uncovered locate each page's article, and covered blocks go.
 
-Articles get copied and quoted too, and that must not cost them their text. So a covered block within an article
-goes only if the repeats are the host's own doing: it stands on most pages, or in a slot of the layout that is
-covered on most pages. What the markup itself sets aside (``nav``, ``class="comments"``) always goes, since
-comments never repeat and a host may have a single page.
+Articles get copied and quoted too, and that must not cost them their text. So a block within an article goes only
+if the repeats are the host's own doing: it stands on most pages, or in a slot of the layout that is covered on
+most pages, as one for adverts is. What the markup itself sets aside (``nav``, ``class="comments"``) always
+goes, since comments never repeat and a host may have a single page.
 """
 
 from collections import Counter, defaultdict
@@ -109,7 +109,8 @@ def _find_repeats(pages: list[Page], min_repeat: int) -> list[_Evidence]:
     site_wide = mostly_on(max(MIN_PAGES + 1, MOST * len(distinct)))
     worth = np.select([site_wide, mostly_on(2)], [_SITE_WIDE, _COVERED], _UNIQUE)
     spans = dict(zip(distinct, map(slice, first_blocks, first_blocks[1:])))
-    return [_Evidence(page, counts[spans[text]].tolist(), worth[spans[text]].tolist()) for page, text in zip(pages, texts)]
+    own_spans = (spans[text] for text in texts)
+    return [_Evidence(page, counts[span].tolist(), worth[span].tolist()) for page, span in zip(pages, own_spans)]
 
 
 def _locate_articles(host: list[_Evidence], boilerplate: set[int]) -> list[range]:
@@ -161,8 +162,9 @@ def _article_around(container: Element, evidence: _Evidence) -> range:
         for other in evidence.page.elements:
             if (other.parent, other.tag, other.name) == (container.parent, container.tag, container.name):
                 first, stop = min(first, other.first), max(stop, other.stop)
-    title = next((number for number in reversed(range(stop)) if _is_title(evidence, number)), first)
-    return range(min(first, title), stop)
+    if not any(block.element.tag == "h1" for block in evidence.page.blocks[first:stop]):
+        first = next((number for number in reversed(range(first)) if _is_title(evidence, number)), first)
+    return range(first, stop)
 
 
 def _boilerplate_slots(host: list[_Evidence], articles: list[range]) -> set[int]:
@@ -181,25 +183,31 @@ def _boilerplate_slots(host: list[_Evidence], articles: list[range]) -> set[int]
 
 
 def _article_text(evidence: _Evidence, article: range, boilerplate: set[int]) -> str:
-    blocks = [
-        (block, evidence.worth[number])
-        for number in article
-        if not (block := evidence.page.blocks[number]).element.is_aside or _is_heading_in_header(block.element)
-    ]
+    blocks, by_slot = [], Counter()
+    for number in article:
+        block, worth = evidence.page.blocks[number], evidence.worth[number]
+        if (not block.element.is_aside or _is_heading_in_header(block.element)) and not _is_menu(block):
+            blocks.append((block, worth))
+            by_slot[block.element.slot] += evidence.words[number] * worth
+    dropped_slots = boilerplate - {slot for slot, _ in by_slot.most_common(1)}
     # If all of it is site-wide, most pages of the host are copies of this article.
     has_own_text = any(worth != _SITE_WIDE for _, worth in blocks)
     return " ".join(
         block.text
         for block, worth in blocks
-        if not (worth == _SITE_WIDE and has_own_text and block.element.tag != "h1")
-        and not (worth != _UNIQUE and block.element.slot in boilerplate)
-        and not _is_menu(block)
+        if block.element.slot not in dropped_slots
+        and not (worth == _SITE_WIDE and has_own_text and block.element.tag != "h1")
     )
 
 
 def _is_title(evidence: _Evidence, number: int) -> bool:
-    block = evidence.page.blocks[number]
-    return block.element.tag == "h1" and not block.element.is_aside and evidence.worth[number] != _SITE_WIDE
+    """Whether a block is an article's title. In a header it may be the site's name, which repeats or is a link."""
+    (_, element, link_share), worth = evidence.page.blocks[number], evidence.worth[number]
+    if element.tag != "h1" or not element.is_aside:
+        return element.tag == "h1" and worth != _SITE_WIDE
+    is_nested = _is_heading_in_header(element) and element.parent.parent.parent is not None
+    as_rare_as_its_text = worth >= max([_COVERED, *evidence.worth[number + 1 : number + 2]])
+    return is_nested and as_rare_as_its_text and not link_share
 
 
 def _is_heading_in_header(element: Element) -> bool:
