@@ -47,6 +47,8 @@ def test_raw_ip_and_ipv6_are_followed_through_extension_headers(spark):
         (ipv6(6, tcp(b"noise"), source="2001:db8::3"), "ipv6:tcp:data", "frame"),
         (ipv6(44, fragment(16) + b"early tail"), "ipv6:ipv6.fraghdr:udp:dns", "datagram"),
         (ipv6(44, fragment(1) + udp()), "ipv6:ipv6.fraghdr:udp:dns", "frame"),
+        (ipv4(6, tcp(b"\x16")), "ip:tcp:tls", "frame"),
+        (ipv4(6, tcp(b"\x03\x01\x02\x00")), "ip:tcp:tls", "stream"),
         (ipv6(0, b"cut"), "ipv6:data", "frame"),
         (b"", "data", "frame"),
     ]

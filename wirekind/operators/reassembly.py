@@ -2,8 +2,8 @@
 
 A frame alone often cannot tell: the middle of a long TLS record looks like noise, and only the first
 fragment of a datagram has ports. Payloads are not glued together. Each frame is matched where it lies,
-and only the name of the protocol travels between frames, in the order of capture. A signature that is itself split
-over two segments is therefore missed, and its connection is named from the next whole one on.
+and only the name of the protocol travels between frames, in the order of capture. Sequence numbers are not read, so a
+segment that overtakes the first signature of its connection is named by its port.
 """
 
 from pyspark.sql import DataFrame
@@ -34,9 +34,9 @@ UDP_PORT_NAMES = {
     5683: "coap",
 }
 
-# How a message of each protocol begins.
+# How a message of each protocol begins. A TLS record header may end with its segment and go on in the next.
 TCP_SIGNATURES = {
-    "tls": r"[\x14-\x17]\x03[\x00-\x04]",
+    "tls": r"[\x14-\x17](?:\x03[\x00-\x04]|\x03?\z)",
     "rtsp": r"RTSP/1\.|[A-Z_]+ rtsp://",
     "http": r"HTTP/1\.|(?:GET|POST|PUT|HEAD|DELETE|OPTIONS|PATCH|CONNECT) ",
     "ssh": r"SSH-[12]\.",
