@@ -33,6 +33,13 @@ _ASIDE_WORDS = frozenset(
     signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
+# An element that opens with such a heading says the same, in English, German, French or Spanish.
+_ASIDE_HEADING = re.compile(
+    r"[\W\d]*(?:(?:reader )?comments?|replies|leave a (?:comment|reply)|related(?: articles| posts| stories)?"
+    r"|kommentare|commentaires|comentarios)[\W\d]*",
+    re.IGNORECASE,
+)
+
 # A class such as ``has-sidebar`` or ``tag-cookies`` describes the page, not the element.
 _DESCRIPTIVE_CLASS = re.compile(r"\S*\b(?:has|no|with|without|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -71,6 +78,7 @@ class Page(NamedTuple):
 
     blocks: list[Block]
     elements: list[Element]
+    title: str
 
 
 def parse_page(html: str) -> Page:
@@ -79,13 +87,16 @@ def parse_page(html: str) -> Page:
     # A browser takes an unknown marked section for a comment, while some versions of the standard parser give up.
     reader.feed(html.replace("<![", "<!-["))
     reader.close()
-    page = Page(reader.blocks, reader.elements)
+    page = Page(reader.blocks, reader.elements, " ".join(reader.title.split()))
     _settle_marks(page)
     return page
 
 
 def _settle_marks(page: Page) -> None:
     """Pass marks down the tree, except those of a wrapper around the article, such as a form around the whole page."""
+    for number, (text, element, _) in enumerate(page.blocks):
+        if element.tag in HEADINGS - {"h1"} and element.parent.first == number and _ASIDE_HEADING.fullmatch(text):
+            element.parent.marks |= {"comments"}
     characters = [0, *accumulate(len(block.text) for block in page.blocks)]
     holds: dict[Element, set[str]] = {}
     for element in reversed(page.elements[1:]):
@@ -104,6 +115,7 @@ class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
+        self.title = ""
         self.elements = [Element("body", "", None, 0, 0)]
         self._current = self.elements[0]
         # Each open tag with its element if it is a block, and whether its content is not read.
@@ -139,7 +151,9 @@ class _BlockReader(HTMLParser):
             self._end_block()
 
     def handle_data(self, data: str) -> None:
-        if not self._unread:
+        if self._open_tags["title"]:
+            self.title += data
+        elif not self._unread:
             self._parts.append(data)
             if self._in_link:
                 self._linked += len(data.strip())

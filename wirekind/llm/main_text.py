@@ -129,7 +129,7 @@ def _locate_articles(host: list[_Evidence], boilerplate: set[int]) -> list[range
 
 def _container_weights(evidence: _Evidence, boilerplate: set[int]) -> dict[Element, float]:
     """How much running text each element holds itself, plus half of its children's. Text under a title counts more."""
-    blocks, elements = evidence.page
+    blocks, elements, _ = evidence.page
     declared = [element for element in elements if element.tag in ("article", "main") and not element.is_aside]
     weights, done = Counter(), 0
     for region in declared or elements[:1]:
@@ -162,7 +162,7 @@ def _article_around(container: Element, evidence: _Evidence) -> range:
         for other in evidence.page.elements:
             if (other.parent, other.tag, other.name) == (container.parent, container.tag, container.name):
                 first, stop = min(first, other.first), max(stop, other.stop)
-    if not any(block.element.tag == "h1" for block in evidence.page.blocks[first:stop]):
+    if not any(_is_headline(block, evidence.page) for block in evidence.page.blocks[first:stop]):
         first = next((number for number in reversed(range(first)) if _is_title(evidence, number)), first)
     return range(first, stop)
 
@@ -175,7 +175,7 @@ def _boilerplate_slots(host: list[_Evidence], articles: list[range]) -> set[int]
         for number in article:
             by_worth[worth[number]] += words[number]
         if by_worth[_UNIQUE] > by_worth[_COVERED]:
-            slots = {block.element.slot for block in page.blocks if block.element.tag != "h1"}
+            slots = {block.element.slot for block in page.blocks if not _is_headline(block, page)}
             unique = {block.element.slot for block, value in zip(page.blocks, worth, strict=True) if value == _UNIQUE}
             pages.update(slots)
             covered_pages.update(slots - unique)
@@ -184,7 +184,7 @@ def _boilerplate_slots(host: list[_Evidence], articles: list[range]) -> set[int]
 
 def _article_text(evidence: _Evidence, article: range, boilerplate: set[int]) -> str:
     blocks, by_slot = [], Counter()
-    for number in article:
+    for number in sorted(set(article) - _in_listings(evidence.page, article, boilerplate)):
         block, worth = evidence.page.blocks[number], evidence.worth[number]
         if (not block.element.is_aside or _is_heading_in_header(block.element)) and not _is_menu(block):
             blocks.append((block, worth))
@@ -200,11 +200,31 @@ def _article_text(evidence: _Evidence, article: range, boilerplate: set[int]) ->
     )
 
 
+def _in_listings(page: Page, article: range, boilerplate: set[int]) -> set[int]:
+    """The blocks of boxes in an article that hold items under a standing heading, such as comments or teasers."""
+    with_own_text = {element.parent for element in page.elements if element.tag not in HEADINGS | {"div", "article"}}
+    numbers = set()
+    for number in article[2:]:
+        heading = page.blocks[number].element
+        box = heading.parent
+        if heading.tag in HEADINGS and heading.slot in boilerplate and box.first == number and box not in with_own_text:
+            numbers.update(range(box.first, box.stop))
+    return numbers
+
+
+def _is_headline(block: Block, page: Page) -> bool:
+    """Whether a block is a top heading, or a lesser one that makes up a good part of the page's title."""
+    tag, text = block.element.tag, block.text
+    return tag == "h1" or (tag in HEADINGS and text[:40] in page.title and 3 * len(text) >= len(page.title))
+
+
 def _is_title(evidence: _Evidence, number: int) -> bool:
     """Whether a block is an article's title. In a header it may be the site's name, which repeats or is a link."""
+    if not _is_headline(evidence.page.blocks[number], evidence.page):
+        return False
     (_, element, link_share), worth = evidence.page.blocks[number], evidence.worth[number]
-    if element.tag != "h1" or not element.is_aside:
-        return element.tag == "h1" and worth != _SITE_WIDE
+    if not element.is_aside:
+        return worth != _SITE_WIDE
     is_nested = _is_heading_in_header(element) and element.parent.parent.parent is not None
     as_rare_as_its_text = worth >= max([_COVERED, *evidence.worth[number + 1 : number + 2]])
     return is_nested and as_rare_as_its_text and not link_share
