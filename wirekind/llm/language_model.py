@@ -93,8 +93,7 @@ def score_corpus(docs: DataFrame, is_training: Column, order: int = ORDER) -> Sc
         sizes = np.zeros((3, 2), np.int64)
         for role, *size in by_role:
             sizes[role] = size
-        partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        shards = max(4 * partitions, int(sizes[:, 1].sum()) // SHARD_TOKENS)
+        shards = _shard_count(int(sizes[:, 1].sum()), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
         # One order at a time, so that only one shuffle of n-grams is on disk at once.
         replies = [_exchange(blocks, n, shards) for n in range(1, order + 1)]
@@ -140,6 +139,11 @@ def _blocks(docs: DataFrame, is_training: Column) -> DataFrame:
     return stage_bulk(texts.mapInArrow(_cut_blocks, _BLOCKS).withColumn("block", F.monotonically_increasing_id()))
 
 
+def _shard_count(tokens: int, partitions: int) -> int:
+    """A few shards per partition even out the tasks, but each costs a row per block, so none should be tiny."""
+    return 1 + max(tokens // SHARD_TOKENS, min(4 * partitions, 16 * tokens // SHARD_TOKENS))
+
+
 def _exchange(blocks: DataFrame, n: int, shards: int) -> DataFrame:
     requests = blocks.drop("doc_ids").mapInArrow(partial(_request_totals, n=n, shards=shards), _REQUESTS)
     # The shard of a frequent n-gram hears from every block. Rather than hold all its requests, it reads them twice.
