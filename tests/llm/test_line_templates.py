@@ -78,6 +78,13 @@ def test_one_of_many_near_copies_can_keep_its_lines(spark):
     assert rows_of(drop_recurring_lines(docs, keep_one=True), "size(dropped_lines)") == [(0,)] + [(5,)] * 8
 
 
+def test_a_text_of_very_many_lines_is_rebuilt_even_under_a_filter(spark):
+    long_text = "\n".join(f"{number}\nAll rights reserved." for number in range(60_000))
+    docs = documents(spark, [(1, long_text), (2, "All rights reserved.")])
+    cleaned = drop_recurring_lines(docs, min_documents=2).where("text != '' AND size(dropped_lines) > 0")
+    assert rows_of(cleaned, "text") == [("\n".join(map(str, range(60_000))),)]
+
+
 @pytest.mark.parametrize("min_documents", [2, 6])
 def test_a_crowded_tree_equals_brute_force(spark, no_broadcast, min_documents):
     generator = random.Random(1)

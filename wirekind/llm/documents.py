@@ -24,8 +24,8 @@ def spare_name(rows: DataFrame, name: str) -> str:
 
 
 def carry_columns(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` for an operator to work on, and the whole row in ``original``, out of its way."""
-    return docs.select("doc_id", "text", F.struct("*").alias("original"))
+    """``doc_id`` and ``text`` for an operator, and out of its way the ``original`` row, with its text hashed."""
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.xxhash64("text")).alias("original"))
 
 
 def restore_columns(rows: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def restore_columns(rows: DataFrame) -> DataFrame:
     for field in rows.schema["original"].dataType:
         value = F.col("text") if field.name.lower() == "text" else original[field.name]
         if field.name.lower() == "n_chars":
-            unchanged = original["text"].eqNullSafe(F.col("text"))
+            unchanged = original["text"] == F.xxhash64("text")
             value = F.when(unchanged, value).otherwise(F.length("text").cast(field.dataType))
         columns.append(value.alias(field.name))
     return rows.select(*columns)

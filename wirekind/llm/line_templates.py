@@ -12,7 +12,7 @@ line names all the templates it could have, at most fifteen, and Spark counts th
 the order of the lines, and a leaf of any size is spread over the cluster.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -60,19 +60,19 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, ke
             matches = matches.where("text_hash != first_text")
         return matches.groupBy(F.struct("id_hash", "text_hash").alias(key)).agg(F.collect_set("line_no").alias(gone))
 
-    key, gone, lines = (spare_name(docs, name) for name in ("row_key", "gone", "lines"))
-    marked = docs.withColumn(key, F.struct(*_row_hashes())).join(stage_result(lines_to_drop), key, "left")
-    marked = marked.withColumn(lines, F.when(F.col(gone).isNotNull(), F.split(text_of(), "\n")))
-
-    def lines_at(numbers: Column) -> Column:
-        return F.transform(numbers, lambda number: F.get(lines, number))
+    def picked(numbers: Callable[[Column], Column]) -> Column:
+        """Some lines of a text that loses any. As a lambda's argument the text is split once, not once per line."""
+        split = F.array(F.when(F.col(gone).isNotNull(), F.split(text_of(), "\n")))
+        return F.transform(split, lambda lines: F.transform(numbers(lines), lambda number: F.get(lines, number)))[0]
 
-    remaining = lines_at(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone))
+    key, gone = spare_name(docs, "row_key"), spare_name(docs, "gone")
+    marked = docs.withColumn(key, F.struct(*_row_hashes())).join(stage_result(lines_to_drop), key, "left")
+    remaining = picked(lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone))
     results = {
         "text": F.coalesce(F.array_join(remaining, "\n"), "text"),
-        "dropped_lines": F.coalesce(lines_at(F.sort_array(gone)), F.array()),
+        "dropped_lines": F.coalesce(picked(lambda lines: F.sort_array(gone)), F.array()),
     }
-    return marked.withColumns(results).drop(key, gone, lines)
+    return marked.withColumns(results).drop(key, gone)
 
 
 def recurring_templates(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
