@@ -43,6 +43,7 @@ _ASIDE_HEADING = re.compile(
 # A class such as ``has-sidebar`` or ``tag-cookies`` describes the page, not the element.
 _DESCRIPTIVE_CLASS = re.compile(r"\S*\b(?:has|no|with|without|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -84,8 +85,8 @@ class Page(NamedTuple):
 def parse_page(html: str) -> Page:
     """Read any markup, however broken. Elements that are left open end with their parent or the page."""
     reader = _BlockReader()
-    # A browser takes an unknown marked section for a comment, while some versions of the standard parser give up.
-    reader.feed(html.replace("<![", "<!-["))
+    # Unlike a browser, the standard parser may give up on an unknown marked section or on an endless number.
+    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.replace("<![", "<!-[")))
     reader.close()
     page = Page(reader.blocks, reader.elements, " ".join(reader.title.split()))
     _settle_marks(page)
