@@ -93,6 +93,27 @@ def parse_page(html: str) -> Page:
     return page
 
 
+def to_outline(page: Page) -> tuple:
+    """A page as plain values, without the text of any block but the headings."""
+    numbers = {element: number for number, element in enumerate(page.elements)}
+    elements = [
+        (own.tag, own.name, numbers.get(own.parent), (own.slot, own.first, own.stop, own.marks, own.is_aside))
+        for own in page.elements
+    ]
+    blocks = [(text if own.tag in HEADINGS else "", numbers[own], links) for text, own, links in page.blocks]
+    return blocks, elements, page.title
+
+
+def from_outline(outline: tuple, texts: list[str] | None = None) -> Page:
+    """The inverse of ``to_outline``, complete if the ``texts`` of the blocks are given."""
+    blocks, plain_elements, title = outline
+    elements = []
+    for tag, name, parent, rest in plain_elements:
+        elements.append(Element(tag, name, None if parent is None else elements[parent], *rest))
+    texts = texts or [text for text, _, _ in blocks]
+    return Page([Block(text, elements[own], links) for text, (_, own, links) in zip(texts, blocks)], elements, title)
+
+
 def _settle_marks(page: Page) -> None:
     """Pass marks down the tree, except those of a wrapper around the article, such as a form around the whole page."""
     for number, (text, element, _) in enumerate(page.blocks):

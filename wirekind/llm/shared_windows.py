@@ -1,0 +1,105 @@
+"""Substrings that several token streams share, where the streams are too many for one suffix array.
+
+A suffix array that is sorted to a fixed depth groups equal windows of tokens. Here Spark forms these groups: each
+share of the streams sorts its windows by a 64-bit hash, a task per range of hashes adds up the streams that hold
+each window, and the totals return to the shares in the order in which they were sent.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from wirekind.llm import arrays
+from wirekind.llm.staging import stage_bulk
+from wirekind.llm.suffix_array import most_around
+
+# A range of hashes holds about this many windows.
+RANGE_WINDOWS = 1 << 20
+
+# The hashes outweigh the compressed text, so the ranges are shuffled in this many passes, one after the other.
+PASSES = 3
+
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_TOTALS = "share long, hash_range long, streams binary"
+
+
+class Windows(NamedTuple):
+    """For each window of ``length`` among ``size`` tokens: its hash, where it starts, and its stream."""
+
+    hashes: np.ndarray
+    starts: np.ndarray
+    streams: np.ndarray
+    size: int
+    length: int
+
+    @classmethod
+    def of(cls, tokens: np.ndarray, offsets: np.ndarray, groups: np.ndarray, length: int) -> "Windows":
+        """``offsets`` cuts hashed ``tokens`` into streams. Only streams with equal ``groups`` share windows."""
+        streams, count = arrays.segment_numbers(offsets), max(0, len(tokens) - length + 1)
+        hashes = arrays.mix(groups)[streams[:count]]
+        for step in range(length):
+            hashes *= _FACTOR
+            hashes += tokens[step : step + count]
+        starts = np.flatnonzero(streams[:count] == streams[length - 1 :])
+        return cls(hashes[starts], starts, streams[starts], len(tokens), length)
+
+    def sharing(self, totals: pa.Table) -> np.ndarray:
+        """What ``sharing_streams`` would give over all shares, from this share's rows of ``count_streams``."""
+        streams, _ = arrays.from_cells(totals.sort_by("hash_range")["streams"], np.uint32)
+        from_here = np.ones(self.size, np.uint32)
+        from_here[self.starts] = streams[np.unique(self.hashes, return_inverse=True)[1]]
+        return most_around(from_here, self.length)
+
+
+def count_streams(shares: DataFrame, windows_of: Callable[[dict], Windows], tokens: int) -> DataFrame:
+    """Per ``share`` and range of hashes, how many streams of all shares hold each of its distinct windows.
+
+    ``shares`` has a row per share, which ``windows_of`` reads. They hold about so many ``tokens`` in all.
+    """
+    ranges = max(shares.sparkSession.sparkContext.defaultParallelism, math.ceil(tokens / RANGE_WINDOWS / PASSES))
+
+    def tally(number: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for share in single_rows(batches):
+            yield _tally(share["share"], windows_of(share), number, ranges)
+
+    def totals(number: int) -> DataFrame:
+        tallies = shares.mapInArrow(partial(tally, number), f"{_TOTALS}, hashes binary")
+        return stage_bulk(tallies.repartition(ranges, "hash_range").groupBy("hash_range").applyInArrow(_add, _TOTALS))
+
+    return reduce(DataFrame.union, map(totals, range(PASSES)))
+
+
+def single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Large rows as dictionaries, converted one at a time."""
+    for batch in batches:
+        for row in range(len(batch)):
+            yield from batch.slice(row, 1).to_pylist()
+
+
+def _tally(share: int, windows: Windows, number: int, ranges: int) -> pa.RecordBatch:
+    """A share's distinct windows in the ``ranges`` of one pass, with the number of its streams that hold each."""
+
+    def range_of(hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(32)).view(np.int64) * (ranges * PASSES) >> 32
+
+    chosen = np.flatnonzero(range_of(windows.hashes) // ranges == number)
+    chosen = chosen[np.argsort(windows.hashes[chosen], kind="stable")]
+    firsts = arrays.run_offsets(windows.hashes[chosen])[:-1]
+    is_new_stream = np.diff(windows.streams[chosen], prepend=-1) != 0
+    is_new_stream[firsts] = True
+    hashes, streams = windows.hashes[chosen[firsts]], np.add.reduceat(is_new_stream, firsts, dtype=np.uint32)
+    cuts = arrays.run_offsets(range_of(hashes))
+    cells = {"streams": arrays.to_cells(streams, cuts), "hashes": arrays.to_cells(hashes, cuts)}
+    return pa.record_batch({"share": np.full(len(cuts) - 1, share), "hash_range": range_of(hashes[cuts[:-1]])} | cells)
+
+
+def _add(tallies: pa.Table) -> pa.Table:
+    hashes, cuts = arrays.from_cells(tallies["hashes"], np.uint64)
+    windows = np.unique(hashes, return_inverse=True)[1]
+    totals = np.bincount(windows, arrays.from_cells(tallies["streams"], np.uint32)[0]).astype(np.uint32)
+    return tallies.select(["share", "hash_range"]).append_column("streams", arrays.to_cells(totals[windows], cuts))

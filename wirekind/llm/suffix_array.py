@@ -39,8 +39,12 @@ def sharing_streams(tokens: np.ndarray, offsets: np.ndarray, min_length: int) ->
     is_new_stream[intervals[:-1]] = True
     from_here = np.empty(len(joined), np.int32)
     from_here[suffixes] = np.repeat(np.add.reduceat(is_new_stream, intervals[:-1], dtype=np.int32), np.diff(intervals))
+    return np.delete(most_around(from_here, min_length), offsets[1:] - 1)
 
+
+def most_around(from_here: np.ndarray, length: int) -> np.ndarray:
+    """For each token, the largest value of a window that covers it, given that of the window starting at each."""
     around = from_here.copy()
-    for back in range(1, min_length):
+    for back in range(1, length):
         np.maximum(around[back:], from_here[:-back], out=around[back:])
-    return np.delete(around, offsets[1:] - 1)
+    return around
