@@ -49,7 +49,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def unusable_vectors(dimension: int) -> list[tuple[int, list | None]]:
     ones = [1.0] * (dimension - 1)
-    broken = [None, [], ones, [0.0] * dimension, *([*ones, last] for last in (None, float("nan"), -float("inf")))]
+    broken = [None, [], [0.0] * dimension, *([*ones, last] for last in (None, float("nan"), -float("inf")))]
     return [(-20 * number, vector) for number, vector in enumerate(broken, 1)]
 
 

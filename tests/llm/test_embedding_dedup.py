@@ -41,6 +41,14 @@ def test_the_threshold_is_inclusive_and_unusable_vectors_stand_alone(spark):
     assert rows_of(found) == sorted([*alone, (1, 1, 1, True), (2, 1, 1, False), (5, 1, 5, True), (6, 1, 5, False)])
 
 
+def test_vectors_of_every_length_link_among_themselves(spark):
+    common = [(number, [1.0] * 5) for number in range(1, 6)]
+    rare = [(6, [1.0] * 4), (6, [1.0] * 4), (7, [1.0, 1.0, 1.0, 1.1]), (8, [-1.0] * 4)]
+    expected = [(number, 4, 1, number == 1) for number in range(1, 6)]
+    expected += [(6, 2, 6, True), (6, 2, 6, True), (7, 2, 6, False), (8, 0, 8, True)]
+    assert rows_of(near_duplicate_vectors(embeddings(spark, common + rare))) == expected
+
+
 def test_distant_blocks_and_intervals_are_skipped(spark):
     angles = np.linspace(0, 2 * np.pi, 8192, endpoint=False)
     circle = np.column_stack([np.cos(angles), np.sin(angles)])

@@ -44,12 +44,18 @@ def test_recall_over_many_tiles_with_clusters_and_unequal_lengths(spark, monkeyp
 
 def test_ties_go_to_the_smaller_id_and_odd_rows_take_no_part(spark):
     copies = [(number, [0.1, 0.2, 0.3]) for number in range(1, 300)]
-    odd = [*unusable_vectors(3), (None, [9.0, 9.0, 9.0]), copies[0], (500, [-1e30, 0.0, 0.0])]
+    odd = [*unusable_vectors(3), (-1, [1.0, 1.0]), (None, [9.0, 9.0, 9.0]), copies[0], (500, [-1e30, 0.0, 0.0])]
     rows = embeddings(spark, copies + odd, "float")
     found = OneBitIndex.build(rows).search(rows.where("vec_id <= 2 OR vec_id IS NULL"), 3)
     assert rows_of(found.drop("score")) == [(1, 1, 2), (1, 2, 3), (1, 3, 4), (2, 1, 1), (2, 2, 3), (2, 3, 4)]
 
 
+def test_queries_of_every_length_find_the_vectors_of_that_length(spark):
+    rows = embeddings(spark, [(1, [1.0, 2.0]), (2, [3.0, 1.0]), *[(n, [1.0, 0.0, float(n)]) for n in (3, 4, 5)]])
+    found = OneBitIndex.build(rows).search(rows.union(embeddings(spark, [(6, [1.0])])), 1)
+    assert rows_of(found) == [(1, 1, 2, 5.0), (2, 1, 1, 5.0), (3, 1, 5, 16.0), (4, 1, 5, 21.0), (5, 1, 4, 21.0)]
+
+
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_few_candidates_are_all_returned(spark, size):
     rows = embeddings(spark, [(number, [1.0, -number]) for number in range(size)])

@@ -11,7 +11,7 @@ Equal vectors are joined once, and a task reports counts and a spanning forest o
 
 import math
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wirekind.llm.components import merge_labels, with_components
-from wirekind.llm.vectors import checked_vectors, directions, matrix, rescaled, sample_matrix, to_lists
+from wirekind.llm.vectors import by_dimension, checked_vectors, directions, matrix, rescaled, sample_matrix, to_lists
 from wirekind.operators.joins import salted_join
 from wirekind.operators.ordering import with_sorted_total
 from wirekind.scratch import stage, stage_result
@@ -46,14 +46,12 @@ def near_duplicate_vectors(
     A row whose vector is not usable (see ``checked_vectors``) links with nothing. Repeated rows are separate
     vectors that link with each other. A row without an id links like any other, and is kept only if no row of its
     component has one. The principal axes come from a sample of at most ``vectors.SAMPLE_VALUES`` components and
-    have no effect on the result.
+    have no effect on the result. Each vector is compared with all others of its length.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must lie between -1 and 1.")
 
-    def components() -> DataFrame:
-        rows, dimension = checked_vectors(embeddings)
-        usable = rows.where("vector IS NOT NULL")
+    def linked(dimension: int, usable: DataFrame) -> DataFrame:
         distinct = stage(usable.groupBy("vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id")))
         epsilon = math.sqrt(2 - 2 * min_cosine) + _SLACK
         sequence = grid_order(distinct, dimension, epsilon)
@@ -65,8 +63,12 @@ def near_duplicate_vectors(
         by_vector = sequence.join(nodes, "node").selectExpr(
             "vector", "copies - 1 + coalesce(links, 0) AS n_links", "component_id"
         )
+        return salted_join(usable, by_vector, ["vector"]).drop("vector")
+
+    def components() -> DataFrame:
+        rows = checked_vectors(embeddings)
         alone = rows.where("vector IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
-        return alone.unionByName(salted_join(usable, by_vector, ["vector"]).drop("vector"))
+        return reduce(DataFrame.unionByName, (linked(*part) for part in by_dimension(rows).items()), alone)
 
     return stage_result(components).withColumn("kept", F.expr("vec_id <=> component_id"))
 

@@ -11,6 +11,7 @@ Blocks of queries meet blocks of the index in tiles of bounded size, and only ea
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wirekind.llm import arrays
-from wirekind.llm.vectors import checked_vectors, directions, matrix, sample_matrix
+from wirekind.llm.vectors import by_dimension, checked_vectors, directions, matrix, sample_matrix
 from wirekind.scratch import stage
+from wirekind.sources.tables import small_table
 
 # Vectors with fewer dimensions are rotated into a space of this many, since the error shrinks with the bits.
 MIN_CODE_BITS = 256
@@ -32,6 +34,7 @@ CONFIDENCE = 2.3
 TILE_BITS = 1 << 21
 
 _CODED = "code binary, scale double, error double"
+_FOUND = "query_id long, vec_id long, score double"
 _QUERIES_AT_ONCE = 128
 _PRODUCTS_AT_ONCE = 1 << 20
 
@@ -66,10 +69,9 @@ class Quantizer(NamedTuple):
 
 @dataclass(frozen=True)
 class OneBitIndex:
-    """``rows`` holds ``vec_id``, ``vector``, ``code``, ``scale`` and ``error`` for every indexed vector."""
+    """Per dimension, a quantizer and rows of ``vec_id``, ``vector``, ``code``, ``scale`` and ``error``."""
 
-    quantizer: Quantizer
-    rows: DataFrame
+    parts: dict[int, tuple[Quantizer, DataFrame]]
 
     @classmethod
     def build(cls, embeddings: DataFrame, seed: int = 0) -> "OneBitIndex":
@@ -77,42 +79,25 @@ class OneBitIndex:
 
         Only the centre comes from a sample, of at most ``vectors.SAMPLE_VALUES`` components.
         """
-        vectors, dimension = checked_vectors(embeddings)
-        vectors = vectors.dropna()
-        quantizer = Quantizer.fit(sample_matrix(vectors, dimension), seed)
-
-        def add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                codes, scales, errors = quantizer.encode(matrix(batch["vector"], dimension))
-                cells = arrays.to_cells(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1])
-                names = [*batch.schema.names, "code", "scale", "error"]
-                yield pa.record_batch([*batch.columns, cells, scales, errors], names)
-
-        return cls(quantizer, stage(vectors.distinct().mapInArrow(add_codes, f"{vectors.schema.toDDL()}, {_CODED}")))
+        parts = by_dimension(checked_vectors(embeddings).dropna())
+        return cls({dimension: _encode(vectors, dimension, seed) for dimension, vectors in parts.items()})
 
     def search(self, queries: DataFrame, k: int, confidence: float = CONFIDENCE) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` for the ``k`` nearest of each query (vec_id, embedding).
 
         ``score`` is the exact inner product in double precision, and ties go to the smaller id. A query never finds
-        its own id, and one that is not usable or not of the index's dimension finds nothing. Different vectors
+        its own id or a vector of another length, and one that is not usable finds nothing. Different vectors
         under one id are separate candidates; as queries they share one list of results.
         """
         if k < 1:
             raise ValueError("k must be positive.")
-        quantizer = self.quantizer
-        dimension, bits = quantizer.rotation.shape
-        asked = stage(checked_vectors(queries, dimension)[0].dropna().distinct())
-        index_blocks, query_blocks = (math.ceil(rows.count() * bits / TILE_BITS) or 1 for rows in (self.rows, asked))
-
-        def search_tile(query_rows: pa.Table, index_rows: pa.Table) -> pa.Table:
-            return _search_tile(query_rows, index_rows, quantizer, k, confidence)
-
-        tile = ["index_block", "query_block"]
-        left = asked.select("*", _every(index_blocks).alias(tile[0]), _one_of(query_blocks).alias(tile[1]))
-        right = self.rows.select("*", _one_of(index_blocks).alias(tile[0]), _every(query_blocks).alias(tile[1]))
-        tasks = min(2 * index_blocks * query_blocks, 16 * asked.sparkSession.sparkContext.defaultParallelism)
-        left, right = (side.repartition(tasks, *tile).groupBy(*tile) for side in (left, right))
-        found = left.cogroup(right).applyInArrow(search_tile, "query_id long, vec_id long, score double")
+        asked = stage(checked_vectors(queries).dropna().distinct())
+        searches = (
+            _search_tiles(own, *self.parts[dimension], k, confidence)
+            for dimension, own in by_dimension(asked).items()
+            if dimension in self.parts
+        )
+        found = reduce(DataFrame.union, searches, small_table(queries.sparkSession, [], _FOUND))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -122,6 +107,35 @@ def unpack_signs(codes: np.ndarray) -> np.ndarray:
     return np.unpackbits(codes, axis=1).astype(np.float32) * 2 - 1
 
 
+def _encode(vectors: DataFrame, dimension: int, seed: int) -> tuple[Quantizer, DataFrame]:
+    quantizer = Quantizer.fit(sample_matrix(vectors, dimension), seed)
+
+    def add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes, scales, errors = quantizer.encode(matrix(batch["vector"], dimension))
+            cells = arrays.to_cells(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1])
+            names = [*batch.schema.names, "code", "scale", "error"]
+            yield pa.record_batch([*batch.columns, cells, scales, errors], names)
+
+    return quantizer, stage(vectors.distinct().mapInArrow(add_codes, f"{vectors.schema.toDDL()}, {_CODED}"))
+
+
+def _search_tiles(asked: DataFrame, quantizer: Quantizer, coded: DataFrame, k: int, confidence: float) -> DataFrame:
+    """The best ``k`` of each tile for each query, among vectors of one dimension."""
+    bits = quantizer.rotation.shape[1]
+    index_blocks, query_blocks = (math.ceil(rows.count() * bits / TILE_BITS) or 1 for rows in (coded, asked))
+
+    def search_tile(query_rows: pa.Table, index_rows: pa.Table) -> pa.Table:
+        return _search_tile(query_rows, index_rows, quantizer, k, confidence)
+
+    tile = ["index_block", "query_block"]
+    left = asked.select("*", _every(index_blocks).alias(tile[0]), _one_of(query_blocks).alias(tile[1]))
+    right = coded.select("*", _one_of(index_blocks).alias(tile[0]), _every(query_blocks).alias(tile[1]))
+    tasks = min(2 * index_blocks * query_blocks, 16 * asked.sparkSession.sparkContext.defaultParallelism)
+    left, right = (side.repartition(tasks, *tile).groupBy(*tile) for side in (left, right))
+    return left.cogroup(right).applyInArrow(search_tile, _FOUND)
+
+
 def _one_of(blocks: int) -> Column:
     return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).cast("int")
 

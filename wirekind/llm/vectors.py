@@ -10,23 +10,23 @@ from pyspark.sql import functions as F
 SAMPLE_VALUES = 1 << 20
 
 
-def checked_vectors(embeddings: DataFrame, dimension: int | None = None) -> tuple[DataFrame, int]:
-    """``vec_id`` and ``vector`` for each row, and the dimension of the table.
+def checked_vectors(embeddings: DataFrame) -> DataFrame:
+    """``vec_id`` and ``vector`` for each row.
 
-    ``vector`` is null where the embedding is null or zero, has a null or non-finite component, or has another
-    ``dimension``. By default that is the most frequent length, the greater one on ties.
+    ``vector`` is null where the embedding is null, empty or zero, or has a null or non-finite component.
     """
     is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
     vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     # NaN sorts above infinity, and a search that finds nothing gives null if the array holds a null.
     largest = F.greatest(F.array_max(vector), -F.array_min(vector))
     usable = (largest > 0) & (largest < float("inf")) & F.array_contains(vector, float("inf")).isNotNull()
-    if dimension is None:
-        lengths = embeddings.where(usable).groupBy(F.size(vector).alias("length")).count()
-        commonest = lengths.orderBy(F.desc("count"), F.desc("length")).first()
-        dimension = commonest.length if commonest else 1
-    checked = F.when(usable & (F.size(vector) == dimension), vector)
-    return embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), checked.alias("vector")), dimension
+    return embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.when(usable, vector).alias("vector"))
+
+
+def by_dimension(vectors: DataFrame) -> dict[int, DataFrame]:
+    """The rows of each length of ``vector``. Vectors of different lengths have no inner product."""
+    lengths = vectors.where("vector IS NOT NULL").select(F.size("vector")).distinct().collect()
+    return {length: vectors.where(F.size("vector") == length) for (length,) in sorted(lengths)}
 
 
 def sample_matrix(vectors: DataFrame, dimension: int) -> np.ndarray:
