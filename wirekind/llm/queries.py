@@ -3,19 +3,25 @@
 Bulky results, such as token ids, are reported as digests, so that two runs can be compared cheaply.
 """
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirekind.llm import bpe, pii, simhash, toxicity
+from wirekind.llm import bpe, pii, simhash, streaming_bpe, toxicity
 from wirekind.llm.documents import tokenizer_file
 from wirekind.llm.embedding_dedup import near_duplicate_vectors
 from wirekind.llm.language_model import score_corpus
 from wirekind.llm.line_templates import drop_recurring_lines
 from wirekind.llm.main_text import extract_main_text
+from wirekind.llm.merge_list import MergeList
 from wirekind.llm.neighbours import OneBitIndex
 from wirekind.llm.packing import pack
+from wirekind.llm.vector_codes import compress_vectors
+from wirekind.operators.joins import join_lookup
 
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
@@ -113,6 +119,33 @@ def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def streamed_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens by the streaming encoder, and digests of its ids and of their decoded text."""
+    merges = MergeList.read(tokenizer_file(BYTE_TOKENIZER))
+    encoded = streaming_bpe.encode(read_corpus_table(spark, folder, "documents"), merges).selectExpr(
+        "*",
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(concat_ws(',', CAST(token_ids AS array<string>)), 256) AS ids_sha256",
+    )
+    decoded = streaming_bpe.decode(encoded, merges)
+    return decoded.selectExpr("doc_id", "n_tokens", "ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's four-byte code and its error, the error of its whole label, and a digest of the codebooks."""
+    compressed = compress_vectors(read_corpus_table(spark, folder, "embeddings"), "label")
+    digest = F.lit(None).cast("string")
+    for dimension, quantizer in compressed.quantizers.items():
+        components = ",".join(map(str, quantizer.codebooks.ravel().tolist())).encode()
+        digest = F.when(F.col("dimension") == dimension, hashlib.sha256(components).hexdigest()).otherwise(digest)
+    # Within a struct, null labels equal each other.
+    codes = compressed.codes.withColumn("label", F.struct("label"))
+    label_errors = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return join_lookup(codes, label_errors, ["label"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", digest.alias("codebooks_sha256")
+    )
+
+
 def judge_toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Judge ``docs`` by a chain that is trained on the folder's labels: first junk, then toxic, which rejects."""
     labels = read_corpus_table(spark, folder, "labels").selectExpr("doc_id", "1 - quality AS junk", "toxic")
