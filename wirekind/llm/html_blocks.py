@@ -33,6 +33,16 @@ _ASIDE_WORDS = frozenset(
     signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
+# These may stand beside such a word. With any other, as in ``related-work`` or ``comments-open``, a name says nothing.
+_LAYOUT_WORDS = frozenset(
+    """area article articles bar block bottom box button buttons container entry form global inline inner item items
+    left link links list main page panel post posts primary reader right section site slot stories thread top unit user
+    wrap wrapper""".split()
+)
+
+# Within an article and on headings, ids are anchors named after the text, such as ``cookies``. Only these are not.
+_COMMENT_ANCHORS = frozenset("comments disqus_thread respond responses".split())
+
 # An element that opens with such a heading says the same, in English, German, French or Spanish.
 _ASIDE_HEADING = re.compile(
     r"[\W\d]*(?:(?:reader )?comments?|replies|leave a (?:comment|reply)|related(?: articles| posts| stories)?"
@@ -53,6 +63,7 @@ class Element:
 
     ``slot`` is a hash of its path from the root, equal for the same place in the pages of one layout. ``marks``
     are the names by which the markup sets it aside, and ``is_aside`` says that it or an ancestor has any.
+    ``in_article`` says that it is an ``article`` element or lies in one.
     """
 
     tag: str
@@ -63,6 +74,7 @@ class Element:
     stop: int = 0
     marks: frozenset[str] = frozenset()
     is_aside: bool = False
+    in_article: bool = False
     unnamed_children: int = 0
 
 
@@ -72,6 +84,7 @@ class Block(NamedTuple):
     text: str
     element: Element
     link_share: float
+    words: int
 
 
 class Page(NamedTuple):
@@ -97,26 +110,31 @@ def to_outline(page: Page) -> tuple:
     """A page as plain values, without the text of any block but the headings."""
     numbers = {element: number for number, element in enumerate(page.elements)}
     elements = [
-        (own.tag, own.name, numbers.get(own.parent), (own.slot, own.first, own.stop, own.marks, own.is_aside))
+        (numbers.get(own.parent), own.tag, own.name, own.slot, own.first, own.stop, own.marks, own.is_aside)
         for own in page.elements
     ]
-    blocks = [(text if own.tag in HEADINGS else "", numbers[own], links) for text, own, links in page.blocks]
+    blocks = [(text if own.tag in HEADINGS else "", numbers[own], *sizes) for text, own, *sizes in page.blocks]
     return blocks, elements, page.title
 
 
-def from_outline(outline: tuple, texts: list[str] | None = None) -> Page:
-    """The inverse of ``to_outline``, complete if the ``texts`` of the blocks are given."""
+def from_outline(outline: tuple) -> Page:
     blocks, plain_elements, title = outline
     elements = []
-    for tag, name, parent, rest in plain_elements:
-        elements.append(Element(tag, name, None if parent is None else elements[parent], *rest))
-    texts = texts or [text for text, _, _ in blocks]
-    return Page([Block(text, elements[own], links) for text, (_, own, links) in zip(texts, blocks)], elements, title)
+    for parent_number, tag, name, *rest in plain_elements:
+        parent = None if parent_number is None else elements[parent_number]
+        elements.append(Element(tag, name, parent, *rest, tag == "article" or bool(parent and parent.in_article)))
+    return Page([Block(text, elements[own], links, words) for text, own, links, words in blocks], elements, title)
+
+
+def _aside_words(names: str) -> frozenset[str]:
+    """The words by which some of these classes or ids, each taken as a whole, set an element aside."""
+    words = [set(map(str.lower, _NAME_WORD.findall(name))) - _LAYOUT_WORDS for name in names.split()]
+    return frozenset().union(*filter(_ASIDE_WORDS.issuperset, words))
 
 
 def _settle_marks(page: Page) -> None:
     """Pass marks down the tree, except those of a wrapper around the article, such as a form around the whole page."""
-    for number, (text, element, _) in enumerate(page.blocks):
+    for number, (text, element, *_) in enumerate(page.blocks):
         if element.tag in HEADINGS - {"h1"} and element.parent.first == number and _ASIDE_HEADING.fullmatch(text):
             element.parent.marks |= {"comments"}
     characters = [0, *accumulate(len(block.text) for block in page.blocks)]
@@ -161,6 +179,9 @@ class _BlockReader(HTMLParser):
         elif tag == "a":
             self._in_link = "href" in attributes
         unread = tag in _UNREAD or "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
+        # Highlighted source code has classes such as ``comment``.
+        if "class" in attributes and tag not in _BLOCKS and not (self._open_tags["pre"] or self._open_tags["code"]):
+            unread |= bool(_aside_words(attributes["class"]) - {"header"})
         self._unread += unread
         self._open.append((tag, self._begin(tag, attributes) if tag in _BLOCKS and not self._unread else None, unread))
         self._open_tags[tag] += 1
@@ -196,10 +217,13 @@ class _BlockReader(HTMLParser):
         self._end_block()
         parent, name, marks = self._current, "", _ASIDE_TAGS & {tag}
         if attributes:
-            names = _DESCRIPTIVE_CLASS.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
+            anchor = attributes.get("id", "")
+            if (parent.in_article or tag in HEADINGS) and anchor not in _COMMENT_ANCHORS:
+                anchor = ""
+            names = _DESCRIPTIVE_CLASS.sub("", f"{attributes.get('class', '')} {anchor}")
             name = "".join(_NAME_WORD.findall("".join(names.split()[:1])))
             role = attributes.get("role", "").lower()
-            marks |= _ASIDE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names))) | _ASIDE_ROLES & {role}
+            marks |= _aside_words(names) | _ASIDE_ROLES & {role}
             if tag in HEADINGS or tag in ("tr", "th"):
                 marks -= {"header"}
             if role in ("main", "article") and tag in ("div", "section"):
@@ -210,6 +234,7 @@ class _BlockReader(HTMLParser):
             step += str(parent.unnamed_children)
         slot = zlib.crc32(step.encode(), parent.slot)
         self._current = Element(tag, name, parent, slot, len(self.blocks), marks=marks)
+        self._current.in_article = parent.in_article or tag == "article"
         self.elements.append(self._current)
         return self._current
 
@@ -226,5 +251,5 @@ class _BlockReader(HTMLParser):
     def _end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                self.blocks.append(Block(text, self._current, min(1.0, self._linked / len(text))))
+                self.blocks.append(Block(text, self._current, min(1.0, self._linked / len(text)), text.count(" ") + 1))
             self._parts, self._linked = [], 0

@@ -1,467 +1,67 @@
 """The main text of web pages, told from their boilerplate by what the pages of a host have in common.
 
-The token streams of a host's pages, words and tags, are concatenated, and a suffix array finds the substrings
-that distinct pages share. The runs that stay uncovered locate each page's article, and covered blocks go.
-
-Articles get copied and quoted too, and that must not cost them their text. So a block within an article goes only
-if the repeats are the host's own doing: it stands on most pages, or in a slot of the layout that is covered on
-most pages, as one for adverts is. What the markup itself sets aside (``nav``, ``class="comments"``) always
-goes, since comments never repeat and a host may have a single page.
-
-A host that is too large for one task is read in shares. They only report what they hold: Spark counts repeats and
-slots over the whole host, so a page's text does not depend on whether or how its host was split.
+The markup is parsed once (``page_shares``). Suffix arrays over the concatenated token streams find the long substrings
+that distinct pages of a host share (``host_repeats``). Covered boilerplate goes, and unique runs stay (``articles``).
+Spark adds up repeats and slots over each whole host, so a page's text does not depend on how its host was shared out.
 """
 
-import hashlib
-import pickle
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from string import ascii_lowercase, ascii_uppercase
-from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from wirekind.llm import arrays
-from wirekind.llm.documents import text_of
-from wirekind.llm.html_blocks import HEADINGS, PARAGRAPHS, Block, Element, Page, from_outline, parse_page, to_outline
-from wirekind.llm.shared_windows import Windows, count_streams, single_rows
+from wirekind.llm.articles import MOST, Evidence, SlotTally, article_texts, gather_evidence, tally_slots
+from wirekind.llm.host_repeats import find_repeats, token_levels
+from wirekind.llm.html_blocks import from_outline
+from wirekind.llm.page_shares import SHARE_PAGES, PageShares, Share, unpack
 from wirekind.llm.staging import releasing_shuffles, stage_bulk
-from wirekind.llm.suffix_array import sharing_streams
-from wirekind.operators.execution import estimated_bytes, spread_if_small
-from wirekind.operators.joins import join_lookup, salted_join
-from wirekind.scratch import stage, stage_result
-
-# The shortest substring that counts as repeated, in tokens: a block of one word with two tags on either side.
-MIN_REPEAT = 5
-
-# A task holds about this much at a time, and a larger host is read in shares. Neither bound affects the result.
-SHARE_PAGES = 256
-SHARE_BYTES = 16 << 20
-
-# "Most" of a block's words, of a host's pages or of a block's characters.
-MOST = 0.75
-
-# The fewest pages that can show a block to be site-wide, or a slot to be one for boilerplate.
-MIN_PAGES = 3
+from wirekind.scratch import stage_result
 
-# What a word counts towards finding the article: unique, repeated elsewhere, or on most pages of the host.
-_UNIQUE, _COVERED, _SITE_WIDE = 1.0, 0.25, 0.01
-
-# Weights are multiples of one part in this many. Summed as integers, they give the same total in any order.
-_WEIGHT_PARTS = 200
-
-_HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
+# The shortest substring that counts as a repeat, in words and ends of blocks, and the least part of a host's pages
+# that must hold it. A whole block counts at any length, and from two pages on.
+MIN_REPEAT = 8
+MIN_SUPPORT = 0.125
 
 _TEXTS = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
-_TALLIES = pa.schema(dict.fromkeys(("share", "host", "slot", "total", "count"), pa.int64()))
-_SHARES = pa.schema(
-    {
-        "names": pa.list_(pa.struct({"page_id": pa.int64(), "url": pa.string()})),
-        "keys": pa.list_(pa.struct({"host": pa.int64(), "text_key": pa.binary(), "layout_key": pa.binary()})),
-        "tokens": pa.int64(),
-        "outlines": pa.binary(),
-        "contents": pa.binary(),
-    }
-)
-
-# The texts of a page's blocks, and their slots.
-type _Content = tuple[list[str], list[int]]
-
-# By slot, a total and the number of cases that it was summed over. Tallies of parts of a host add up.
-type _Tally = dict[int, tuple[int, int]]
-
-
-class _Evidence(NamedTuple):
-    """A page, and for each of its blocks the number of words and what one of them counts."""
-
-    page: Page
-    words: list[int]
-    worth: list[float]
-
-
-class _Part(NamedTuple):
-    """The pages of one host in a share, their places there, and the tallies of the whole host."""
-
-    places: list[int]
-    pages: list[_Evidence]
-    weights: _Tally
-    coverage: _Tally
-
-
-class _Streams(NamedTuple):
-    """A token stream per page, cut by ``offsets``. The words of a block stand between two tokens for its slot."""
-
-    words: arrays.Words
-    slots: np.ndarray
-    counts: np.ndarray
-    owners: np.ndarray
-    word_places: np.ndarray
-    first_blocks: np.ndarray
-    offsets: np.ndarray
-
-    @classmethod
-    def of(cls, contents: list[_Content]) -> "_Streams":
-        words = arrays.split_words(pa.array([text for texts, _ in contents for text in texts], pa.large_string()))
-        slots = np.array([slot for _, slots in contents for slot in slots], np.int64)
-        counts, owners = np.diff(words.offsets), arrays.segment_numbers(words.offsets)
-        first_blocks = arrays.offsets_of([len(texts) for texts, _ in contents])
-        offsets = arrays.offsets_of(counts + 2)[first_blocks]
-        return cls(words, slots, counts, owners, np.arange(len(owners)) + 2 * owners + 1, first_blocks, offsets)
-
-    def tokens(self) -> np.ndarray:
-        """Small numbers, which hold for these pages only."""
-        slots = np.unique(self.slots, return_inverse=True)[1]
-        return self._interleave(len(self.words.vocabulary) + slots, self.words.codes)
-
-    def hashed_tokens(self) -> np.ndarray:
-        """Hashes, which are the same in every share."""
-        return self._interleave(arrays.mix(self.slots), arrays.hash_strings(self.words.vocabulary)[self.words.codes])
-
-    def worth(self, sharing: np.ndarray, host_pages: np.ndarray) -> np.ndarray:
-        """What a word of each block counts, from the pages that share each token and those of each page's host."""
+_TALLIES = pa.schema(dict.fromkeys(("slot", *SlotTally._fields), pa.int64()))
 
-        def mostly(is_shared: np.ndarray) -> np.ndarray:
-            return np.bincount(self.owners, is_shared, len(self.counts)) >= MOST * self.counts
 
-        most_pages = np.repeat(np.maximum(MIN_PAGES + 1, MOST * host_pages), np.diff(self.first_blocks))[self.owners]
-        sharing = sharing[self.word_places]
-        return np.select([mostly(sharing >= most_pages), mostly(sharing >= 2)], [_SITE_WIDE, _COVERED], _UNIQUE)
-
-    def _interleave(self, slots: np.ndarray, words: np.ndarray) -> np.ndarray:
-        tokens = np.repeat(slots, self.counts + 2)
-        tokens[self.word_places] = words
-        return tokens
-
-
-def extract_main_text(pages: DataFrame, min_repeat: int = MIN_REPEAT, share_pages: int = SHARE_PAGES) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, min_repeat: int = MIN_REPEAT, min_support: float = MIN_SUPPORT, share_pages: int = SHARE_PAGES
+) -> DataFrame:
     """``page_id``, ``url`` and ``text`` for each row of ``pages`` (page_id, url, html), repeated rows included.
 
-    The text is the article's blocks in page order, joined by single spaces, with character references decoded. It
-    is empty if the HTML is null or has no article. Pages without a URL count as one host, and pages with the same
-    text as one page.
+    The text is the article's blocks in page order, joined by single spaces, with character references decoded. It is
+    empty if the HTML is null or has no article, and is never cut for its length. Of containers that tie for being the
+    article, the first wins. Pages without a URL count as one host, and pages with the same text as one page. Other
+    columns are ignored, and an empty table gives an empty one.
     """
-
-    def extract(rows: pa.Table) -> pa.Table:
-        texts = main_texts((html.as_py() for html in rows["html"]), min_repeat)
-        return rows.select(["page_id", "url"]).append_column("text", pa.array(texts, rows["html"].type))
-
-    url = F.col("url").cast("string")
-    host = _lower_case(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST, 1))
-    page_id = F.col("page_id").cast("long").alias("page_id")
-    rows = pages.select(page_id, url.alias("url"), text_of("html").alias("html"), host.alias("host"))
-    # A byte costs far more here than in the joins that the session's number of partitions is meant for.
-    tasks = max(2 * pages.sparkSession.sparkContext.defaultParallelism, estimated_bytes(pages) // (SHARE_BYTES // 4))
-    tasks = min(tasks, 8 * int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    is_large = (F.count("*") > share_pages) | (F.sum(F.octet_length("html")) > SHARE_BYTES)
-    large_hosts = stage(rows.groupBy("host").agg(is_large.alias("is_large")).where("is_large").select("host"))
-    small = join_lookup(rows, large_hosts, ["host"], "left_anti").repartition(tasks, "host")
-    texts = small.groupBy("host").applyInArrow(extract, from_arrow_schema(_TEXTS))
-    if large_hosts.isEmpty():
-        return texts
-    large = spread_if_small(join_lookup(rows, large_hosts, ["host"], "left_semi"), pages, "page_id", "url")
-    return texts.union(_extract_in_shares(large.withColumn("host", F.xxhash64("host")), min_repeat, share_pages))
-
-
-def main_texts(htmls: Iterable[str], min_repeat: int = MIN_REPEAT) -> list[str]:
-    """The main text of each of the pages of one host."""
-    host = _find_repeats([parse_page(html) for html in htmls], min_repeat)
-    boilerplate = _boilerplate_slots(_tally_coverage(host, _tally_weights(host, set())))
-    return _article_texts(host, boilerplate, _tally_weights(host, boilerplate))
-
-
-def _lower_case(text: Column) -> Column:
-    """ASCII does without Spark's Unicode case tables, which take each JVM many seconds to build."""
-    plain = F.translate(text, ascii_uppercase, ascii_lowercase)
-    return F.when(F.octet_length(text) == F.length(text), plain).otherwise(F.lower(text))
-
-
-def _extract_in_shares(rows: DataFrame, min_repeat: int, share_pages: int) -> DataFrame:
-    """The steps of ``main_texts``, with each tally summed over all shares before the next step reads it."""
-
-    def apply(step: Callable[[dict], Iterable[dict]], shares: DataFrame, schema: pa.Schema) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (pa.RecordBatch.from_pylist(list(step(share)), schema) for share in single_rows(batches))
-
-        return shares.mapInArrow(run, from_arrow_schema(schema))
-
-    def with_tally(shares: DataFrame, name: str, tally: Callable[[_Part], _Tally]) -> DataFrame:
-        """Give each share the totals of the whole host for every slot that it has."""
-
-        def report(share: dict) -> Iterator[dict]:
-            for host, part in _host_parts(share).items():
-                slots = {element.slot for evidence in part.pages for element in evidence.page.elements}
-                for slot, (total, count) in (dict.fromkeys(slots, (0, 0)) | tally(part)).items():
-                    yield {"share": share["share"], "host": host, "slot": slot, "total": total, "count": count}
-
-        own = stage(apply(report, shares, _TALLIES))
-        sums = own.groupBy("host", "slot").agg(F.sum("total").alias("total"), F.sum("count").alias("count"))
-        answers = own.select("share", "host", "slot").join(sums, ["host", "slot"]).groupBy("share")
-        answers = answers.agg(F.collect_list(F.struct(*sums.columns)).alias(name))
-        return shares.drop(name).join(answers, "share")
-
-    def plain_weights(part: _Part) -> _Tally:
-        return _tally_weights(part.pages, set())
-
-    def coverage(part: _Part) -> _Tally:
-        return _tally_coverage(part.pages, part.weights)
-
-    def weights(part: _Part) -> _Tally:
-        return _tally_weights(part.pages, _boilerplate_slots(part.coverage))
-
-    def texts(share: dict) -> Iterator[dict]:
-        for part in _host_parts(share).values():
-            found = _article_texts(part.pages, _boilerplate_slots(part.coverage), part.weights)
-            yield from (share["names"][place] | {"text": text} for place, text in zip(part.places, found, strict=True))
-
-    parsed = rows.mapInArrow(partial(_parse_shares, share_pages), from_arrow_schema(_SHARES))
-    parsed = stage_bulk(parsed.withColumn("share", F.monotonically_increasing_id()))
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(parsed) // SHARE_BYTES)
-    with releasing_shuffles(rows.sparkSession):
-        worths = stage_result(lambda: _worths_in_shares(parsed, min_repeat, tasks))
-    shares = parsed.selectExpr("share", "keys.host AS hosts", "outlines").repartition(tasks, "share")
-    shares = shares.join(worths.hint("merge"), "share")
-    for name, tally in (("weights", plain_weights), ("coverage", coverage), ("weights", weights)):
-        with releasing_shuffles(rows.sparkSession):
-            shares = with_tally(shares, name, tally)
-    return apply(texts, shares.join(parsed.select("share", "names", "contents"), "share"), _TEXTS)
-
-
-def _parse_shares(share_pages: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each run of pages, whatever their hosts. The markup is parsed here and never again."""
-    for chunk in arrays.chunks(batches, "html", SHARE_BYTES):
-        for start in range(0, len(chunk), share_pages):
-            rows = chunk.slice(start, share_pages)
-            pages = [parse_page(html.as_py()) for html in rows["html"]]
-            contents = [_content(page) for page in pages]
-            share = {
-                "names": rows.select(["page_id", "url"]).to_pylist(),
-                "keys": [(host, *map(_key, content)) for host, content in zip(rows["host"].to_pylist(), contents)],
-                "tokens": sum(text.count(" ") + 3 for texts, _ in contents for text in texts),
-                "outlines": _pack([to_outline(page) for page in pages]),
-                "contents": _pack(contents),
-            }
-            yield pa.RecordBatch.from_pylist([share], _SHARES)
-
-
-def _worths_in_shares(parsed: DataFrame, min_repeat: int, tasks: int) -> DataFrame:
-    """Per share, the ``worths`` of its pages: what ``_find_repeats`` would find on their whole hosts."""
-
-    def read(share: dict) -> tuple[_Streams, Windows]:
-        contents, counted = _unpack(share["contents"]), share["counted"]
-        streams = _Streams.of([contents[page["place"]] for page in counted])
-        hosts = np.array([page["host"] for page in counted], np.int64)
-        return streams, Windows.of(streams.hashed_tokens(), streams.offsets, hosts, min_repeat)
-
-    def judge(rows: pa.Table, totals: pa.Table) -> pa.Table:
-        (share,) = rows.to_pylist()
-        streams, windows = read(share)
-        counted = pa.Table.from_pylist(share["counted"])
-        worth = streams.worth(windows.sharing(totals), counted["host_pages"].to_numpy())
-        words, worth = (arrays.to_cells(values, streams.first_blocks) for values in (streams.counts, worth))
-        return counted.select(text).append_column("words", words).append_column("worth", worth)
-
-    def by_share(pages: DataFrame, name: str, *fields: str) -> DataFrame:
-        return pages.groupBy("share").agg(F.sort_array(F.collect_list(F.struct("place", *fields))).alias(name))
-
-    text = ["host", "text_key"]
-    pages = parsed.select("share", F.posexplode("keys").alias("place", "key")).select("share", "place", "key.*")
-    distinct = pages.groupBy(*text).agg(F.min(F.struct("layout_key", "share", "place")).alias("first"))
-    distinct = stage(distinct.select(*text, "first.share", "first.place"))
-    counted = join_lookup(distinct, distinct.groupBy("host").agg(F.count("*").alias("host_pages")), ["host"])
-    shares = parsed.select("share", "contents").join(stage(by_share(counted, "counted", *text, "host_pages")), "share")
-    totals = count_streams(shares, lambda share: read(share)[1], parsed.agg(F.sum("tokens")).first()[0])
-    shares, totals = (side.repartition(tasks, "share").groupBy("share") for side in (shares, totals))
-    judged = stage(shares.cogroup(totals).applyInArrow(judge, "host long, text_key binary, words binary, worth binary"))
-    return by_share(salted_join(pages, judged, text), "worths", "words", "worth")
-
-
-def _host_parts(share: dict) -> dict[int, _Part]:
-    """The pages of a share by host, with the tallies that it has been given so far."""
-    parts = defaultdict(lambda: _Part([], [], {}, {}))
-    contents = _unpack(share["contents"]) if "contents" in share else None
-    pages = zip(share["hosts"], _unpack(share["outlines"]), share["worths"], strict=True)
-    for place, (host, outline, found) in enumerate(pages):
-        words, worth = np.frombuffer(found["words"], np.int64).tolist(), np.frombuffer(found["worth"]).tolist()
-        parts[host].places.append(place)
-        parts[host].pages.append(_Evidence(from_outline(outline, contents and contents[place][0]), words, worth))
-    for name in ("weights", "coverage"):
-        for row in share.get(name, ()):
-            getattr(parts[row["host"]], name)[row["slot"]] = row["total"], row["count"]
-    return parts
-
-
-def _content(page: Page) -> _Content:
-    return [block.text for block in page.blocks], [block.element.slot for block in page.blocks]
-
-
-def _key(values: list) -> bytes:
-    return hashlib.blake2b("\n".join(map(str, values)).encode(), digest_size=16).digest()
-
-
-def _pack(values: list) -> bytes:
-    plain = pickle.dumps(values)
-    return len(plain).to_bytes(8) + pa.compress(plain, "zstd", asbytes=True)
-
-
-def _unpack(cell: bytes) -> list:
-    return pickle.loads(pa.decompress(cell[8:], int.from_bytes(cell[:8]), "zstd"))
-
-
-def _find_repeats(pages: list[Page], min_repeat: int) -> list[_Evidence]:
-    contents = [_content(page) for page in pages]
-    # Of pages with the same text, the layout with the lowest key counts, whatever their order.
-    ordered = sorted(contents, key=lambda content: _key(content[1]), reverse=True)
-    distinct = {tuple(content[0]): content for content in ordered}
-    streams = _Streams.of(list(distinct.values()))
-    sharing = sharing_streams(streams.tokens(), streams.offsets, min_repeat)
-    counts, worth = streams.counts, streams.worth(sharing, np.full(len(distinct), len(distinct)))
-    spans = dict(zip(distinct, map(slice, streams.first_blocks, streams.first_blocks[1:])))
-    own_spans = (spans[tuple(texts)] for texts, _ in contents)
-    return [_Evidence(page, counts[span].tolist(), worth[span].tolist()) for page, span in zip(pages, own_spans)]
-
-
-def _tally_weights(host: list[_Evidence], boilerplate: set[int]) -> _Tally:
-    """The weight of the elements in each slot, and their number."""
-    totals, elements = Counter(), Counter()
-    for evidence in host:
-        for element, weight in _container_weights(evidence, boilerplate).items():
-            totals[element.slot] += round(weight * _WEIGHT_PARTS)
-            elements[element.slot] += 1
-    return {slot: (totals[slot], count) for slot, count in elements.items()}
-
-
-def _locate_article(evidence: _Evidence, boilerplate: set[int], weights: _Tally) -> range:
-    """The blocks of a page's article. What an element holds on the host's other pages counts as well."""
-
-    def score(element: Element) -> float:
-        total, count = weights[element.slot]
-        return own[element] + total / (count * _WEIGHT_PARTS)
-
-    own = _container_weights(evidence, boilerplate)
-    return _article_around(max(own, key=score), evidence) if own else range(0)
-
-
-def _container_weights(evidence: _Evidence, boilerplate: set[int]) -> dict[Element, float]:
-    """How much running text each element holds itself, plus half of its children's. Text under a title counts more."""
-    blocks, elements, _ = evidence.page
-    declared = [element for element in elements if element.tag in ("article", "main") and not element.is_aside]
-    weights, done = Counter(), 0
-    for region in declared or elements[:1]:
-        for number in range(max(done, region.first), region.stop):
-            element, worth = blocks[number].element, evidence.worth[number]
-            if element.is_aside or (worth != _UNIQUE and element.slot in boilerplate) or _is_menu(blocks[number]):
-                continue
-            container = element.parent if element.tag in PARAGRAPHS else element
-            weights[container] += evidence.words[number] * worth
-            if container.parent and container is not region:
-                weights[container.parent] += evidence.words[number] * worth / 2
-        done = max(done, region.stop)
-    titles = {number for number in range(len(blocks)) if _is_title(evidence, number)}
-    return {
-        element: weight * (4 if element.first in titles or element.first - 1 in titles else 1)
-        for element, weight in weights.items()
-    }
-
-
-def _article_around(container: Element, evidence: _Evidence) -> range:
-    """The enclosing ``article`` if there is one; else the container and its like siblings, from their title on."""
-    first, stop, outer = container.first, container.stop, container
-    while outer and outer.tag != "article":
-        outer = outer.parent
-    if outer:
-        first, stop = outer.first, outer.stop
-    elif container.tag in ("ul", "ol", "dl", "blockquote"):
-        first, stop = container.parent.first, container.parent.stop
-    elif container.name or container.tag == "section":
-        for other in evidence.page.elements:
-            if (other.parent, other.tag, other.name) == (container.parent, container.tag, container.name):
-                first, stop = min(first, other.first), max(stop, other.stop)
-    if not any(_is_headline(block, evidence.page) for block in evidence.page.blocks[first:stop]):
-        first = next((number for number in reversed(range(first)) if _is_title(evidence, number)), first)
-    return range(first, stop)
-
-
-def _tally_coverage(host: list[_Evidence], weights: _Tally) -> _Tally:
-    """The pages on which each slot is covered, and those that have it. Pages with a copied article have no say."""
-    pages, covered_pages = Counter(), Counter()
-    for evidence in host:
-        (page, words, worth), by_worth = evidence, Counter()
-        for number in _locate_article(evidence, set(), weights):
-            by_worth[worth[number]] += words[number]
-        if by_worth[_UNIQUE] > by_worth[_COVERED]:
-            slots = {block.element.slot for block in page.blocks if not _is_headline(block, page)}
-            unique = {block.element.slot for block, value in zip(page.blocks, worth, strict=True) if value == _UNIQUE}
-            pages.update(slots)
-            covered_pages.update(slots - unique)
-    return {slot: (covered_pages[slot], count) for slot, count in pages.items()}
-
-
-def _boilerplate_slots(coverage: _Tally) -> set[int]:
-    """The slots that are covered on most of the pages that have them."""
-    return {slot for slot, (covered, pages) in coverage.items() if covered >= max(MIN_PAGES, MOST * pages)}
-
-
-def _article_texts(host: list[_Evidence], boilerplate: set[int], weights: _Tally) -> list[str]:
-    return [_article_text(evidence, _locate_article(evidence, boilerplate, weights), boilerplate) for evidence in host]
-
-
-def _article_text(evidence: _Evidence, article: range, boilerplate: set[int]) -> str:
-    blocks, by_slot = [], Counter()
-    for number in sorted(set(article) - _in_listings(evidence.page, article, boilerplate)):
-        block, worth = evidence.page.blocks[number], evidence.worth[number]
-        if (not block.element.is_aside or _is_heading_in_header(block.element)) and not _is_menu(block):
-            blocks.append((block, worth))
-            by_slot[block.element.slot] += evidence.words[number] * worth
-    dropped_slots = boilerplate - {slot for slot, _ in by_slot.most_common(1)}
-    # If all of it is site-wide, most pages of the host are copies of this article.
-    has_own_text = any(worth != _SITE_WIDE for _, worth in blocks)
-    return " ".join(
-        block.text
-        for block, worth in blocks
-        if block.element.slot not in dropped_slots
-        and not (worth == _SITE_WIDE and has_own_text and block.element.tag != "h1")
-    )
-
-
-def _in_listings(page: Page, article: range, boilerplate: set[int]) -> set[int]:
-    """The blocks of boxes in an article that hold items under a standing heading, such as comments or teasers."""
-    with_own_text = {element.parent for element in page.elements if element.tag not in HEADINGS | {"div", "article"}}
-    numbers = set()
-    for number in article[2:]:
-        heading = page.blocks[number].element
-        box = heading.parent
-        if heading.tag in HEADINGS and heading.slot in boilerplate and box.first == number and box not in with_own_text:
-            numbers.update(range(box.first, box.stop))
-    return numbers
-
-
-def _is_headline(block: Block, page: Page) -> bool:
-    """Whether a block is a top heading, or a lesser one that makes up a good part of the page's title."""
-    tag, text = block.element.tag, block.text
-    return tag == "h1" or (tag in HEADINGS and text[:40] in page.title and 3 * len(text) >= len(page.title))
-
-
-def _is_title(evidence: _Evidence, number: int) -> bool:
-    """Whether a block is an article's title. In a header it may be the site's name, which repeats or is a link."""
-    if not _is_headline(evidence.page.blocks[number], evidence.page):
-        return False
-    (_, element, link_share), worth = evidence.page.blocks[number], evidence.worth[number]
-    if not element.is_aside:
-        return worth != _SITE_WIDE
-    is_nested = _is_heading_in_header(element) and element.parent.parent.parent is not None
-    as_rare_as_its_text = worth >= max([_COVERED, *evidence.worth[number + 1 : number + 2]])
-    return is_nested and as_rare_as_its_text and not link_share
-
-
-def _is_heading_in_header(element: Element) -> bool:
-    header = element.parent
-    return element.tag in HEADINGS and not element.marks and header.marks == {"header"} and not header.parent.is_aside
-
-
-def _is_menu(block: Block) -> bool:
-    return block.link_share >= MOST and block.element.tag not in HEADINGS | {"p"}
+    if min_repeat < 1 or not 0 <= min_support <= MOST:
+        raise ValueError(f"A repeat needs at least one token, and a support from 0 to {MOST}.")
+    shares = PageShares(pages, share_pages)
+    with releasing_shuffles(pages.sparkSession):
+        repeats = stage_result(partial(find_repeats, shares, min_repeat, min_support))
+    own = stage_bulk(shares.apply(_tally, ["outlines"], [repeats], _TALLIES))
+    totals = own.groupBy("host", "slot").agg(*[F.sum(name).alias(name) for name in SlotTally._fields])
+    tallies = own.select("share", "host", "slot").join(totals.hint("merge"), ["host", "slot"]).groupBy("share")
+    tallies = tallies.agg(F.collect_list(F.array(*_TALLIES.names)).alias("tallies"))
+    texts = shares.apply(partial(_extract, min_repeat), ["names", "outlines", "texts"], [repeats, tallies], _TEXTS)
+    return texts.select(_TEXTS.names)
+
+
+def _evidence(share: Share) -> list[Evidence]:
+    pages = [from_outline(outline) for outline in unpack(share["outlines"])]
+    return gather_evidence(pages, token_levels(share, sum(block.words + 1 for page in pages for block in page.blocks)))
+
+
+def _tally(share: Share) -> dict:
+    rows = [(slot, *tally) for slot, tally in tally_slots(_evidence(share)).items()]
+    return dict(zip(_TALLIES.names, zip(*rows), strict=True))
+
+
+def _extract(min_run: int, share: Share) -> dict:
+    tallies = {slot: SlotTally(*tally) for slot, *tally in share["tallies"].as_py()}
+    page_ids, urls = share["names"].values.flatten()
+    texts = article_texts(_evidence(share), unpack(share["texts"]), tallies, min_run)
+    return {"page_id": page_ids, "url": urls, "text": texts}

@@ -1,8 +1,10 @@
 """Substrings that several token streams share, found with a suffix array."""
 
+from typing import NamedTuple
+
 import numpy as np
 
-from wirekind.llm.arrays import run_offsets, segment_numbers
+from wirekind.llm.arrays import offsets_of, run_offsets, segment_numbers
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -22,29 +24,27 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
             return ordered & 0xFFFFFFFF, run_offsets(ordered >> 32)
 
 
-def sharing_streams(tokens: np.ndarray, offsets: np.ndarray, min_length: int) -> np.ndarray:
-    """For each token, the most streams that share a substring of at least ``min_length`` tokens around it.
+class Substrings(NamedTuple):
+    """The distinct substrings of one length, each an interval of ``suffixes``, and how many ``streams`` hold each."""
 
-    ``offsets`` cuts ``tokens`` into streams. The result is 1 where nothing is shared, however often the substring
-    occurs in its own stream. A longer substring is covered by its windows, so suffixes are sorted no deeper.
-    """
-    # Each stream ends with a token of its own, so no shared substring runs from one stream into the next.
-    streams = len(offsets) - 1
-    joined = np.insert(tokens.astype(np.int64) + streams, offsets[1:], np.arange(streams))
-    offsets = offsets + np.arange(streams + 1)
-    suffixes, intervals = suffix_array(joined, min_length)
+    suffixes: np.ndarray
+    intervals: np.ndarray
+    streams: np.ndarray
 
-    # Positions ascend within an interval, so its suffixes of one stream are neighbours.
-    is_new_stream = np.diff(segment_numbers(offsets)[suffixes], prepend=-1) != 0
-    is_new_stream[intervals[:-1]] = True
-    from_here = np.empty(len(joined), np.int32)
-    from_here[suffixes] = np.repeat(np.add.reduceat(is_new_stream, intervals[:-1], dtype=np.int32), np.diff(intervals))
-    return np.delete(most_around(from_here, min_length), offsets[1:] - 1)
 
+def find_substrings(tokens: np.ndarray, offsets: np.ndarray, counted: np.ndarray, length: int) -> Substrings:
+    """The substrings of the streams that ``offsets`` cuts ``tokens`` into. Only ``counted`` streams are counted.
 
-def most_around(from_here: np.ndarray, length: int) -> np.ndarray:
-    """For each token, the largest value of a window that covers it, given that of the window starting at each."""
-    around = from_here.copy()
-    for back in range(1, length):
-        np.maximum(around[back:], from_here[:-back], out=around[back:])
-    return around
+    A stream counts once, however often it repeats a substring. Its last token only marks its end, and is part of none.
+    A longer repeat is covered by its substrings of this ``length``, so suffixes are sorted no deeper.
+    """
+    owners = segment_numbers(offsets)
+    remaining = offsets[1:][owners] - np.arange(len(tokens))
+    suffixes, intervals = suffix_array(np.where(remaining > 1, tokens + 1, 0), length)
+    is_long = remaining[suffixes] > length
+    suffixes, intervals = suffixes[is_long], offsets_of(np.diff(intervals)[is_long[intervals[:-1]]])
+    # Positions ascend within an interval, so its suffixes of one stream are neighbours.
+    owners = owners[suffixes]
+    is_new_stream = np.diff(owners, prepend=-1) != 0
+    is_new_stream[intervals[:-1]] = True
+    return Substrings(suffixes, intervals, np.diff(offsets_of(is_new_stream & counted[owners])[intervals]))
