@@ -9,7 +9,7 @@ import pytest
 
 from tests.support.compare import rows_of
 from wirekind.cli import main
-from wirekind.jobs.export import PACKETS
+from wirekind.jobs.ingest import LOADED_PACKETS
 from wirekind.models.storage import Signature
 from wirekind.models.stored_forest import StoredForest
 from wirekind.schema import FRAME_KEY
@@ -110,7 +110,7 @@ def test_loading_and_watching_a_folder_twice_takes_each_packet_once(spark, site,
     for _ in range(2):
         run("load-captures", site / "captures", tmp_path / "packets")
         run("watch-folder", site / "captures", "m", two_versions.path, tmp_path / "live")
-    loaded = rows_of(TableStore(spark, str(tmp_path / "packets")).read(PACKETS), *FRAME_KEY)
+    loaded = rows_of(TableStore(spark, str(tmp_path / "packets")).read(LOADED_PACKETS), *FRAME_KEY)
     assert loaded == rows_of(TableStore(spark, str(tmp_path / "live")).read(PREDICTIONS), *FRAME_KEY)
     assert len(loaded) == len(set(loaded)) > 0
 

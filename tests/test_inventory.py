@@ -8,7 +8,7 @@ from wirekind.cli import main
 from wirekind.errors import InputError
 from wirekind.jobs import inventory_updates as updates
 from wirekind.operators.inventory import device_mapping, rejected_sheets, sheet_columns
-from wirekind.sources.store import Commit
+from wirekind.sources.paths import SharedPath
 from wirekind.sources.tables import small_table
 from wirekind.sources.workbooks import read_inventory
 
@@ -91,20 +91,23 @@ def test_updates_survive_a_stop_and_a_repeat(spark, store, monkeypatch):
     frames = table(spark, "frames", [frame(n, eth_src=mac) for n, mac in enumerate([CAMERA, PLUG, STRANGER])] * 2)
     updates.store_mapping(mapping(spark), store)
     updates.store_packet_labels(frames, store)
-    upsert = Commit.upsert
 
-    def stop_before_publishing(*args, **options):
-        upsert(*args, **options)
+    def stop_before_publishing(draft, target):
         raise KeyboardInterrupt
 
-    steps = [(updates.merge_sheets, update, updates.MAPPING), (updates.relabel_packets, frames, updates.PACKET_LABELS)]
+    steps = [
+        (updates.merge_sheets, update, lambda: store.read(updates.MAPPING)),
+        (updates.relabel_packets, frames, lambda: updates.packet_labels(store)),
+    ]
     for step, source, stored in steps:
         with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-            patch.setattr(Commit, "upsert", stop_before_publishing)
+            patch.setattr(SharedPath, "move_to", stop_before_publishing)
             step(source, store)
-        assert rows_of(store.read(stored), "label") == [("camera",), ("plug",)]
+        assert rows_of(stored(), "label") == [("camera",), ("plug",)]
         assert rows_of(step(source, store), "action") == [("deleted",), ("inserted",), ("updated",)]
         assert step(source, store).where("action != 'unchanged'").isEmpty()
     assert rows_of(store.read(updates.MAPPING)) == [(CAMERA, "Camera"), (STRANGER, "hub")]
-    assert rows_of(store.read(updates.PACKET_LABELS)) == [("a.pcap", 0, "Camera"), ("a.pcap", 2, "hub")]
+    assert rows_of(updates.packet_labels(store)) == [("a.pcap", 0, "Camera"), ("a.pcap", 2, "hub")]
     assert rows_of(store.read(updates.REJECTED_SHEETS)) == [(3, ["no", "headers"])]
+    updates.store_packet_labels(frames.where("frame_number > 0"), store)
+    assert rows_of(updates.packet_labels(store)) == [("a.pcap", 2, "hub")]

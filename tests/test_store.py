@@ -1,8 +1,10 @@
 import threading
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import assert_same_rows, rows_of
@@ -10,13 +12,11 @@ from tests.support.rows import at, frame, table
 from wirekind import scratch
 from wirekind.errors import CommitConflictError, InputError
 from wirekind.jobs.export import PACKETS, store_packets
-from wirekind.sources import store as store_module
 from wirekind.sources.csv import write_csv
-from wirekind.sources.paths import SharedPath
 from wirekind.sources.store import Table, TableStore
 from wirekind.sources.tables import small_table
 
-PAIRS = Table("pairs", key=("k",))
+PAIRS = Table("pairs")
 
 
 def pairs(spark, **values):
@@ -29,9 +29,9 @@ def test_a_failed_commit_changes_nothing(spark, store):
     with store.commit() as commit:
         commit.append(PAIRS, pairs(spark, a=1))
     with pytest.raises(ZeroDivisionError), store.commit() as commit:
-        commit.replace(PAIRS, pairs(spark, b=2))
+        commit.append(PAIRS, pairs(spark, b=2))
         raise ZeroDivisionError
-    assert (rows_of(store.read(PAIRS)), store.head().number) == ([("a", 1)], 1)
+    assert (rows_of(store.read(PAIRS)), store.last_batch()) == ([("a", 1)], 1)
 
 
 def test_of_two_overlapping_commits_only_the_first_stands(spark, store):
@@ -42,8 +42,7 @@ def test_of_two_overlapping_commits_only_the_first_stands(spark, store):
     assert rows_of(store.read(PAIRS)) == [("b", 2)]
 
 
-def test_racing_blind_commits_each_get_a_number_of_their_own(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "SNAPSHOT_EVERY", 5)
+def test_racing_blind_commits_each_get_a_number_of_their_own(spark, store):
     ready = threading.Barrier(8)
 
     def write(number: int) -> None:
@@ -53,32 +52,23 @@ def test_racing_blind_commits_each_get_a_number_of_their_own(spark, store, monke
 
     with ThreadPoolExecutor(8) as pool:
         list(pool.map(write, range(16)))
-    assert (store.head().number, rows_of(store.read(PAIRS), "v")) == (16, [(number,) for number in range(16)])
+    assert (store.last_batch(), rows_of(store.read(PAIRS), "v")) == (16, [(number,) for number in range(16)])
 
 
-def test_a_new_reader_starts_from_the_last_snapshot(spark, store, monkeypatch):
-    with store.commit(batch_id=3) as commit:
-        commit.append(PAIRS, pairs(spark, a=1))
-    for _ in range(store_module.SNAPSHOT_EVERY + 1):
-        with store.commit():
-            pass
-    records, read_json = [], SharedPath.read_json
-    monkeypatch.setattr(SharedPath, "read_json", lambda path: records.append(path) or read_json(path))
-    reader = TableStore(spark, str(store.path))
-    assert (rows_of(reader.read(PAIRS)), reader.head().batch_id, len(records)) == ([("a", 1)], 3, 3)
-
-
-def test_the_newest_change_to_a_key_wins_also_across_compaction(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PENDING_CHANGES", 2)
-    expected = {"a": 1, "b": 1, "c": 1}
-    with store.commit() as commit:
-        commit.replace(PAIRS, pairs(spark, **expected))
-    for changes in ({"a": 2, "b": None}, {"b": 3, "d": 3}, {"d": None, "absent": None}, {"a": 5}):
+def test_batches_add_up_or_replace_keys_or_whole_tables_and_stay_plain_parquet(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "site [1] {a,b} 50%"))
+    for rows in (pairs(spark, a=1, b=1), pairs(spark, a=2, c=None), None):
         with store.commit() as commit:
-            commit.upsert(PAIRS, pairs(spark, **changes), remove="v IS NULL")
-        expected = {key: value for key, value in (expected | changes).items() if value}
-        assert rows_of(store.read(PAIRS)) == sorted(expected.items())
-    assert len(store.folders(PAIRS)) == 2
+            if rows:
+                commit.append(PAIRS, rows)
+    assert rows_of(store.read(replace(PAIRS, key=("k",)))) == [("a", 2), ("b", 1), ("c", None)]
+    assert rows_of(store.read(replace(PAIRS, whole=True))) == [("a", 2), ("c", None)]
+    assert rows_of(store.read(PAIRS, batch=1)) == [("a", 1), ("b", 1)]
+    assert_same_rows(store.read(PAIRS), pq.read_table(str(store.path), columns=["k", "v"]))
+
+
+def test_a_pinned_value_is_chosen_once(store):
+    assert [store.pinned("colour", lambda colour=colour: colour) for colour in ("red", "blue")] == ["red", "red"]
 
 
 def test_storing_packets_twice_leaves_them_once(spark, store):

@@ -21,8 +21,7 @@ from wirekind.sources.paths import SharedPath
 from wirekind.sources.tables import read_table
 from wirekind.streaming import capture_scoring, flows, live_tables, packet_scoring
 from wirekind.streaming.arrivals import LATE_FRAMES, backfill
-from wirekind.streaming.repeats import SEEN
-from wirekind.streaming.runner import read_feed
+from wirekind.streaming.runner import read_feed, read_state
 from wirekind.tracking.workspace import Workspace
 
 ON_TIME = "unix_micros(arrived_at) <= (frame_time_epoch + 3600) * 1000000"
@@ -75,24 +74,25 @@ def gap_meter() -> StoredForest:
 
 
 @pytest.mark.parametrize("batches", [partial(in_arrival_order, count=5), in_any_order], ids=["in order", "mixed"])
-def test_scores_are_corrected_when_an_earlier_frame_arrives_later(spark, store, deliver, batches):
+def test_scores_are_corrected_when_an_earlier_frame_arrives_later(spark, store, deliver, batches, tiny_blocks):
     rows, model = unruly_frames(seed=3), gap_meter()
     # The clock of this capture runs backwards, so each frame arrives hours after its successor.
     rows += [frame(number, 24_000 - 6000 * number, source_file="backwards.pcap") for number in range(5)]
     start = partial(packet_scoring.start_packet_scoring, store=store, model=model)
     deliver(start, "frames", *batches(rows))
 
-    frames, found = table(spark, "frames", rows), store.read(packet_scoring.PREDICTIONS)
+    frames, found = table(spark, "frames", rows), packet_scoring.predictions(store)
     assert_same_rows(found, predict(displayed_packets(frames.where(ON_TIME)), model).select(found.columns))
     assert_same_rows(store.read(LATE_FRAMES), frames.where(f"NOT {ON_TIME}").distinct())
-    assert any(folder.endswith("changed") for folder in store.folders(packet_scoring.PREDICTIONS))
+    assert packet_scoring.scorings(store).count() > found.count()
 
 
 def test_only_the_ends_of_a_complete_capture_are_remembered(store, deliver, no_broadcast):
     rows = [frame(number, number) for number in range(1, 100)]
     start = partial(packet_scoring.start_packet_scoring, store=store, model=gap_meter())
     deliver(start, "frames", rows[:30] + rows[60:], rows[30:60])
-    assert rows_of(store.read(packet_scoring.EDGES), "frame_number") == [(1,), (99,)]
+    stretches = read_state(store).selectExpr("inline(value.groupState.stretches)")
+    assert rows_of(stretches, "first_number", "last_number") == [(1, 99)]
 
 
 def test_flows_are_extended_joined_and_turned_across_batches(spark, store, deliver, tiny_tables):
@@ -102,7 +102,7 @@ def test_flows_are_extended_joined_and_turned_across_batches(spark, store, deliv
     deliver(partial(flows.start_flows, store=store), "frames", apart, [], *in_arrival_order(rows, 3))
     on_time = table(spark, "frames", apart + rows).where(ON_TIME).toArrow()
     assert_same_rows(flows.all_flows(store), run_sql("packet_flows", tiny_tables, frames=on_time))
-    assert 0 < store.read(flows.CLOSED_FLOWS).count() < flows.all_flows(store).count()
+    assert 0 < flows.closed_flows(store).count() < flows.all_flows(store).count()
 
 
 @pytest.mark.parametrize(
@@ -124,7 +124,7 @@ def test_a_stopped_backfill_goes_on_where_it_was(spark, store):
     with pytest.raises(OSError):
         backfill(frames, store, refuse)
     backfill(frames, store, partial(packet_scoring.start_packet_scoring, model=model))
-    found = store.read(packet_scoring.PREDICTIONS)
+    found = packet_scoring.predictions(store)
     assert_same_rows(found, predict(displayed_packets(frames.where(ON_TIME)), model).select(found.columns))
 
 
@@ -153,13 +153,13 @@ def test_device_state_does_not_depend_on_arrival_order(spark, store, deliver, ti
     start = partial(live_tables.start_device_tracking, mapping=mapping(spark), store=store)
     deliver(start, "frames", *in_any_order(rows))
     replaced = {"frames": table(spark, "frames", rows).toArrow(), "device_inventory": inventory}
-    assert_same_rows(live_tables.devices(store), run_sql("stream_device_state", tiny_tables, **replaced))
+    assert_same_rows(store.read(live_tables.DEVICES), run_sql("stream_device_state", tiny_tables, **replaced))
 
 
 def test_prediction_windows_do_not_depend_on_arrival_order(store, deliver, tiny_tables):
     rows = pq.read_table(f"{tiny_tables}/model_outputs.parquet").to_pylist()
     deliver(partial(live_tables.start_prediction_windows, store=store), "model_outputs", *in_any_order(rows))
-    assert_same_rows(live_tables.prediction_windows(store), run_sql("stream_prediction_windows", tiny_tables))
+    assert_same_rows(store.read(live_tables.PREDICTION_WINDOWS), run_sql("stream_prediction_windows", tiny_tables))
 
 
 def test_the_state_has_a_row_per_block_and_knows_a_repeat_many_batches_later(spark, store, deliver):
@@ -168,7 +168,7 @@ def test_the_state_has_a_row_per_block_and_knows_a_repeat_many_batches_later(spa
     unlisted = frame(1, source_file="b.pcap", eth_src=STRANGER)
     deliver(start, "frames", rows[::3], rows[1::3], [unlisted], rows[2::3], rows)
     assert rows_of(store.read(live_tables.LABELLED_PACKETS), "frame_number") == [(row["frame_number"],) for row in rows]
-    assert store.read(SEEN).count() == 5
+    assert read_state(store).count() == 5
 
 
 def test_a_wrong_collector_clock_and_a_feed_in_any_order_cost_no_frame(spark, store, deliver, tiny_tables):
@@ -180,6 +180,23 @@ def test_a_wrong_collector_clock_and_a_feed_in_any_order_cost_no_frame(spark, st
     assert_same_rows(store.read(LATE_FRAMES), table(spark, "frames", rows).where(f"NOT {ON_TIME}").distinct())
 
 
+def test_running_streams_close_the_flows_of_a_capture_that_has_gone_quiet(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(flows, "USUAL_DISORDER_SECONDS", -flows.LATE_AFTER_SECONDS)
+    (tmp_path / "feed").mkdir()
+    chain = flows.start_flows(read_feed(spark, str(tmp_path / "feed"), "frames"), store, "1 second", idle_seconds=1)
+    try:
+        for name in ("quiet", "next"):
+            pq.write_table(table(spark, "frames", [frame(1, source_file=name)]).toArrow(), tmp_path / name)
+            (tmp_path / name).rename(tmp_path / "feed" / name)
+            for stream in chain.streams:
+                stream.processAllAvailable()
+            time.sleep(1)
+    finally:
+        chain.stop()
+    assert rows_of(flows.closed_flows(store), "source_file") == [("quiet",)]
+    assert rows_of(flows.all_flows(store), "source_file") == [("next",), ("quiet",)]
+
+
 def test_a_watched_folder_is_scored_as_a_batch_would_by_one_version_across_restarts(spark, store, tmp_path):
     workspace, folder = Workspace(spark, str(tmp_path / "workspace")), tmp_path / "captures"
     content = wire.pcap([wire.ethernet(wire.ipv4(6, wire.tcp()))] * 3)
@@ -188,7 +205,7 @@ def test_a_watched_folder_is_scored_as_a_batch_would_by_one_version_across_resta
         "old": {"notes.txt": content, "_b.pcap": content, "empty.pcap": b""},
         "new": {"site 1/50%.pcap": content, "_site/.c.pcap": content, "cut.pcap": content[:-1]},
     }
-    for commits, (label, files) in enumerate(arrivals.items(), 2):
+    for commits, (label, files) in enumerate(arrivals.items(), 1):
         model = StoredForest([label], [[(None, None, None, None, [1.0])]], ["frame_len"])
         workspace.registry.register("m", model, Signature({"frame_len": "int"}, [label], []), {})
         for name, data in files.items():
@@ -197,7 +214,7 @@ def test_a_watched_folder_is_scored_as_a_batch_would_by_one_version_across_resta
         pinned = capture_scoring.pinned_model(workspace.registry, "m", store)
         stream = capture_scoring.watch_folder(str(folder), pinned, store, "1 second")
         deadline = time.monotonic() + 300
-        while store.head().number < commits and time.monotonic() < deadline:
+        while store.last_batch() < commits and time.monotonic() < deadline:
             stream.awaitTermination(0.2)
         stream.stop()
 

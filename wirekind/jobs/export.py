@@ -21,7 +21,7 @@ from wirekind.sources.csv import write_csv
 from wirekind.sources.store import Table, TableStore, retry_on_conflict
 from wirekind.sources.workbooks import read_inventory
 
-PACKETS = Table("packets")
+PACKETS = Table("packets", whole=True)
 
 
 @dataclass(frozen=True)
@@ -75,6 +75,5 @@ def export_flows_at(spark: SparkSession, capture_path: str, output: str, **optio
 def store_packets(packets: DataFrame, store: TableStore) -> str:
     """Make ``packets`` the whole of the store's ``PACKETS`` table. Returns the folder of their CSV copy."""
     with store.commit() as commit:
-        csv_folder = f"{store.path}/csv/{commit.name}"
-        write_csv(commit.replace(PACKETS, packets), csv_folder)
-    return csv_folder
+        write_csv(commit.append(PACKETS, packets), f"{commit.folder}/csv")
+    return f"{store.path}/batch={commit.number}/csv"

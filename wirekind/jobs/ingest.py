@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 
 from wirekind import scratch
 from wirekind.jobs.decode import Decoded
-from wirekind.jobs.export import PACKETS
 from wirekind.operators.joins import with_keys_of
 from wirekind.sources.store import Table, TableStore, retry_on_conflict
 
+LOADED_PACKETS = Table("loaded_packets")
 LOADED_CAPTURES = Table("captures", schema="source_file string, load_no int, packets bigint, damaged boolean")
 
 
@@ -22,11 +22,11 @@ def load_new_captures(captures: DataFrame, store: TableStore) -> int:
         # Names are compared first, so that the content of captures already loaded is left where it lies.
         names = captures.select("source_file").join(store.read(LOADED_CAPTURES), "source_file", "left_anti")
         if not names.isEmpty():
-            new = with_keys_of(captures, names) if store.has(PACKETS) else captures
+            new = with_keys_of(captures, names) if store.has(LOADED_PACKETS) else captures
             decoded = Decoded.of(new).staged()
             record = decoded.audit().selectExpr(
                 "source_file", f"{load.number} AS load_no", "raw_rows AS packets", "status = 'bad' AS damaged"
             )
-            load.append(PACKETS, decoded.raw_packets())
+            load.append(LOADED_PACKETS, decoded.raw_packets())
             load.append(LOADED_CAPTURES, record)
     return load.number

@@ -1,7 +1,7 @@
 """Apply the sites' update sheets to the stored device mapping, and then to stored packet labels.
 
-Each step is one commit that writes only what changed. If it is stopped, the old tables stay whole and it
-can be run again; if it is repeated, it finds nothing to change.
+Each step is one commit, and relabelling writes only what changed. If a step is stopped, the old tables stay whole and
+it can be run again; if it is repeated, it finds nothing to change.
 """
 
 from pyspark.sql import DataFrame
@@ -12,21 +12,22 @@ from wirekind.operators.labeling import IS_IPV4, label_packets, with_sender
 from wirekind.schema import FRAME_KEY
 from wirekind.sources.store import Table, TableStore, retry_on_conflict
 
-MAPPING = Table("mapping", key=("mac",), schema="mac string, label string")
-LAST_MERGE = Table("last_merge")
-REJECTED_SHEETS = Table("rejected_sheets")
+MAPPING = Table("mapping", whole=True, schema="mac string, label string")
+LAST_MERGE = Table("last_merge", whole=True)
+REJECTED_SHEETS = Table("rejected_sheets", whole=True)
+LAST_RELABELLING = Table("last_relabelling", whole=True)
 
-PACKET_LABELS = Table("packet_labels", key=FRAME_KEY)
-LAST_RELABELLING = Table("last_relabelling")
+# A packet that has lost its label has a null one.
+_PACKET_LABELS = Table("packet_labels", FRAME_KEY, schema="source_file string, frame_number bigint, label string")
 
 # The mapping that the stored packet labels follow.
-_APPLIED_MAPPING = Table("applied_mapping", schema=MAPPING.schema)
+_APPLIED_MAPPING = Table("applied_mapping", whole=True, schema=MAPPING.schema)
 
 
 @retry_on_conflict
 def store_mapping(mapping: DataFrame, store: TableStore) -> None:
     with store.commit() as commit:
-        commit.replace(MAPPING, mapping.select("mac", "label"))
+        commit.append(MAPPING, mapping.select("mac", "label"))
 
 
 @retry_on_conflict
@@ -36,28 +37,35 @@ def merge_sheets(sheets: DataFrame, store: TableStore) -> DataFrame:
     Sheets without a MAC or class column are set aside in ``REJECTED_SHEETS``.
     """
     with store.commit() as commit:
-        commit.replace(REJECTED_SHEETS, rejected_sheets(sheets))
-        merged = commit.replace(LAST_MERGE, merge_updates(store.read(MAPPING), sheet_mappings(sheets)))
-        changes = merged.where("action != 'unchanged'").selectExpr("mac", "new_label AS label")
-        commit.upsert(MAPPING, changes, remove="label IS NULL")
-    return merged
+        commit.append(REJECTED_SHEETS, rejected_sheets(sheets))
+        merged = commit.append(LAST_MERGE, merge_updates(store.read(MAPPING), sheet_mappings(sheets)))
+        commit.append(MAPPING, merged.selectExpr("mac", "new_label AS label").where("label IS NOT NULL"))
+    return store.read(LAST_MERGE, commit.number)
+
+
+def packet_labels(store: TableStore) -> DataFrame:
+    """The key and label of every packet that has one."""
+    return store.read(_PACKET_LABELS).where("label IS NOT NULL")
 
 
 @retry_on_conflict
 def store_packet_labels(frames: DataFrame, store: TableStore) -> None:
-    """Store the key and label of every packet that the stored mapping labels."""
+    """Make the labels that the stored mapping gives these frames the whole of ``packet_labels``."""
     with store.commit() as commit:
-        mapping = commit.replace(_APPLIED_MAPPING, store.read(MAPPING))
-        commit.replace(PACKET_LABELS, label_packets(frames, mapping).select(*FRAME_KEY, "label").distinct())
+        mapping = commit.append(_APPLIED_MAPPING, store.read(MAPPING))
+        labels = label_packets(frames, mapping).select(*FRAME_KEY, "label").distinct()
+        if store.has(_PACKET_LABELS):
+            labels = labels.join(packet_labels(store).drop("label"), list(FRAME_KEY), "full")
+        commit.append(_PACKET_LABELS, labels)
 
 
 @retry_on_conflict
 def relabel_packets(frames: DataFrame, store: TableStore) -> DataFrame:
     """Bring the stored packet labels in line with the stored mapping, and return the packets that changed."""
     with store.commit() as commit:
-        devices = mapping_changes(store.read(_APPLIED_MAPPING), commit.replace(_APPLIED_MAPPING, store.read(MAPPING)))
+        devices = mapping_changes(store.read(_APPLIED_MAPPING), commit.append(_APPLIED_MAPPING, store.read(MAPPING)))
         packets = join_lookup(with_sender(frames.where(IS_IPV4)), devices, ["mac"])
         changes = packets.select(*FRAME_KEY, "old_label", "new_label", "action").distinct()
-        changes = commit.replace(LAST_RELABELLING, changes)
-        commit.upsert(PACKET_LABELS, changes.selectExpr(*FRAME_KEY, "new_label AS label"), remove="label IS NULL")
-    return changes
+        changes = commit.append(LAST_RELABELLING, changes)
+        commit.append(_PACKET_LABELS, changes.selectExpr(*FRAME_KEY, "new_label AS label"))
+    return store.read(LAST_RELABELLING, commit.number)

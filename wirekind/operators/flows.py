@@ -23,6 +23,18 @@ SLICE_SECONDS = 20
 CONVERSATION = ("source_file", "ip_proto", "low_ip", "low_port", "high_ip", "high_port")
 FLOW_KEY = ("source_file", "first_frame")
 
+# A span's ``opening`` is its first packet. Its other measures merge by these functions.
+SPAN_SCHEMA = """
+    source_file string, ip_proto int, low_ip string, low_port int, high_ip string, high_port int,
+    opening struct<frame_time_epoch decimal(19,9), frame_number bigint, from_low boolean, eth_src string>,
+    end_epoch decimal(19,9), low_packets bigint, high_packets bigint, low_bytes bigint, high_bytes bigint,
+    low_min_header int, high_min_header int"""
+SPAN_MEASURES = {
+    "end_epoch": "max",
+    **dict.fromkeys(("low_packets", "high_packets", "low_bytes", "high_bytes"), "sum"),
+    **dict.fromkeys(("low_min_header", "high_min_header"), "min"),
+}
+
 _PER_CONVERSATION = f"PARTITION BY {', '.join(CONVERSATION)}"
 
 
@@ -84,19 +96,9 @@ def packet_spans(packets: DataFrame) -> DataFrame:
 
 def merge_spans(spans: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
     """Merge spans that overlap or lie at most ``idle_seconds`` apart. Each resulting span is one flow."""
-    return (
-        _with_flow_number(spans, idle_seconds)
-        .groupBy(*CONVERSATION, "flow_no")
-        .agg(
-            *exprs(
-                "min(opening) AS opening",
-                "max(end_epoch) AS end_epoch",
-                *[f"sum({name}) AS {name}" for name in ("low_packets", "high_packets", "low_bytes", "high_bytes")],
-                *[f"min({name}) AS {name}" for name in ("low_min_header", "high_min_header")],
-            )
-        )
-        .drop("flow_no")
-    )
+    measures = [f"{function}({name}) AS {name}" for name, function in ({"opening": "min"} | SPAN_MEASURES).items()]
+    by_flow = _with_flow_number(spans, idle_seconds).groupBy(*CONVERSATION, "flow_no")
+    return by_flow.agg(*exprs(*measures)).drop("flow_no")
 
 
 def describe_flows(spans: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -1,6 +1,6 @@
 """A many-to-one join that stays balanced when a few keys hold most of the rows."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType
 
@@ -13,6 +13,7 @@ MAX_BROADCAST_BYTES = 128 << 20
 
 # How many of the most frequent keys are salted. Any other key holds under a thousandth of the rows.
 HOT_KEYS = 1000
+STREAM_SALTS = 32
 
 # Up to this many values of a key are written into a scan's filter.
 MAX_PUSHED_VALUES = 2000
@@ -37,25 +38,24 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "i
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
-    """Shuffle join in which each frequent key, null included, is split in proportion to its share of rows."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Shuffle join in which each frequent key, null included, is split in proportion to its share of rows.
+
+    A stream cannot be probed for its frequent keys, so all of them are split ``STREAM_SALTS`` ways.
+    """
     key = F.xxhash64(*on)
-    counts = rows.sample(_PROBE_SHARE, seed=0).groupBy(key.alias("_key")).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    hottest = counts.select("_key", F.ceil(share * partitions * 8).alias("_salts")).where("_salts > 1")
-    # Staged, so that both sides of the join see the same choice even if a task runs again.
-    hot = F.broadcast(stage(hottest.orderBy(F.desc("_salts")).limit(HOT_KEYS)))
+    hot = None if rows.isStreaming else _hot_keys(rows, key)
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        if hot is None:
+            return side.withColumn("_salts", F.lit(STREAM_SALTS))
+        return side.withColumn("_key", key).join(hot, "_key", "left").drop("_key")
 
     salts = F.coalesce("_salts", F.lit(1))
     atomic = [field for field in rows.schema if isinstance(field.dataType, AtomicType)]
     content = F.xxhash64(*[quoted(field.name) for field in atomic if field.dataType != BinaryType()])
-    spread = rows.withColumn("_key", key).join(hot, "_key", "left").withColumn("_salt", F.pmod(content, salts))
-    copies = (
-        lookup.withColumn("_key", key)
-        .join(hot, "_key", "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    )
-    return spread.drop("_key", "_salts").join(copies.drop("_key", "_salts"), [*on, "_salt"], how).drop("_salt")
+    spread = with_salts(rows).withColumn("_salt", F.pmod(content, salts))
+    copies = with_salts(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.drop("_salts").join(copies.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 
 def with_keys_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -74,6 +74,15 @@ def with_keys_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_lookup(rows, keys, keys.columns, "left_semi")
 
 
+def _hot_keys(rows: DataFrame, key: Column) -> DataFrame:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.sample(_PROBE_SHARE, seed=0).groupBy(key.alias("_key")).count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    hottest = counts.select("_key", F.ceil(share * partitions * 8).alias("_salts")).where("_salts > 1")
+    # Staged, so that both sides of the join see the same choice even if a task runs again.
+    return F.broadcast(stage(hottest.orderBy(F.desc("_salts")).limit(HOT_KEYS)))
+
+
 def _stage_and_measure(table: DataFrame) -> tuple[DataFrame, int]:
     """The staged table and a generous measure of its size in memory: its rows as JSON, plus hash table overhead."""
     size = Observation()

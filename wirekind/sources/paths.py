@@ -1,6 +1,7 @@
 """Small file operations on whichever file system Spark itself uses for a path."""
 
 import json
+import re
 from contextlib import closing
 from functools import cached_property
 from typing import Any
@@ -46,14 +47,16 @@ class SharedPath:
     def size(self) -> int:
         return self._files.getFileStatus(self._path).getLen()
 
-    def child_names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        jvm = self._spark._jvm
-        children = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+    def as_glob(self) -> str:
+        """This path for Spark's readers, which would take some of its characters for wildcards."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._text)
+
+    def matches(self, pattern: str = "*") -> list[str]:
+        """The sorted paths, relative to this folder, that match a glob; none if it does not exist."""
+        jvm, glob = self._spark._jvm, SharedPath(self._spark, f"{self.as_glob()}/{pattern}")
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.globStatus(glob._path))
         # Fetched as one text, because each call into the JVM is slow and a folder may hold thousands.
-        listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(children)[1:-1]
+        listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
         return sorted(f",{listing}".split(f",{self._files.makeQualified(self._path)}/")[1:])
 
     def create(self, content: bytes = b"") -> None:

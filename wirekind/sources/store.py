@@ -1,17 +1,16 @@
-"""Parquet tables that a job updates in all-or-nothing steps.
+"""Tables that grow batch by batch, as plain Parquet under ``<store>/batch=<number>/table=<name>``.
 
-A commit writes new folders, ``<store>/<table>/commit=<number>-<id>-<kind>``, and then claims the next number by
-moving the list of these folders to ``<store>/_commits/<number>``. Only one writer can win a number, given a file
-system with atomic renames. Readers see only listed folders, so a job that stops halfway or loses the race
-changes nothing. Stored files are never overwritten or removed.
+A batch is written to a draft folder and then renamed to its number. That rename is the only marker: a job that stops
+before it has changed nothing, and of two that want the same number only one gets it, given a file system with atomic
+renames. Stored files are never overwritten or removed, and any Parquet reader can read them.
 """
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from functools import wraps
-from typing import NamedTuple
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,36 +19,19 @@ from wirekind.errors import CommitConflictError, InputError
 from wirekind.sources.paths import SharedPath
 from wirekind.sources.tables import small_table
 
-# What a folder holds: the whole table, new rows, or rows that supersede others with their key.
-_WHOLE, _ADDED, _CHANGED = "whole", "added", "changed"
-
-# After this many sets of changes a table is written out whole again, to keep reading it cheap.
-MAX_PENDING_CHANGES = 64
-
-# One commit in this many lists all folders in use, so a reader never goes further back.
-SNAPSHOT_EVERY = 32
-
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. It needs a ``key`` to be updated, and a ``schema`` to be read before its first commit.
+    """A stored table: the rows of all its batches, or with a ``key`` the latest row of each.
 
-    The files of a ``clustered`` table are sorted by key, so that a filter on it skips most of them.
+    If it is ``whole``, each batch replaces all before it. With a ``schema`` it can be read before its first batch.
     """
 
     name: str
     key: tuple[str, ...] = ()
+    whole: bool = False
     partition_by: tuple[str, ...] = ()
     schema: str | None = None
-    clustered: bool = False
-
-
-class Head(NamedTuple):
-    """The last commit's number, the last micro-batch committed, and the folders in use by table."""
-
-    number: int
-    batch_id: int
-    folders: dict[str, list[str]]
 
 
 def retry_on_conflict(job: Callable) -> Callable:
@@ -64,142 +46,100 @@ def retry_on_conflict(job: Callable) -> Callable:
     return retrying
 
 
+def latest_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each key, its row of the greatest ``batch``."""
+    columns = rows.drop("batch").columns
+    newest = F.max_by(F.struct(*[name for name in columns if name not in key]), "batch").alias("newest")
+    return rows.groupBy(*key).agg(newest).select(*key, "newest.*").select(columns)
+
+
 class TableStore:
     """A folder of tables that change together."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = SharedPath(spark, path)
-        self._head = Head(0, -1, {})
-
-    def head(self) -> Head:
-        """Catch up with the commits made since the last call. Numbers have no gaps, so none need be listed."""
-        head = self._head
-        last, step = head.number, 1
-        while step:
-            if self._record(last + step).exists():
-                last, step = last + step, 2 * step
-            else:
-                step //= 2
-        if not last and any(name[12:13] == "-" for name in (self.path / "_commits").child_names()):
-            raise InputError(f"The store {self.path} has the commit markers of wirekind 0.1. Load it anew.")
-        for number in range(max(head.number + 1, last - last % SNAPSHOT_EVERY), last + 1):
-            record = self._record(number).read_json()
-            earlier = head.folders if number % SNAPSHOT_EVERY else {}
-            head = Head(number, record["batch_id"], _in_use(earlier, record["folders"]))
-        self._head = head
-        return head
+
+    def last_batch(self, table: Table | None = None) -> int:
+        """The number of the last batch, or of the last that wrote ``table``; 0 if there is none."""
+        found = self.path.matches("batch=*" + (f"/table={table.name}" if table else ""))
+        return max((int(name.removeprefix("batch=").partition("/")[0]) for name in found), default=0)
+
+    def has(self, table: Table) -> bool:
+        return self.last_batch(table) > 0
+
+    def has_batch(self, number: int) -> bool:
+        return (self.path / f"batch={number}").exists()
+
+    def read(self, table: Table, batch: int | None = None) -> DataFrame:
+        """The table as it stands, or what one ``batch`` wrote to it."""
+        rows = self.batches(table, self.last_batch(table) if table.whole and batch is None else batch)
+        return latest_rows(rows, table.key) if table.key else rows.drop("batch")
+
+    def batches(self, table: Table, batch: int | None = None) -> DataFrame:
+        """The rows as they were written, with the number of their ``batch``."""
+        schema = table.schema and f"{table.schema}, batch bigint"
+        if self.has(table):
+            rows = self.spark.read.load(self.folders(table, batch), "parquet", schema, basePath=str(self.path))
+            return rows.drop("table")
+        if schema is None:
+            raise InputError(f"No {table.name} have been stored in {self.path} yet.")
+        return small_table(self.spark, [], schema)
+
+    def folders(self, table: Table, batch: int | None = None) -> str:
+        """A glob for the folders of a table."""
+        return f"{self.path.as_glob()}/batch={batch or '*'}/table={table.name}"
 
     @contextmanager
-    def commit(self, batch_id: int = -1, blind: bool = False) -> Iterator["Commit"]:
-        """Publish everything written inside the block at once, unless the block fails.
+    def commit(self, number: int | None = None, blind: bool = False) -> Iterator["Commit"]:
+        """Publish what the block writes as the batch ``number``, by default the next, unless the block fails.
 
-        Raises ``CommitConflictError`` if another commit came since the block began, so read the store inside it.
-        A ``blind`` commit only appends rows that do not depend on the store, and simply takes the next number.
+        Raises ``CommitConflictError`` if another writer took that number meanwhile, so read the store inside the block.
+        A ``blind`` commit only adds rows that do not depend on the store, and takes any free number.
         """
-        head = self.head()
-        commit = Commit(self, head)
+        commit = Commit(self.spark, self._new_draft(), number or self.last_batch() + 1)
         yield commit
-        while not self._publish(commit, head, batch_id):
+        while not self._publish(commit.folder, f"batch={commit.number}"):
             if not blind:
-                raise CommitConflictError(f"Another writer made commit {head.number + 1} of {self.path}.")
-            head = self.head()
-
-    def has(self, table: Table) -> bool:
-        return table.name in self.head().folders
-
-    def read(self, table: Table) -> DataFrame:
-        """The table as of the last commit."""
-        return self.read_folders(table, self.folders(table))
-
-    def folders(self, table: Table) -> list[str]:
-        """The names of the folders that make up the table. All others may be archived."""
-        return self.head().folders.get(table.name, [])
-
-    def read_folders(self, table: Table, folders: list[str]) -> DataFrame:
-        """The rows in ``folders``, with the newest change to each key applied."""
-        if not folders:
-            if table.schema is None:
-                raise InputError(f"Nothing has been stored in {self.path}/{table.name} yet.")
-            return small_table(self.spark, [], table.schema)
-        changed = [folder for folder in folders if folder.endswith(_CHANGED)]
-        plain = [folder for folder in folders if not folder.endswith(_CHANGED)]
-        if not changed:
-            return self._scan(table, plain, table.schema).drop("commit")
-        changes = self._scan(table, changed)
-        values = [name for name in changes.columns if name not in (*table.key, "commit")]
-        newest = (
-            changes.groupBy(*table.key)
-            .agg(F.max_by(F.struct(*values), "commit").alias("newest"))
-            .select(*table.key, "newest.*")
-            .where("NOT _removed")
-            .select(changes.drop("_removed", "commit").columns)
-        )
-        if not plain:
-            return newest
-        # The untouched rows are only shuffled if the changes are too many to broadcast.
-        return newest.unionByName(self.read_folders(table, plain).join(changes, list(table.key), "left_anti"))
-
-    def _scan(self, table: Table, folders: list[str], schema: str | None = None) -> DataFrame:
-        base = f"{self.path}/{table.name}"
-        return self.spark.read.load([f"{base}/{folder}" for folder in folders], "parquet", schema, basePath=base)
-
-    def _record(self, number: int) -> SharedPath:
-        return self.path / f"_commits/{number:012d}/commit.json"
-
-    def _publish(self, commit: "Commit", head: Head, batch_id: int) -> bool:
-        """A rename never replaces a folder that has content, so the record that is there afterwards is the winner's."""
-        number = head.number + 1
-        folders = commit.written if number % SNAPSHOT_EVERY else _in_use(head.folders, commit.written)
-        record = {"name": commit.name, "batch_id": max(batch_id, head.batch_id), "folders": folders}
-        draft = self.path / f"_commits/draft-{uuid.uuid4().hex}"
-        (draft / "commit.json").write_json(record)
+                raise CommitConflictError(f"Another writer stored batch {commit.number} of {self.path}.")
+            commit.folder = self._recovered(commit.folder, f"batch={commit.number}")
+            commit.number += 1
+
+    def pinned(self, name: str, choose: Callable[[], Any]) -> Any:
+        """A small JSON value that is chosen once, by whoever asks first, and then stays with the store."""
+        if not (self.path / f"_{name}").exists():
+            draft = self._new_draft()
+            (draft / "value.json").write_json(choose())
+            self._publish(draft, f"_{name}")
+        return (self.path / f"_{name}/value.json").read_json()
+
+    def _new_draft(self) -> SharedPath:
+        return self.path / f"_draft-{uuid.uuid4().hex}"
+
+    def _publish(self, draft: SharedPath, name: str) -> bool:
+        """A rename never replaces a folder that has content, so the signature there afterwards is the winner's."""
+        signature = draft.name() + ".signature"
+        if not (draft / signature).exists():
+            (draft / signature).create()
         with suppress(FileExistsError):
-            draft.move_to(self.path / f"_commits/{number:012d}")
-        return self._record(number).read_json()["name"] == commit.name
+            draft.move_to(self.path / name)
+        return (self.path / name / signature).exists()
+
+    def _recovered(self, draft: SharedPath, name: str) -> SharedPath:
+        """Where a draft that lost is now. If it lost by a hair, the rename moved it into the winner's folder."""
+        return draft if draft.exists() else self.path / name / draft.name()
 
 
+@dataclass
 class Commit:
-    """The writes of one commit. ``append`` and ``replace`` return the rows as a scan of the new files."""
+    """A batch that is being written into its draft ``folder``."""
 
-    def __init__(self, store: TableStore, head: Head):
-        self.store = store
-        self.number = head.number + 1
-        self.name = f"{self.number:012d}-{uuid.uuid4().hex}"
-        self.written: dict[str, list[str]] = {}
-        self._before = head.folders
+    spark: SparkSession
+    folder: SharedPath
+    number: int
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows whose keys the table has never held."""
-        return self._write(table, rows, _ADDED)
-
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        return self._write(table, rows, _WHOLE)
-
-    def upsert(self, table: Table, rows: DataFrame, remove: str = "false", compact: bool = True) -> None:
-        """Insert or update the key of each row; where the SQL condition ``remove`` holds, delete it instead.
-
-        Rows with the same key must be copies, and this must be the commit's last write to the table. Turn
-        ``compact`` off for a table that only grows.
-        """
-        self._write(table, rows.selectExpr("*", f"{remove} AS _removed"), _CHANGED)
-        folders = _in_use(self._before, self.written)[table.name]
-        if compact and sum(folder.endswith(_CHANGED) for folder in folders) > MAX_PENDING_CHANGES:
-            self.replace(table, self.store.read_folders(table, folders))
-
-    def _write(self, table: Table, rows: DataFrame, kind: str) -> DataFrame:
-        name = f"commit={self.name}-{kind}"
-        folder = f"{self.store.path}/{table.name}/{name}"
-        ordered = rows.sortWithinPartitions(*table.key) if table.clustered else rows
-        ordered.write.parquet(folder, partitionBy=list(table.partition_by) or None)
-        self.written.setdefault(table.name, []).append(name)
-        return self.store.spark.read.schema(rows.schema).parquet(folder)
-
-
-def _in_use(before: dict[str, list[str]], written: dict[str, list[str]]) -> dict[str, list[str]]:
-    """The folders of each table from its last whole one on."""
-    after = dict(before)
-    for table, names in written.items():
-        names = before.get(table, []) + names
-        after[table] = names[max((at for at, name in enumerate(names) if name.endswith(_WHOLE)), default=0) :]
-    return after
+        """Write the batch's rows of a table. Returns a scan of them, which holds until the batch is published."""
+        folder = self.folder / f"table={table.name}"
+        rows.write.parquet(str(folder), partitionBy=list(table.partition_by) or None)
+        return self.spark.read.schema(rows.schema).parquet(folder.as_glob())

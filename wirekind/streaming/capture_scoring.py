@@ -13,17 +13,14 @@ from wirekind.operators.predictions import inference_metrics, prediction_counts
 from wirekind.sources.captures import IS_CAPTURE
 from wirekind.sources.files import existing_path, list_files
 from wirekind.sources.store import Commit, Table, TableStore, retry_on_conflict
-from wirekind.sources.tables import small_table
 from wirekind.streaming.runner import start_stream
-from wirekind.tracking.registry import ModelRegistry, RegisteredModel
+from wirekind.tracking.registry import ModelRegistry, RegisteredModel, find_version
 
 PREDICTIONS = Table("predictions")
 BATCH_COUNTS = Table("batch_counts")
 BATCH_METRICS = Table("batch_metrics")
 CAPTURE_AUDIT = Table("capture_audit")
 
-_CHOSEN_MODEL = Table("model", schema="model_name string, model_version string")
-
 
 def start_capture_scoring(
     files: DataFrame, registry: ModelRegistry, model_name: str, store: TableStore, interval: str | None = None
@@ -60,23 +57,16 @@ def score_new_captures(path: str, model: RegisteredModel, store: TableStore) ->
                 _score(scratch.stage(unscored()), model, commit)
 
 
-@retry_on_conflict
 def pinned_model(registry: ModelRegistry, name: str, store: TableStore) -> RegisteredModel:
     """The version of a model that ``store`` is scored with. A new store takes the registry's preferred one."""
-    if not store.has(_CHOSEN_MODEL):
-        model = registry.load(name)
-        with store.commit() as commit:
-            if not store.has(_CHOSEN_MODEL):
-                commit.replace(_CHOSEN_MODEL, small_table(store.spark, [(name, model.version)], _CHOSEN_MODEL.schema))
-                return model
-    chosen = store.read(_CHOSEN_MODEL).first()
-    if chosen.model_name != name:
-        raise ValueError(f"The stream in {store.path} scores with {chosen.model_name!r}, not {name!r}.")
-    return registry.load(name, version=chosen.model_version)
+    chosen, version = store.pinned("model", lambda: [name, find_version(registry.entries(), name).model_version])
+    if chosen != name:
+        raise ValueError(f"The stream in {store.path} scores with {chosen!r}, not {name!r}.")
+    return registry.load(name, version=version)
 
 
 def _score(captures: DataFrame, model: RegisteredModel, commit: Commit) -> None:
-    decoded = Decoded(scratch.stage(Decoded.of(captures).rows, commit.store.spark))
+    decoded = Decoded(scratch.stage(Decoded.of(captures).rows, commit.spark))
     predictions = commit.append(PREDICTIONS, capture_predictions(decoded.frames(), model))
     reports = {
         BATCH_COUNTS: prediction_counts(predictions, ["model_name"], "prediction"),

@@ -1,80 +1,147 @@
 """Build two-way flows from a live feed of frames.
 
-Each micro-batch is reduced to spans and merged with the flows still open, by the same code as in a batch
-job. A frame that comes out of order can thus extend a flow, join two, or become a flow's first packet.
-Spark's ``session_window`` would not do: it judges gaps in microseconds and never shows a session that is still open.
+A first stream drops repeats and reduces each micro-batch to spans, by the same code as a batch job, so that even one
+huge conversation leaves few rows. A second one keeps the open flows in Spark's state store and merges the spans into
+them. A frame that comes out of order can thus extend a flow, join two, or become a flow's first packet. Spark's
+``session_window`` would not do: it needs a watermark, which drops rows, and it judges gaps in microseconds.
 
-A flow closes once no frame that could still be on time should touch it, which bounds the open ones to about two
-hours of traffic. Closing only saves work. If the feed strays further from the order of arrival, or a collector's
-clock is wrong, the closed flows concerned are opened again, so the result is exact in any order.
+A flow closes once no frame that could still be on time should touch it: its capture has gone on for about two hours,
+or has been quiet for as long. Closing only bounds the state. If the feed strays further from the order of arrival, or a
+clock is wrong, the flow that reaches back among closed ones is marked, and ``all_flows`` merges its conversation again.
+The result is therefore exact in any order.
 """
 
+import json
+from collections.abc import Iterator
+from decimal import Decimal
+from functools import partial
+from operator import itemgetter
+
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wirekind.operators import flows
-from wirekind.operators.flows import CONVERSATION, FLOW_KEY, IDLE_SECONDS
-from wirekind.operators.joins import with_keys_of
+from wirekind.operators.flows import CONVERSATION, IDLE_SECONDS, SPAN_MEASURES, SPAN_SCHEMA
 from wirekind.schema import FRAME_KEY
 from wirekind.scratch import stage
 from wirekind.sources.store import Commit, Table, TableStore
-from wirekind.streaming.arrivals import LATE_AFTER_SECONDS, set_late_frames_aside
+from wirekind.sources.tables import small_table
+from wirekind.streaming.arrivals import LATE_AFTER_SECONDS, LATE_FRAMES, is_late
 from wirekind.streaming.repeats import first_deliveries
-from wirekind.streaming.runner import start_stream
+from wirekind.streaming.runner import StreamChain, finished_batches, follow, read_state, start_stream
+from wirekind.streaming.state import packed, unpacked, with_state
 
 # How far the feed usually strays from the order of ``arrived_at``, as when several collectors write to it.
 USUAL_DISORDER_SECONDS = 3600
 
-# A closed flow keeps its ``span``, from which it can be opened again, and the number of the commit that closed it.
-CLOSED_FLOWS = Table("flows", key=(*FLOW_KEY, "closed_in"), clustered=True)
-_OPEN_SPANS = Table("open_spans")
-_LAST_CLOSED = Table("last_closed", schema="end_epoch decimal(19,9)")
+# The conversations of a capture are dealt to this many state entries. One entry each would cost a call each.
+LANES = 16
+
+_SPANS = Table("spans", schema=SPAN_SCHEMA)
+_CLOSED_FLOWS = Table("flows")
+_MARKED_SPAN = f"{SPAN_SCHEMA}, reaches_back boolean"
+
+_conversation = itemgetter(*CONVERSATION)
+_COMBINE = {"min": min, "max": max, "sum": sum}
 
 
 def start_flows(
-    frames: DataFrame, store: TableStore, interval: str | None = None, idle_seconds: int = IDLE_SECONDS
-) -> StreamingQuery:
-    """Keep finished flows in ``CLOSED_FLOWS`` and late frames in ``LATE_FRAMES``."""
-    reach = idle_seconds + LATE_AFTER_SECONDS + USUAL_DISORDER_SECONDS
-
-    def write(batch: DataFrame, commit: Commit) -> None:
-        on_time = set_late_frames_aside(stage(first_deliveries(batch, FRAME_KEY, commit), store.spark), commit)
-        spans = flows.packet_spans(flows.sliced_packets(on_time, idle_seconds)).drop("time_slice")
-        reopened = None
-        if store.has(_OPEN_SPANS):
-            spans = stage(spans)
-            reopened = _touched_closed_flows(spans, store, idle_seconds)
-            spans = spans.unionByName(store.read(_OPEN_SPANS))
-        if reopened is not None:
-            spans = spans.unionByName(reopened.select("span.*"))
-        merged = stage(flows.merge_spans(spans, idle_seconds))
-
-        now = on_time.selectExpr("max(arrival_epoch)").first()[0]
-        is_closed = "false" if now is None else f"end_epoch < {now - reach}BD"
-        closed = merged.where(is_closed).selectExpr("*", "struct(*) AS span", f"{commit.number}L AS closed_in")
-        commit.append(CLOSED_FLOWS, flows.describe_flows(closed, keep=["span", "closed_in"]))
-        if reopened is not None:
-            commit.upsert(CLOSED_FLOWS, reopened, remove="true", compact=False)
-        commit.replace(_OPEN_SPANS, merged.where(f"NOT {is_closed}"))
-        ends = closed.select("end_epoch").union(store.read(_LAST_CLOSED))
-        commit.replace(_LAST_CLOSED, ends.selectExpr("max(end_epoch) AS end_epoch"))
-
-    return start_stream(frames, store, write, interval)
+    frames: DataFrame,
+    store: TableStore,
+    interval: str | None = None,
+    idle_seconds: int = IDLE_SECONDS,
+    lanes: int = LANES,
+) -> StreamChain:
+    """Store the flows as they close, and late frames in ``LATE_FRAMES``.
+
+    Choose more ``lanes`` for captures with millions of flows an hour. A store keeps the settings of its first start.
+    """
+    idle_seconds, lanes = store.pinned("flow_settings", lambda: [idle_seconds, lanes])
+
+    def write_spans(batch: DataFrame, commit: Commit) -> None:
+        new = stage(batch, store.spark)
+        commit.append(LATE_FRAMES, new.where(is_late()))
+        packets = flows.sliced_packets(new.where(~is_late()), idle_seconds)
+        commit.append(_SPANS, flows.packet_spans(packets).drop("time_slice"))
+
+    def write_flows(batch: DataFrame, commit: Commit) -> None:
+        spans = batch.select(unpacked("span", _MARKED_SPAN)).select("span.*", "span")
+        commit.append(_CLOSED_FLOWS, flows.describe_flows(spans, keep=["span"]))
+
+    def start_merging() -> StreamingQuery:
+        lane = F.pmod(F.xxhash64(*CONVERSATION), F.lit(lanes)).alias("lane")
+        spans = follow(store, _SPANS).select("source_file", lane, packed("*").alias("span"))
+        step, state = partial(_merge_and_close, idle_seconds), "open array<string>, closed_until decimal(19,9)"
+        timeout = GroupStateTimeout.ProcessingTimeTimeout
+        closed = with_state(spans, ["source_file", "lane"], step, "span string", state, timeout)
+        return start_stream(closed, _flow_store(store), write_flows, interval)
+
+    first = start_stream(first_deliveries(frames, FRAME_KEY), store, write_spans, interval)
+    return StreamChain(first, start_merging, interval)
+
+
+def closed_flows(store: TableStore) -> DataFrame:
+    """The stored table of flows, each as it was closed."""
+    return _flow_store(store).read(_CLOSED_FLOWS).drop("span")
 
 
 def all_flows(store: TableStore) -> DataFrame:
-    """The closed flows, and the open ones as they stand."""
-    return store.read(CLOSED_FLOWS).drop("span", "closed_in").unionByName(flows.describe_flows(store.read(_OPEN_SPANS)))
-
-
-def _touched_closed_flows(spans: DataFrame, store: TableStore, idle_seconds: int) -> DataFrame | None:
-    """The closed flows of the conversations in which a new span reaches back among them, if there are such spans."""
-    last_end = store.read(_LAST_CLOSED).first().end_epoch
-    if last_end is None:
-        return None
-    stragglers = spans.where(f"opening.frame_time_epoch <= {last_end + idle_seconds}BD").select(*CONVERSATION)
-    if stragglers.isEmpty():
-        return None
-    closed = with_keys_of(store.read(CLOSED_FLOWS), stragglers.select("source_file").distinct())
-    same_conversation = [closed["span"][name] == stragglers[name] for name in CONVERSATION]
-    return stage(closed.join(stragglers, same_conversation, "left_semi"))
+    """The closed flows, and the open ones as they stand in the state."""
+    flow_store = _flow_store(store)
+    if not (batches := finished_batches(flow_store)):
+        return flows.describe_flows(small_table(store.spark, [], SPAN_SCHEMA))
+    idle_seconds, _ = store.pinned("flow_settings", list)
+    still_open = read_state(flow_store, batches).selectExpr("explode(value.groupState.open) AS span")
+    closed = flow_store.batches(_CLOSED_FLOWS).where(f"batch <= {batches}")
+    spans = closed.select("span.*").union(still_open.select(unpacked("span", _MARKED_SPAN)).select("span.*"))
+    disturbed = spans.where("reaches_back").select(*CONVERSATION)
+    merged_again = flows.merge_spans(spans.join(disturbed, list(CONVERSATION), "left_semi"), idle_seconds)
+    undisturbed = spans.join(disturbed, list(CONVERSATION), "left_anti").drop("reaches_back")
+    return flows.describe_flows(undisturbed.unionByName(merged_again))
+
+
+def _flow_store(store: TableStore) -> TableStore:
+    return TableStore(store.spark, f"{store.path}/flows")
+
+
+def _merge_and_close(
+    idle_seconds: int, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Merge a lane's new spans into its open flows, and yield those that close. On a timeout all do."""
+    read = json.JSONDecoder(parse_float=str, object_hook=_with_exact_times).decode
+    write = json.JSONEncoder(default=str).encode
+    known, closed_until = state.getOption or ([], None)
+    new = [read(span) for chunk in chunks for span in chunk["span"]]
+    for span in new:
+        if closed_until is not None and span["opening"]["frame_time_epoch"] <= closed_until + idle_seconds:
+            span["reaches_back"] = True
+
+    patience = idle_seconds + LATE_AFTER_SECONDS + USUAL_DISORDER_SECONDS
+    horizon = max((span["end_epoch"] - patience for span in new), default=Decimal("Infinity"))
+    merged = _merged([*map(read, known), *new], idle_seconds)
+    if closed := [flow for flow in merged if flow["end_epoch"] < horizon]:
+        closed_until = max(end for end in (closed_until, *map(itemgetter("end_epoch"), closed)) if end is not None)
+        yield pd.DataFrame({"span": list(map(write, closed))})
+    state.update(([write(flow) for flow in merged if flow["end_epoch"] >= horizon], closed_until))
+    if new:
+        state.setTimeoutDuration(1000 * patience)
+
+
+def _with_exact_times(fields: dict) -> dict:
+    return fields | {name: Decimal(fields[name]) for name in ("frame_time_epoch", "end_epoch") if name in fields}
+
+
+def _merged(spans: list[dict], idle_seconds: int) -> list[dict]:
+    """``flows.merge_spans`` for the spans of one lane."""
+    merged, start = [], itemgetter("frame_time_epoch", "frame_number")
+    for span in sorted(spans, key=lambda span: (_conversation(span), start(span["opening"]))):
+        flow = merged[-1] if merged and _conversation(merged[-1]) == _conversation(span) else None
+        if flow is None or span["opening"]["frame_time_epoch"] - flow["end_epoch"] > idle_seconds:
+            merged.append(span)
+            continue
+        both = SPAN_MEASURES.keys() & flow.keys() & span.keys()
+        merged[-1] = span | flow | {name: _COMBINE[SPAN_MEASURES[name]]((flow[name], span[name])) for name in both}
+    return merged

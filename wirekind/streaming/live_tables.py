@@ -1,7 +1,7 @@
 """Tables that follow a feed whatever its order: labelled packets, devices and hourly predictions.
 
-No row is dropped for being late, and a repeat is recognized however long after. A micro-batch reads and writes
-only the stored rows that it changes. The device mapping is computed once, when a stream starts.
+No row is dropped for being late, and a repeat is recognized however long after. The totals are Spark's streaming
+aggregates, and a micro-batch stores only those that it changed. The device mapping is computed when a stream starts.
 """
 
 from pyspark.sql import DataFrame
@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wirekind.functions.sql import exprs
 from wirekind.functions.times import slice_start
-from wirekind.operators.joins import with_keys_of
-from wirekind.operators.labeling import IS_IPV4, label_packets
+from wirekind.operators.labeling import label_packets
 from wirekind.operators.predictions import UNSURE_BELOW, with_confidence
 from wirekind.operators.profiles import sender_packets
 from wirekind.schema import FRAME_KEY, OUTPUT_KEY
@@ -20,84 +19,55 @@ from wirekind.streaming.repeats import first_deliveries
 from wirekind.streaming.runner import start_stream
 
 LABELLED_PACKETS = Table("labelled_packets")
-_DEVICES = Table("devices", key=("mac",), clustered=True)
-_WINDOWS = Table("prediction_windows", key=("model_name", "window_start", "device_name"), clustered=True)
+DEVICES = Table("devices", key=("mac",))
+PREDICTION_WINDOWS = Table("prediction_windows", key=("model_name", "window_start", "device_name"))
 
 
 def start_labelling(
     frames: DataFrame, mapping: DataFrame, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
     """Append the packets of listed senders to ``LABELLED_PACKETS``."""
-    mapping = stage(mapping)
-
-    def write(batch: DataFrame, commit: Commit) -> None:
-        commit.append(LABELLED_PACKETS, first_deliveries(label_packets(batch, mapping), FRAME_KEY, commit))
-
-    return start_stream(frames.where(IS_IPV4).drop("ip_dst", "arrived_at"), store, write, interval)
+    packets = first_deliveries(label_packets(frames.drop("arrived_at"), stage(mapping)), FRAME_KEY)
+    return start_stream(packets, store, lambda batch, commit: commit.append(LABELLED_PACKETS, batch), interval)
 
 
 def start_device_tracking(
     frames: DataFrame, mapping: DataFrame, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the table that ``devices`` reads."""
+    """Keep in ``DEVICES`` each sender's class, traffic, first and last activity, and its latest address."""
     mapping = stage(mapping.select("mac", "label"))
 
     def write(batch: DataFrame, commit: Commit) -> None:
-        sightings = first_deliveries(batch, FRAME_KEY, commit).selectExpr(
-            "mac",
-            "1L AS packets",
-            "bigint(frame_len) AS total_bytes",
-            "frame_time_epoch AS first_seen",
-            "struct(frame_time_epoch, source_file, frame_number, ip_src) AS latest",
-        )
-        aggregates = {"packets": "sum", "total_bytes": "sum", "first_seen": "min", "latest": "max"}
-        commit.upsert(_DEVICES, _add_stored(sightings, store, _DEVICES, aggregates).join(mapping, "mac", "left"))
+        latest = ("latest.frame_time_epoch AS last_seen", "latest.ip_src AS last_ip")
+        labelled = batch.join(mapping, "mac", "left")
+        commit.append(DEVICES, labelled.selectExpr("mac", "label", "packets", "total_bytes", "first_seen", *latest))
 
     packets = sender_packets(frames).selectExpr(*FRAME_KEY, "mac", "frame_time_epoch", "frame_len", "ip_src")
-    return start_stream(packets, store, write, interval)
-
-
-def devices(store: TableStore) -> DataFrame:
-    """Each sender's class, traffic, first and last activity, and the address of its latest packet."""
-    latest = ("latest.frame_time_epoch AS last_seen", "latest.ip_src AS last_ip")
-    return store.read(_DEVICES).selectExpr("mac", "label", "packets", "total_bytes", "first_seen", *latest)
+    totals = exprs(
+        "count(*) AS packets",
+        "sum(frame_len) AS total_bytes",
+        "min(frame_time_epoch) AS first_seen",
+        "max(struct(frame_time_epoch, source_file, frame_number, ip_src)) AS latest",
+    )
+    devices = first_deliveries(packets, FRAME_KEY).groupBy("mac").agg(*totals)
+    return start_stream(devices, store, write, interval, "update")
 
 
 def start_prediction_windows(outputs: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
-    """Keep the table that ``prediction_windows`` reads. Outputs without a time are left out."""
-
-    def write(batch: DataFrame, commit: Commit) -> None:
-        amounts = {
-            "packets": "1L",
-            "confidences": "bigint(confidence IS NOT NULL)",
-            "total_confidence": "confidence",
-            "unsure_packets": f"if(confidence < {UNSURE_BELOW!r}D, 1L, 0L)",
-        }
-        counted = (
-            first_deliveries(batch, OUTPUT_KEY, commit)
-            .selectExpr("*", "timestamp_seconds(hour_start) AS window_start", "predicted AS device_name")
-            .selectExpr(*_WINDOWS.key, *[f"{amount} AS {name}" for name, amount in amounts.items()])
-        )
-        commit.upsert(_WINDOWS, _add_stored(counted, store, _WINDOWS, dict.fromkeys(amounts, "sum")))
+    """Keep in ``PREDICTION_WINDOWS`` the packets, mean confidence and unsure ones per model, UTC hour and class.
 
+    Outputs without a time are left out.
+    """
     timed = with_confidence(outputs.where("frame_time_epoch IS NOT NULL"))
     hour = slice_start("frame_time_epoch", 3600).alias("hour_start")
-    needed = timed.select(*OUTPUT_KEY, "model_name", hour, "predicted", "confidence")
-    return start_stream(needed, store, write, interval)
-
-
-def prediction_windows(store: TableStore) -> DataFrame:
-    """Packets, their mean confidence and the unsure ones, per model, UTC hour and predicted class."""
-    mean = "try_divide(total_confidence, confidences) AS avg_confidence"
-    return store.read(_WINDOWS).selectExpr(*_WINDOWS.key, "packets", mean, "unsure_packets")
-
-
-def _add_stored(rows: DataFrame, store: TableStore, table: Table, aggregates: dict[str, str]) -> DataFrame:
-    """Aggregate each named column by the table's key, together with the stored rows of those keys."""
-    merge = exprs(*[f"{function}({column}) AS {column}" for column, function in aggregates.items()])
-    totals = rows.groupBy(*table.key).agg(*merge)
-    if not store.has(table):
-        return totals
-    totals = stage(totals)
-    stored = with_keys_of(store.read(table), totals.select(*table.key))
-    return totals.union(stored.select(totals.columns)).groupBy(*table.key).agg(*merge)
+    totals = exprs(
+        "count(*) AS packets",
+        "avg(confidence) AS avg_confidence",
+        f"count_if(confidence < {UNSURE_BELOW!r}D) AS unsure_packets",
+    )
+    windows = (
+        first_deliveries(timed.select(*OUTPUT_KEY, "model_name", hour, "predicted", "confidence"), OUTPUT_KEY)
+        .groupBy("model_name", *exprs("timestamp_seconds(hour_start) AS window_start", "predicted AS device_name"))
+        .agg(*totals)
+    )
+    return start_stream(windows, store, lambda batch, to: to.append(PREDICTION_WINDOWS, batch), interval, "update")

@@ -1,37 +1,38 @@
 """Tell a redelivered row by its key, however long after the first delivery it comes.
 
-A key is a group, such as a capture, and a number within it. The numbers seen so far are kept as one bitmap per
-group and block of 32,768 numbers, so the state has a row per block and at most a bit per number.
+A key is a group, such as a capture, and a number within it. ``dropDuplicates`` would keep a state entry per row. Here
+the state is one bitmap per group and block of 32,768 numbers, which also spreads a long capture over many tasks.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState
 
 from wirekind.functions.sql import exprs
-from wirekind.operators.joins import join_lookup, with_keys_of
-from wirekind.scratch import stage
-from wirekind.sources.store import Commit, Table
-
-SEEN = Table("seen", key=("seen_group", "seen_block"), clustered=True)
+from wirekind.streaming.state import packed, unpacked, with_state, without_close_copies
 
-# Spark's bitmaps hold 2**15 bits.
-_BITMAP_BITS = 15
-_IS_SEEN = "getbit(int(conv(hex(substring(numbers, int(seen_bit DIV 8) + 1, 1)), 16, 10)), int(seen_bit % 8)) <=> 1"
+_BLOCK_BITS = 15
 
 
-def first_deliveries(batch: DataFrame, key: tuple[str, str], commit: Commit) -> DataFrame:
-    """Each row of ``batch`` once, unless an earlier commit saw its key. This commit then records the keys."""
+def first_deliveries(rows: DataFrame, key: tuple[str, str]) -> DataFrame:
+    """Each row of a stream once."""
     group, number = key
-    rows = batch.selectExpr(
-        "*",
-        f"{group} AS seen_group",
-        f"shiftright({number}, {_BITMAP_BITS}) AS seen_block",
-        f"{number} & {2**_BITMAP_BITS - 1} AS seen_bit",
-    )
-    bitmaps = rows.groupBy(*SEEN.key).agg(*exprs("bitmap_construct_agg(seen_bit) AS numbers"))
-    if commit.store.has(SEEN):
-        bitmaps = stage(bitmaps)
-        earlier = stage(with_keys_of(commit.store.read(SEEN), bitmaps.select(*SEEN.key)))
-        rows = join_lookup(rows, earlier, list(SEEN.key), "left").where(f"NOT ({_IS_SEEN})")
-        bitmaps = bitmaps.unionByName(earlier).groupBy(*SEEN.key).agg(*exprs("bitmap_or_agg(numbers) AS numbers"))
-    commit.upsert(SEEN, bitmaps)
-    return rows.select(batch.columns).distinct()
+    place = exprs(f"shiftright({number}, {_BLOCK_BITS}) AS block", f"int({number} & {2**_BLOCK_BITS - 1}) AS place")
+    keyed = without_close_copies(rows.select(group, *place, packed("*").alias("row")))
+    unseen = with_state(keyed, [group, "block"], _unseen_rows, "row string", "seen binary")
+    return unseen.select(unpacked("row", rows.schema)).select("row.*")
+
+
+def _unseen_rows(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    seen = np.zeros(1 << _BLOCK_BITS, bool)
+    if state.exists:
+        stored = np.unpackbits(np.frombuffer(state.get[0], np.uint8))
+        seen[: len(stored)] = stored
+    for chunk in chunks:
+        places, firsts = np.unique(chunk["place"].to_numpy(), return_index=True)
+        yield pd.DataFrame({"row": chunk["row"].to_numpy()[firsts[~seen[places]]]})
+        seen[places] = True
+    state.update((np.packbits(seen).tobytes().rstrip(b"\0"),))

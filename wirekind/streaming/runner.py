@@ -1,43 +1,110 @@
-"""What the streaming jobs share: file feeds, and one commit per micro-batch.
+"""What the streaming jobs share: file feeds, and one stored batch per micro-batch.
 
-A job keeps its state in the same store as its results, so both move on in one step.
+State lives in Spark's state store, under the checkpoint that a job keeps in its store's folder.
 """
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wirekind import scratch
-from wirekind.sources.store import Commit, TableStore
+from wirekind.sources.store import Commit, Table, TableStore
 from wirekind.sources.tables import SCHEMAS
 
 # A backlog is worked off in micro-batches of about this much input.
 MAX_BATCH_BYTES = 64 << 30
 
+# By default Spark would skip files dated a week before the newest one.
+_EVERY_FILE = {"maxFileAge": "36500d"}
+
+# Spark refuses an aggregation after custom state because a watermark could drop rows between them, and there is none
+# here. And with timeouts, batches without data would keep a stream from ever finishing its backlog.
+_STREAM_SETTINGS = {
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+_starting = threading.Lock()
+
 
 def read_feed(spark: SparkSession, path: str, table: str, max_batch_bytes: int | None = MAX_BATCH_BYTES) -> DataFrame:
     """The Parquet files that land in a folder, oldest first, as a stream with the schema of an input table."""
     limit = {} if max_batch_bytes is None else {"maxBytesPerTrigger": max_batch_bytes}
-    # By default Spark would skip files dated a week before the newest one.
-    return spark.readStream.schema(SCHEMAS[table]).options(maxFileAge="36500d", **limit).parquet(path)
+    return spark.readStream.schema(SCHEMAS[table]).options(**_EVERY_FILE, **limit).parquet(path)
+
+
+def follow(store: TableStore, table: Table) -> DataFrame:
+    """The batches of a stored table as a stream."""
+    reader = store.spark.readStream.schema(table.schema).options(**_EVERY_FILE, maxBytesPerTrigger=MAX_BATCH_BYTES)
+    return reader.parquet(store.folders(table))
 
 
 def start_stream(
-    rows: DataFrame, store: TableStore, write: Callable[[DataFrame, Commit], None], interval: str | None = None
+    rows: DataFrame,
+    store: TableStore,
+    write: Callable[[DataFrame, Commit], None],
+    interval: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a stream of which each micro-batch is one commit of ``store``, and so counts exactly once.
+    """Start a stream whose n-th micro-batch becomes batch n of a ``store`` of its own, and so counts exactly once.
 
     With an ``interval`` such as ``"1 minute"`` the stream runs until it is stopped. Without one it works
     off what has arrived and ends. Either way, starting it again on the same store resumes it.
     """
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
-        # A batch comes again if the job stopped between its own commit and Spark's.
-        if batch_id > store.head().batch_id:
-            with scratch.scope(), store.commit(batch_id) as commit:
-                write(batch, commit)
+        if store.has_batch(batch_id + 1):
+            # The job stopped between storing this batch and Spark's own commit, so only the state has to catch up.
+            batch.write.save(format="noop", mode="append")
+            return
+        with scratch.scope(), store.commit(batch_id + 1) as commit:
+            write(batch, commit)
 
-    writer = rows.writeStream.foreachBatch(write_once)
+    writer, conf = rows.writeStream.outputMode(output_mode).foreachBatch(write_once), rows.sparkSession.conf
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=f"{store.path}/_checkpoint")
+    # A stream copies the session's settings as it starts.
+    with _starting:
+        before = {name: conf.get(name) for name in _STREAM_SETTINGS}
+        try:
+            for setting in _STREAM_SETTINGS.items():
+                conf.set(*setting)
+            return writer.start(checkpointLocation=f"{store.path}/_checkpoint")
+        finally:
+            for setting in before.items():
+                conf.set(*setting)
+
+
+def finished_batches(store: TableStore) -> int:
+    """How many micro-batches Spark has committed for the stream of a store."""
+    return max((int(name) + 1 for name in (store.path / "_checkpoint/commits").matches("[0-9]*")), default=0)
+
+
+def read_state(store: TableStore, batches: int | None = None) -> DataFrame:
+    """The ``key`` and ``value`` of each entry of a stream's state, after the last or so many finished ``batches``."""
+    batch_id = (batches or finished_batches(store)) - 1
+    return store.spark.read.load(f"{store.path}/_checkpoint", "statestore", batchId=batch_id)
+
+
+class StreamChain:
+    """A stream, and a second one that follows what it stores. Spark allows one custom stateful step per stream."""
+
+    def __init__(self, first: StreamingQuery, start_second: Callable[[], StreamingQuery], interval: str | None):
+        self._start_second = start_second
+        self.streams = [first, start_second()] if interval else [first]
+
+    def awaitTermination(self) -> None:
+        """Wait until the backlog has passed both streams, or with an interval until either stops or fails."""
+        try:
+            if len(self.streams) == 1:
+                self.streams[0].awaitTermination()
+                self.streams.append(self._start_second())
+                self.streams[1].awaitTermination()
+            while not any(stream.awaitTermination(1) for stream in self.streams):
+                pass
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for stream in self.streams:
+            stream.stop()

@@ -108,7 +108,7 @@ class ModelRegistry:
         """Save a model as the next version of ``name``, and return that version."""
         artifact = f"artifacts/{uuid.uuid4().hex}"
         save_model(self.store.spark, model, signature, f"{self.store.path}/{artifact}")
-        return self._add_version(name, tags, artifact)
+        return self.register_saved(name, artifact, tags)
 
     @retry_on_conflict
     def set_stage(self, name: str, version: str, stage: str) -> None:
@@ -117,7 +117,7 @@ class ModelRegistry:
             entry = self.entries().where(f"model_name = {literal(name)} AND model_version = {literal(version)}")
             if entry.isEmpty():
                 raise ModelNotFoundError(f"The model {name!r} has no version {version}.")
-            commit.upsert(_ENTRIES, entry.withColumns(named_exprs(stage=literal(stage))), compact=False)
+            commit.append(_ENTRIES, entry.withColumns(named_exprs(stage=literal(stage))))
 
     def load(self, name: str, stage: str | None = None, version: str | None = None) -> RegisteredModel:
         """Load a model from storage alone: the named stage or version, or else the preferred one."""
@@ -129,16 +129,24 @@ class ModelRegistry:
         return RegisteredModel(name, entry.model_version, entry.stage or "None", classifier)
 
     @retry_on_conflict
-    def _add_version(self, name: str, tags: Mapping[str, str], artifact: str) -> str:
-        with self.store.commit() as commit:
-            known, highest = (
-                self.entries()
-                .where(f"model_name = {literal(name)}")
-                .selectExpr("count(*)", f"coalesce(max(if({_IS_NUMBERED}, bigint(model_version), NULL)), 0)")
-                .first()
+    def register_saved(self, name: str, artifact: str, tags: Mapping[str, str]) -> str:
+        """Make the model saved at ``artifact``, relative to the registry, a version of ``name`` unless it is one."""
+        number = self.store.last_batch() + 1
+        known, highest, registered = (
+            self.entries()
+            .where(f"model_name = {literal(name)}")
+            .selectExpr(
+                "count(*)",
+                f"coalesce(max(if({_IS_NUMBERED}, bigint(model_version), NULL)), 0)",
+                f"max(if(artifact = {literal(artifact)}, model_version, NULL))",
             )
-            version, now = str(highest + 1), datetime.now(UTC)
-            rows = [] if known else [(name, None, None, [], now, None)]
-            rows.append((name, version, "None", list(tags.items()), now, artifact))
+            .first()
+        )
+        if registered:
+            return registered
+        version, now = str(highest + 1), datetime.now(UTC)
+        rows = [] if known else [(name, None, None, [], now, None)]
+        rows.append((name, version, "None", list(tags.items()), now, artifact))
+        with self.store.commit(number) as commit:
             commit.append(_ENTRIES, small_table(self.store.spark, rows, _ENTRIES.schema).coalesce(1))
         return version

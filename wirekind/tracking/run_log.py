@@ -6,8 +6,8 @@ An *entry* is one parameter, metric, tag, start or end of a run (attempt 0) or o
 import itertools
 import secrets
 import time
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from typing import Any
@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from wirekind.functions.sql import exprs
-from wirekind.operators.joins import join_lookup
+from wirekind.operators.joins import join_lookup, with_keys_of
 from wirekind.sources.store import Table, TableStore, retry_on_conflict
 from wirekind.sources.tables import SCHEMAS, small_table
 
@@ -93,28 +93,30 @@ class RunLog:
         with self.store.commit() as commit:
             known = events
             if self.store.has(_EVENTS):
-                stored = self.events()
+                stored = with_keys_of(self.events(), events.select("run_id").distinct())
                 events, known = events.join(stored, "event_id", "left_anti"), events.unionByName(stored)
             commit.append(_EVENTS, _filed(join_lookup(events, run_states(known).drop("status"), RUN, "left")))
 
-    @contextmanager
-    def start_run(self, experiment: str) -> Iterator["Run"]:
-        """A new run. It shows as RUNNING at once; all else is stored when the block ends, as FINISHED or FAILED."""
-        run = Run(_new_id(), experiment)
-        try:
-            with run.child(0):
-                self.flush(run)
-                yield run
-        finally:
-            self.flush(run)
-
-    def flush(self, run: "Run") -> None:
-        """Store the events that ``run`` has gathered so far."""
-        rows = [(*event, run.experiment) for event in run.events]
-        events = small_table(self.store.spark, rows, f"{SCHEMAS['run_events']}, experiment string")
+    def statuses(self, run_id: int) -> dict[int, str]:
+        """The stored status of a run, under 0, and of each child run that has started."""
+        states = run_states(self.events().where(f"run_id = {run_id:d}")).collect()
+        return {state.attempt: state.status or "RUNNING" for state in states}
+
+    def start_run(self, experiment: str) -> AbstractContextManager["Run"]:
+        """A new run, which lasts as long as the block."""
+        return Run(self, _new_id(), experiment).child(0)
+
+    def resume_run(self, run_id: int, experiment: str) -> AbstractContextManager["Run"]:
+        """Go on with a stored run. What is logged again for it or a child run that has finished is not stored."""
+        finished = frozenset(attempt for attempt, status in self.statuses(run_id).items() if status == "FINISHED")
+        return Run(self, run_id, experiment, finished=finished).child(0)
+
+    def write(self, events: Sequence[tuple], experiment: str) -> None:
+        """Store a few events that have just been made, and so are known to be new."""
+        rows = [(*event, experiment) for event in events]
+        table = small_table(self.store.spark, rows, f"{SCHEMAS['run_events']}, experiment string")
         with self.store.commit(blind=True) as commit:
-            commit.append(_EVENTS, _filed(events.coalesce(1)))
-        del run.events[: len(rows)]
+            commit.append(_EVENTS, _filed(table.coalesce(1)))
 
 
 def _filed(events: DataFrame) -> DataFrame:
@@ -128,25 +130,34 @@ def _new_id() -> int:
 
 @dataclass(frozen=True)
 class Run:
-    """Gathers the logging calls of a run and of its child runs."""
+    """Takes the logging calls of a run or of one of its child runs. They are stored by ``flush``, and at its end."""
 
+    log: RunLog
     run_id: int
     experiment: str
     attempt: int = 0
+    finished: frozenset[int] = frozenset()
     events: list[tuple] = field(default_factory=list)
     event_ids: Iterator[int] = field(default_factory=lambda: itertools.count(_new_id()))
     started: float = field(default_factory=time.monotonic)
 
     @contextmanager
     def child(self, attempt: int) -> Iterator["Run"]:
-        run = replace(self, attempt=attempt)
+        """Its start is stored at once, and its end as FINISHED or FAILED. If it is interrupted, it stays RUNNING."""
+        run = replace(self, attempt=attempt, events=[])
         run._log("start", "experiment", self.experiment)
-        status = "FAILED"
+        run.flush()
         try:
             yield run
-            status = "FINISHED"
-        finally:
-            run._log("end", "status", status)
+        except Exception:
+            run._end("FAILED")
+            raise
+        run._end("FINISHED")
+
+    def flush(self) -> None:
+        if self.events and self.attempt not in self.finished:
+            self.log.write(self.events, self.experiment)
+        self.events.clear()
 
     def log_params(self, params: Mapping[str, Any]) -> None:
         for name, value in params.items():
@@ -164,6 +175,10 @@ class Run:
         """Log the seconds since the parent run began, as the metric ``time_<milestone>``."""
         self._log("metric", f"time_{milestone}", value=time.monotonic() - self.started)
 
+    def _end(self, status: str) -> None:
+        self._log("end", "status", status)
+        self.flush()
+
     def _log(self, kind: str, name: str, text: str | None = None, value: float | None = None, step: int | None = None):
         event = (next(self.event_ids), self.run_id, self.attempt, kind, name, text, value, step, datetime.now(UTC))
         self.events.append(event)
