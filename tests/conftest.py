@@ -1,6 +1,7 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -97,3 +98,12 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def split_bytes(spark: SparkSession) -> Iterator[Callable[[int], None]]:
+    """Sets the size of the pieces that files are read in, so that small files are split as large ones are."""
+    spark.conf.set("spark.sql.files.maxPartitionNum", 8)
+    yield partial(spark.conf.set, "spark.sql.files.maxPartitionBytes")
+    spark.conf.unset("spark.sql.files.maxPartitionNum")
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")

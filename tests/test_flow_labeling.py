@@ -3,15 +3,15 @@ import io
 import random
 
 import pytest
-from pyspark.errors import PythonException
 
 from tests.support.compare import rows_of
 from tests.support.rows import CAMERA, PLUG, STRANGER, mapping
 from wirekind.errors import InputError
 from wirekind.jobs.flow_labeling import label_flow_csv, label_flow_folder, label_flow_records
 from wirekind.plans import inputs
-from wirekind.sources.lines import read_lines, write_tree
+from wirekind.sources.lines import read_lines
 from wirekind.sources.tables import read_table, small_table
+from wirekind.sources.trees import write_tree
 
 LINES = "relative_path string, line_no bigint, line_text string"
 
@@ -62,7 +62,7 @@ def test_the_returned_records_are_the_written_ones(spark, tables, tmp_path):
 
 
 def test_a_file_is_one_file_at_any_length(spark, tmp_path):
-    numbers = [1, 2, 16_383, 16_384, 250_000, 10**10]
+    numbers = [1, 2, 2**20 - 1, 2**20, 9 * 2**20, 10**11]
     rows = [("long.csv", n, str(n)) for n in reversed(numbers)] + [("short.csv", 1, "n")]
     assert rows_of(write_tree(small_table(spark, rows, LINES), str(tmp_path))) == [("long.csv", 6), ("short.csv", 1)]
     assert texts_under(tmp_path) == {"long.csv": "".join(f"{n}\n" for n in numbers), "short.csv": "n\n"}
@@ -88,12 +88,15 @@ def test_hidden_names_bare_headers_and_quoted_line_breaks_survive(spark, tmp_pat
 
 
 @pytest.mark.parametrize("range_bytes", [7, 300])
-def test_ranges_that_start_within_quotes_give_the_rows_of_a_csv_reader(spark, tmp_path, range_bytes):
+def test_ranges_that_start_within_quotes_give_the_rows_of_a_csv_reader(
+    spark, tmp_path, tiny_blocks, split_bytes, range_bytes
+):
+    split_bytes(range_bytes)
     generator = random.Random(range_bytes)
     cells = ["", "plain", '5" disk', '"a,b"', '""', '"\n"', '"""\n,""\n\n,é"', '"' + "x,\n" * 150 + '"']
     text = "".join(",".join(generator.choices(cells, k=3)) + generator.choice(["\n", "\r\n"]) for _ in range(40))
     (tmp_path / "a.csv").write_bytes(text.encode("utf-8-sig"))
-    lines = read_lines(spark, str(tmp_path), quoted_breaks=True, range_bytes=range_bytes)
+    lines = read_lines(spark, str(tmp_path), quoted_breaks=True)
     found = rows_of(lines, "line_no", "line_text")
     expected = list(enumerate(csv.reader(io.StringIO(text, newline="")), 1))
     assert [(number, next(csv.reader([line]))) for number, line in found] == expected
@@ -101,11 +104,11 @@ def test_ranges_that_start_within_quotes_give_the_rows_of_a_csv_reader(spark, tm
 
 def test_a_quote_that_is_never_closed_is_an_error(spark, tmp_path):
     (tmp_path / "a.csv").write_text('src_mac\n"open\nmore\n')
-    with pytest.raises(PythonException, match="never closed"):
+    with pytest.raises(InputError, match="never closed"):
         read_lines(spark, str(tmp_path), quoted_breaks=True)
 
 
 def test_nothing_is_written_outside_the_output_folder(spark, tmp_path):
-    with pytest.raises(PythonException, match="leads out"):
+    with pytest.raises(InputError, match="leads out"):
         write_tree(small_table(spark, [("../escaped.csv", 2, "2")], LINES), str(tmp_path / "out"))
     assert not texts_under(tmp_path)

@@ -17,7 +17,8 @@ from wirekind.operators.labeling import FLOW_LABEL_COLUMN, FLOW_MAC_COLUMN, cove
 from wirekind.schema import UNKNOWN_CLASS
 from wirekind.scratch import stage
 from wirekind.sources.csv import format_line, parse_line, read_csv, write_csv
-from wirekind.sources.lines import read_lines, write_tree
+from wirekind.sources.lines import read_lines
+from wirekind.sources.trees import write_tree
 
 logger = logging.getLogger(__name__)
 

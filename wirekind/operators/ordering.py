@@ -68,6 +68,25 @@ def with_previous(
     )
 
 
+def with_earlier(
+    rows: DataFrame, group: Sequence[str], block: str, order: Sequence[str], **aggregates: tuple[str, str]
+) -> DataFrame:
+    """Add, under each keyword, the ``("max", value)`` or ``("sum", value)`` over the group's earlier rows.
+
+    Without any value, the greatest is null and the sum is 0.
+    """
+    keys, merges = [*group, block], {"max": "greatest({0}, _{0})", "sum": "coalesce({0}, 0) + coalesce(_{0}, 0)"}
+    totals, carried, in_block, merged = [], [], [], []
+    for name, (function, value) in aggregates.items():
+        totals.append(f"{function}({value}) AS {name}")
+        carried.append(f"{function}({name}) {_earlier(group, [block])} AS _{name}")
+        in_block.append(f"{function}({value}) {_earlier(keys, order)} AS {name}")
+        merged.append(f"{merges[function].format(name)} AS {name}")
+    carries = rows.groupBy(*keys).agg(*exprs(*totals)).selectExpr(*keys, *carried)
+    carries = carries.where(" OR ".join(f"_{name} IS NOT NULL" for name in aggregates))
+    return rows.selectExpr("*", *in_block).join(carries, keys, "left").selectExpr(*map(quoted, rows.columns), *merged)
+
+
 def with_position(
     rows: DataFrame, group: Sequence[str], block: str, order: Sequence[str], name: str, counted: DataFrame | None = None
 ) -> DataFrame:

@@ -19,8 +19,8 @@ from wirekind.sources.paths import SharedPath
 class _StageFolder(SharedPath):
     """A folder under a new random name. These are the only files that the library ever removes."""
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, new_folder(spark, "stage"))
+    def __init__(self, spark: SparkSession, within: str | None = None):
+        super().__init__(spark, f"{within}/_draft-{uuid.uuid4().hex}" if within else new_folder(spark, "stage"))
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
@@ -83,6 +83,16 @@ def scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def draft_folder(spark: SparkSession, within: str) -> Iterator[SharedPath]:
+    """A new hidden folder, from which files can be renamed into ``within``. What is left in it ends with the block."""
+    folder = _StageFolder(spark, within)
+    try:
+        yield folder
+    finally:
+        folder.remove()
+
+
 def stage_result(build: Callable[[], DataFrame]) -> DataFrame:
     """Stage the rows that ``build`` returns, and remove the tables that it staged on the way to them."""
     outside = copy_context()
