@@ -31,8 +31,16 @@ def ipv6(next_header: int, payload: bytes, source: str = "2001:db8::2", target:
     return fixed + ip_address(source).packed + ip_address(target).packed + payload
 
 
-def tcp(payload: bytes = b"", ports: tuple[int, int] = (40000, 443), flags: int = 0x18, options: bytes = b"") -> bytes:
-    return struct.pack(">HHIIHHI", *ports, 1, 1, (5 + len(options) // 4) << 12 | flags, 65535, 0) + options + payload
+def tcp(
+    payload: bytes = b"",
+    ports: tuple[int, int] = (40000, 443),
+    flags: int = 0x18,
+    options: bytes = b"",
+    sequence: int = 1,
+    acknowledged: int = 1,
+) -> bytes:
+    numbers, length_and_flags = (sequence % 2**32, acknowledged % 2**32), (5 + len(options) // 4) << 12 | flags
+    return struct.pack(">HHIIHHI", *ports, *numbers, length_and_flags, 65535, 0) + options + payload
 
 
 def udp(payload: bytes = b"data", ports: tuple[int, int] = (40000, 53)) -> bytes:

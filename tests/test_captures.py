@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import wire
 from tests.support.compare import assert_same_rows, rows_of, run_sql
@@ -17,11 +18,11 @@ from tests.support.wire import ethernet, ipv4, tcp, udp
 from wirekind.errors import DamagedCaptureError, InputError
 from wirekind.jobs import export
 from wirekind.jobs.decode import Decoded
-from wirekind.jobs.ingest import LOADED_CAPTURES, load_new_captures
-from wirekind.operators import execution
+from wirekind.jobs.ingest import LOADED_CAPTURES, LOADED_PACKETS, load_new_captures
 from wirekind.schema import EXPORT_FIELDS, FRAME_KEY
 from wirekind.sources.captures import find_captures, manifest, read_records
 from wirekind.sources.store import Commit, TableStore
+from wirekind.sources.tables import read_table
 
 TLS = b"\x17\x03\x03\x00\x01x"
 ODD_FRAMES = [
@@ -180,9 +181,9 @@ def test_a_stopped_load_neither_loses_nor_doubles_packets(spark, tree, store, mo
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Commit, "append", stop_after_the_packets)
         load_new_captures(captures, store)
-    assert store.read(export.PACKETS).count() == 1
+    assert store.read(LOADED_PACKETS).count() == 1
     assert [load_new_captures(captures, store) for _ in range(2)] == [2, 3]
-    assert_same_rows(store.read(export.PACKETS), Decoded.of(captures).staged().raw_packets())
+    assert_same_rows(store.read(LOADED_PACKETS), Decoded.of(captures).staged().raw_packets())
     assert rows_of(store.read(LOADED_CAPTURES), "load_no") == [(1,), (2,), (2,), (2,)]
 
 
@@ -196,7 +197,7 @@ def test_two_overlapping_loads_store_each_packet_once(spark, tree, store, monkey
 
     monkeypatch.setattr(Commit, "append", let_another_load_overtake)
     assert load_new_captures(captures, store) == 2
-    assert_same_rows(store.read(export.PACKETS), Decoded.of(captures).staged().raw_packets())
+    assert_same_rows(store.read(LOADED_PACKETS), Decoded.of(captures).staged().raw_packets())
 
 
 def test_an_export_takes_the_callers_filter(spark, tree, tmp_path):
@@ -244,7 +245,8 @@ def test_an_export_fails_without_packets_or_strictly_on_damage(spark, tree, tmp_
     assert not (tmp_path / "out/packets").exists()
 
 
-def test_large_captures_are_read_in_ranges_with_the_same_result(spark, tmp_path):
+@pytest.mark.parametrize("as_cells", [False, True], ids=["files", "cells"])
+def test_large_captures_are_read_in_ranges_with_the_same_result(spark, tmp_path, as_cells):
     payloads = [ethernet(ipv4(17, udp(bytes(n % 90)))) for n in range(400)]
     half = wire.pcapng(payloads[:200])
     packets = b"".join(map(wire.packet, payloads))
@@ -265,7 +267,9 @@ def test_large_captures_are_read_in_ranges_with_the_same_result(spark, tmp_path)
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     captures = find_captures(spark, str(tmp_path))
-    ranged = read_records(captures, range_bytes=4096).selectExpr("*", "spark_partition_id() AS task").toArrow()
+    cells = table(spark, "capture_files", [{"source_file": n, "file_bytes": c} for n, c in contents.items()])
+    ranged = read_records(cells if as_cells else captures, range_bytes=4096)
+    ranged = ranged.withColumn("task", F.spark_partition_id()).toArrow()
     assert_same_rows(ranged.drop_columns("task"), read_records(captures))
     tasks = ranged.to_pandas().groupby("source_file").task.nunique()
     assert min(tasks["plain.pcap"], tasks["plain.pcapng"]) >= 5
@@ -273,13 +277,10 @@ def test_large_captures_are_read_in_ranges_with_the_same_result(spark, tmp_path)
     assert min(after_first_section["sections.pcapng"], after_first_section["orders.pcapng"]) >= 4
 
 
-def test_only_the_long_cells_of_a_large_table_are_spread(spark, tiny_blocks, monkeypatch):
-    monkeypatch.setattr(execution, "_SMALL_BYTES_PER_CORE", 0)
-    rows = [{"source_file": f"{count}.pcap", "file_bytes": wire.pcap([TLS] * count)} for count in (20, 400)]
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        records = read_records(table(spark, "capture_files", rows), range_bytes=4096)
-        found = records.selectExpr("*", "spark_partition_id() AS task").toPandas().groupby("source_file")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert (found.frame_number.count().tolist(), found.task.nunique().tolist()) == ([20, 400], [1, 8])
+def test_several_tasks_frame_the_long_cell_among_the_uplink_captures(spark, data_root):
+    captures = read_table(spark, str(data_root / "sf0.1"), "trunk_captures")
+    name, _, content = captures.orderBy(F.octet_length("file_bytes").desc()).first()
+    frames = read_records(captures).where(F.col("source_file") == name).where("frame_number IS NOT NULL")
+    found = frames.drop("frame_bytes", "damage").withColumn("task", F.spark_partition_id()).toArrow()
+    assert len(found["task"].unique()) > 1
+    assert_same_rows(found.drop_columns("task"), only(dissect(name, content)[0], found.drop_columns("task").schema))

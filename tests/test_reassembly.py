@@ -1,3 +1,5 @@
+import random
+
 from tests.support import wire
 from tests.support.compare import rows_of
 from tests.support.rows import table
@@ -9,16 +11,16 @@ from wirekind.sources.captures import read_records
 
 
 def test_stacks_follow_connections_and_fragments(spark, tiny_blocks):
-    backward = ipv4(6, tcp(b"noise", (443, 40000)), source="192.0.2.200", target="10.0.0.2")
+    backward = ipv4(6, tcp(b"noise", (443, 40000), acknowledged=11), source="192.0.2.200", target="10.0.0.2")
     cases = [
         (ethernet(ipv4(6, tcp(b"noise"))), "ip:tcp:data", "frame"),
-        (ethernet(ipv4(6, tcp(b"\x17\x03\x03\x40\x00"))), "ip:tcp:tls", "frame"),
+        (ethernet(ipv4(6, tcp(b"\x17\x03\x03\x40\x00", sequence=6))), "ip:tcp:tls", "frame"),
         (ethernet(ipv4(6, tcp())) + bytes(6), "ip:tcp", "frame"),
         (ethernet(ipv4(6, tcp(b"GET / HTTP/1.1", (40001, 8080)))), "ip:tcp:http", "frame"),
-        (ethernet(ipv4(6, tcp(b"noise"))), "ip:tcp:tls", "stream"),
+        (ethernet(ipv4(6, tcp(b"noise", sequence=11))), "ip:tcp:tls", "stream"),
         (ethernet(backward), "ip:tcp:tls", "stream"),
-        (ethernet(ipv4(6, tcp(flags=0x02))), "ip:tcp", "frame"),
-        (ethernet(ipv4(6, tcp(b"noise"))), "ip:tcp:data", "frame"),
+        (ethernet(ipv4(6, tcp(flags=0x02, sequence=900))), "ip:tcp", "frame"),
+        (ethernet(ipv4(6, tcp(b"noise", sequence=901))), "ip:tcp:data", "frame"),
         (ethernet(ipv4(17, b"early tail", fragment=9, identifier=7)), "ip:udp:dns", "datagram"),
         (ethernet(ipv4(17, udp(b"\x17\xfe\xfd", (1, 2))), tags=(0x8100,)), "vlan:ethertype:ip:udp:dtls", "frame"),
         (ethernet(bytes(28), ether_type=0x0806), "arp", "frame"),
@@ -47,8 +49,8 @@ def test_raw_ip_and_ipv6_are_followed_through_extension_headers(spark):
         (ipv6(6, tcp(b"noise"), source="2001:db8::3"), "ipv6:tcp:data", "frame"),
         (ipv6(44, fragment(16) + b"early tail"), "ipv6:ipv6.fraghdr:udp:dns", "datagram"),
         (ipv6(44, fragment(1) + udp()), "ipv6:ipv6.fraghdr:udp:dns", "frame"),
-        (ipv4(6, tcp(b"\x16")), "ip:tcp:tls", "frame"),
-        (ipv4(6, tcp(b"\x03\x01\x02\x00")), "ip:tcp:tls", "stream"),
+        (ipv4(6, tcp(b"\x16")), "ip:tcp:tls", "stream"),
+        (ipv4(6, tcp(b"\x03\x01\x02\x00", sequence=2)), "ip:tcp:tls", "stream"),
         (ipv6(0, b"cut"), "ipv6:data", "frame"),
         (b"", "data", "frame"),
     ]
@@ -58,6 +60,26 @@ def test_raw_ip_and_ipv6_are_followed_through_extension_headers(spark):
     assert rows_of(reassembled_stacks(records).drop("source_file")) == expected
 
 
+def test_swapped_repeated_and_wrapped_segments_keep_their_names(spark, tiny_blocks):
+    connections = [
+        (8080, 7, [(b"GET / HTTP/1.1", "http"), (b"\x15", "http"), (b"more body", "http")]),
+        (25, 2**32 - 10, [(b"STARTTLS", "data"), (b"\x16", "tls"), (b"\x03\x01", "tls"), *[(bytes(300), "tls")] * 3]),
+        (25, 2**30, [(b"the same ports again", "data"), (b"\x17", "data")]),
+    ]
+    segments = []
+    for port, sequence, payloads in connections:
+        segments.append((tcp(ports=(1, port), flags=0x02, sequence=sequence), "raw:ip:tcp"))
+        for payload, name in payloads:
+            segments.append((tcp(payload, (1, port), sequence=sequence + 1), f"raw:ip:tcp:{name}"))
+            sequence += len(payload)
+    segments.append((tcp(b"joined midway", (1, 8080), sequence=2**28), "raw:ip:tcp:data"))
+    orders = [segments, segments[::-1], *(random.Random(n).sample(segments * 2, 2 * len(segments)) for n in range(8))]
+    contents = [wire.pcap([ipv4(6, segment) for segment, _ in order], link=101) for order in orders]
+    files = [{"source_file": str(number), "file_bytes": content} for number, content in enumerate(contents)]
+    expected = [(str(n), at, stack) for n, order in enumerate(orders) for at, (_, stack) in enumerate(order, 1)]
+    assert rows_of(reassembled_stacks(read_records(table(spark, "capture_files", files))).drop("named_by")) == expected
+
+
 def test_uplink_traffic_is_named_beyond_its_network_layer(spark, tables):
     stacks = captures.trunk_protocol_stack(spark, tables).toPandas()
     assert not stacks.duplicated(["source_file", "frame_number"]).any()

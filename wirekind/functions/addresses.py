@@ -20,3 +20,17 @@ def normalize_mac(column: str) -> Column:
     compact = f"regexp_replace(translate({text}, 'ABCDEF-', 'abcdef:'), r'{WHITE_SPACE}', '')"
     paired = f"regexp_replace({compact}, r'{_BARE}', '$1:$2:$3:$4:$5:$6')"
     return F.expr(f"if({text} RLIKE r'{_CANONICAL}', {text}, regexp_substr({paired}, r'{_CANONICAL}'))")
+
+
+def address_text(column: str) -> Column:
+    """A dotted IPv4 address as it is, and an IPv6 address of 32 hex digits as RFC 5952 writes it."""
+    address = quoted(column)
+    groups = rf"':' || regexp_replace(lower({address}), r'000(.)|00(..)|0(...)|(....)', '$1$2$3$4:')"
+    # The first of the longest runs of two or more zero groups gives way to a double colon.
+    runs = (f"WHEN contains({groups}, '{':0' * size}:') THEN '{':0' * size}:'" for size in range(8, 1, -1))
+    shortened = f"coalesce(array_join(split({groups}, CASE {' '.join(runs)} END, 2), '::'), {groups})"
+    mapped = " || '.' || ".join(f"conv(substring({address}, {place}, 2), 16, 10)" for place in range(25, 33, 2))
+    return F.expr(rf"""
+        CASE WHEN contains({address}, '.') THEN {address}
+             WHEN startswith(lower({address}), '{"0" * 20}ffff') THEN '::ffff:' || {mapped}
+             ELSE regexp_replace({shortened}, r'\A:(?!:)|(?<!:):\z', '') END""")

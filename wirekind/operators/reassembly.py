@@ -2,22 +2,27 @@
 
 A frame alone often cannot tell: the middle of a long TLS record looks like noise, and only the first
 fragment of a datagram has ports. Payloads are not glued together. Each frame is matched where it lies,
-and only the name of the protocol travels between frames, in the order of capture. Sequence numbers are not read, so a
-segment that overtakes the first signature of its connection is named by its port.
+and only the name of the protocol travels between frames. Along TCP it travels in the order of the sequence numbers,
+so no name changes if segments are swapped or repeated on the way.
 """
 
 from pyspark.sql import DataFrame
 
-from wirekind.operators.execution import new_codegen_stage
-from wirekind.operators.flows import CONVERSATION, with_conversation
-from wirekind.operators.headers import ETHERNET_LINK, decode_headers, header_at, number_at
+from wirekind.functions.sql import exprs, named_exprs
+from wirekind.operators.network_layer import name_of, network_packets
 from wirekind.operators.ordering import with_frame_block, with_previous
+from wirekind.operators.tcp_streams import (
+    DIRECTION,
+    IS_TLS_TYPE,
+    MAX_STEP_BYTES,
+    TLS_MAJOR_VERSION,
+    with_position_block,
+    with_positions,
+)
 from wirekind.schema import FRAME_KEY, ICMP, TCP, UDP
 from wirekind.scratch import stage
 
-# Protocol names by link type, EtherType, IP protocol number and well-known port.
-LINK_NAMES = {0: "null", 101: "raw", 105: "wlan", 113: "sll", 127: "radiotap", 276: "sll"}
-ETHER_TYPE_NAMES = {"0806": "arp", "86DD": "ipv6", "888E": "eapol", "88CC": "lldp"}
+# Protocol names by IP protocol number and well-known port.
 IP_PROTOCOL_NAMES = {1: "icmp", 2: "igmp", 6: "tcp", 17: "udp", 47: "gre", 50: "esp", 58: "icmpv6", 132: "sctp"}
 TCP_PORT_NAMES = {23: "telnet", 53: "dns", 80: "http", 554: "rtsp", 1883: "mqtt", 8554: "rtsp"}
 UDP_PORT_NAMES = {
@@ -34,9 +39,9 @@ UDP_PORT_NAMES = {
     5683: "coap",
 }
 
-# How a message of each protocol begins. A TLS record header may end with its segment and go on in the next.
+# How a message of each protocol begins. A TLS record header may end with its segment after two bytes.
 TCP_SIGNATURES = {
-    "tls": r"[\x14-\x17](?:\x03[\x00-\x04]|\x03?\z)",
+    "tls": r"[\x14-\x17]\x03(?:[\x00-\x04]|\z)",
     "rtsp": r"RTSP/1\.|[A-Z_]+ rtsp://",
     "http": r"HTTP/1\.|(?:GET|POST|PUT|HEAD|DELETE|OPTIONS|PATCH|CONNECT) ",
     "ssh": r"SSH-[12]\.",
@@ -45,38 +50,50 @@ TCP_SIGNATURES = {
 UDP_SIGNATURES = {"dtls": r"[\x14-\x19]\xfe[\xfd\xff]", "stun": r"[\x00\x01].{3}\x21\x12\xa4\x42"}
 
 _DATAGRAM = ("source_file", "ip_src", "ip_dst", "ip_proto", "ip_id")
-_PORTS = {"srcport": "from_port", "dstport": "to_port"}
-
-RAW_IP_LINK = 101
-
-# IPv6 extension headers by type. The standard lets each occur once, and destination options twice.
-IPV6_EXTENSION_NAMES = {0: "ipv6.hopopts", 43: "ipv6.routing", 44: "ipv6.fraghdr", 60: "ipv6.dstopts"}
-_IPV6_FRAGMENT, _MAX_EXTENSION_HEADERS = 44, 5
 
 
 def reassembled_stacks(records: DataFrame) -> DataFrame:
     """Each frame's ``frame_protocols``, and whether its ``frame``, ``stream`` or ``datagram`` told the last part."""
-    decoded = new_codegen_stage(decode_headers(_as_ethernet(records.where("frame_number IS NOT NULL"))))
-    frames = stage(with_frame_block(_judge_alone(_with_network_layer(decoded))))
-    is_fragment = "(more_fragments = 1 OR fragment_offset > 0)"
-    is_segment = f"NOT {is_fragment} AND tcp_srcport IS NOT NULL"
-    others = frames.where(f"NOT {is_fragment} AND tcp_srcport IS NULL").selectExpr(
+    frames = stage(with_frame_block(_judge_alone(network_packets(records))))
+    whole = frames.where("NOT is_fragment")
+    inherited = _follow_streams(whole.where("tcp_seq IS NOT NULL AND (is_syn OR application IS NOT NULL)"))
+    named = whole.join(inherited, list(FRAME_KEY), "left").selectExpr(
         *FRAME_KEY,
-        "concat_ws(':', network_stack, transport_stack, application) AS frame_protocols",
-        "'frame' AS named_by",
+        "concat_ws(':', network_stack, transport_stack, coalesce(inherited, application)) AS frame_protocols",
+        "if(inherited IS NULL, 'frame', 'stream') AS named_by",
     )
-    return others.union(_follow_streams(frames.where(is_segment))).union(_follow_datagrams(frames.where(is_fragment)))
+    return named.union(_follow_datagrams(frames.where("is_fragment")))
 
 
 def _follow_streams(segments: DataFrame) -> DataFrame:
-    """A payload without a signature continues the last one seen in its connection. A SYN starts afresh."""
-    latest = {"in_stream": "coalesce(signature, if(is_syn, '', NULL))"}
-    followed = with_previous(with_conversation(segments), CONVERSATION, "frame_block", ["frame_number"], latest)
-    inherits = "application IS NOT NULL AND signature IS NULL AND in_stream != ''"
-    return followed.selectExpr(
-        *FRAME_KEY,
-        f"concat_ws(':', network_stack, transport_stack, if({inherits}, in_stream, application)) AS frame_protocols",
-        f"if({inherits}, 'stream', 'frame') AS named_by",
+    """The name that each payload without a signature has ``inherited``, if any.
+
+    It continues the last signature before it in its own direction, or else that of the bytes it acknowledges. For the
+    latter it leaves an *answer* at that place in the other direction. A SYN or a very long hole starts afresh.
+    """
+    content = ("is_syn", "signature", "is_lone_type", "starts_with_version")
+    own = segments.selectExpr(*DIRECTION, "frame_number", "tcp_seq", *content, "false AS is_answer")
+    answers = segments.where("signature IS NULL AND application IS NOT NULL AND tcp_ack IS NOT NULL").selectExpr(
+        *("source_file", "ip_dst", "ip_src", "dst_port", "src_port", "frame_number", f"pmod(tcp_ack - 1, {2**32})"),
+        *("false", "NULL", "false", "false", "true"),
+    )
+    placed = stage(with_position_block(with_positions(own.union(answers)), "position"))
+    in_sequence = (DIRECTION, "position_block", ["position", "is_answer", "frame_number"])
+
+    # One byte alone is no TLS header. It is the start of one if the next payload in sequence goes on with the version.
+    completions = placed.where("starts_with_version").selectExpr(*DIRECTION, "position - 1 AS position").distinct()
+    completions = completions.selectExpr("*", "true AS is_lone_type", "'tls' AS completed")
+    lone = placed.where("is_lone_type").join(completions, completions.columns[:-1], "left")
+    marked = placed.where("NOT is_lone_type").unionByName(lone, allowMissingColumns=True)
+    marked = with_previous(marked, *in_sequence, {"previous": "position"})
+    afresh = f"if(is_syn OR position - previous > {MAX_STEP_BYTES}, '', NULL)"
+    marked = stage(marked.withColumns(named_exprs(mark=f"coalesce(signature, completed, {afresh})")))
+    return (
+        with_previous(marked, *in_sequence, {"earlier_mark": "mark"})
+        .selectExpr("*", "coalesce(mark, earlier_mark) AS name")
+        .where("signature IS NULL AND name != ''")
+        .groupBy(*FRAME_KEY)
+        .agg(*exprs("min_by(name, is_answer) AS inherited"))
     )
 
 
@@ -97,101 +114,33 @@ def _follow_datagrams(fragments: DataFrame) -> DataFrame:
     )
 
 
-def _as_ethernet(records: DataFrame) -> DataFrame:
-    """Put an Ethernet header before raw IP packets, so that one decoder serves both. ``link`` keeps the true type."""
-    is_raw = f"link_type = {RAW_IP_LINK}"
-    ether_type = "if(substring(frame_bytes, 1, 1) BETWEEN X'60' AND X'6F', X'86DD', X'0800')"
-    return records.selectExpr(
-        *FRAME_KEY,
-        "link_type AS link",
-        f"if({is_raw}, {ETHERNET_LINK}, link_type) AS link_type",
-        f"if({is_raw}, concat(X'{'00' * 12}', {ether_type}, frame_bytes), frame_bytes) AS frame_bytes",
-        f"captured_len + if({is_raw}, 14, 0) AS captured_len",
-    )
-
-
-def _with_network_layer(frames: DataFrame) -> DataFrame:
-    """For both IP versions: the addresses, the fragment fields, and which protocol is ``carried`` from where on."""
-
-    def byte_at(offset: str) -> str:
-        return f"int(conv(hex(substring(frame_bytes, {offset} + 1, 1)), 16, 10))"
-
-    # Each extension header starts with the next header's type and, but for the fragment header, its own length.
-    is_fragment = f"walk.next = {_IPV6_FRAGMENT}"
-    step = f"""
-        if(walk.next IN {tuple(IPV6_EXTENSION_NAMES)} AND walk.place + 8 <= captured_len, struct(
-            {byte_at("walk.place")} AS next,
-            walk.place + 8 + if({is_fragment}, 0, 8 * {byte_at("walk.place + 1")}) AS place,
-            concat(walk.stack, ':', {_name_of("walk.next", IPV6_EXTENSION_NAMES)}) AS stack,
-            if({is_fragment}, substring(frame_bytes, walk.place + 3, 6), walk.fragment) AS fragment), walk)"""
-    first = f"struct({byte_at('ip_at + 6')} AS next, ip_at + 40 AS place, 'ipv6' AS stack, binary(NULL) AS fragment)"
-    walked = f"aggregate(sequence(1, {_MAX_EXTENSION_HEADERS}), {first}, (walk, n) -> {step})"
-    network = f"coalesce(if(ip_header IS NULL, ipv6.stack, 'ip'), {_name_of('ether_type', ETHER_TYPE_NAMES)}, 'data')"
-    link = f"if(link = {ETHERNET_LINK} AND eth_header IS NOT NULL, link_stack, {_name_of('link', LINK_NAMES)})"
-    return (
-        frames.selectExpr("*", header_at("ip_at", 40, "ether_type = '86DD'") + " AS ipv6_header")
-        .selectExpr("*", f"if(ipv6_header IS NULL, NULL, {walked}) AS ipv6")
-        .selectExpr(
-            *FRAME_KEY,
-            "frame_bytes",
-            "captured_len",
-            "udp_srcport IS NOT NULL AS has_udp",
-            "coalesce(ip_src, hex(substring(ipv6_header, 9, 16))) AS ip_src",
-            "coalesce(ip_dst, hex(substring(ipv6_header, 25, 16))) AS ip_dst",
-            "coalesce(ip_proto, ipv6.next) AS ip_proto",
-            f"coalesce(ip_id, {number_at('ipv6.fragment', 2, 4)}) AS ip_id",
-            f"coalesce(more_fragments, {number_at('ipv6.fragment', 0, 2)} & 1, 0) AS more_fragments",
-            f"coalesce(fragment_offset, {number_at('ipv6.fragment', 0, 2)} DIV 8, 0) AS fragment_offset",
-            "coalesce(transport_at, ipv6.place) AS carried_at",
-            f"ip_at + coalesce(ip_len, 40 + {number_at('ipv6_header', 4, 2)}) AS payload_end",
-            f"concat_ws(':', coalesce({link}, 'data'), if(eth_header IS NULL, NULL, {network})) AS network_stack",
-        )
-        .selectExpr("*", "if(fragment_offset = 0, ip_proto, NULL) AS carried")
-    )
-
-
 def _judge_alone(frames: DataFrame) -> DataFrame:
     """The layers above the network that each frame shows by itself."""
     quoted_udp = f"if(carried = {ICMP} AND has_udp, ':ip:udp', '')"
-    transport = f"concat(coalesce({_name_of('carried', IP_PROTOCOL_NAMES)}, 'data'), {quoted_udp})"
+    transport = f"concat(coalesce({name_of('carried', IP_PROTOCOL_NAMES)}, 'data'), {quoted_udp})"
 
     def by_transport(for_tcp: str, for_udp: str = "NULL") -> str:
         return f"CASE carried WHEN {TCP} THEN {for_tcp} WHEN {UDP} THEN {for_udp} END"
 
     def by_signature(signatures: dict[str, str]) -> str:
-        cases = [rf"WHEN payload RLIKE r'(?s)\A(?:{start})' THEN '{name}'" for name, start in signatures.items()]
+        cases = [rf"WHEN text RLIKE r'(?s)\A(?:{start})' THEN '{name}'" for name, start in signatures.items()]
         return f"CASE {' '.join(cases)} END"
 
     def by_port(names: dict[int, str]) -> str:
-        return f"coalesce({_name_of('to_port', names)}, {_name_of('from_port', names)})"
+        return f"coalesce({name_of('dst_port', names)}, {name_of('src_port', names)})"
 
-    payload = "decode(substring(frame_bytes, payload_at + 1, payload_end - payload_at), 'ISO-8859-1')"
     guess = f"coalesce(signature, {by_transport(by_port(TCP_PORT_NAMES), by_port(UDP_PORT_NAMES))}, 'data')"
     return (
-        frames.selectExpr(
-            "*",
-            f"{number_at(header_at('carried_at', 20, f'carried = {TCP}'), 12, 2)} AS tcp_length_and_flags",
-            f"{number_at(header_at('carried_at', 4), 0, 2)} AS from_port",
-            f"{number_at(header_at('carried_at', 4), 2, 2)} AS to_port",
-        )
-        .selectExpr("*", f"carried_at + {by_transport('4 * shiftright(tcp_length_and_flags, 12)', '8')} AS payload_at")
-        .selectExpr("*", f"{payload} AS payload")
+        frames.selectExpr("*", "decode(payload, 'ISO-8859-1') AS text", "substring(payload, 1, 1) AS first_bytes")
         .selectExpr("*", f"{by_transport(by_signature(TCP_SIGNATURES), by_signature(UDP_SIGNATURES))} AS signature")
         .selectExpr(
             *_DATAGRAM,
-            *[f"if(tcp_length_and_flags IS NULL, NULL, {port}) AS tcp_{end}" for end, port in _PORTS.items()],
-            *[f"int(NULL) AS udp_{end}" for end in _PORTS],
-            "frame_number",
-            "more_fragments",
-            "fragment_offset",
-            "signature",
-            "(tcp_length_and_flags & 2) != 0 AS is_syn",
+            *("frame_number", "is_fragment", "fragment_offset"),
+            *("src_port", "dst_port", "tcp_seq", "tcp_ack", "is_syn", "signature"),
+            f"payload_len = 1 AND {IS_TLS_TYPE} AS is_lone_type",
+            f"first_bytes = {TLS_MAJOR_VERSION} AS starts_with_version",
             "network_stack",
             f"if(carried IS NULL, NULL, {transport}) AS transport_stack",
-            f"if(payload_end > payload_at, {guess}, NULL) AS application",
+            f"if(payload_len > 0, {guess}, NULL) AS application",
         )
     )
-
-
-def _name_of(code: str, names: dict) -> str:
-    return f"try_element_at(map({', '.join(f'{key!r}, {name!r}' for key, name in names.items())}), {code})"

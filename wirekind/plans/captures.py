@@ -7,6 +7,7 @@ from wirekind.jobs.export import export_packets
 from wirekind.jobs.ingest import LOADED_CAPTURES, load_new_captures
 from wirekind.operators.headers import decode_headers
 from wirekind.operators.reassembly import reassembled_stacks
+from wirekind.operators.tcp_streams import follow_streams
 from wirekind.plans import inputs
 from wirekind.schema import FRAME_KEY
 from wirekind.scratch import new_folder
@@ -42,7 +43,12 @@ def reassembled_protocol_stack(spark: SparkSession, folder: str) -> DataFrame:
 
 def trunk_protocol_stack(spark: SparkSession, folder: str) -> DataFrame:
     """Name the full protocol stack of every frame from the sites' uplinks, where IPv6 and raw IP are common."""
-    return reassembled_stacks(read_records(require_captures(read_table(spark, folder, "trunk_captures"))))
+    return reassembled_stacks(_uplink_records(spark, folder))
+
+
+def follow_tcp_streams(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow each TCP stream of the uplinks in sequence order, and count its repeated, late, missing and TLS data."""
+    return follow_streams(_uplink_records(spark, folder))
 
 
 def export_raw_packets(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,3 +75,7 @@ def incremental_capture_ingest(spark: SparkSession, folder: str, cutoff: str = "
     for visible in (captures.where(f"arrived_at < TIMESTAMP '{cutoff}'"), captures, captures):
         load_new_captures(visible, store)
     return store.read(LOADED_CAPTURES)
+
+
+def _uplink_records(spark: SparkSession, folder: str) -> DataFrame:
+    return read_records(require_captures(read_table(spark, folder, "trunk_captures")))

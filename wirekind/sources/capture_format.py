@@ -30,7 +30,7 @@ LEAST_BLOCK_LENGTH = {SECTION_BLOCK: 28, INTERFACE_BLOCK: 20, PACKET_BLOCK: 32}
 TIME_RESOLUTION_OPTION = 9
 
 # A guessed boundary must be followed by this many sound records, within this many bytes.
-_GUESS_FRAMES, _GUESS_BYTES = 8, 1 << 20
+_GUESS_FRAMES, GUESS_BYTES = 8, 1 << 20
 
 
 class Survey(NamedTuple):
@@ -82,8 +82,8 @@ class CaptureReader:
         self._seek(0)
         head = self._take(min(PCAP_HEADER_BYTES, self._size))
         self._seek(offset)
-        probe = self.of(head + self._take(min(_GUESS_BYTES, self._size - offset)))
-        starts = range(len(head), min(probe._size, _GUESS_BYTES // _GUESS_FRAMES))
+        probe = self.of(head + self._take(min(GUESS_BYTES, self._size - offset)))
+        starts = range(len(head), min(probe._size, GUESS_BYTES // _GUESS_FRAMES))
         # A pcapng block starts at a multiple of four, and its section may have either byte order.
         for start, order in product(starts, [None]) if is_pcap else product(starts[-offset % 4 :: 4], "<>"):
             probe._order = order

@@ -1,7 +1,7 @@
 """Packet captures as a table of frames.
 
 A table of captures has ``source_file`` and either the content, ``file_bytes``, or where to find it,
-``root_uri`` and ``size_bytes``. Files are opened inside the tasks, and large ones are read in parallel ranges.
+``root_uri`` and ``size_bytes``. Files are opened inside the tasks. Long files and cells are read in parallel ranges.
 """
 
 import io
@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wirekind.errors import DamagedCaptureError, InputError
-from wirekind.operators.execution import is_small, spread_if_small
+from wirekind.functions.sql import exprs
+from wirekind.operators.execution import estimated_bytes, spread_if_small
+from wirekind.operators.joins import join_lookup
 from wirekind.operators.ordering import number_block, with_sorted_total
 from wirekind.scratch import stage
-from wirekind.sources.capture_format import CaptureReader, Survey
+from wirekind.sources.capture_format import GUESS_BYTES, PCAP_HEADER_BYTES, CaptureReader, Survey
 from wirekind.sources.files import list_files, open_root
 
 # A capture has one of two extensions and is not a "._" sidecar.
@@ -25,6 +27,9 @@ IS_CAPTURE = r"source_file RLIKE r'\.pcap(ng)?\z' AND NOT startswith(substring_i
 # About how many bytes of a capture one task reads.
 RANGE_BYTES = 128 << 20
 
+# The ranges of a cell travel as rows, so they are shorter: a core's share of the table, within these bounds.
+_MIN_CELL_RANGE, _MAX_CELL_RANGE = 64 << 10, 16 << 20
+
 _BATCH_ROWS, _BATCH_BYTES, _READ_BUFFER_BYTES = 10_000, 32 << 20, 4 << 20
 
 _RECORDS = pa.schema(
@@ -94,26 +99,35 @@ def read_records(captures: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFra
 
 
 def _read_cells(contents: DataFrame, range_bytes: int) -> DataFrame:
-    """One task must cut a cell into records, but many share the far costlier decoding of a long capture."""
-
-    def records(cells: DataFrame) -> DataFrame:
-        return cells.mapInArrow(_read_pieces, from_arrow_schema(_RECORDS))
-
-    block = ("source_file", number_block("frame_number"))
-    if is_small(contents):
-        return spread_if_small(records(contents), contents, *block)
-    # A second scan is cheaper than shuffling the frames of all captures.
-    is_long = f"octet_length(file_bytes) >= {range_bytes}"
-    return records(contents.where(f"NOT {is_long}")).union(records(contents.where(is_long)).repartition(*block))
+    """A long cell is cut into byte ranges as rows of their own, so that many tasks frame and decode it."""
+
+    def records(pieces: DataFrame) -> DataFrame:
+        return pieces.mapInArrow(_read_pieces, from_arrow_schema(_RECORDS))
+
+    def excerpts(ranges: DataFrame, beyond: int) -> DataFrame:
+        length = f"int(least(stop + {beyond}, size_bytes) - start)"
+        head, excerpt = f"left(file_bytes, {PCAP_HEADER_BYTES})", f"substring(file_bytes, int(start + 1), {length})"
+        cut = ranges.selectExpr("* EXCEPT (file_bytes)", f"{head} AS head", f"{excerpt} AS excerpt")
+        return cut.repartition(tasks, "source_file", "start")
+
+    cores, size = contents.sparkSession.sparkContext.defaultParallelism, estimated_bytes(contents)
+    range_bytes = min(range_bytes, _MAX_CELL_RANGE, max(_MIN_CELL_RANGE, size // cores))
+    most_tasks = 8 * int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(cores, min(most_tasks, size // range_bytes))
+    is_long = f"octet_length(file_bytes) >= {2 * range_bytes}"
+    short = records(contents.where(f"NOT {is_long}"))
+    short = spread_if_small(short, contents, "source_file", number_block("frame_number"))
+    long = contents.where(is_long).selectExpr("*", "bigint(octet_length(file_bytes)) AS size_bytes")
+    if long.isEmpty():
+        return short
+    proved = _proved_ranges(excerpts(_spans(long, range_bytes), GUESS_BYTES)).groupBy("source_file")
+    plans = proved.agg(*exprs("collect_list(struct(start, stop, frames_before, declarations)) AS plan"))
+    ranges = join_lookup(long, plans, ["source_file"]).selectExpr(*long.columns, "inline(plan)")
+    return short.union(records(excerpts(ranges, 0)))
 
 
 def _plan_ranges(captures: DataFrame, range_bytes: int) -> DataFrame:
-    """Cut captures into byte ranges that start on frame boundaries, each with the number of earlier frames.
-
-    The formats have no sync markers, so the boundaries are guessed in parallel and then proved: a range is
-    sound if walking it ends exactly where the next one starts. From a capture's first range that is not
-    sound, one task reads on to the end of the file. A wrong guess thus costs time but never a frame.
-    """
+    """One range for each small file, and several for each large one."""
     total_bytes = captures.selectExpr("coalesce(sum(size_bytes), 0)").first()[0]
     tasks = max(captures.sparkSession.sparkContext.defaultParallelism, 2 * total_bytes // range_bytes)
     is_large = f"size_bytes >= {2 * range_bytes}"
@@ -122,30 +136,57 @@ def _plan_ranges(captures: DataFrame, range_bytes: int) -> DataFrame:
     )
     if total_bytes < 2 * range_bytes:
         return whole.repartition(tasks, "source_file")
+    spans = _spans(captures.where(is_large).select(*_LOCATION), range_bytes).repartition(tasks, "source_file", "start")
+    return whole.unionByName(_proved_ranges(spans)).repartition(tasks, "source_file", "start")
 
-    proved = (
-        captures.where(is_large)
-        .selectExpr(*_LOCATION, f"explode(sequence(0L, size_bytes - {range_bytes}, {range_bytes}L)) AS start")
-        .selectExpr("*", f"if(start + {2 * range_bytes} <= size_bytes, start + {range_bytes}, NULL) AS stop")
-        .selectExpr("*", "start AS range_no")
-        .repartition(tasks, "source_file", "range_no")
-        .mapInArrow(_survey_ranges, from_arrow_schema(_SURVEYS))
-        .groupBy("source_file")
-        .applyInArrow(_chain_ranges, from_arrow_schema(_RANGES))
-    )
-    return whole.unionByName(proved).repartition(tasks, "source_file", "start")
+
+def _spans(captures: DataFrame, range_bytes: int) -> DataFrame:
+    """A row for every ``range_bytes`` of each capture. The last has no ``stop``."""
+    starts = captures.selectExpr("*", f"explode(sequence(0L, size_bytes - {range_bytes}, {range_bytes}L)) AS start")
+    stop = f"if(start + {2 * range_bytes} <= size_bytes, start + {range_bytes}, NULL) AS stop"
+    return starts.selectExpr("*", stop, "start AS range_no")
+
+
+def _proved_ranges(spans: DataFrame) -> DataFrame:
+    """Move the ends of spans to frame boundaries, and add the number of frames before each.
+
+    The formats have no sync markers, so the boundaries are guessed in parallel and then proved: a range is
+    sound if walking it ends exactly where the next one starts. From a capture's first range that is not
+    sound, one task reads on to the end of the file. A wrong guess thus costs time but never a frame.
+    """
+    surveys = spans.mapInArrow(_survey_ranges, from_arrow_schema(_SURVEYS))
+    return surveys.groupBy("source_file").applyInArrow(_chain_ranges, from_arrow_schema(_RANGES))
+
+
+class _Excerpt:
+    """The head of a file and one range of it, read at their places in the file."""
+
+    def __init__(self, head: bytes, excerpt: bytes, start: int):
+        self._head, self._excerpt, self._start, self._position = head, excerpt, start, 0
+
+    def seek(self, position: int) -> int:
+        self._position = position
+        return position
+
+    def read(self, count: int) -> bytes:
+        content, start = (self._excerpt, self._start) if self._position >= self._start else (self._head, 0)
+        self._position += count
+        return content[self._position - count - start : self._position - start]
 
 
 def _open_captures(batch: pa.RecordBatch) -> Iterator[tuple[dict, CaptureReader]]:
     if "file_bytes" in batch.column_names:
         for name, content in zip(batch["source_file"].to_pylist(), batch["file_bytes"], strict=True):
             yield {"source_file": name}, CaptureReader.of(content.as_py())
-        return
-    roots = {uri: open_root(uri) for uri in batch["root_uri"].unique().to_pylist()}
-    for piece in batch.to_pylist():
-        files, root = roots[piece["root_uri"]]
-        with closing(files.open_input_file(f"{root}/{piece['source_file']}")) as raw:
-            yield piece, CaptureReader(io.BufferedReader(raw, _READ_BUFFER_BYTES), piece["size_bytes"])
+    elif "excerpt" in batch.column_names:
+        for piece in batch.to_pylist():
+            yield piece, CaptureReader(_Excerpt(piece["head"], piece["excerpt"], piece["start"]), piece["size_bytes"])
+    else:
+        roots = {uri: open_root(uri) for uri in batch["root_uri"].unique().to_pylist()}
+        for piece in batch.to_pylist():
+            files, root = roots[piece["root_uri"]]
+            with closing(files.open_input_file(f"{root}/{piece['source_file']}")) as raw:
+                yield piece, CaptureReader(io.BufferedReader(raw, _READ_BUFFER_BYTES), piece["size_bytes"])
 
 
 def _survey_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
