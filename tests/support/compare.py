@@ -4,6 +4,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -28,6 +29,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def macro_f1(rows: pd.DataFrame) -> float:
+    hits = rows.label == rows.prediction
+    return pd.concat([hits, hits]).groupby(pd.concat([rows.label, rows.prediction]).to_numpy()).mean().mean()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order. Floating-point values may differ by 1e-9."""
     actual, expected = _sorted(actual), _sorted(expected)

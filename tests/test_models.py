@@ -1,15 +1,22 @@
 """Classifiers on small synthetic problems whose answers are known."""
 
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.tuning import CrossValidator
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import table
 from wirekind.errors import InputError, ModelNotFoundError
 from wirekind.models import hinge
+from wirekind.models.base import FoldFit
 from wirekind.models.comparison import compare_versions
+from wirekind.models.evaluator import F1Evaluator, f1_score
 from wirekind.models.forest import SEARCH_SPACE, SMALL_FOREST_SPACE, ForestSetting, ForestTrainer
 from wirekind.models.search import cross_validate, tune
 from wirekind.models.storage import Signature, load_model, save_model
@@ -72,6 +79,42 @@ def test_class_weights_let_a_rare_class_win_where_it_is_at_home(spark, trainer,
         assert model.score(rows).first().predicted == winner
 
 
+def test_a_saved_forest_is_a_plain_pipeline_model(spark, rings, tmp_path):
+    rows = rings.withColumnRenamed("x", "x.max")
+    model = replace(FOREST, features=("x.max", "y")).fit(rows, FEW_TREES)
+    model.save(spark, str(tmp_path / "forest"))
+    by_pipeline = PipelineModel.load(str(tmp_path / "forest")).transform(rows).collect()
+    found = [(row.frame_number, row.predicted, row.probability.toArray().tolist()) for row in by_pipeline]
+    assert sorted(found) == rows_of(model.score(rows), "frame_number", "predicted", "probabilities")
+
+
+def test_the_node_cache_changes_no_deep_forest(rings):
+    noise = rings.selectExpr("* EXCEPT (label)", "string(pmod(hash(frame_number), 2)) AS label")
+    setting = ForestSetting(n_estimators=2, max_depth=None)
+    cached, walked = (replace(FOREST, cached_depth=depth).fit(noise, setting) for depth in (10, 30))
+    assert (cached.forest.getCacheNodeIds(), walked.forest.getCacheNodeIds()) == (True, False)
+    assert cached.forest.totalNumNodes > 200
+    assert_same_rows(cached.score(noise), walked.score(noise))
+
+
+@pytest.mark.parametrize(("average", "expected"), [("macro", 0.325), ("weighted", 2.9 / 5), ("micro", 0.6)])
+def test_f1_worked_out_by_hand(spark, tmp_path, average, expected):
+    pairs = [("a", "a"), ("a", "a"), ("a", "b"), ("b", "b"), ("c", "b")] + [("c", "d")] * (average == "macro")
+    F1Evaluator("truth", "guess", average).save(str(tmp_path / "evaluator"))
+    evaluator = F1Evaluator.load(str(tmp_path / "evaluator"))
+    found = evaluator.evaluate(small_table(spark, pairs, "truth string, guess string"))
+    assert [found, f1_score(Counter(pairs), average)] == pytest.approx([expected] * 2)
+
+
+def test_sparks_cross_validator_tunes_by_macro_f1(rings):
+    rows = VectorAssembler(inputCols=PLANE, outputCol="features").transform(rings)
+    tree = DecisionTreeClassifier()
+    depths = [{tree.maxDepth: depth} for depth in (0, 5)]
+    validator = CrossValidator(estimator=tree, estimatorParamMaps=depths, evaluator=F1Evaluator(), numFolds=2, seed=1)
+    stump, deep = validator.fit(rows.selectExpr("features", "double(label = 'inner') AS label")).avgMetrics
+    assert stump == pytest.approx(5 / 11, abs=0.01) and deep > 0.95
+
+
 def test_fourier_features_approximate_the_radial_kernel():
     points = np.random.default_rng(1).normal(size=(20, 3))
     mapped = KernelMap.draw(Scaler(PLANE, [0.0] * 3, [1.0] * 3), gamma=0.3, components=20_000, seed=0)(points)[:, :-1]
@@ -115,8 +158,9 @@ def test_many_costs_share_their_scans(rings, monkeypatch):
     scans, sum_grams = [], hinge._sum_grams
     monkeypatch.setattr(hinge, "_sum_grams", lambda *arguments: scans.append(1) or sum_grams(*arguments))
     settings = replace(SVM, gamma_values=(0.1, 1.0)).settings(seed=0)
-    predicted = SVM.cross_predict(rings.selectExpr("*", "int(frame_number DIV 6 % 3) AS fold"), 3, settings, seed=0)
-    assert rows_of(predicted.select("setting_no", "converged").distinct()) == [(n, True) for n in range(1, 27)]
+    fits, results = [FoldFit(setting, fold) for setting in settings for fold in range(3)], []
+    SVM.fit_folds(rings.selectExpr("*", "int(frame_number DIV 6 % 3) AS fold"), fits, 0, results.extend)
+    assert len(results) == 78 and {result.fit: result.converged for result in results} == dict.fromkeys(fits, True)
     assert len(scans) <= 4 * len(SVM.c_values)
 
 

@@ -5,13 +5,13 @@ import json
 import re
 
 import numpy as np
-import pandas as pd
 import pytest
 
-from tests.support.compare import rows_of, run_sql
+from tests.support.compare import macro_f1, rows_of, run_sql
 from wirekind.errors import InputError
 from wirekind.jobs.prepare import prepare_training_table
-from wirekind.jobs.train import TrainingPlan, train_from_captures, train_model
+from wirekind.jobs.selection import TrainingPlan
+from wirekind.jobs.train import train_from_captures, train_model
 from wirekind.jobs.train_from_csv import train_from_packets_at
 from wirekind.models.forest import QUICK_FOREST_SEARCH
 from wirekind.models.svm import QUICK_SVM_SEARCH
@@ -25,11 +25,6 @@ from wirekind.tracking.run_log import run_states
 from wirekind.tracking.workspace import Workspace
 
 
-def macro_f1(rows: pd.DataFrame) -> float:
-    hits = rows.label == rows.prediction
-    return pd.concat([hits, hits]).groupby(pd.concat([rows.label, rows.prediction]).to_numpy()).mean().mean()
-
-
 def case(name: str, scale: str, *values, quick: bool = False):
     return pytest.param(*values, marks=pytest.mark.query(name, scale, quick), id=name)
 

@@ -8,21 +8,36 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from wirekind.errors import InputError, ModelNotFoundError
-from wirekind.jobs import classify, export, flow_labeling, ingest, inventory_updates, prepare, train, train_from_csv
+from wirekind.jobs import (
+    archive,
+    classify,
+    export,
+    flow_labeling,
+    ingest,
+    inventory_updates,
+    prepare,
+    train,
+    train_flows,
+    train_from_csv,
+)
+from wirekind.jobs.selection import TrainingPlan
 from wirekind.models.base import Trainer
-from wirekind.models.forest import QUICK_FOREST_SEARCH, ForestTrainer
+from wirekind.models.forest import FIXED_FOREST, QUICK_FOREST_SEARCH, ForestTrainer
 from wirekind.models.svm import QUICK_SVM_SEARCH, SvmTrainer
 from wirekind.operators.flows import IDLE_SECONDS
 from wirekind.operators.inventory import device_mapping
-from wirekind.operators.labeling import IS_IPV4
+from wirekind.operators.labeling import FLOW_LABEL_COLUMN, IS_IPV4
+from wirekind.operators.tcp_streams import follow_streams
 from wirekind.plans.catalog import named_queries
-from wirekind.sources.captures import find_captures
+from wirekind.sources.captures import find_captures, read_records
+from wirekind.sources.csv import write_csv
 from wirekind.sources.packet_csv import read_export_lines
 from wirekind.sources.store import TableStore
 from wirekind.sources.workbooks import read_inventory, read_workbooks
 from wirekind.streaming import capture_scoring
 from wirekind.tracking.registry import PRODUCTION, catalog
 from wirekind.tracking.reports import training_summary, write_evaluation_report
+from wirekind.tracking.run_log import run_states
 from wirekind.tracking.workspace import Workspace
 
 SHOWN_ROWS = 50
@@ -54,6 +69,16 @@ def export_flows(spark: SparkSession, args: argparse.Namespace) -> None:
     export.export_flows_at(spark, args.captures, args.output, **options)
 
 
+def follow_tcp(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export the TCP streams of captures as a CSV table, with their repeated, late and missing data."""
+    write_csv(follow_streams(read_records(find_captures(spark, args.captures))), args.output)
+
+
+def load_exports(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load plain and compressed packet exports into one Parquet table."""
+    archive.load_packet_archive(spark, args.exports, args.output)
+
+
 def load_captures(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the captures that are new to a stored packet table."""
     ingest.load_new_captures(find_captures(spark, args.captures), TableStore(spark, args.store))
@@ -92,6 +117,18 @@ def train_from_packets(spark: SparkSession, args: argparse.Namespace) -> DataFra
     return result.by_class(spark)
 
 
+def train_from_flows(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    """Train, test and register a forest on labelled flow CSV files, and classify all their flows."""
+    options = {"features": args.features, "trainer": ForestTrainer() if args.search else FIXED_FOREST}
+    result = train_flows.train_from_flows_at(spark, args.flows, args.workspace, args.label_column, **options)
+    return result.training and result.training.summary(spark)
+
+
+def resume_training(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Finish a training run that was stopped, without repeating its stored fits."""
+    return train.resume_training(Workspace(spark, args.workspace), args.run_id).summary(spark)
+
+
 def classify_captures(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Classify every packet of some captures."""
     return _counts(classify.classify_captures_at(spark, args.captures, args.model, args.workspace, _scoring(args)))
@@ -134,6 +171,12 @@ def list_trainings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return training_summary(workspace.holdout(), workspace.run_log.events()).orderBy("run_id", ascending=False)
 
 
+def list_unfinished(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the runs that are still going, were killed or have failed."""
+    states = run_states(Workspace(spark, args.workspace).run_log.events()).fillna("RUNNING", ["status"])
+    return states.where("attempt = 0 AND status != 'FINISHED'").drop("attempt").orderBy("run_id", ascending=False)
+
+
 def list_scorings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the latest scoring runs."""
     return Workspace(spark, args.workspace).history.rows().orderBy("ts", ascending=False)
@@ -150,8 +193,8 @@ def _trainer(args: argparse.Namespace) -> Trainer:
     return quick if args.quick else full
 
 
-def _plan(args: argparse.Namespace) -> train.TrainingPlan:
-    return train.TrainingPlan(attempts=args.attempts, base_seed=args.seed, experiment=args.experiment)
+def _plan(args: argparse.Namespace) -> TrainingPlan:
+    return TrainingPlan(attempts=args.attempts, base_seed=args.seed, experiment=args.experiment)
 
 
 def _scoring(args: argparse.Namespace) -> classify.Scoring:
@@ -181,6 +224,8 @@ def build_parser() -> argparse.ArgumentParser:
     flows.add_argument("--full", action="store_true", help="add all flow meter features")
     for exporter in (packets, flows):
         exporter.add_argument("--strict", action="store_true", help="fail on a damaged capture")
+    command(follow_tcp, "captures", "output")
+    command(load_exports, "exports", "output")
     command(load_captures, "captures", "store")
     command(merge_sheets, "sheets", "store")
 
@@ -199,6 +244,11 @@ def build_parser() -> argparse.ArgumentParser:
         training.add_argument("--seed", type=int, default=train.SINGLE_ATTEMPT.base_seed)
         training.add_argument("--quick", action="store_true", help="try a few small settings, not the full search")
         training.add_argument("--experiment", help="where the run is logged; by default the type of the model")
+    from_flows = command(train_from_flows, "flows", "workspace")
+    from_flows.add_argument("--label-column", default=FLOW_LABEL_COLUMN)
+    from_flows.add_argument("--features", nargs="+", default=train_flows.FLOW_FEATURES, help="the model's columns")
+    from_flows.add_argument("--search", action="store_true", help="search for the forest's setting")
+    command(resume_training, "workspace").add_argument("run_id", type=int, help="as list-unfinished shows it")
 
     for action, source in ((classify_captures, "captures"), (classify_packets, "packets")):
         scoring = command(action, source, "model", "workspace")
@@ -212,7 +262,7 @@ def build_parser() -> argparse.ArgumentParser:
     watching.add_argument("--interval", help="such as '1 minute'; without it, stop once the backlog is done")
 
     command(set_stage, "workspace", "model", "version").add_argument("--stage", default=PRODUCTION)
-    for listing in (list_models, list_trainings, list_scorings):
+    for listing in (list_models, list_trainings, list_unfinished, list_scorings):
         command(listing, "workspace")
     command(write_reports, "workspace", "output")
 

@@ -1,10 +1,11 @@
 """What all classifiers and all trainers have in common."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import Any, ClassVar, Protocol
+from typing import Any, ClassVar, NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +15,9 @@ from pyspark.sql import functions as F
 
 from wirekind.functions.probabilities import likeliest_class
 from wirekind.functions.sql import literal
+from wirekind.models.evaluator import Confusion
 from wirekind.operators.features import feature_array
 
-FOLD_CONFUSION_SCHEMA = "setting_no int, fold int, label string, predicted string, pairs bigint, converged boolean"
-
 
 class Classifier(ABC):
     """A fitted model with the names of its ``classes`` and ``features``, both in order."""
@@ -63,6 +63,24 @@ class Setting(Protocol):
         """The hyperparameters under the names by which they are logged."""
 
 
+class FoldFit(NamedTuple):
+    """A setting that is fitted on all folds but one."""
+
+    setting: Setting
+    fold: int
+
+
+class FoldResult(NamedTuple):
+    """How a fit predicted the fold that it left out."""
+
+    fit: FoldFit
+    confusion: Confusion
+    converged: bool = True
+
+
+type FoldReport = Callable[[Sequence[FoldResult]], None]
+
+
 class Trainer(Protocol):
     """A kind of model with its search space. Rows have the features and a ``label``."""
 
@@ -80,8 +98,8 @@ class Trainer(Protocol):
     def fit(self, rows: DataFrame, setting: Setting, seed: int) -> Classifier:
         """Fit one setting on all of ``rows``."""
 
-    def cross_predict(self, rows: DataFrame, folds: int, settings: Sequence[Setting], seed: int) -> DataFrame:
-        """Predict each ``fold`` by each setting's fit on the other folds, as ``FOLD_CONFUSION_SCHEMA``."""
+    def fit_folds(self, rows: DataFrame, fits: Sequence[FoldFit], seed: int, report: FoldReport) -> None:
+        """Make the fits on rows with a ``fold``, and ``report`` their results as they end, from any thread."""
 
 
 def as_matrix(arrays: pa.Array, width: int) -> np.ndarray:
@@ -104,8 +122,20 @@ def map_feature_matrix(function: Callable[[np.ndarray], np.ndarray], features: S
 
 
 def run_concurrently(spark: SparkSession, action: Callable, items: Iterable, threads: int) -> list:
-    """``action`` of each item, with several at a time submitting their Spark jobs."""
+    """``action`` of each item, with several at a time submitting their Spark jobs. None begins after one has failed."""
+    failed = threading.Event()
+
+    def act(item: Any) -> Any:
+        try:
+            return None if failed.is_set() else action(item)
+        except BaseException:
+            failed.set()
+            raise
+
     with ThreadPoolExecutor(threads) as pool:
         # Wrapped once per item, so that no two threads share their job properties. The context holds the staging scope.
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in running]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(act), item) for item in items]
+        try:
+            return [future.result() for future in running]
+        finally:
+            failed.set()

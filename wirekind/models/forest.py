@@ -4,19 +4,23 @@ import math
 import random
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from itertools import product
 from typing import Any, ClassVar
 
 from py4j.java_gateway import JavaObject
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import IndexToString, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from wirekind.errors import InputError
-from wirekind.models.base import FOLD_CONFUSION_SCHEMA, Classifier, run_concurrently
+from wirekind.functions.sql import quoted
+from wirekind.models.base import Classifier, FoldFit, FoldReport, FoldResult, run_concurrently
 from wirekind.operators.classes import balanced_weights, class_sizes, with_class_values
 from wirekind.operators.features import feature_array
 from wirekind.schema import FEATURES
+from wirekind.scratch import shared_root
+from wirekind.sources.paths import SharedPath
 from wirekind.sources.tables import small_table
 
 # The default search: the values of each parameter, and how many combinations are drawn. None means no limit.
@@ -90,12 +94,24 @@ class ForestModel(Classifier):
         rows = [(self.features[position], position, shares[position], rank) for rank, position in enumerate(ranking, 1)]
         return small_table(spark, rows, "feature string, feature_position int, importance double, importance_rank int")
 
+    def pipeline(self) -> PipelineModel:
+        """From the feature columns to ``probability`` and the name of the ``predicted`` class."""
+        forest = self.forest.copy().setFeaturesCol("features").setProbabilityCol("probability")
+        assembler = VectorAssembler(inputCols=list(map(quoted, self.features)), outputCol="features")
+        names = IndexToString(inputCol="class_index", outputCol="predicted", labels=list(self.classes))
+        return PipelineModel([assembler, forest.setPredictionCol("class_index"), names])
+
     def save(self, spark: SparkSession, path: str) -> None:
-        self.forest.save(path)
+        """The folder is an MLlib ``PipelineModel``, which any Spark application can load without this package."""
+        self.pipeline().save(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, classes: Sequence[str], features: Sequence[str]) -> "ForestModel":
-        return cls(classes, features, RandomForestClassificationModel.load(path))
+        """Also reads the bare forests that version 0.2 saved."""
+        if not SharedPath(spark, f"{path}/stages").exists():
+            return cls(classes, features, RandomForestClassificationModel.load(path))
+        _, forest, _ = PipelineModel.load(path).stages
+        return cls(classes, features, _bare(forest))
 
 
 @dataclass(frozen=True)
@@ -103,7 +119,11 @@ class ForestTrainer:
     """Fits forests and draws settings for a random search.
 
     MLlib splits on ``max_bins`` quantiles of each feature. ``parallelism`` fits run at a time. Each task sends
-    a histogram per open node, which costs more than it saves below about ``min_rows_per_task``.
+    a histogram per open node, which costs more than it saves below about ``min_rows_per_task``. MLlib draws its
+    samples per task, so that setting is part of what a seed means.
+
+    Beyond ``cached_depth``, MLlib remembers each row's node in every tree instead of walking down from the root at each
+    level, and cuts the lineage of these with checkpoints in the shared folder. That does not change the forest.
     """
 
     model_type: ClassVar[str] = "RandomForest"
@@ -115,7 +135,8 @@ class ForestTrainer:
     budget: int = SEARCH_BUDGET
     folds: int = 5
     class_weighted: bool = True
-    max_bins: int = 64
+    max_bins: int = 256
+    cached_depth: int = 10
     parallelism: int = 8
     min_rows_per_task: int = 10_000
     features: Sequence[str] = FEATURES
@@ -138,18 +159,23 @@ class ForestTrainer:
     def fit(self, rows: DataFrame, setting: ForestSetting = ForestSetting(), seed: int = 42) -> ForestModel:
         return self._grow(*self._instances(rows), setting, seed)
 
-    def cross_predict(self, rows: DataFrame, folds: int, settings: Sequence[ForestSetting], seed: int) -> DataFrame:
-        spark = rows.sparkSession
-        others = [rows.where(f"fold != {fold}") for fold in range(folds)]
-        inputs = run_concurrently(spark, self._instances, others, self.parallelism)
+    def fit_folds(self, rows: DataFrame, fits: Sequence[FoldFit], seed: int, report: FoldReport) -> None:
+        """Each fold's instances are built once and cached for all its fits."""
+        spark, folds = rows.sparkSession, sorted({fit.fold for fit in fits})
+        others = [rows.where(f"fold != {fold}") for fold in folds]
+        inputs = dict(zip(folds, run_concurrently(spark, self._instances, others, self.parallelism), strict=True))
 
-        def confusion(trial: tuple[tuple[int, ForestSetting], int]) -> list[tuple]:
-            (setting_no, setting), fold = trial
-            scored = self._grow(*inputs[fold], setting, seed).score(rows.where(f"fold = {fold}"))
-            return [(setting_no, fold, *cell, True) for cell in scored.groupBy("label", "predicted").count().collect()]
+        def fit_fold(fit: FoldFit) -> None:
+            scored = self._grow(*inputs[fit.fold], fit.setting, seed).score(rows.where(f"fold = {fit.fold}"))
+            cells = scored.groupBy("label", "predicted").count().collect()
+            report([FoldResult(fit, {(label, predicted): pairs for label, predicted, pairs in cells})])
 
-        trials = run_concurrently(spark, confusion, product(enumerate(settings, 1), range(folds)), self.parallelism)
-        return small_table(spark, [cell for cells in trials for cell in cells], FOLD_CONFUSION_SCHEMA)
+        shared = [instances.persist() for instances, _ in inputs.values() if len(fits) > len(folds)]
+        try:
+            run_concurrently(spark, fit_fold, fits, self.parallelism)
+        finally:
+            for instances in shared:
+                instances.unpersist()
 
     def _instances(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """MLlib's input, weighted by the class sizes of these very rows, and the class names."""
@@ -167,13 +193,17 @@ class ForestTrainer:
         return instances.coalesce(math.ceil(sum(sizes.values()) / self.min_rows_per_task)), list(sizes)
 
     def _grow(self, instances: DataFrame, classes: list[str], setting: ForestSetting, seed: int) -> ForestModel:
+        depth, spark = setting.max_depth or _MLLIB_MAX_DEPTH, instances.sparkSession
+        if depth > self.cached_depth and not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(shared_root(spark))
         estimator = _LeanForestClassifier(
             featuresCol="_vector",
             labelCol="_class",
             weightCol="_weight",
             probabilityCol="_scores",
             numTrees=setting.n_estimators,
-            maxDepth=setting.max_depth or _MLLIB_MAX_DEPTH,
+            maxDepth=depth,
+            cacheNodeIds=depth > self.cached_depth,
             featureSubsetStrategy=setting.max_features,
             # MLlib has no least size for a node to be split. Two children of half that size imply it.
             minInstancesPerNode=max(setting.min_samples_leaf, math.ceil(setting.min_samples_split / 2)),
@@ -183,8 +213,15 @@ class ForestTrainer:
             seed=seed,
         )
         # The copy has no training summary. With two classes that holds the session, which tasks cannot take.
-        forest = estimator.fit(instances).copy().setPredictionCol("").setRawPredictionCol("")
-        return ForestModel(classes, self.features, forest)
+        return ForestModel(classes, self.features, _bare(estimator.fit(instances).copy()))
+
+
+def _bare(forest: RandomForestClassificationModel) -> RandomForestClassificationModel:
+    """The forest with no output but its probabilities, under names that clash with no user's columns."""
+    return forest.setFeaturesCol("_vector").setProbabilityCol("_scores").setPredictionCol("").setRawPredictionCol("")
 
 
 QUICK_FOREST_SEARCH = ForestTrainer(SMALL_FOREST_SPACE, budget=2)
+
+# The default setting, fitted without a search.
+FIXED_FOREST = ForestTrainer({name: [value] for name, value in ForestSetting().params().items()}, budget=1, folds=0)

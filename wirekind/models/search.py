@@ -1,18 +1,44 @@
-"""Cross-validation and parameter search, for any trainer."""
+"""Cross-validation and parameter search, for any trainer. A search can be stopped and taken up again."""
 
+import json
 import statistics
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wirekind.models.base import Classifier, Setting, Trainer
-from wirekind.operators.metrics import F1_AVERAGES, confusion_counts, summary_metrics
+from wirekind.models.base import Classifier, FoldFit, FoldResult, Setting, Trainer
+from wirekind.models.evaluator import f1_score
 from wirekind.operators.sampling import ordered_folds, stratified_folds
 from wirekind.schema import FRAME_KEY
 from wirekind.scratch import stage
 from wirekind.sources.tables import small_table
 
+FOLD_CONFUSION_SCHEMA = "fold int, label string, predicted string, pairs bigint"
+
+
+class FoldScore(NamedTuple):
+    """The F1 on one fold of the setting whose ``params`` are given as JSON."""
+
+    params: str
+    fold: int
+    score: float
+    converged: bool
+
+
+class ScoreBook:
+    """The fold scores of one search. This one forgets them with its process; that of a run's journal does not."""
+
+    def __init__(self, scores: Sequence[FoldScore] = ()):
+        self._scores = {(score.params, score.fold): score for score in scores}
+
+    def get(self, setting: Setting, fold: int) -> FoldScore | None:
+        return self._scores.get((params_text(setting), fold))
+
+    def add(self, scores: Sequence[FoldScore]) -> None:
+        self._scores.update({(score.params, score.fold): score for score in scores})
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -23,20 +49,22 @@ class Trial:
     converged: bool
 
     @property
-    def score(self) -> float:
-        return statistics.fmean(self.fold_scores)
+    def score(self) -> float | None:
+        return statistics.fmean(self.fold_scores) if self.fold_scores else None
 
 
 @dataclass(frozen=True)
 class SearchResult:
-    """All trials, the first of the best ones, and the model refitted with its setting."""
-
     trainer: Trainer
     trials: list[Trial]
-    best: Trial
-    model: Classifier
+
+    @property
+    def best(self) -> Trial:
+        """The first of the trials with the highest score."""
+        return max(self.trials, key=lambda trial: trial.score)
 
     def leaderboard(self, spark: SparkSession) -> DataFrame:
+        best = self.best
         rows = [
             (
                 setting_no,
@@ -45,7 +73,7 @@ class SearchResult:
                 trial.score,
                 statistics.pstdev(trial.fold_scores),
                 1 + sum(other.score > trial.score for other in self.trials),
-                trial is self.best,
+                trial is best,
             )
             for setting_no, trial in enumerate(self.trials, 1)
         ]
@@ -55,29 +83,60 @@ class SearchResult:
         return small_table(spark, rows, schema)
 
 
-def tune(
-    trainer: Trainer, rows: DataFrame, seed: int = 42, key: Sequence[str] = FRAME_KEY, average: str = "macro"
+@dataclass(frozen=True)
+class TunedModel(SearchResult):
+    """A search, and the model refitted with its best setting."""
+
+    model: Classifier
+
+
+def params_text(setting: Setting) -> str:
+    return json.dumps(setting.params())
+
+
+def search(
+    trainer: Trainer,
+    rows: DataFrame,
+    seed: int = 42,
+    key: Sequence[str] = FRAME_KEY,
+    average: str = "macro",
+    book: ScoreBook | None = None,
 ) -> SearchResult:
-    """Score the trainer's settings by F1 on the same stratified folds, and refit the best on all rows."""
-    settings = trainer.settings(seed)
-    if not settings:
-        raise ValueError("The search has no setting to try.")
-    folded = stage(stratified_folds(rows, trainer.folds, seed, key))
-    confusion = trainer.cross_predict(folded, trainer.folds, settings, seed)
-    scores = summary_metrics(confusion, ["setting_no", "fold", "converged"]).collect()
-    f1 = {(row.setting_no, row.fold): row[F1_AVERAGES[average]] for row in scores}
-    unconverged = {row.setting_no for row in scores if not row.converged}
-    trials = [
-        Trial(setting, [f1[setting_no, fold] for fold in range(trainer.folds)], setting_no not in unconverged)
-        for setting_no, setting in enumerate(settings, 1)
-    ]
-    best = max(trials, key=lambda trial: trial.score)
-    return SearchResult(trainer, trials, best, trainer.fit(folded, best.setting, seed))
+    """Score the trainer's settings by F1 on the same stratified folds.
+
+    Only the fits that ``book`` lacks are made, and each is added to it as it ends. Settings and folds follow from the
+    seed and the rows' keys, so a search that is taken up again goes on as it would have. A trainer with a single
+    setting may have no folds; nothing is fitted then.
+    """
+    book, settings, folds = book or ScoreBook(), trainer.settings(seed), range(trainer.folds)
+    if not settings or (len(settings) > 1 and not folds):
+        raise ValueError("A search needs a setting to try, and folds to choose among several.")
+
+    def record(results: Sequence[FoldResult]) -> None:
+        scored = ((fit, f1_score(confusion, average), converged) for fit, confusion, converged in results)
+        book.add([FoldScore(params_text(fit.setting), fit.fold, *outcome) for fit, *outcome in scored])
+
+    wanted = dict.fromkeys(FoldFit(setting, fold) for setting in settings for fold in folds)
+    if missing := [fit for fit in wanted if book.get(*fit) is None]:
+        trainer.fit_folds(stage(stratified_folds(rows, trainer.folds, seed, key)), missing, seed, record)
+    trials = []
+    for setting in settings:
+        own = [book.get(setting, fold) for fold in folds]
+        trials.append(Trial(setting, [fold.score for fold in own], all(fold.converged for fold in own)))
+    return SearchResult(trainer, trials)
+
+
+def tune(trainer: Trainer, rows: DataFrame, seed: int = 42, **options) -> TunedModel:
+    """``search``, and refit the best setting on all rows."""
+    found = search(trainer, rows, seed, **options)
+    return TunedModel(trainer, found.trials, trainer.fit(rows, found.best.setting, seed))
 
 
 def cross_validate(
     trainer: Trainer, setting: Setting, rows: DataFrame, folds: int = 5, seed: int = 42, key: Sequence[str] = FRAME_KEY
 ) -> DataFrame:
     """The confusion table by ``fold`` of one setting, on folds that follow the order of files and numbers."""
-    predicted = trainer.cross_predict(stage(ordered_folds(rows, folds, key)), folds, [setting], seed)
-    return confusion_counts(predicted, ["fold"])
+    fits, results = [FoldFit(setting, fold) for fold in range(folds)], []
+    trainer.fit_folds(stage(ordered_folds(rows, folds, key)), fits, seed, results.extend)
+    cells = [(fit.fold, *classes, pairs) for fit, confusion, _ in results for classes, pairs in confusion.items()]
+    return small_table(rows.sparkSession, cells, FOLD_CONFUSION_SCHEMA).coalesce(1)

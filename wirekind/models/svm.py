@@ -5,7 +5,7 @@ Fourier features (Rahimi and Recht, 2007), which leaves a linear problem whose c
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import product
@@ -18,10 +18,17 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
 from wirekind.errors import InputError
-from wirekind.functions.probabilities import likeliest_class
-from wirekind.functions.sql import literal
-from wirekind.models.base import Classifier, as_lists, as_matrix, map_feature_matrix, run_concurrently
-from wirekind.models.hinge import MAX_SCANS, Problem, fit_machines
+from wirekind.models.base import (
+    Classifier,
+    FoldFit,
+    FoldReport,
+    FoldResult,
+    as_lists,
+    as_matrix,
+    map_feature_matrix,
+    run_concurrently,
+)
+from wirekind.models.hinge import MAX_SCANS, Problem, Solution, fit_machines
 from wirekind.operators.classes import balanced_weights, class_sizes, with_label_index
 from wirekind.operators.features import Scaler, feature_array
 from wirekind.schema import FEATURES
@@ -147,24 +154,18 @@ class SvmTrainer:
         hashed_fold = f"int(pmod(xxhash64(features, {seed:d}), {self.folds:d}))"
         instances = _Instances(self, rows, hashed_fold)
         held_out = [None, *range(self.folds)] if self.probabilities else [None]
-        model, *fold_models = instances.fit([setting], held_out, seed)
+        model, *fold_models = instances.fit([FoldFit(setting, fold) for fold in held_out], seed)
         if not self.probabilities:
             return model
-        margins = instances.held_out_margins([(1, fold, fitted) for fold, fitted in enumerate(fold_models)])
+        margins = instances.held_out_margins(list(enumerate(fold_models)))
         calibration, calibrated = _calibrate(margins, len(model.classes), self.max_calibration_steps)
         converged = calibrated and all(fitted.converged for fitted in (model, *fold_models))
         return replace(model, calibration=calibration, converged=converged)
 
-    def cross_predict(self, rows: DataFrame, folds: int, settings: Sequence[SvmSetting], seed: int) -> DataFrame:
+    def fit_folds(self, rows: DataFrame, fits: Sequence[FoldFit], seed: int, report: FoldReport) -> None:
+        """The fits share their scans, and those that end with the same scan are reported together."""
         instances = _Instances(self, rows, "fold")
-        models = instances.fit(settings, range(folds), seed)
-        trials = product(range(1, len(settings) + 1), range(folds))
-        return (
-            instances.held_out_margins([(*trial, model) for trial, model in zip(trials, models, strict=True)])
-            .selectExpr("*", f"array({', '.join(map(literal, instances.classes))}) AS classes")
-            .withColumn("predicted", likeliest_class(scores="margins"))
-            .selectExpr("setting_no", "fold", "classes[label_index] AS label", "predicted", "1L AS pairs", "converged")
-        )
+        instances.fit(fits, seed, lambda models: report(instances.held_out_results(models)))
 
 
 # A corner of the default grid, for a first look at new data.
@@ -188,30 +189,47 @@ class _Instances:
             .selectExpr("features", "label_index", f"{fold} AS fold")
         )
 
-    def fit(self, settings: Sequence[SvmSetting], held_out: Sequence[int | None], seed: int) -> list[SvmModel]:
-        """One model per setting and held-out fold, each with the scaling and class weights of its own rows."""
-        statistics = run_concurrently(self.rows.sparkSession, self._statistics, held_out, len(held_out))
-        problems = {}
-        for gamma in dict.fromkeys(setting.gamma for setting in settings):
-            costs = [setting.c for setting in settings if setting.gamma == gamma]
-            for fold, (scaler, weights) in zip(held_out, statistics, strict=True):
-                kernel_map = KernelMap.draw(scaler, gamma, self.trainer.components, seed)
-                problems[gamma, fold] = Problem(kernel_map, kernel_map.width, weights, costs, fold)
-        solved = dict(zip(problems, fit_machines(self.rows, self.tasks, [*problems.values()], self.trainer.max_scans)))
-
-        def model(setting: SvmSetting, fold: int | None) -> SvmModel:
-            weights, converged = solved[setting.gamma, fold][setting.c]
-            kernel_map = problems[setting.gamma, fold].embed
-            return SvmModel(self.classes, self.trainer.features, kernel_map, weights, converged=converged)
-
-        return [model(setting, fold) for setting, fold in product(settings, held_out)]
-
-    def held_out_margins(self, trials: Sequence[tuple[int, int, SvmModel]]) -> DataFrame:
-        """The margins that each ``(setting_no, fold, model)`` gives the rows of its fold, from a single scan."""
-        work = [(setting_no, fold, fit.kernel_map, fit.weights, fit.converged) for setting_no, fold, fit in trials]
-        schema = "setting_no int, fold int, label_index int, margins array<double>, converged boolean"
+    def fit(
+        self, fits: Sequence[FoldFit], seed: int, on_fitted: Callable[[dict[FoldFit, SvmModel]], None] | None = None
+    ) -> list[SvmModel]:
+        """A model per fit, each with the scaling and class weights of its own rows. No fold means all rows."""
+        folds = list({fit.fold for fit in fits})
+        statistics = dict(zip(folds, run_concurrently(self.rows.sparkSession, self._statistics, folds, len(folds))))
+        kernels, problems = list(dict.fromkeys((setting.gamma, fold) for setting, fold in fits)), []
+        for gamma, fold in kernels:
+            scaler, weights = statistics[fold]
+            costs = [fit.setting.c for fit in fits if (fit.setting.gamma, fit.fold) == (gamma, fold)]
+            kernel_map = KernelMap.draw(scaler, gamma, self.trainer.components, seed)
+            problems.append(Problem(kernel_map, kernel_map.width, weights, costs, fold))
+
+        def on_solved(solutions: dict[tuple[int, float], Solution]) -> None:
+            fitted = {}
+            for (index, cost), (weights, converged) in solutions.items():
+                (gamma, fold), kernel_map = kernels[index], problems[index].embed
+                model = SvmModel(self.classes, self.trainer.features, kernel_map, weights, converged=converged)
+                fitted[FoldFit(SvmSetting(cost, gamma), fold)] = model
+            models.update(fitted)
+            if on_fitted:
+                on_fitted(fitted)
+
+        models = {}
+        fit_machines(self.rows, self.tasks, problems, self.trainer.max_scans, on_solved)
+        return [models[fit] for fit in fits]
+
+    def held_out_margins(self, models: Sequence[tuple[int, SvmModel]]) -> DataFrame:
+        """The margins that each ``(fold, model)`` gives the rows of its fold, from a single scan."""
+        work = [(fold, model.kernel_map, model.weights) for fold, model in models]
+        schema = "model_no int, label_index int, margins array<double>"
         return self.rows.coalesce(self.tasks).mapInArrow(partial(_fold_margins, work), schema)
 
+    def held_out_results(self, models: dict[FoldFit, SvmModel]) -> list[FoldResult]:
+        results = [FoldResult(fit, {}, model.converged) for fit, model in models.items()]
+        margins = self.held_out_margins([(fit.fold, model) for fit, model in models.items()])
+        predicted = margins.selectExpr("model_no", "label_index", "array_position(margins, array_max(margins)) AS best")
+        for model_no, label, best, pairs in predicted.groupBy(predicted.columns).count().collect():
+            results[model_no].confusion[self.classes[label], self.classes[best - 1]] = pairs
+        return results
+
     def _statistics(self, held_out: int | None) -> tuple[Scaler, np.ndarray]:
         rows = self.rows if held_out is None else self.rows.where(f"fold != {held_out}")
         names = [f"feature_{position}" for position in range(len(self.trainer.features))]
@@ -250,15 +268,8 @@ def _class_scores(
 
 def _fold_margins(work: list[tuple], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for setting_no, fold, kernel_map, weights, converged in work:
+        for model_no, (fold, kernel_map, weights) in enumerate(work):
             rows = batch.filter(batch["fold"].to_numpy() == fold)
-            margins = kernel_map(as_matrix(rows["features"], len(kernel_map.means))) @ weights
-            yield pa.record_batch(
-                {
-                    "setting_no": np.full(len(rows), setting_no, np.int32),
-                    "fold": rows["fold"],
-                    "label_index": rows["label_index"],
-                    "margins": as_lists(margins),
-                    "converged": np.full(len(rows), converged),
-                }
-            )
+            margins = as_lists(kernel_map(as_matrix(rows["features"], len(kernel_map.means))) @ weights)
+            numbers = np.full(len(rows), model_no, np.int32)
+            yield pa.record_batch({"model_no": numbers, "label_index": rows["label_index"], "margins": margins})

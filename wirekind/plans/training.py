@@ -7,15 +7,18 @@ The searches cover their full spaces: 40 forest settings, or 169 pairs of C and
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wirekind.functions.sql import literal
-from wirekind.jobs import train
+from wirekind.jobs import recovery, selection, train
+from wirekind.jobs.train_flows import train_and_classify
 from wirekind.jobs.train_from_csv import train_from_exports
 from wirekind.models.base import Classifier, Setting, Trainer
 from wirekind.models.forest import ForestSetting, ForestTrainer
-from wirekind.models.search import cross_validate
+from wirekind.models.search import cross_validate, tune
 from wirekind.models.storage import Signature
 from wirekind.models.svm import SvmSetting, SvmTrainer
+from wirekind.operators.labeling import with_flow_label
 from wirekind.operators.metrics import fold_summary
 from wirekind.operators.predictions import interpret
 from wirekind.plans import inputs
@@ -70,8 +73,15 @@ def svm_grid_search(spark: SparkSession, folder: str, trainer: SvmTrainer = SvmT
 
 def forest_attempts(spark: SparkSession, folder: str, trainer: ForestTrainer = ForestTrainer()) -> DataFrame:
     """Repeat the forest search under five seeds, keep the best model by validation score and test it."""
-    with inputs.new_workspace(spark).run_log.start_run(trainer.model_type) as run:
-        return train.select_model(trainer, _split(spark, folder), run).table(spark)
+    workspace, rows = inputs.new_workspace(spark), stage(training_features(spark, folder))
+    with workspace.run_log.start_run(trainer.model_type) as run:
+        selection.begin_selection(trainer, rows, workspace.journal(run.run_id), selection.TrainingPlan())
+        return selection.select_model(workspace.journal(run.run_id), run).table(spark)
+
+
+def resume_training_run(spark: SparkSession, folder: str, trainer: Trainer = ForestTrainer()) -> DataFrame:
+    """Kill the five attempts halfway through the third, resume them from storage, and show what each start did."""
+    return recovery.rehearse_recovery(trainer, stage(training_features(spark, folder)), inputs.new_workspace(spark))
 
 
 def cross_validate_model(
@@ -84,7 +94,8 @@ def cross_validate_model(
 def model_save_load(spark: SparkSession, folder: str) -> DataFrame:
     """Register a fitted forest, load it by name, and check on every packet that it scores as before."""
     split, fitted = _fit(spark, folder, ForestTrainer(), ForestSetting())
-    tags = train.quality_tags(*(train.evaluate(fitted, split.where(f"split = '{name}'")) for name in ("val", "test")))
+    held_out = (split.where(f"split = '{name}'") for name in ("val", "test"))
+    tags = train.quality_tags(*(selection.evaluate(fitted, rows) for rows in held_out))
     name, registry = train.timestamped_name(ForestTrainer.model_type), inputs.new_workspace(spark).registry
     registry.import_tables(read_table(spark, folder, "model_registry"))
     registry.register(name, fitted, Signature.of(split.where(_IS_TRAIN), fitted.classes), tags)
@@ -117,8 +128,17 @@ def train_from_packet_csv(spark: SparkSession, folder: str, trainer: Trainer = F
     return train_from_exports(trainer, lines, inputs.new_workspace(spark)).by_class(spark)
 
 
+def train_flow_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Train, test and register a forest on the labelled flow records, and classify every flow."""
+    flows = with_flow_label(read_table(spark, folder, "flow_records"), inputs.flow_mapping(spark, folder))
+    result = train_and_classify(flows, inputs.new_workspace(spark))
+    chosen = result.training and result.training.selection
+    score, passed = F.lit(chosen and chosen.test.scores.macro_f1), F.lit(chosen and chosen.passed)
+    return result.rows.withColumns({"test_f1_macro": score.cast("double"), "passed_threshold": passed.cast("boolean")})
+
+
 def _split(spark: SparkSession, folder: str) -> DataFrame:
-    return train.split_rows(stage(training_features(spark, folder)))
+    return selection.split_rows(stage(training_features(spark, folder)))
 
 
 def _fit(spark: SparkSession, folder: str, trainer: Trainer, setting: Setting) -> tuple[DataFrame, Classifier]:
@@ -128,7 +148,9 @@ def _fit(spark: SparkSession, folder: str, trainer: Trainer, setting: Setting) -
 
 def _leaderboard(spark: SparkSession, folder: str, trainer: Trainer) -> DataFrame:
     with inputs.new_workspace(spark).run_log.start_run(trainer.model_type) as run:
-        return train.logged_search(trainer, _split(spark, folder).where(_IS_TRAIN), run).leaderboard(spark)
+        tuned = tune(trainer, _split(spark, folder).where(_IS_TRAIN))
+        selection.log_search(run, tuned)
+    return tuned.leaderboard(spark)
 
 
 def _train_from_captures(spark: SparkSession, folder: str, trainer: Trainer) -> DataFrame:
