@@ -34,11 +34,21 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tables):
     assert set(planted("line_dedup")) - set(planted("simhash_near_dedup")) == {21, 22}
     assert planted("pii") == planted("simhash_near_dedup") | {30: f"{prose(30)} <EMAIL>"}
     assert rows_of(results["packing"].where("start = 0"), "doc_id") == rows_of(results["pii"], "doc_id")
+    odd_ids = {name: rows_of(rows.where("doc_id < 0 OR doc_id IS NULL"), "doc_id") for name, rows in results.items()}
+    assert odd_ids["input"] == odd_ids["toxicity"] == odd_ids["line_dedup"]
+    assert odd_ids["simhash_near_dedup"] == odd_ids["pii"] == [(None,), (-8,), (-8,), (-5,), (-4,), (-3,)]
     for name, _ in corpus_pipeline.STAGES[:-1]:
         assert results[name].dtypes == results["input"].dtypes
         assert results[name].where("NOT n_chars <=> length(text) OR rejected != 1 OR dropped_lines != 2").isEmpty()
 
 
+def test_near_copies_of_many_lines_leave_one_whole_document_and_no_stub(spark, tiny_tables):
+    body = "\n".join(prose(line, 60) for line in range(40))
+    results = run_stages(spark, [(number, f"{body}\n{prose(100 + number, 5)}") for number in range(12)], tiny_tables)
+    assert rows_of(results["pii"], "doc_id", "text") == [(0, f"{body}\n{prose(100, 5)}")]
+    assert set(rows_of(results["packing"], "doc_id")) == {(0,)}
+
+
 def test_an_empty_table_passes_all_stages(spark, tiny_tables):
     assert all(result.isEmpty() for result in run_stages(spark, [], tiny_tables).values())
 

@@ -78,6 +78,20 @@ def test_one_of_many_near_copies_can_keep_its_lines(spark):
     assert rows_of(drop_recurring_lines(docs, keep_one=True), "size(dropped_lines)") == [(0,)] + [(5,)] * 8
 
 
+def test_a_near_copy_can_stay_whole_while_boilerplate_goes(spark):
+    body = "\n".join(prose(line) for line in range(5))
+    texts = [body, f"{body}\nshort", f"{body}\n{prose(9, 900)}", f"{prose(0)}\nbrief"]
+    cleaned = drop_recurring_lines(documents(spark, enumerate(texts)), min_documents=2, max_loss=0.8)
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate(["", texts[1], prose(9, 900), "brief"]))
+
+
+def test_without_a_limit_long_lines_may_vary_in_more_fields(spark):
+    line = "Posted by {} today from {} using the {} app for many phones and tablets"
+    docs = documents(spark, [(n, line.format(*VOCABULARY[3 * n : 3 * n + 3])) for n in range(5)])
+    assert recurring_templates(docs).isEmpty()
+    assert rows_of(recurring_templates(docs, max_variables=None)) == [(line.format(*["<*>"] * 3), 5)]
+
+
 def test_a_text_of_very_many_lines_is_rebuilt_even_under_a_filter(spark):
     long_text = "\n".join(f"{number}\nAll rights reserved." for number in range(60_000))
     docs = documents(spark, [(1, long_text), (2, "All rights reserved.")])

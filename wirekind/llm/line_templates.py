@@ -4,15 +4,16 @@
 
 Tokens that look like values (numbers, addresses, links) are masked first. A line then descends to the leaf of
 its token count and leading tokens. There its remaining tokens form up to six fields, and lines share a template
-if they differ in no more fields than their length allows: none up to three tokens, one up to seven, else two.
-Those fields are the template's variables.
+if they differ in no more fields than their length allows: none up to three tokens, one up to seven, and so on, up to
+``max_variables``. Those fields are the template's variables.
 
 A sequential log parser would compare a line with the templates that its leaf happens to hold so far. Here each
-line names all the templates it could have, at most fifteen, and Spark counts them. The result is independent of
+line names all the templates it could have, at most twenty, and Spark counts them. The result is independent of
 the order of the lines, and a leaf of any size is spread over the cluster.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -34,6 +35,8 @@ MIN_DOCUMENTS = 5
 LEADING_TOKENS = 2
 FIELDS = 6
 TOKENS_PER_VARIABLE = 4
+
+# By default this many fields of a template may vary, however long its lines are.
 MAX_VARIABLES = 2
 
 WILDCARD = "<*>"
@@ -45,17 +48,28 @@ _LINE = ["id_hash", "text_hash", "line_no"]
 _PARSED = "id_hash long, text_hash long, line_no int, leaf long, fields array<long>, variables int"
 
 
-def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, keep_one: bool = False) -> DataFrame:
+def drop_recurring_lines(
+    docs: DataFrame,
+    min_documents: int = MIN_DOCUMENTS,
+    keep_one: bool = False,
+    max_variables: int | None = MAX_VARIABLES,
+    max_loss: float | None = None,
+) -> DataFrame:
     """All rows of ``docs``, with the lines of recurring templates moved from ``text`` to ``dropped_lines``.
 
     Lines end at a line feed. Blank lines always stay, a null text stays null, and a text that loses all its lines
     is empty. Equal texts count as one document and are treated alike, whatever their ids, so neither copies of a
     document nor repeats within one make a line recur. With ``keep_one`` each template stays in the text with the
     lowest hash, so that a text with many near copies does not vanish from the corpus.
+
+    With ``max_variables`` None, only its length limits how many fields of a line may vary. A text that would lose
+    several lines with more than the share ``max_loss`` of its bytes, but not all, stays whole: it is a near copy rather
+    than a text with boilerplate. An earlier column ``dropped_lines`` is replaced and all others stay. An empty table
+    gives an empty one.
     """
 
     def lines_to_drop() -> DataFrame:
-        matches = _recurring_lines(docs, min_documents)
+        matches = _recurring_lines(docs, min_documents, max_variables)
         if keep_one:
             matches = matches.where("text_hash != first_text")
         return matches.groupBy(F.struct("id_hash", "text_hash").alias(key)).agg(F.collect_set("line_no").alias(gone))
@@ -68,6 +82,10 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, ke
     key, gone = spare_name(docs, "row_key"), spare_name(docs, "gone")
     marked = docs.withColumn(key, F.struct(*_row_hashes())).join(stage_result(lines_to_drop), key, "left")
     remaining = picked(lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone))
+    if max_loss is not None:
+        rest = F.array_join(remaining, "\n")
+        is_stub = (F.size(gone) > 1) & (F.octet_length(rest) < (1 - max_loss) * F.octet_length("text"))
+        marked = marked.withColumn(gone, F.when(~(is_stub & rest.rlike(r"\S")), F.col(gone)))
     results = {
         "text": F.coalesce(F.array_join(remaining, "\n"), "text"),
         "dropped_lines": F.coalesce(picked(lambda lines: F.sort_array(gone)), F.array()),
@@ -75,9 +93,11 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, ke
     return marked.withColumns(results).drop(key, gone)
 
 
-def recurring_templates(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def recurring_templates(
+    docs: DataFrame, min_documents: int = MIN_DOCUMENTS, max_variables: int | None = MAX_VARIABLES
+) -> DataFrame:
     """Each recurring ``template``, with ``<*>`` where its lines vary, and the number of its ``documents``."""
-    matches = stage_result(lambda: _recurring_lines(docs, min_documents))
+    matches = stage_result(lambda: _recurring_lines(docs, min_documents, max_variables))
     lines = docs.select(*_row_hashes(), F.posexplode(F.split(text_of(), "\n")).alias("line_no", "line"))
     variants = lines.join(matches, _LINE).select("template", "documents", "line").distinct()
     tokens = F.posexplode(F.regexp_extract_all("line", F.lit(r"[^ \t-\r]+"), 0)).alias("position", "token")
@@ -98,18 +118,19 @@ def _row_hashes() -> list[Column]:
     return [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash")]
 
 
-def _recurring_lines(docs: DataFrame, min_documents: int) -> DataFrame:
+def _recurring_lines(docs: DataFrame, min_documents: int, max_variables: int | None) -> DataFrame:
     """The lines with recurring templates: the one in most ``documents``, and the lowest text hash that has any."""
     if min_documents < 2:
         raise ValueError("min_documents must be at least 2.")
     texts = spread_if_small(docs.select(*_row_hashes(), text_of().alias("text")), docs, "id_hash")
-    lines = stage_bulk(texts.mapInArrow(_parse_lines, _PARSED))
+    max_variables = FIELDS if max_variables is None else min(max_variables, FIELDS)
+    lines = stage_bulk(texts.mapInArrow(partial(_parse_lines, max_variables), _PARSED))
 
     # A leaf with too few lines can hold no recurring template, and most lines of prose end in such a leaf.
     busy_leaves = lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
     lines = salted_join(lines, busy_leaves, ["leaf"], "left_semi")
     lines = stage_bulk(lines.withColumn("form", F.xxhash64("leaf", "fields")))
-    templates = F.explode(_possible_templates()).alias("template")
+    templates = F.explode(_possible_templates(max_variables)).alias("template")
     recurring = (
         lines.select(templates, "text_hash")
         .distinct()
@@ -128,20 +149,20 @@ def _recurring_lines(docs: DataFrame, min_documents: int) -> DataFrame:
     return salted_join(lines.select(*_LINE, "form"), verdicts.select("form", "widest.*", "first_text"), ["form"])
 
 
-def _possible_templates() -> Column:
+def _possible_templates(max_variables: int) -> Column:
     """A hash of the leaf and the constant fields, for each choice of variable fields."""
 
     def choices(variables: int) -> Column:
         constants = combinations([f"fields[{field}]" for field in range(FIELDS)], FIELDS - variables)
-        return F.array(*[F.expr(f"xxhash64(leaf, {', '.join(fields)})") for fields in constants])
+        return F.array(*[F.expr(f"xxhash64({', '.join(['leaf', *fields])})") for fields in constants])
 
     templates = choices(0)
-    for variables in range(1, MAX_VARIABLES + 1):
+    for variables in range(1, max_variables + 1):
         templates = F.when(F.col("variables") == variables, choices(variables)).otherwise(templates)
     return templates
 
 
-def _parse_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parse_lines(max_variables: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce each line that has tokens to the hashes of its leaf and its fields."""
     for chunk in arrays.chunks(batches, "text"):
         lines = pc.split_pattern(chunk["text"], "\n")
@@ -163,7 +184,7 @@ def _parse_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "line_no": arrays.segment_positions(line_offsets).astype(np.int32),
             "leaf": leaves.view(np.int64),
             "fields": pa.FixedSizeListArray.from_arrays(fields.ravel(), FIELDS).cast(pa.list_(pa.int64())),
-            "variables": (np.minimum(counts // TOKENS_PER_VARIABLE, MAX_VARIABLES) * has_word).astype(np.int32),
+            "variables": (np.minimum(counts // TOKENS_PER_VARIABLE, max_variables) * has_word).astype(np.int32),
         }
         yield pa.record_batch(parsed).filter(counts > 0)
 

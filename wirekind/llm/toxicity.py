@@ -36,6 +36,7 @@ LEAST_COUNTS = (1, 2, 3)
 STYLE_SHARES = (0.05, 0.1, 0.2, 0.4, 0.8)
 STYLE_LENGTHS = (4, 8, 16, 32, 64)
 
+# By default a category's model weighs at most this many features, the ones that help it most.
 MAX_FEATURES = 512
 L1_PENALTY = 0.05
 L2_PENALTY = 0.2
@@ -73,7 +74,8 @@ class ClassifierChain:
         """Add ``probabilities``, a struct with a field per category, and ``rejected``.
 
         A row is rejected if one of the categories in ``reject``, by default any, exceeds ``threshold``. Each row is
-        judged by itself on its whole text, a null text as an empty one, and nothing is shuffled.
+        judged by itself on its whole text, a null text as an empty one, and nothing is shuffled. Earlier columns of
+        these two names are replaced and all others stay. An empty table gives an empty one.
         """
         names = [link.category for link in self.links]
 
@@ -101,12 +103,14 @@ def train_chain(
     max_rows: int = MAX_TRAINING_ROWS,
     max_bytes: int = MAX_TRAINING_BYTES,
     folds: int = FOLDS,
+    max_features: int | None = MAX_FEATURES,
 ) -> ClassifierChain:
     """Fit a chain over ``categories``, in that order. They name columns of ``labels`` with 0 or 1 per ``doc_id``.
 
     The sample is drawn by the hash of the text, and holds whole texts within ``max_rows`` and ``max_bytes``. Equal
     texts count once, and as positive if any label says so. A null label leaves a text out for that category only,
-    and a category without a positive example is never predicted.
+    and a category without a positive example is never predicted. A model picks at most ``max_features`` of all the
+    features of the sample; with None, only its penalty limits them.
     """
     flags = [F.max((F.col(quoted(name)).cast("double") > 0).cast("int")) for name in categories]
     targets = [f"target_{number}" for number in range(len(categories))]
@@ -128,20 +132,26 @@ def train_chain(
     sample = texts.join(F.broadcast(drawn), ["doc_id", "lot"]).select("lot", "text", *targets).distinct()
     sample = sample.toArrow().sort_by("lot")
     known = np.column_stack([sample[target].fill_null(-1).to_numpy() for target in targets])
-    return fit_chain(sample["text"].combine_chunks(), known, categories, folds)
+    return fit_chain(sample["text"].combine_chunks(), known, categories, folds, max_features)
 
 
-def fit_chain(texts: pa.Array, targets: np.ndarray, categories: Sequence[str], folds: int = FOLDS) -> ClassifierChain:
+def fit_chain(
+    texts: pa.Array,
+    targets: np.ndarray,
+    categories: Sequence[str],
+    folds: int = FOLDS,
+    max_features: int | None = MAX_FEATURES,
+) -> ClassifierChain:
     """``targets`` has a column per category with 1, 0, or -1 for unknown. Rows must be in random order."""
     if folds < 2:
         raise ValueError("Out-of-fold predictions need at least two folds.")
     vocabulary, presence = _presence(texts)
-    fold_of = np.arange(len(texts)) % folds
+    fold_of, most = np.arange(len(texts)) % folds, max_features or len(vocabulary)
     dense, links = np.ones((len(texts), 1)), []
     for category, target in zip(categories, targets.T, strict=True):
 
         def fit(used: np.ndarray):
-            return fit_logistic(presence, dense, target, used & (target >= 0), MAX_FEATURES, L1_PENALTY, L2_PENALTY)
+            return fit_logistic(presence, dense, target, used & (target >= 0), most, L1_PENALTY, L2_PENALTY)
 
         whole = fit(np.full(len(texts), True))
         bias, *earlier = whole.dense_weights.tolist()
