@@ -113,7 +113,10 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """``doc_id`` and ``token_ids`` for each input row. A null or empty text has no ids; no token is special."""
+    """``doc_id`` and ``token_ids`` for each input row. A null or empty text has no ids; no token is special.
+
+    Null ids and repeated rows stay, other columns are ignored, and an empty table gives an empty one.
+    """
     # A broadcast value lives as long as the Python worker, so the cache in it serves all the worker's tasks.
     shared = docs.sparkSession.sparkContext.broadcast((ranks, []))
 
@@ -133,7 +136,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Add ``decoded``, the bytes that ``token_ids`` stand for. Null ids give no bytes; an unknown id is an error."""
+    """Add ``decoded``, the bytes that ``token_ids`` stand for. Null ids give no bytes; an unknown id is an error.
+
+    An earlier column ``decoded`` is replaced and all others stay. An empty table gives an empty one.
+    """
     by_rank = {rank: token for token, rank in ranks.items()}
     tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)] + [None], pa.binary())
 

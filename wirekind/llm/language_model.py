@@ -81,7 +81,8 @@ def score_corpus(docs: DataFrame, is_training: Column, order: int = ORDER) -> Sc
     is that token alone. Every row counts and is scored, also with a null or repeated id. The scores hold
     ``doc_id``, ``trained_on``, ``n_tokens``, ``n_known`` (tokens met in training), ``train_tokens``, and two
     log10 probabilities of the text: ``score`` by the model and ``base_score`` by additively smoothed unigrams.
-    All unknown words are one token, so both are 0 if there is nothing to learn from.
+    All unknown words are one token, so both are 0 if there is nothing to learn from. Other columns are ignored, and an
+    empty table gives no scores.
     """
     if order < 1:
         raise ValueError("order must be at least 1.")

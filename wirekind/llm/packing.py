@@ -41,7 +41,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, sequence_length: int
     its ``offset`` there, and ``token_ids`` as little-endian unsigned 32-bit integers. A null or empty text is
     ``end_id`` alone. Every row is packed, whether its id is null or repeated. Ties on the curve go by id, so the
     result does not depend on how the input is partitioned. ``tokenizer_path`` names a file of the ``tokenizers``
-    library; no special tokens are added.
+    library; no special tokens are added. Other columns are ignored, and an empty table gives no pieces.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive.")

@@ -168,7 +168,8 @@ def mask_spans(text: str, spans: list[Span]) -> str:
 def with_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Add ``spans``, an array of (kind, start, end, score). It is empty for a null or empty text.
 
-    Each row is searched by itself, over its whole text, and nothing is shuffled.
+    Each row is searched by itself, over its whole text, and nothing is shuffled. An earlier column ``spans`` is
+    replaced and all others stay. An empty table gives an empty one.
     """
 
     @F.arrow_udf(_SPANS)
@@ -179,7 +180,10 @@ def with_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFra
 
 
 def redact_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """The same rows with the personal data in ``text`` masked. A text without any, null included, stays as it is."""
+    """The same rows with the personal data in ``text`` masked. A text without any, null included, stays as it is.
+
+    Repeated rows and all other columns stay too, and an empty table gives an empty one.
+    """
 
     def masked(text: str | None) -> str | None:
         return mask_spans(text, spans) if text and (spans := find_spans(text, min_score)) else None

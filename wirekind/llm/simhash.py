@@ -62,6 +62,7 @@ def near_duplicate_groups(
 
     Null and empty texts have fingerprint zero and link like any other. A repeated row is repeated in the result.
     A row without an id links others all the same; a group in which no row has one gets a null ``component_id``.
+    Long texts are hashed whole, other columns are ignored, and an empty table gives an empty one.
     """
     columns = ["doc_id", F.col("node").alias("fingerprint"), "component_id"]
     return stage_result(lambda: _grouped(docs, shingle_words, max_distance).select(*columns))
