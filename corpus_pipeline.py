@@ -3,7 +3,8 @@
     python corpus_pipeline.py TABLES OUTPUT
 
 ``TABLES`` holds ``documents.parquet`` and ``labels.parquet``. Each stage takes the session, the documents that
-the stage before it kept, and that folder. All but the last return the columns that they were given.
+the stage before it kept, and that folder. All but the last return the columns that they were given, whatever
+their names. Every stage reads whole texts, however long, and turns an empty table into an empty one.
 """
 
 import argparse
@@ -18,35 +19,51 @@ from wirekind.llm.pii import redact_personal_data
 from wirekind.llm.simhash import drop_near_duplicates
 from wirekind.scratch import stage_result
 
+# A text is a near copy if its recurring lines make up more than this share of it.
+NEAR_COPY_SHARE = 0.8
+
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier chain, trained on the labelled documents, rejects as toxic."""
+    """Drop what a classifier chain, trained on the labelled documents, rejects as toxic.
+
+    Each row is judged alone, so repeated rows stay or go together. A null text is judged as an empty one.
+    """
     judged = queries.judge_toxicity(spark, carry_columns(docs), sf_dir)
     return restore_columns(judged.where("NOT rejected"))
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines with recurring templates, and documents that had no others.
+    """Drop lines with recurring templates, and documents that had no others. Null and blank texts stay as they are.
 
-    One text keeps each template. Without that a text with many near copies would be lost here altogether, before
-    the next stage could choose one of them.
+    Near copies are left to the next stage, which could not recognize their stubs: a text that would lose nearly all
+    its lines stays whole. One text keeps each template, or a text with many copies would be lost here altogether.
+    Repeated rows count once and are treated alike.
     """
-    cleaned = drop_recurring_lines(carry_columns(docs), keep_one=True)
+    cleaned = drop_recurring_lines(carry_columns(docs), keep_one=True, max_loss=NEAR_COPY_SHARE)
     return restore_columns(cleaned.where((F.size("dropped_lines") == 0) | F.col("text").rlike(r"\S")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one row of each group of exact and near copies, that of the smallest id.
+
+    Repeated rows are copies. All null, empty and blank texts form one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace mail and network addresses, phone, card and account numbers with the name of their kind."""
+    """Replace mail and network addresses, phone, card and account numbers with the name of their kind.
+
+    Every row stays, and a null text stays null.
+    """
     return restore_columns(redact_personal_data(carry_columns(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and lay them into sequences, similar ones side by side."""
+    """Tokenize the documents and lay them into sequences, similar ones side by side.
+
+    Every row is packed. A null or empty text is just its end token, and a long one spans several sequences.
+    """
     return queries.pack_documents(docs)
 
 
