@@ -2,9 +2,9 @@
 
 import re
 import zlib
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -56,6 +56,19 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# The pieces of markup as the HTML standard cuts them: text, an element of raw text, a tag, a comment, a declaration.
+# One that is left open runs to the end of the page. The standard library's parser takes twice as long.
+_IN_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
+_PIECE = re.compile(
+    rf"""([^<]++|<(?![a-z!?/]))
+    | <(script|style|textarea|title)(?![^\s/>]){_IN_TAG}(?<!/)>((?:[^<]++|<(?!/\2[\s/>]))*+)
+    | <(/?)([a-z][^\s/>]*+)({_IN_TAG})>?
+    | <!--(?:-?>|.*?(?:--!?>|\Z))
+    | <[^>]*+>?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
+
 
 @dataclass(eq=False)
 class Element:
@@ -98,9 +111,8 @@ class Page(NamedTuple):
 def parse_page(html: str) -> Page:
     """Read any markup, however broken. Elements that are left open end with their parent or the page."""
     reader = _BlockReader()
-    # Unlike a browser, the standard parser may give up on an unknown marked section or on an endless number.
-    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.replace("<![", "<!-[")))
-    reader.close()
+    # Unlike a browser, Python gives up on an endless number.
+    reader.read(_ENDLESS_REFERENCE.sub("\ufffd", html))
     page = Page(reader.blocks, reader.elements, " ".join(reader.title.split()))
     _settle_marks(page)
     return page
@@ -140,8 +152,8 @@ def _settle_marks(page: Page) -> None:
     characters = [0, *accumulate(len(block.text) for block in page.blocks)]
     holds: dict[Element, set[str]] = {}
     for element in reversed(page.elements[1:]):
-        if inside := holds.get(element, set()) | ({element.tag} & {"main", "article", "h1"}):
-            holds.setdefault(element.parent, set()).update(inside)
+        if element in holds or element.tag in ("main", "h1"):
+            holds.setdefault(element.parent, set()).update(holds.get(element, ()), {element.tag} & {"main", "h1"})
     for element in page.elements[1:]:
         if element.marks and element in holds:
             is_most = 2 * (characters[element.stop] - characters[element.first]) > characters[-1]
@@ -151,62 +163,70 @@ def _settle_marks(page: Page) -> None:
         element.is_aside = bool(element.marks) or element.parent.is_aside
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     def __init__(self):
-        super().__init__()
         self.blocks: list[Block] = []
         self.title = ""
         self.elements = [Element("body", "", None, 0, 0)]
         self._current = self.elements[0]
         # Each open tag with its element if it is a block, and whether its content is not read.
         self._open: list[tuple[str, Element | None, bool]] = []
-        self._open_tags: Counter[str] = Counter()
+        self._open_tags: dict[str, int] = defaultdict(int)
         self._unread = 0
         self._in_link = False
         self._parts: list[str] = []
         self._linked = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> None:
+        for text, raw_tag, raw_text, slash, tag, attributes in _PIECE.findall(html):
+            if text:
+                self._add_text(unescape(text))
+            elif tag:
+                if not slash:
+                    self._start_tag(tag.lower(), attributes)
+                if slash or attributes.endswith("/"):
+                    self._end_tag(tag.lower())
+            elif raw_tag.lower() == "title":
+                self.title += unescape(raw_text)
+        while self._open:
+            self._pop()
+        self._end_block()
+        self.elements[0].stop = len(self.blocks)
+
+    def _start_tag(self, tag: str, written_attributes: str) -> None:
         if tag in _VOID:
             if tag == "br":
-                self.handle_data(" ")
+                self._add_text(" ")
             elif tag == "hr":
                 self._end_block()
             return
-        attributes = {name: value or "" for name, value in attrs}
+        attributes, unread = {}, tag in _UNREAD
+        if written_attributes:
+            attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(written_attributes)}
+            unread = unread or "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
         if tag in _BLOCKS:
             self._close_implied(tag)
-        elif tag == "a":
-            self._in_link = "href" in attributes
-        unread = tag in _UNREAD or "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
         # Highlighted source code has classes such as ``comment``.
-        if "class" in attributes and tag not in _BLOCKS and not (self._open_tags["pre"] or self._open_tags["code"]):
+        elif "class" in attributes and not (self._open_tags["pre"] or self._open_tags["code"]):
             unread |= bool(_aside_words(attributes["class"]) - {"header"})
+        if tag == "a":
+            self._in_link = "href" in attributes
         self._unread += unread
         self._open.append((tag, self._begin(tag, attributes) if tag in _BLOCKS and not self._unread else None, unread))
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if self._open_tags[tag]:
             while self._pop() != tag:
                 pass
         elif tag in _BLOCKS:
             self._end_block()
 
-    def handle_data(self, data: str) -> None:
-        if self._open_tags["title"]:
-            self.title += data
-        elif not self._unread:
-            self._parts.append(data)
+    def _add_text(self, text: str) -> None:
+        if not self._unread:
+            self._parts.append(text)
             if self._in_link:
-                self._linked += len(data.strip())
-
-    def close(self) -> None:
-        super().close()
-        while self._open:
-            self._pop()
-        self._end_block()
-        self.elements[0].stop = len(self.blocks)
+                self._linked += len(text.strip())
 
     def _close_implied(self, tag: str) -> None:
         closed = _CLOSES.get(tag, ())
@@ -250,6 +270,10 @@ class _BlockReader(HTMLParser):
 
     def _end_block(self) -> None:
         if self._parts:
-            if text := " ".join("".join(self._parts).split()):
+            text = "".join(self._parts).strip()
+            # The blank is the only white space that is printable.
+            if "  " in text or not text.isprintable():
+                text = " ".join(text.split())
+            if text:
                 self.blocks.append(Block(text, self._current, min(1.0, self._linked / len(text)), text.count(" ") + 1))
             self._parts, self._linked = [], 0

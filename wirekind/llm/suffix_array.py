@@ -15,13 +15,19 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     """
     ranks, width = tokens.astype(np.int64) + 1, 1
     while True:
-        step = min(width, depth - width)
-        following = np.concatenate([ranks[step:], np.zeros(min(step, len(ranks)), np.int64)])
-        ranks = np.unique(ranks << 32 | following, return_inverse=True)[1] + 1
-        width += step
+        # A key takes as many ranks as fit, so the sorted prefix at least doubles in each round.
+        bits = int(ranks.max(initial=1)).bit_length()
+        wider, keys = min(depth, width * (63 // bits)), ranks.copy()
+        for start in range(width, wider, width):
+            following = ranks[min(start, wider - width) :]
+            keys <<= bits
+            keys[: len(following)] |= following
+        suffixes, width = np.argsort(keys), wider
+        intervals = run_offsets(keys[suffixes])
+        numbers = segment_numbers(intervals).astype(np.int64)
         if width == depth:
-            ordered = np.sort(ranks << 32 | np.arange(len(ranks)))
-            return ordered & 0xFFFFFFFF, run_offsets(ordered >> 32)
+            return np.sort(numbers << 32 | suffixes) & 0xFFFFFFFF, intervals
+        ranks[suffixes] = numbers + 1
 
 
 class Substrings(NamedTuple):
