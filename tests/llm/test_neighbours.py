@@ -34,7 +34,8 @@ def test_estimates_are_unbiased_and_rarely_exceed_their_bound():
 
 
 def test_recall_over_many_tiles_with_clusters_and_unequal_lengths(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "TILE_BITS", 256 * 400)
+    monkeypatch.setattr(neighbours, "TILE_BITS", 256 * 100)
+    monkeypatch.setattr(neighbours, "_SHARD_TILES", 2)
     generator = np.random.default_rng(1)
     vectors = generator.normal(size=(8, 32))[np.arange(3000) % 8] + generator.normal(size=(3000, 32))
     vectors *= generator.uniform(0.5, 2, (3000, 1))

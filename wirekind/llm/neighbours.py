@@ -5,23 +5,26 @@ correction scalars these bits give an unbiased estimate of its inner product wit
 error of that estimate. A search computes exact products only for the vectors whose upper bound reaches the
 k-th best exact product known. No number of candidates is fixed, so crowded regions simply get more of them.
 
-Blocks of queries meet blocks of the index in tiles of bounded size, and only each tile's best rows move on.
+The index is searched where it lies, by bounded batches of queries. Each query's bar is carried from tile to tile and
+from one wave of shards to the next, so that ever fewer vectors are reranked and none is shuffled.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wirekind.llm import arrays
+from wirekind.llm.scanning import query_batches, waves
 from wirekind.llm.vectors import by_dimension, checked_vectors, directions, matrix, sample_matrix
-from wirekind.scratch import stage
+from wirekind.scratch import stage, stage_result
 from wirekind.sources.tables import small_table
 
 # Vectors with fewer dimensions are rotated into a space of this many, since the error shrinks with the bits.
@@ -30,8 +33,10 @@ MIN_CODE_BITS = 256
 # The error bound in standard deviations. A true neighbour exceeds it with a probability of about one percent.
 CONFIDENCE = 2.3
 
-# Either side of a tile holds about this many code bits, one for each rotated coordinate.
+# A tile of the index holds about this many code bits, one for each rotated coordinate. A shard has so many tiles, and
+# a batch of queries at most the rows of so many.
 TILE_BITS = 1 << 21
+_SHARD_TILES, _BATCH_TILES = 16, 4
 
 _CODED = "code binary, scale double, error double"
 _FOUND = "query_id long, vec_id long, score double"
@@ -53,6 +58,10 @@ class Quantizer(NamedTuple):
         rotation, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, dimension)))
         return cls(np.median(sample, axis=0) if len(sample) else np.zeros(dimension), rotation.T.astype(np.float32))
 
+    @property
+    def tile_rows(self) -> int:
+        return max(1, TILE_BITS // self.rotation.shape[1])
+
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per vector: its packed signs, the factor that makes their estimate unbiased, and its standard error."""
         units, lengths = directions(vectors - self.centre)
@@ -69,9 +78,9 @@ class Quantizer(NamedTuple):
 
 @dataclass(frozen=True)
 class OneBitIndex:
-    """Per dimension, a quantizer and rows of ``vec_id``, ``vector``, ``code``, ``scale`` and ``error``."""
+    """Per dimension, a quantizer, rows of ``vec_id``, ``vector``, ``shard`` and their codes, and how many shards."""
 
-    parts: dict[int, tuple[Quantizer, DataFrame]]
+    parts: dict[int, tuple[Quantizer, DataFrame, int]]
 
     @classmethod
     def build(cls, embeddings: DataFrame, seed: int = 0) -> "OneBitIndex":
@@ -87,19 +96,20 @@ class OneBitIndex:
 
         ``score`` is the exact inner product in double precision, and ties go to the smaller id. A query never finds
         its own id or a vector of another length, and one that is not usable finds nothing. Different vectors
-        under one id are separate candidates; as queries they share one list of results.
+        under one id are separate candidates; as queries they share one list of results. Other columns are ignored,
+        and an empty table on either side gives an empty one.
         """
         if k < 1:
             raise ValueError("k must be positive.")
-        asked = stage(checked_vectors(queries).dropna().distinct())
+        asked = stage(checked_vectors(queries).dropna().distinct().withColumn("lot", F.monotonically_increasing_id()))
         searches = (
-            _search_tiles(own, *self.parts[dimension], k, confidence)
+            stage_result(partial(_search_batch, batch, *self.parts[dimension], k, confidence))
             for dimension, own in by_dimension(asked).items()
             if dimension in self.parts
+            for batch in query_batches(own, "lot", _BATCH_TILES * self.parts[dimension][0].tile_rows)
         )
         found = reduce(DataFrame.union, searches, small_table(queries.sparkSession, [], _FOUND))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        return found.select("query_id", _rank("query_id"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def unpack_signs(codes: np.ndarray) -> np.ndarray:
@@ -107,7 +117,7 @@ def unpack_signs(codes: np.ndarray) -> np.ndarray:
     return np.unpackbits(codes, axis=1).astype(np.float32) * 2 - 1
 
 
-def _encode(vectors: DataFrame, dimension: int, seed: int) -> tuple[Quantizer, DataFrame]:
+def _encode(vectors: DataFrame, dimension: int, seed: int) -> tuple[Quantizer, DataFrame, int]:
     quantizer = Quantizer.fit(sample_matrix(vectors, dimension), seed)
 
     def add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,65 +127,89 @@ def _encode(vectors: DataFrame, dimension: int, seed: int) -> tuple[Quantizer, D
             names = [*batch.schema.names, "code", "scale", "error"]
             yield pa.record_batch([*batch.columns, cells, scales, errors], names)
 
-    return quantizer, stage(vectors.distinct().mapInArrow(add_codes, f"{vectors.schema.toDDL()}, {_CODED}"))
-
-
-def _search_tiles(asked: DataFrame, quantizer: Quantizer, coded: DataFrame, k: int, confidence: float) -> DataFrame:
-    """The best ``k`` of each tile for each query, among vectors of one dimension."""
-    bits = quantizer.rotation.shape[1]
-    index_blocks, query_blocks = (math.ceil(rows.count() * bits / TILE_BITS) or 1 for rows in (coded, asked))
-
-    def search_tile(query_rows: pa.Table, index_rows: pa.Table) -> pa.Table:
-        return _search_tile(query_rows, index_rows, quantizer, k, confidence)
-
-    tile = ["index_block", "query_block"]
-    left = asked.select("*", _every(index_blocks).alias(tile[0]), _one_of(query_blocks).alias(tile[1]))
-    right = coded.select("*", _one_of(index_blocks).alias(tile[0]), _every(query_blocks).alias(tile[1]))
-    tasks = min(2 * index_blocks * query_blocks, 16 * asked.sparkSession.sparkContext.defaultParallelism)
-    left, right = (side.repartition(tasks, *tile).groupBy(*tile) for side in (left, right))
-    return left.cogroup(right).applyInArrow(search_tile, _FOUND)
-
-
-def _one_of(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).cast("int")
-
-
-def _every(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    shards = math.ceil(vectors.count() / (_SHARD_TILES * quantizer.tile_rows))
+    shards = max(shards, vectors.sparkSession.sparkContext.defaultParallelism)
+    distinct = vectors.distinct().repartition(shards, "vec_id", "vector")
+    coded = distinct.mapInArrow(add_codes, f"{vectors.schema.toDDL()}, {_CODED}")
+    return quantizer, stage(coded.withColumn("shard", F.spark_partition_id())), shards
+
+
+def _rank(within: str) -> Column:
+    return F.row_number().over(Window.partitionBy(within).orderBy(F.desc("score"), "vec_id")).alias("rank")
+
+
+def _search_batch(
+    queries: pa.Table, quantizer: Quantizer, coded: DataFrame, shards: int, k: int, confidence: float
+) -> DataFrame:
+    """The best ``k`` for each query of a batch, among the vectors of its dimension."""
+    ids, vectors = queries["vec_id"].to_numpy(), matrix(queries["vector"], len(quantizer.centre))
+    bars, best = np.full(len(ids), -np.inf), None
+    for wave in waves(coded, shards):
+        if best is not None:
+            last = best.where(F.col("rank") == k).select("asker", "score").toArrow()
+            bars[last["asker"].to_numpy()] = last["score"].to_numpy()
+        shared = coded.sparkSession.sparkContext.broadcast((ids, vectors, bars))
+        found = wave.mapInArrow(partial(_search_tiles, shared, quantizer, k, confidence), f"asker long, {_FOUND}")
+        found = found if best is None else found.union(best.drop("rank"))
+        best = stage(found.select("*", _rank("asker")).where(F.col("rank") <= k))
+        shared.unpersist()
+    return best.drop("asker", "rank")
+
+
+def _search_tiles(
+    shared: Broadcast, quantizer: Quantizer, k: int, confidence: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    query_ids, queries, bars = shared.value
+    bars, best = bars.copy(), (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+    for tile in (tile for batch in batches for tile in pa.table(batch).to_batches(quantizer.tile_rows)):
+        found = [best, *_search_tile(tile, query_ids, queries, bars, quantizer, k, confidence)]
+        *best, ranks = _first_k(*map(np.concatenate, zip(*found, strict=True)), k)
+        bars[best[0][ranks == k - 1]] = best[2][ranks == k - 1]
+    asker, ids, scores = best
+    yield pa.record_batch({"asker": asker, "query_id": query_ids[asker], "vec_id": ids, "score": scores})
 
 
 def _search_tile(
-    query_rows: pa.Table, index_rows: pa.Table, quantizer: Quantizer, k: int, confidence: float
-) -> pa.Table:
-    found = [pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()]
-    if not len(index_rows):
-        return found[0]
-    dimension = len(quantizer.centre)
-    ids, vectors = index_rows["vec_id"].to_numpy(), matrix(index_rows["vector"], dimension)
-    signs = unpack_signs(arrays.from_cells(index_rows["code"], np.uint8)[0].reshape(len(ids), -1))
-    scales, margins = index_rows["scale"].to_numpy(), confidence * index_rows["error"].to_numpy()
+    tile: pa.RecordBatch,
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    bars: np.ndarray,
+    quantizer: Quantizer,
+    k: int,
+    confidence: float,
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """The askers, ids and exact scores of the tile's best rows that reach the ``bars``."""
+    ids, vectors = tile["vec_id"].to_numpy(), matrix(tile["vector"], queries.shape[1])
+    signs = unpack_signs(arrays.from_cells(tile["code"], np.uint8)[0].reshape(len(ids), -1))
+    scales, margins = tile["scale"].to_numpy(), confidence * tile["error"].to_numpy()
     shortlist = min(2 * k, len(ids))
 
-    for batch in query_rows.combine_chunks().to_batches(_QUERIES_AT_ONCE):
-        query_ids, queries = batch["vec_id"].to_numpy(), matrix(batch["vector"], dimension)
-        units, _ = directions(queries)
-        allowed = query_ids[:, None] != ids
+    for start in range(0, len(queries), _QUERIES_AT_ONCE):
+        own = slice(start, start + _QUERIES_AT_ONCE)
+        (units, lengths), allowed = directions(queries[own]), query_ids[own, None] != ids
         upper = np.where(allowed, quantizer.estimate(units, signs, scales) + margins, -np.inf)
-
-        # The exact products of the most promising vectors set the bar that the bound of any other must reach.
-        promising = np.argpartition(upper, -shortlist, axis=1)[:, -shortlist:]
-        askers = np.arange(len(queries))[:, None]
-        exact = np.array([(vectors[chosen] - quantizer.centre) @ unit for chosen, unit in zip(promising, units)])
-        exact = np.sort(np.where(allowed[askers, promising], exact, -np.inf), axis=1)
-        rerank = upper >= exact[:, -min(k, shortlist), None]
-        rerank[askers, promising] = True
+        # Bounds are for unit queries and offsets from the centre. The bars leave room for rounding, so that ties pass.
+        to_centre, unit_bars = units @ quantizer.centre, bars[own] / lengths
+        rerank = upper >= (unit_bars - to_centre - 1e-12 * (np.abs(unit_bars) + np.abs(to_centre)))[:, None]
+        for asker in np.flatnonzero(unit_bars == -np.inf):
+            # Without a bar yet, the exact products of the most promising vectors set one.
+            promising = np.argpartition(upper[asker], -shortlist)[-shortlist:]
+            exact = np.where(allowed[asker, promising], (vectors[promising] - quantizer.centre) @ units[asker], -np.inf)
+            rerank[asker] = upper[asker] >= np.sort(exact)[-min(k, shortlist)]
+            rerank[asker, promising] = True
 
         asker, candidate = np.nonzero(rerank & allowed)
-        scores = _products(queries, asker, vectors, candidate)
-        order = np.lexsort((ids[candidate], -scores, asker))
-        best = order[arrays.segment_positions(arrays.run_offsets(asker)) < k]
-        found.append(pa.table([query_ids[asker[best]], ids[candidate[best]], scores[best]], found[0].column_names))
-    return pa.concat_tables(found)
+        asker, scores = start + asker, _products(queries[own], asker, vectors, candidate)
+        reaches = scores >= bars[asker]
+        yield _first_k(asker[reaches], ids[candidate[reaches]], scores[reaches], k)[:3]
+
+
+def _first_k(asker: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The best rows of each asker, with their ranks from 0."""
+    order = np.lexsort((ids, -scores, asker))
+    ranks = arrays.segment_positions(arrays.run_offsets(asker[order]))
+    best = order[ranks < k]
+    return asker[best], ids[best], scores[best], ranks[ranks < k]
 
 
 def _products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
