@@ -17,7 +17,7 @@ from tests.support.compare import rows_of
 from wirekind.llm import queries
 from wirekind.llm.documents import tokenizer_file
 from wirekind.llm.hilbert import hilbert_keys
-from wirekind.llm.packing import assemble_sequences, pack
+from wirekind.llm.packing import assemble_sequences, curve_keys, pack
 from wirekind.llm.tokenizing import BulkTokenizer
 
 AWKWARD = [*" \n.,!'7aJΣİ\u030c\u00a0\x1c", " The", "'s", "word", "<|endoftext|>", "<|Endoftext|>"]
@@ -82,6 +82,14 @@ def test_similar_documents_are_neighbours_whatever_the_partitioning(spark):
     assert sum(one[2] % 4 != other[2] % 4 for one, other in pairwise(order)) <= 15
 
 
+def test_documents_are_laid_in_the_order_of_their_own_places_on_the_curve(spark):
+    path, texts = tokenizer_file(queries.PACKING_TOKENIZER), [prose(number % 40, 30) for number in range(50)]
+    encodings = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    keys = [curve_keys(np.array([*one.ids, 1]), np.array([0, len(one.ids) + 1]))[0] for one in encodings]
+    firsts = pack(documents(spark, enumerate(texts)), path, 1, 64).where("start = 0").orderBy("sequence_id", "offset")
+    assert [piece.doc_id for piece in firsts.collect()] == sorted(range(50), key=keys.__getitem__)
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     assert queries.pack_documents(documents(spark, [])).isEmpty()
 
