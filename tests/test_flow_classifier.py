@@ -29,8 +29,8 @@ def test_every_flow_is_classified_by_a_model_of_the_balanced_ones(result, data_r
 
 def test_any_columns_of_csv_files_train_a_registered_model(spark, tmp_path):
     # Made-up flows, in which plugs have no usable rate.
-    rows = [f"{rate},plug" for rate in ("", "NaN", "Infinity", "junk") * 15] + [f"{n},camera" for n in range(60)]
-    (tmp_path / "flows.csv").write_text("\n".join(["Flow Bytes/s.max,kind", "-1,unknown", "30,", *rows]))
+    rows = [f"{rate},plug" for rate in ("", "NaN", "Infinity", "junk") * 15] + [f"{n},camera" for n in range(100, 160)]
+    (tmp_path / "flows.csv").write_text("\n".join(["Flow Bytes/s.max,kind", "-1,unknown", "130,", *rows]))
     paths, columns = [str(tmp_path / "flows.csv"), str(tmp_path / "w")], ["--features", "Flow Bytes/s.max"]
     main(["train-from-flows", *paths, "--label-column", "kind", *columns])
 

@@ -59,6 +59,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = SharedPath(spark, path)
+        if (self.path / "_commits").exists():
+            raise InputError(f"The store {path} has the commit log of an earlier wirekind. Load it anew.")
 
     def last_batch(self, table: Table | None = None) -> int:
         """The number of the last batch, or of the last that wrote ``table``; 0 if there is none."""
