@@ -6,15 +6,18 @@ of two intervals of this sequence is skipped if their bounding boxes are further
 otherwise the join of their parts. Spark follows this recursion down to pairs of blocks, and a task goes on from
 there. No link is missed; how much is skipped depends on how much variance the leading axes hold.
 
-Equal vectors are joined once, and a task reports counts and a spanning forest of its links, never the pairs.
+Each block is stored once in the shared folder. Only the numbers of close blocks are shuffled, and a task reads the two
+that it joins. Equal vectors are joined once, and a task reports counts and a spanning forest of its links, never pairs.
 """
 
 import math
 from collections.abc import Iterator
-from functools import cache, reduce
+from functools import cache, lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +25,8 @@ from wirekind.llm.components import merge_labels, with_components
 from wirekind.llm.vectors import by_dimension, checked_vectors, directions, matrix, rescaled, sample_matrix, to_lists
 from wirekind.operators.joins import salted_join
 from wirekind.operators.ordering import with_sorted_total
-from wirekind.scratch import stage, stage_result
+from wirekind.scratch import draft_folder, shared_root, stage, stage_result
+from wirekind.sources.files import open_root
 
 MIN_COSINE = 0.95
 GRID_DIMENSIONS = 12
@@ -46,7 +50,8 @@ def near_duplicate_vectors(
     A row whose vector is not usable (see ``checked_vectors``) links with nothing. Repeated rows are separate
     vectors that link with each other. A row without an id links like any other, and is kept only if no row of its
     component has one. The principal axes come from a sample of at most ``vectors.SAMPLE_VALUES`` components and
-    have no effect on the result. Each vector is compared with all others of its length.
+    have no effect on the result. Each vector is compared with all others of its length. Other columns are ignored,
+    and an empty table gives an empty one.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must lie between -1 and 1.")
@@ -55,7 +60,7 @@ def near_duplicate_vectors(
         distinct = stage(usable.groupBy("vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id")))
         epsilon = math.sqrt(2 - 2 * min_cosine) + _SLACK
         sequence = grid_order(distinct, dimension, epsilon)
-        joined = stage(_join_blocks(sequence, max(1, block_values // dimension), dimension, min_cosine, epsilon))
+        joined = _join_blocks(sequence, max(1, block_values // dimension), dimension, min_cosine, epsilon)
 
         edges = joined.where("node != lowest").selectExpr("node AS high", "lowest AS low")
         degrees = joined.groupBy("node").agg(F.sum("links").alias("links"))
@@ -143,16 +148,29 @@ def _principal_axes(sample: np.ndarray) -> np.ndarray:
 def _join_blocks(sequence: DataFrame, block_rows: int, dimension: int, min_cosine: float, epsilon: float) -> DataFrame:
     """Per pair of close blocks and linked ``node``: its ``links`` there, and the ``lowest`` node they lead to."""
 
-    def join_pair(rows: pa.Table) -> pa.Table:
-        return _join_pair(rows.sort_by("node"), dimension, min_cosine, epsilon)
+    def join_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = open_root(root_uri)
 
+        @lru_cache(2)
+        def read_block(number: int) -> pa.Table:
+            entries = files.get_file_info(fs.FileSelector(f"{root}/block={number}"))
+            parts = [pq.ParquetFile(part.path, filesystem=files) for part in entries if part.extension == "parquet"]
+            rows = pa.concat_tables(part.read(use_threads=False) for part in parts).sort_by("node")
+            return rows.append_column("block", pa.repeat(number, len(rows)))
+
+        for pair in (pair for batch in batches for pair in batch.to_pylist()):
+            rows = pa.concat_tables(map(read_block, sorted(set(pair.values()))))
+            yield from _join_pair(rows, dimension, min_cosine, epsilon).to_batches()
+
+    spark = sequence.sparkSession
     blocked = sequence.selectExpr("node", "copies", "vector", "point", f"node div {block_rows} AS block")
     blocks = math.ceil(sequence.count() / block_rows)
-    pairs = close_blocks(blocked, blocks, epsilon)
-    members = pairs.withColumn("block", F.explode(F.array_distinct(F.array("first", "second")))).join(blocked, "block")
-    tasks = min(max(1, blocks**2), 16 * sequence.sparkSession.sparkContext.defaultParallelism)
-    tiles = members.repartition(tasks, "first", "second").groupBy("first", "second")
-    return tiles.applyInArrow(join_pair, "node long, links long, lowest long")
+    tasks = min(max(1, blocks * (blocks + 1) // 2), 16 * spark.sparkContext.defaultParallelism)
+    pairs = close_blocks(blocked, blocks, epsilon).repartition(tasks, "first", "second").sortWithinPartitions("first")
+    with draft_folder(spark, shared_root(spark)) as folder:
+        blocked.write.parquet(str(folder), partitionBy="block")
+        root_uri = folder.uri()
+        return stage(pairs.mapInArrow(join_pairs, "node long, links long, lowest long"))
 
 
 def _join_pair(rows: pa.Table, dimension: int, min_cosine: float, epsilon: float) -> pa.Table:
