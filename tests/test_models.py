@@ -6,9 +6,6 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.tuning import CrossValidator
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import table
@@ -18,6 +15,7 @@ from wirekind.models.base import FoldFit
 from wirekind.models.comparison import compare_versions
 from wirekind.models.evaluator import F1Evaluator, f1_score
 from wirekind.models.forest import SEARCH_SPACE, SMALL_FOREST_SPACE, ForestSetting, ForestTrainer
+from wirekind.models.pipelines import forest_validator
 from wirekind.models.search import cross_validate, tune
 from wirekind.models.storage import Signature, load_model, save_model
 from wirekind.models.stored_forest import GroupedForest, StoredForest, load_forest, load_forests
@@ -106,13 +104,18 @@ def test_f1_worked_out_by_hand(spark, tmp_path, average, expected):
     assert [found, f1_score(Counter(pairs), average)] == pytest.approx([expected] * 2)
 
 
-def test_sparks_cross_validator_tunes_by_macro_f1(rings):
-    rows = VectorAssembler(inputCols=PLANE, outputCol="features").transform(rings)
-    tree = DecisionTreeClassifier()
-    depths = [{tree.maxDepth: depth} for depth in (0, 5)]
-    validator = CrossValidator(estimator=tree, estimatorParamMaps=depths, evaluator=F1Evaluator(), numFolds=2, seed=1)
-    stump, deep = validator.fit(rows.selectExpr("features", "double(label = 'inner') AS label")).avgMetrics
-    assert stump == pytest.approx(5 / 11, abs=0.01) and deep > 0.95
+def test_sparks_cross_validator_tunes_by_macro_f1_and_its_winner_can_be_loaded(rings, tmp_path):
+    one_leaf = replace(FEW_TREES, min_samples_split=5000)
+    validator = forest_validator(["inner", "outer"], [one_leaf, FEW_TREES], replace(FOREST, folds=2))
+    validated = validator.fit(rings.selectExpr("*", "int(frame_number DIV 6 % 2) AS fold"))
+    # Always naming the rare class scores 1/7, and always naming the common one 5/11.
+    assert 1 / 7 - 1e-9 <= validated.avgMetrics[0] <= 5 / 11 + 1e-9 and validated.avgMetrics[1] > 0.95
+
+    validated.bestModel.save(str(tmp_path / "best"))
+    loaded = PipelineModel.load(str(tmp_path / "best"))
+    assert rows_of(loaded.transform(rings).select("label", "weight").distinct()) == [("inner", 3.0), ("outer", 0.6)]
+    unlabelled = rings.withColumnRenamed("label", "truth")
+    assert F1Evaluator("truth", "predicted").evaluate(loaded.transform(unlabelled)) > 0.95
 
 
 def test_fourier_features_approximate_the_radial_kernel():

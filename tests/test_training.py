@@ -31,7 +31,12 @@ def case(name: str, scale: str, *values, quick: bool = False):
 
 @pytest.mark.parametrize(
     "least_f1",
-    [case("forest_fit", "sf0.01", 0.8), case("svm_fit", "sf0.01", 0.8), case("linear_svm_fit", "sf0.01", 0.7)],
+    [
+        case("forest_fit", "sf0.01", 0.8),
+        case("deep_forest_fit", "sf0.01", 0.9),
+        case("svm_fit", "sf0.01", 0.8),
+        case("linear_svm_fit", "sf0.01", 0.7),
+    ],
 )
 def test_fitted_models_are_good_on_the_test_rows(result, tables, least_f1):
     rows = result.to_pandas()
@@ -70,6 +75,12 @@ def test_a_search_ranks_its_settings_by_mean_fold_score(result, settings, folds)
     assert board[board.is_best].setting_no.tolist() == [board.mean_test_score.argmax() + 1]
 
 
+@pytest.mark.query("forest_depth_curve", "sf0.001")
+def test_deeper_forests_score_better(result):
+    curve = result.to_pandas().sort_values("max_depth").mean_f1_macro
+    assert curve.is_monotonic_increasing and curve.iloc[-1] > 0.8
+
+
 @pytest.mark.query("cross_validate_model", "sf0.01")
 def test_cross_validated_forests_are_good(result):
     summary = result.to_pandas()

@@ -3,7 +3,6 @@
 import threading
 from collections.abc import Sequence
 from contextlib import suppress
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -48,8 +47,8 @@ def rehearse_recovery(
     experiment = plan.experiment or trainer.model_type
     fits = plan.attempts * len(trainer.settings(plan.base_seed)) * trainer.folds
     with suppress(Killed), workspace.run_log.start_run(experiment) as run:
-        begin_selection(trainer, rows, workspace.journal(run.run_id), replace(plan, concurrent_attempts=1))
-        select_model(DyingJournal(workspace.journal(run.run_id), fits // 2), run)
+        begin_selection(trainer, rows, workspace.journal(run.run_id), plan)
+        select_model(DyingJournal(workspace.journal(run.run_id), fits // 2), run, one_by_one=True)
     statuses, kept = workspace.run_log.statuses(run.run_id), stored_scores()
 
     with workspace.run_log.resume_run(run.run_id, experiment) as resumed:

@@ -139,7 +139,7 @@ def log_search(run: Run, found: SearchResult, average: str = "macro") -> None:
     run.log_metrics({f"cv_f1_{average}": found.best.score})
 
 
-def select_model(journal: RunJournal, run: Run) -> Selection:
+def select_model(journal: RunJournal, run: Run, one_by_one: bool = False) -> Selection:
     """Run every attempt as a child run, pick the best on the val rows, and test it without refitting."""
     (trainer, plan), split, fitted_here = stored_settings(journal), journal.rows(), {}
     train_rows, val_rows, test_rows = (split.where(f"split = '{name}'") for name in ("train", "val", "test"))
@@ -168,7 +168,8 @@ def select_model(journal: RunJournal, run: Run) -> Selection:
 
     run.log_params({"f1_threshold_val": plan.f1_threshold, "max_attempts": plan.attempts})
     run.flush()
-    attempts = run_concurrently(split.sparkSession, attempt, range(1, plan.attempts + 1), plan.concurrent_attempts)
+    at_once = 1 if one_by_one else plan.concurrent_attempts
+    attempts = run_concurrently(split.sparkSession, attempt, range(1, plan.attempts + 1), at_once)
     best = max(attempts, key=lambda attempt: attempt.validation.scores.macro_f1)
     run.set_tags({"best_attempt": best.number})
     run.log_elapsed("all_attempts_completed")

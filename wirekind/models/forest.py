@@ -53,10 +53,17 @@ class _LeanForest(RandomForestClassificationModel):
     trees = None
 
 
-class _LeanForestClassifier(RandomForestClassifier):
+class LeanForestClassifier(RandomForestClassifier):
     def _create_model(self, java_model: JavaObject) -> RandomForestClassificationModel:
         return _LeanForest(java_model)
 
+    def _fit(self, dataset: DataFrame) -> RandomForestClassificationModel:
+        context = dataset.sparkSession.sparkContext
+        if self.getCacheNodeIds() and not context.getCheckpointDir():
+            context.setCheckpointDir(shared_root(dataset.sparkSession))
+        # The copy has no training summary. With two classes that holds the session, which tasks cannot take.
+        return super()._fit(dataset).copy()
+
 
 @dataclass(frozen=True)
 class ForestSetting:
@@ -156,6 +163,20 @@ class ForestTrainer:
                 drawn.append(setting)
         return drawn
 
+    def mllib_params(self, setting: ForestSetting) -> dict[str, Any]:
+        depth = setting.max_depth or _MLLIB_MAX_DEPTH
+        return {
+            "numTrees": setting.n_estimators,
+            "maxDepth": depth,
+            "cacheNodeIds": depth > self.cached_depth,
+            "featureSubsetStrategy": setting.max_features,
+            # MLlib has no least size for a node to be split. Two children of half that size imply it.
+            "minInstancesPerNode": max(setting.min_samples_leaf, math.ceil(setting.min_samples_split / 2)),
+            "subsamplingRate": setting.max_samples or 1.0,
+            "impurity": setting.criterion,
+            "maxBins": self.max_bins,
+        }
+
     def fit(self, rows: DataFrame, setting: ForestSetting = ForestSetting(), seed: int = 42) -> ForestModel:
         return self._grow(*self._instances(rows), setting, seed)
 
@@ -193,27 +214,9 @@ class ForestTrainer:
         return instances.coalesce(math.ceil(sum(sizes.values()) / self.min_rows_per_task)), list(sizes)
 
     def _grow(self, instances: DataFrame, classes: list[str], setting: ForestSetting, seed: int) -> ForestModel:
-        depth, spark = setting.max_depth or _MLLIB_MAX_DEPTH, instances.sparkSession
-        if depth > self.cached_depth and not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(shared_root(spark))
-        estimator = _LeanForestClassifier(
-            featuresCol="_vector",
-            labelCol="_class",
-            weightCol="_weight",
-            probabilityCol="_scores",
-            numTrees=setting.n_estimators,
-            maxDepth=depth,
-            cacheNodeIds=depth > self.cached_depth,
-            featureSubsetStrategy=setting.max_features,
-            # MLlib has no least size for a node to be split. Two children of half that size imply it.
-            minInstancesPerNode=max(setting.min_samples_leaf, math.ceil(setting.min_samples_split / 2)),
-            subsamplingRate=setting.max_samples or 1.0,
-            impurity=setting.criterion,
-            maxBins=self.max_bins,
-            seed=seed,
-        )
-        # The copy has no training summary. With two classes that holds the session, which tasks cannot take.
-        return ForestModel(classes, self.features, _bare(estimator.fit(instances).copy()))
+        columns = {"featuresCol": "_vector", "labelCol": "_class", "weightCol": "_weight"}
+        estimator = LeanForestClassifier(**columns, **self.mllib_params(setting), seed=seed)
+        return ForestModel(classes, self.features, _bare(estimator.fit(instances)))
 
 
 def _bare(forest: RandomForestClassificationModel) -> RandomForestClassificationModel:

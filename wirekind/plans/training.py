@@ -4,6 +4,7 @@ The searches cover their full spaces: 40 forest settings, or 169 pairs of C and
 ``QUICK_FOREST_SEARCH`` or ``QUICK_SVM_SEARCH`` as the trainer.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,17 +16,20 @@ from wirekind.jobs.train_flows import train_and_classify
 from wirekind.jobs.train_from_csv import train_from_exports
 from wirekind.models.base import Classifier, Setting, Trainer
 from wirekind.models.forest import ForestSetting, ForestTrainer
+from wirekind.models.pipelines import forest_validator
 from wirekind.models.search import cross_validate, tune
 from wirekind.models.storage import Signature
 from wirekind.models.svm import SvmSetting, SvmTrainer
+from wirekind.operators.classes import class_sizes
 from wirekind.operators.labeling import with_flow_label
 from wirekind.operators.metrics import fold_summary
 from wirekind.operators.predictions import interpret
+from wirekind.operators.sampling import stratified_folds
 from wirekind.plans import inputs
 from wirekind.plans.features import scoring_features, training_features
 from wirekind.schema import FEATURES, FRAME_KEY
 from wirekind.scratch import stage
-from wirekind.sources.tables import read_table
+from wirekind.sources.tables import read_table, small_table
 
 _IS_TRAIN = "split = 'train'"
 _SCORED = (*FRAME_KEY, "label", "split")
@@ -37,6 +41,21 @@ def forest_fit(spark: SparkSession, folder: str) -> DataFrame:
     return interpret(model.score(split)).selectExpr(*_SCORED, "prediction", "confidence")
 
 
+def deep_forest_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the forest without a limit on its depth, and predict every labelled packet."""
+    split, model = _fit(spark, folder, ForestTrainer(), ForestSetting(max_depth=None))
+    return interpret(model.score(split)).selectExpr(*_SCORED, "prediction", "confidence")
+
+
+def forest_depth_curve(spark: SparkSession, folder: str, depths: Sequence[int] = (3, 6, 12)) -> DataFrame:
+    """Show with Spark's ``CrossValidator`` how the forest's macro F1 on three folds grows with its depth."""
+    trainer, settings = ForestTrainer(folds=3), [ForestSetting(max_depth=depth) for depth in depths]
+    rows = stage(stratified_folds(_split(spark, folder).where(_IS_TRAIN), trainer.folds))
+    validated = forest_validator(list(class_sizes(rows)), settings, trainer).fit(rows)
+    scores = zip(depths, validated.avgMetrics, validated.stdMetrics, strict=True)
+    return small_table(spark, scores, "max_depth int, mean_f1_macro double, std_f1_macro double")
+
+
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Rank the 28 features by their share in the forest's decisions."""
     _, model = _fit(spark, folder, ForestTrainer(), ForestSetting())
