@@ -20,15 +20,14 @@ from pyspark.sql import functions as F
 
 from wirekind.llm.integer_vectors import finite_vectors, to_integers
 from wirekind.llm.rtree import LEAF_ROWS, NO_CEILING, NO_FLOOR, Hits, RTree, Searches, packing_order
+from wirekind.llm.scanning import query_batches, waves
 from wirekind.llm.staging import stage_bulk
 from wirekind.scratch import stage, stage_result
 from wirekind.sources.tables import small_table
 
 TRIPLES = "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"
 
-# Each wave of shards is this many times as large as all before it.
-_WAVE_GROWTH = 8
-
+_HITS = "search long, score long, vec_id long"
 _RANK = "row_number() OVER (PARTITION BY search ORDER BY score DESC, vec_id) AS rank"
 
 
@@ -72,7 +71,8 @@ def mine_hard_negatives(embeddings: DataFrame, anchors: DataFrame, mining: Minin
         count = embeddings.where(F.size("embedding") == dimension).count()
         index = _ShardedTrees(rows.where(is_comparable), count, dimension, mining)
         size = max(1, mining.batch_values // (max(dimension, mining.negatives) * mining.positives))
-        triples += [stage_result(partial(index.mine, batch)) for batch in _batches(anchors.where(is_comparable), size)]
+        for batch in query_batches(anchors.where(is_comparable), "vec_id", size):
+            triples.append(stage_result(partial(index.mine, batch)))
     return reduce(DataFrame.union, triples)
 
 
@@ -81,23 +81,12 @@ def _labelled_vectors(embeddings: DataFrame) -> DataFrame:
     return rows.groupBy("vec_id").agg(F.min(F.struct("label", "vector")).alias("row")).select("vec_id", "row.*")
 
 
-def _batches(anchors: DataFrame, size: int) -> Iterator[pa.Table]:
-    """All anchors in the order of their ids, never more than ``size`` at a time."""
-    remaining = anchors
-    while len(batch := remaining.orderBy("vec_id").limit(size).toArrow()):
-        yield batch
-        if len(batch) < size:
-            return
-        remaining = anchors.where(F.col("vec_id") > batch["vec_id"][-1].as_py())
-
-
 class _ShardedTrees:
     """At most ``count`` rows of one length, staged with one row per shard."""
 
     def __init__(self, rows: DataFrame, count: int, dimension: int, mining: Mining):
         self._spark, self._dimension, self._mining = rows.sparkSession, dimension, mining
-        self._cores = self._spark.sparkContext.defaultParallelism
-        to_fill_cores = min(self._cores, count // mining.leaf_rows + 1)
+        to_fill_cores = min(self._spark.sparkContext.defaultParallelism, count // mining.leaf_rows + 1)
         self._count = max(to_fill_cores, math.ceil(count * (dimension + 2) / mining.shard_values))
         dealt = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(self._count)).cast("int"))
         shards = dealt.repartitionById(self._count, "shard").groupBy("shard")
@@ -122,18 +111,15 @@ class _ShardedTrees:
 
     def _search(self, searches: Searches) -> DataFrame:
         """The ranked hits of each search over all shards."""
-        best, start, stop = None, 0, self._cores
-        while start < self._count:
+        best = None
+        for wave in waves(self._shards, self._count):
             if best is not None:
                 searches.raise_floors(_collected(best.where(f"rank = {searches.k}")))
             shared = self._spark.sparkContext.broadcast(searches)
-            hits = self._shards.where(f"shard >= {start} AND shard < {stop}").mapInArrow(
-                partial(_search_shards, shared, self._mining.leaf_rows), "search long, score long, vec_id long"
-            )
+            hits = wave.mapInArrow(partial(_search_shards, shared, self._mining.leaf_rows), _HITS)
             hits = hits if best is None else hits.union(best.drop("rank"))
             best = stage(hits.selectExpr("*", _RANK).where(f"rank <= {searches.k}"))
             shared.unpersist()
-            start, stop = stop, stop * (1 + _WAVE_GROWTH)
         return best
 
 
