@@ -30,15 +30,19 @@ class Codebook:
 
     def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index of each point's nearest entry, the lowest of equally near ones, and its squared distance."""
-        found = [self._walk(part) for part in np.array_split(points, len(points) // _POINTS_IN_STEP + 1)]
+        # Half as many bytes are moved if no distance can outgrow 32 bits.
+        spread = int(np.abs(points).max(initial=0) + np.abs(self.entries).max(initial=0))
+        exact_type = np.int32 if spread**2 * points.shape[1] < 2**31 else np.int64
+        entries, points = self.entries.astype(exact_type), points.astype(exact_type)
+        found = [self._walk(part, entries) for part in np.array_split(points, len(points) // _POINTS_IN_STEP + 1)]
         indexes, distances = map(np.concatenate, zip(*found, strict=True))
         return indexes, distances
 
-    def _walk(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        walking, size = np.arange(len(points)), len(self.entries)
+    def _walk(self, points: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        walking, size = np.arange(len(points)), len(entries)
         # The first guess is an entry whose components have about the same sum.
-        best = self._by_sum[np.searchsorted(self.entries.sum(axis=1)[self._by_sum][:-1], points.sum(axis=1))]
-        distance, stride = self._measure(points, best), np.zeros_like(walking)
+        best = self._by_sum[np.searchsorted(entries.sum(axis=1)[self._by_sum][:-1], points.sum(axis=1))]
+        distance, stride = self._measure(points, entries[best]), np.zeros_like(walking)
         visited = np.zeros(len(points) * size, bool)
         visited[walking * size + best] = True
         while len(walking):
@@ -47,8 +51,9 @@ class Codebook:
             marks = (walking[:, None] * size + self._neighbours[place])[in_reach]
             marks = marks[~visited[marks]]
             visited[marks] = True
-            point, entry = np.divmod(marks, size)
-            measured = self._measure(points.take(point, axis=0), entry)
+            point = marks // size
+            entry = marks - point * size
+            measured = self._measure(points.take(point, axis=0), entries.take(entry, axis=0))
 
             better = np.flatnonzero(measured - (entry < best[point]) < distance[point])
             better = better[np.lexsort((entry[better], measured[better], point[better]))]
@@ -58,7 +63,8 @@ class Codebook:
             walking = walking[in_reach[:, -1] | (stride[walking] == 0)]
         return best, distance
 
-    def _measure(self, points: np.ndarray, indexes: np.ndarray) -> np.ndarray:
-        self.distances_measured += len(indexes)
-        differences = points - self.entries.take(indexes, axis=0)
-        return np.einsum("ij,ij->i", differences, differences)
+    def _measure(self, points: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """The distance of each point from its entry. ``entries`` is overwritten."""
+        self.distances_measured += len(points)
+        differences = np.subtract(points, entries, out=entries)
+        return np.einsum("ij,ij->i", differences, differences).astype(np.int64)
