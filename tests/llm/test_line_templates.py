@@ -3,10 +3,12 @@
 import random
 import re
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from tests.llm.corpus import VOCABULARY, documents, odd_rows, prose
 from tests.support.compare import rows_of
@@ -24,17 +26,32 @@ def plain_templates(line: str) -> list[tuple]:
     return [(len(tokens), *tokens[:2], *kept) for kept in combinations(fields, 6 - variables)] if tokens else []
 
 
-def brute_force(rows: list[tuple], min_documents: int) -> Counter:
-    holders = defaultdict(set)
+def plain_wording(line: str) -> tuple | None:
+    tokens = re.findall(r"[^ \t-\r]+", line)
+    words = "".join(token for token in tokens if not re.search(r"[0-9@]|://|^www\.", token))
+    return tuple(tokens) if len(tokens) >= 4 and any(map(str.isalpha, words)) else None
+
+
+def text_hash(text: str) -> int:
+    return int.from_bytes(xxhash.xxh64(text.encode(), seed=42).digest(), signed=True)
+
+
+def brute_force(rows: list[tuple], min_documents: int, min_verbatim: int | None = None) -> Counter:
+    holders, quoters = defaultdict(set), defaultdict(set)
     for _, text in rows:
         for line in (text or "").split("\n"):
+            quoters[plain_wording(line)].add(text)
             for template in plain_templates(line):
                 holders[template].add(text)
 
-    def stays(line: str) -> bool:
+    def stays(text: str, line: str) -> bool:
+        wording = plain_wording(line)
+        if wording and min_verbatim and len(quoters[wording]) >= min_verbatim:
+            if text != min(quoters[wording], key=text_hash):
+                return False
         return all(len(holders[template]) < min_documents for template in plain_templates(line))
 
-    return Counter((doc_id, text and "\n".join(filter(stays, text.split("\n")))) for doc_id, text in rows)
+    return Counter((doc_id, text and "\n".join(filter(partial(stays, text), text.split("\n")))) for doc_id, text in rows)
 
 
 def with_boilerplate(number: int) -> str:
@@ -78,6 +95,17 @@ def test_one_of_many_near_copies_can_keep_its_lines(spark):
     assert rows_of(drop_recurring_lines(docs, keep_one=True), "size(dropped_lines)") == [(0,)] + [(5,)] * 8
 
 
+def test_a_line_that_two_texts_share_word_for_word_stays_in_one(spark):
+    quotation, short, numbers = prose(50, 60), "Read on below", "1 2 3 4 5"
+    own = [f"{prose(number)}\n{short}\n{numbers}\nThe ferry leaves at {number} sharp" for number in range(2)]
+    texts = [f"{text}\n{quotation}" for text in own]
+    cleaned = drop_recurring_lines(documents(spark, enumerate(texts * 2)), min_verbatim=2)
+    keeper = min(texts, key=text_hash)
+    expected = [text if text == keeper else rest for text, rest in zip(texts, own, strict=True)]
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate(expected * 2))
+    assert drop_recurring_lines(documents(spark, []), min_verbatim=2).isEmpty()
+
+
 def test_a_near_copy_can_stay_whole_while_boilerplate_goes(spark):
     body = "\n".join(prose(line) for line in range(5))
     texts = [body, f"{body}\nshort", f"{body}\n{prose(9, 900)}", f"{prose(0)}\nbrief"]
@@ -99,18 +127,18 @@ def test_a_text_of_very_many_lines_is_rebuilt_even_under_a_filter(spark):
     assert rows_of(cleaned, "text") == [("\n".join(map(str, range(60_000))),)]
 
 
-@pytest.mark.parametrize("min_documents", [2, 6])
-def test_a_crowded_tree_equals_brute_force(spark, no_broadcast, min_documents):
+@pytest.mark.parametrize(("min_documents", "min_verbatim"), [(2, None), (6, None), (6, 2)])
+def test_a_crowded_tree_equals_brute_force(spark, no_broadcast, min_documents, min_verbatim):
     generator = random.Random(1)
 
     def line() -> str:
         return " ".join(generator.choices("abc78|", [9, 3, 1, 1, 1, 1], k=generator.randrange(16)))
 
     rows = [(generator.choice([None, n // 2]), "\n".join(line() for _ in range(n % 9))) for n in range(300)]
-    found = drop_recurring_lines(documents(spark, rows), min_documents)
-    assert Counter(rows_of(found, "doc_id", "text")) == brute_force(rows, min_documents) != Counter(rows)
+    found = drop_recurring_lines(documents(spark, rows), min_documents, min_verbatim=min_verbatim)
+    assert Counter(rows_of(found, "doc_id", "text")) == brute_force(rows, min_documents, min_verbatim) != Counter(rows)
 
 
 def test_the_query_equals_brute_force(spark, tiny_tables):
     rows = [(row["doc_id"], row["text"]) for row in pq.read_table(f"{tiny_tables}/documents.parquet").to_pylist()]
-    assert Counter(rows_of(queries.line_dedup(spark, tiny_tables), "doc_id", "text")) == brute_force(rows, 5)
+    assert Counter(rows_of(queries.line_dedup(spark, tiny_tables), "doc_id", "text")) == brute_force(rows, 5, 2)

@@ -10,6 +10,8 @@ if they differ in no more fields than their length allows: none up to three toke
 A sequential log parser would compare a line with the templates that its leaf happens to hold so far. Here each
 line names all the templates it could have, at most twenty, and Spark counts them. The result is independent of
 the order of the lines, and a leaf of any size is spread over the cluster.
+
+A line's exact wording is its narrowest template. Texts hardly share that by chance, so fewer may make it recur.
 """
 
 from collections.abc import Callable, Iterator
@@ -32,6 +34,9 @@ from wirekind.scratch import stage_result
 # A template recurs if this many different texts hold it.
 MIN_DOCUMENTS = 5
 
+# Shorter lines, such as headings and greetings, do not recur by their exact wording alone.
+VERBATIM_TOKENS = 4
+
 LEADING_TOKENS = 2
 FIELDS = 6
 TOKENS_PER_VARIABLE = 4
@@ -45,7 +50,7 @@ WILDCARD = "<*>"
 VALUE_PATTERN = r"[0-9@]|://|^www\."
 
 _LINE = ["id_hash", "text_hash", "line_no"]
-_PARSED = "id_hash long, text_hash long, line_no int, leaf long, fields array<long>, variables int"
+_PARSED = "id_hash long, text_hash long, line_no int, leaf long, fields array<long>, variables int, wording long"
 
 
 def drop_recurring_lines(
@@ -54,6 +59,7 @@ def drop_recurring_lines(
     keep_one: bool = False,
     max_variables: int | None = MAX_VARIABLES,
     max_loss: float | None = None,
+    min_verbatim: int | None = None,
 ) -> DataFrame:
     """All rows of ``docs``, with the lines of recurring templates moved from ``text`` to ``dropped_lines``.
 
@@ -62,16 +68,23 @@ def drop_recurring_lines(
     document nor repeats within one make a line recur. With ``keep_one`` each template stays in the text with the
     lowest hash, so that a text with many near copies does not vanish from the corpus.
 
+    A line of four or more tokens, with a word among them, also goes if ``min_verbatim`` texts have it word for word.
+    That is a quotation rather than boilerplate, so the text with the lowest hash always keeps it.
+
     With ``max_variables`` None, only its length limits how many fields of a line may vary. A text that would lose
     several lines with more than the share ``max_loss`` of its bytes, but not all, stays whole: it is a near copy rather
     than a text with boilerplate. An earlier column ``dropped_lines`` is replaced and all others stay. An empty table
     gives an empty one.
     """
+    _check_thresholds(min_documents, min_verbatim)
 
     def lines_to_drop() -> DataFrame:
-        matches = _recurring_lines(docs, min_documents, max_variables)
+        lines = _parsed_lines(docs, max_variables)
+        matches = _recurring_lines(lines, min_documents, max_variables)
         if keep_one:
             matches = matches.where("text_hash != first_text")
+        if min_verbatim is not None:
+            matches = matches.select(*_LINE).union(_quoted_lines(lines, min_verbatim))
         return matches.groupBy(F.struct("id_hash", "text_hash").alias(key)).agg(F.collect_set("line_no").alias(gone))
 
     def picked(numbers: Callable[[Column], Column]) -> Column:
@@ -97,7 +110,8 @@ def recurring_templates(
     docs: DataFrame, min_documents: int = MIN_DOCUMENTS, max_variables: int | None = MAX_VARIABLES
 ) -> DataFrame:
     """Each recurring ``template``, with ``<*>`` where its lines vary, and the number of its ``documents``."""
-    matches = stage_result(lambda: _recurring_lines(docs, min_documents, max_variables))
+    _check_thresholds(min_documents)
+    matches = stage_result(lambda: _recurring_lines(_parsed_lines(docs, max_variables), min_documents, max_variables))
     lines = docs.select(*_row_hashes(), F.posexplode(F.split(text_of(), "\n")).alias("line_no", "line"))
     variants = lines.join(matches, _LINE).select("template", "documents", "line").distinct()
     tokens = F.posexplode(F.regexp_extract_all("line", F.lit(r"[^ \t-\r]+"), 0)).alias("position", "token")
@@ -113,25 +127,28 @@ def recurring_templates(
     )
 
 
+def _check_thresholds(*thresholds: int | None) -> None:
+    if any(texts is not None and texts < 2 for texts in thresholds):
+        raise ValueError("min_documents and min_verbatim must be at least 2.")
+
+
 def _row_hashes() -> list[Column]:
     """What identifies a row. The id is part of it so that the copies of a text are no hot key."""
     return [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash")]
 
 
-def _recurring_lines(docs: DataFrame, min_documents: int, max_variables: int | None) -> DataFrame:
-    """The lines with recurring templates: the one in most ``documents``, and the lowest text hash that has any."""
-    if min_documents < 2:
-        raise ValueError("min_documents must be at least 2.")
+def _variable_limit(max_variables: int | None) -> int:
+    return FIELDS if max_variables is None else min(max_variables, FIELDS)
+
+
+def _parsed_lines(docs: DataFrame, max_variables: int | None) -> DataFrame:
     texts = spread_if_small(docs.select(*_row_hashes(), text_of().alias("text")), docs, "id_hash")
-    max_variables = FIELDS if max_variables is None else min(max_variables, FIELDS)
-    lines = stage_bulk(texts.mapInArrow(partial(_parse_lines, max_variables), _PARSED))
+    return stage_bulk(texts.mapInArrow(partial(_parse_lines, _variable_limit(max_variables)), _PARSED))
 
-    # A leaf with too few lines can hold no recurring template, and most lines of prose end in such a leaf.
-    busy_leaves = lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
-    lines = salted_join(lines, busy_leaves, ["leaf"], "left_semi")
-    lines = stage_bulk(lines.withColumn("form", F.xxhash64("leaf", "fields")))
-    templates = F.explode(_possible_templates(max_variables)).alias("template")
-    recurring = (
+
+def _recurring(lines: DataFrame, templates: Column, min_documents: int) -> DataFrame:
+    """Each ``template`` that enough different texts hold, with their number and their lowest hash."""
+    return (
         lines.select(templates, "text_hash")
         .distinct()
         .groupBy("template")
@@ -139,6 +156,23 @@ def _recurring_lines(docs: DataFrame, min_documents: int, max_variables: int | N
         .where(F.col("documents") >= min_documents)
     )
 
+
+def _quoted_lines(lines: DataFrame, min_documents: int) -> DataFrame:
+    """The lines whose exact wording recurs, outside the first text that has it."""
+    worded = lines.where("wording IS NOT NULL").select(*_LINE, F.col("wording").alias("template"))
+    recurring = stage_bulk(_recurring(worded, F.col("template"), min_documents).drop("documents"))
+    return salted_join(worded, recurring, ["template"]).where("text_hash != first_text").select(*_LINE)
+
+
+def _recurring_lines(lines: DataFrame, min_documents: int, max_variables: int | None) -> DataFrame:
+    """The lines with recurring templates: the one in most ``documents``, and the lowest text hash that has any."""
+    # A leaf with too few lines can hold no recurring template, and most lines of prose end in such a leaf.
+    busy_leaves = lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
+    lines = salted_join(lines.drop("wording"), busy_leaves, ["leaf"], "left_semi")
+    lines = stage_bulk(lines.withColumn("form", F.xxhash64("leaf", "fields")))
+    templates = F.explode(_possible_templates(_variable_limit(max_variables))).alias("template")
+    recurring = _recurring(lines, templates, min_documents)
+
     # Lines that are equal once masked have the same templates, so these are looked up once per form.
     forms = stage_bulk(lines.drop(*_LINE).distinct()).select("form", templates)
     verdicts = (
@@ -163,15 +197,17 @@ def _possible_templates(max_variables: int) -> Column:
 
 
 def _parse_lines(max_variables: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce each line that has tokens to the hashes of its leaf and its fields."""
+    """Reduce each line that has tokens to the hashes of its leaf, its fields and its wording."""
     for chunk in arrays.chunks(batches, "text"):
         lines = pc.split_pattern(chunk["text"], "\n")
         line_offsets = lines.offsets.to_numpy()
         words = arrays.split_words(lines.flatten())
         counts = np.diff(words.offsets)
-        tokens, has_word = _masked_tokens(words)
+        tokens, (masked, has_word) = arrays.hash_strings(words.vocabulary)[words.codes], _masks(words)
+        positions = arrays.segment_positions(words.offsets).view(np.uint64)
+        wordings = np.diff(arrays.running_sums(arrays.mix(tokens + positions))[words.offsets])
 
-        sums = arrays.running_sums(arrays.mix(tokens + arrays.segment_positions(words.offsets).view(np.uint64)))
+        sums = arrays.running_sums(arrays.mix(np.where(masked, 0, tokens) + positions))
         leading = np.minimum(counts, LEADING_TOKENS)
         cuts = (words.offsets[:-1] + leading)[:, None] + np.outer(counts - leading, np.arange(FIELDS + 1)) // FIELDS
         leaves = sums[cuts[:, 0]] - sums[words.offsets[:-1]] + arrays.mix(counts)
@@ -185,12 +221,13 @@ def _parse_lines(max_variables: int, batches: Iterator[pa.RecordBatch]) -> Itera
             "leaf": leaves.view(np.int64),
             "fields": pa.FixedSizeListArray.from_arrays(fields.ravel(), FIELDS).cast(pa.list_(pa.int64())),
             "variables": (np.minimum(counts // TOKENS_PER_VARIABLE, max_variables) * has_word).astype(np.int32),
+            "wording": pa.array(wordings.view(np.int64), mask=(counts < VERBATIM_TOKENS) | ~has_word),
         }
         yield pa.record_batch(parsed).filter(counts > 0)
 
 
-def _masked_tokens(words: arrays.Words) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each token, or zero for a value; and whether each line has a word.
+def _masks(words: arrays.Words) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each token is masked as a value, and whether each line has a word.
 
     A line without one, such as a row of numbers, would be all wildcards. It is compared as it stands.
     """
@@ -199,5 +236,4 @@ def _masked_tokens(words: arrays.Words) -> tuple[np.ndarray, np.ndarray]:
         for pattern in (VALUE_PATTERN, r"\pL")
     )
     has_word = np.diff(arrays.running_sums((has_letter & ~is_value)[words.codes])[words.offsets]) > 0
-    masked = is_value[words.codes] & np.repeat(has_word, np.diff(words.offsets))
-    return np.where(masked, 0, arrays.hash_strings(words.vocabulary)[words.codes]), has_word
+    return is_value[words.codes] & np.repeat(has_word, np.diff(words.offsets)), has_word

@@ -94,8 +94,9 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the lines whose templates recur across the corpus."""
-    cleaned = drop_recurring_lines(read_corpus_table(spark, folder, "documents").select("doc_id", "text"))
+    """Each document without the lines whose templates recur across the corpus, or that another text keeps verbatim."""
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    cleaned = drop_recurring_lines(docs, min_verbatim=2)
     return cleaned.select("doc_id", "text", F.size("dropped_lines").cast("long").alias("n_dropped"), "dropped_lines")
 
 
