@@ -22,6 +22,7 @@ from wirekind.models.stored_forest import GroupedForest, StoredForest, load_fore
 from wirekind.models.svm import KernelMap, SvmSetting, SvmTrainer
 from wirekind.operators.features import Scaler
 from wirekind.operators.metrics import fold_summary
+from wirekind.scratch import stage
 from wirekind.sources.tables import small_table
 
 PLANE = ("x", "y", "flat")
@@ -95,6 +96,20 @@ def test_the_node_cache_changes_no_deep_forest(rings):
     assert_same_rows(cached.score(noise), walked.score(noise))
 
 
+def test_the_order_in_which_rows_reach_a_task_changes_no_forest(rings):
+    orders = (rings.coalesce(1).sortWithinPartitions("frame_number", ascending=way) for way in (True, False))
+    forwards, backwards = (FOREST.fit(stage(rows), FEW_TREES) for rows in orders)
+    assert_same_rows(forwards.score(rings), backwards.score(rings))
+
+
+def test_the_longest_fits_of_a_search_start_first(rings):
+    leaves, shallow, deep = ForestSetting(20, min_samples_split=5000), ForestSetting(8, 3), ForestSetting(4, None)
+    fits, ended = [FoldFit(setting, 0) for setting in (leaves, deep, shallow)], []
+    folded = rings.selectExpr("*", "int(frame_number DIV 6 % 2) AS fold")
+    replace(FOREST, parallelism=1).fit_folds(folded, fits, 1, ended.extend)
+    assert [result.fit.setting for result in ended] == [deep, shallow, leaves]
+
+
 @pytest.mark.parametrize(("average", "expected"), [("macro", 0.325), ("weighted", 2.9 / 5), ("micro", 0.6)])
 def test_f1_worked_out_by_hand(spark, tmp_path, average, expected):
     pairs = [("a", "a"), ("a", "a"), ("a", "b"), ("b", "b"), ("c", "b")] + [("c", "d")] * (average == "macro")

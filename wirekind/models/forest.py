@@ -4,7 +4,7 @@ import math
 import random
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from typing import Any, ClassVar
+from typing import Any, ClassVar, NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.ml import PipelineModel
@@ -121,6 +121,12 @@ class ForestModel(Classifier):
         return cls(classes, features, _bare(forest))
 
 
+class _Instances(NamedTuple):
+    rows: DataFrame
+    classes: list[str]
+    size: int
+
+
 @dataclass(frozen=True)
 class ForestTrainer:
     """Fits forests and draws settings for a random search.
@@ -177,29 +183,42 @@ class ForestTrainer:
             "maxBins": self.max_bins,
         }
 
+    def effort(self, setting: ForestSetting, rows: int) -> float:
+        """About how often a fit visits each of its rows: once for each tree and level."""
+        params = self.mllib_params(setting)
+        leaves = max(1, rows * params["subsamplingRate"] / params["minInstancesPerNode"])
+        return params["numTrees"] * min(params["maxDepth"], 1 + 2 * math.log2(leaves))
+
     def fit(self, rows: DataFrame, setting: ForestSetting = ForestSetting(), seed: int = 42) -> ForestModel:
-        return self._grow(*self._instances(rows), setting, seed)
+        return self._grow(self._instances(rows), setting, seed)
 
     def fit_folds(self, rows: DataFrame, fits: Sequence[FoldFit], seed: int, report: FoldReport) -> None:
-        """Each fold's instances are built once and cached for all its fits."""
+        """Each fold's instances are built once and cached for all its fits. The longest fits start first."""
         spark, folds = rows.sparkSession, sorted({fit.fold for fit in fits})
         others = [rows.where(f"fold != {fold}") for fold in folds]
         inputs = dict(zip(folds, run_concurrently(spark, self._instances, others, self.parallelism), strict=True))
 
         def fit_fold(fit: FoldFit) -> None:
-            scored = self._grow(*inputs[fit.fold], fit.setting, seed).score(rows.where(f"fold = {fit.fold}"))
+            scored = self._grow(inputs[fit.fold], fit.setting, seed).score(rows.where(f"fold = {fit.fold}"))
             cells = scored.groupBy("label", "predicted").count().collect()
             report([FoldResult(fit, {(label, predicted): pairs for label, predicted, pairs in cells})])
 
-        shared = [instances.persist() for instances, _ in inputs.values() if len(fits) > len(folds)]
+        def effort(fit: FoldFit) -> float:
+            return self.effort(fit.setting, inputs[fit.fold].size)
+
+        shared = [instances.rows.persist() for instances in inputs.values() if len(fits) > len(folds)]
         try:
-            run_concurrently(spark, fit_fold, fits, self.parallelism)
+            run_concurrently(spark, fit_fold, sorted(fits, key=effort, reverse=True), self.parallelism)
         finally:
             for instances in shared:
                 instances.unpersist()
 
-    def _instances(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        """MLlib's input, weighted by the class sizes of these very rows, and the class names."""
+    def _instances(self, rows: DataFrame) -> _Instances:
+        """MLlib's input, weighted by the class sizes of these very rows.
+
+        Each task sorts its own rows. Neighbours then take the same paths and fill the same bins, which suits the
+        processor's caches, and a task that runs again gives each row the same draws in whatever order they reach it.
+        """
         sizes = class_sizes(rows)
         if not sizes:
             raise InputError("There are no labelled rows to fit on.")
@@ -211,12 +230,14 @@ class ForestTrainer:
             .selectExpr("_vector", "_class", "_weight")
             .withMetadata("_class", {"ml_attr": {"type": "nominal", "num_vals": max(2, len(sizes))}})
         )
-        return instances.coalesce(math.ceil(sum(sizes.values()) / self.min_rows_per_task)), list(sizes)
+        size = sum(sizes.values())
+        instances = instances.coalesce(math.ceil(size / self.min_rows_per_task))
+        return _Instances(instances.sortWithinPartitions("_class", "_vector"), list(sizes), size)
 
-    def _grow(self, instances: DataFrame, classes: list[str], setting: ForestSetting, seed: int) -> ForestModel:
+    def _grow(self, instances: _Instances, setting: ForestSetting, seed: int) -> ForestModel:
         columns = {"featuresCol": "_vector", "labelCol": "_class", "weightCol": "_weight"}
         estimator = LeanForestClassifier(**columns, **self.mllib_params(setting), seed=seed)
-        return ForestModel(classes, self.features, _bare(estimator.fit(instances)))
+        return ForestModel(instances.classes, self.features, _bare(estimator.fit(instances.rows)))
 
 
 def _bare(forest: RandomForestClassificationModel) -> RandomForestClassificationModel:
