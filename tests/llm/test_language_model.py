@@ -69,6 +69,14 @@ def test_scores_equal_those_of_plain_counting_across_many_blocks(spark, monkeypa
         assert sum(model.probability((*context, token)) for token in outcomes) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("tasks", [1, 4, 24])
+def test_every_partition_is_dealt_as_many_blocks_of_each_role(spark, tasks):
+    blocks = spark.range(72, numPartitions=tasks).selectExpr("monotonically_increasing_id() AS block", "id % 3 AS role")
+    dealt = language_model._Dealer(tasks, 8).deal(blocks)
+    expected = [(partition, role) for partition in range(8) for role in range(3) for _ in range(3)]
+    assert rows_of(dealt, "spark_partition_id()", "role") == expected
+
+
 def test_the_model_learns_word_order_and_nothing_from_held_out_rows(spark):
     rows = [(number, chain_text(number)) for number in range(300)]
     result = score_corpus(documents(spark, rows), F.col("doc_id") < 250)

@@ -51,6 +51,9 @@ _RATIO_STEPS = 32
 # The role of a block: counted throughout, deleted while the weights are learned, or only scored.
 _KEPT, _DELETED, _SCORED = range(3)
 
+# A block's id, from ``monotonically_increasing_id``, is its task followed by this many bits for its place in the task.
+_PLACE_BITS = 33
+
 # The hashes that stand for the edges of a text.
 _BEGIN, _END = np.uint64(1), np.uint64(2)
 
@@ -74,6 +77,28 @@ class _Size(NamedTuple):
     types: int
 
 
+class _Dealer(NamedTuple):
+    """Deals the blocks that so many ``tasks`` cut to so many ``partitions`` in turn.
+
+    Blocks are few and large, so a hash would heap several in one partition and leave others empty. They go in threes,
+    since the roles cut each stretch of text into one large block and two small ones.
+    """
+
+    tasks: int
+    partitions: int
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Add ``turn``, the partition of the row's ``block``, and move the row there."""
+        task, place = F.shiftright("block", _PLACE_BITS), F.col("block") % (1 << _PLACE_BITS)
+        turn = (task + F.floor(place / 3) * self.tasks) % self.partitions
+        return rows.withColumn("turn", turn.cast("int")).repartitionById(self.partitions, "turn")
+
+    def apply(self, function: Callable, blocks: DataFrame, replies: list[DataFrame], schema: str) -> DataFrame:
+        """Call ``function`` with each block and the replies to it."""
+        by_block = self.deal(reduce(DataFrame.unionByName, replies)).groupBy("turn", "block")
+        return self.deal(blocks).groupBy("turn", "block").cogroup(by_block).applyInArrow(function, schema)
+
+
 def score_corpus(docs: DataFrame, is_training: Column, order: int = ORDER) -> ScoredCorpus:
     """Learn from the rows for which ``is_training`` is true, and score all rows.
 
@@ -90,11 +115,12 @@ def score_corpus(docs: DataFrame, is_training: Column, order: int = ORDER) -> Sc
 
     def learn_and_score() -> DataFrame:
         blocks = _blocks(docs, is_training)
-        by_role = blocks.groupBy("role").agg(F.sum(F.size("doc_ids")), F.sum("n_tokens")).collect()
-        sizes = np.zeros((3, 2), np.int64)
-        for role, *size in by_role:
-            sizes[role] = size
-        shards = _shard_count(int(sizes[:, 1].sum()), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        by_role = blocks.groupBy("role").agg(F.sum(F.size("doc_ids")), F.sum("n_tokens"), F.max("block")).collect()
+        sizes, tasks = np.zeros((3, 2), np.int64), 1
+        for role, *size, last_block in by_role:
+            sizes[role], tasks = size, max(tasks, (last_block >> _PLACE_BITS) + 1)
+        dealer = _Dealer(tasks, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        shards = _shard_count(int(sizes[:, 1].sum()), dealer.partitions)
 
         # One order at a time, so that only one shuffle of n-grams is on disk at once.
         replies = [_exchange(blocks, n, shards) for n in range(1, order + 1)]
@@ -102,10 +128,10 @@ def score_corpus(docs: DataFrame, is_training: Column, order: int = ORDER) -> Sc
         kept = _Size(*sizes[_KEPT].tolist(), kept_types or 0)
         trained = _Size(*(sizes[_KEPT] + sizes[_DELETED]).tolist(), types or 0)
         for n in range(1, order + 1):
-            weights.append(maximise_weights(*_held_out_counts(blocks, replies[:n], kept, weights)))
+            weights.append(maximise_weights(*_held_out_counts(dealer, blocks, replies[:n], kept, weights)))
 
         replies = [table.drop("kept_totals") for table in replies]
-        scores = _apply(lambda block, totals: _score_block(block, totals, trained, weights), blocks, replies, _SCORES)
+        scores = dealer.apply(lambda block, own: _score_block(block, own, trained, weights), blocks, replies, _SCORES)
         return scores.withColumn("train_tokens", F.lit(trained.tokens).cast("long"))
 
     return ScoredCorpus(stage_result(learn_and_score), weights)
@@ -153,14 +179,8 @@ def _exchange(blocks: DataFrame, n: int, shards: int) -> DataFrame:
     return stage_bulk(replies).withColumn("n", F.lit(n))
 
 
-def _apply(function: Callable, blocks: DataFrame, replies: list[DataFrame], schema: str) -> DataFrame:
-    """Call ``function`` with each block and the replies to it."""
-    by_block = reduce(DataFrame.unionByName, replies).groupBy("block")
-    return blocks.groupBy("block").cogroup(by_block).applyInArrow(function, schema)
-
-
 def _held_out_counts(
-    blocks: DataFrame, replies: list[DataFrame], kept: _Size, lower_weights: list[np.ndarray]
+    dealer: _Dealer, blocks: DataFrame, replies: list[DataFrame], kept: _Size, lower_weights: list[np.ndarray]
 ) -> list[np.ndarray]:
     """The tokens of the deleted documents, counted by context bucket and likelihood ratio of the next order."""
 
@@ -174,7 +194,7 @@ def _held_out_counts(
 
     deleted = F.col("role") == _DELETED
     replies = [table.where(deleted).drop("totals") for table in replies]
-    counts = _apply(count_events, blocks.where(deleted), replies, "bucket long, ratio double, count_all long")
+    counts = dealer.apply(count_events, blocks.where(deleted), replies, "bucket long, ratio double, count_all long")
     with releasing_shuffles(blocks.sparkSession):
         return [column.to_numpy() for column in counts.groupBy("bucket", "ratio").sum("count_all").toArrow().columns]
 
