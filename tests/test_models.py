@@ -102,6 +102,15 @@ def test_the_order_in_which_rows_reach_a_task_changes_no_forest(rings):
     assert_same_rows(forwards.score(rings), backwards.score(rings))
 
 
+def test_trees_that_cannot_split_are_the_same_without_their_histograms(rings, monkeypatch):
+    setting = ForestSetting(n_estimators=30, min_samples_split=800, max_samples=0.5)
+    lean = FOREST.fit(rings, setting)
+    monkeypatch.setattr("wirekind.models.forest._ONLY_ROOTS", {})
+    full = FOREST.fit(rings, setting)
+    assert [(model.forest.getMaxBins(), model.forest.totalNumNodes) for model in (lean, full)] == [(2, 30), (256, 30)]
+    assert lean.score(rings).first().probabilities == pytest.approx(full.score(rings).first().probabilities, abs=1e-12)
+
+
 def test_the_longest_fits_of_a_search_start_first(rings):
     leaves, shallow, deep = ForestSetting(20, min_samples_split=5000), ForestSetting(8, 3), ForestSetting(4, None)
     fits, ended = [FoldFit(setting, 0) for setting in (leaves, deep, shallow)], []

@@ -46,6 +46,9 @@ SMALL_FOREST_SPACE = {
 
 _MLLIB_MAX_DEPTH = 30
 
+# A tree that stays one leaf only counts the classes of its sample, for which the smallest histogram will do.
+_ONLY_ROOTS = {"maxDepth": 0, "maxBins": 2, "featureSubsetStrategy": "1", "cacheNodeIds": False}
+
 
 class _LeanForest(RandomForestClassificationModel):
     """PySpark reads ``trees`` of every new model, at some 60 calls into the JVM per tree. Nothing here needs them."""
@@ -236,10 +239,19 @@ class ForestTrainer:
 
     def _grow(self, instances: _Instances, setting: ForestSetting, seed: int) -> ForestModel:
         columns = {"featuresCol": "_vector", "labelCol": "_class", "weightCol": "_weight"}
-        estimator = LeanForestClassifier(**columns, **self.mllib_params(setting), seed=seed)
+        params = self.mllib_params(setting)
+        if not _may_split(params, instances.size):
+            params |= _ONLY_ROOTS
+        estimator = LeanForestClassifier(**columns, **params, seed=seed)
         return ForestModel(instances.classes, self.features, _bare(estimator.fit(instances.rows)))
 
 
+def _may_split(params: Mapping[str, Any], rows: int) -> bool:
+    """Whether a tree's sample could fill two children. Its size is Poisson and tops this bound with odds of 1e-21."""
+    expected = rows * params["subsamplingRate"]
+    return expected + 10 * math.sqrt(expected) + 34 >= 2 * params["minInstancesPerNode"]
+
+
 def _bare(forest: RandomForestClassificationModel) -> RandomForestClassificationModel:
     """The forest with no output but its probabilities, under names that clash with no user's columns."""
     return forest.setFeaturesCol("_vector").setProbabilityCol("_scores").setPredictionCol("").setRawPredictionCol("")
