@@ -277,6 +277,25 @@ def test_large_captures_are_read_in_ranges_with_the_same_result(spark, tmp_path,
     assert min(after_first_section["sections.pcapng"], after_first_section["orders.pcapng"]) >= 4
 
 
+def test_many_tasks_read_on_after_boundaries_that_were_guessed_wrong(spark, tmp_path):
+    payloads = [ethernet(ipv4(17, udp(bytes(n % 90)))) for n in range(1000)]
+    # Made up to mislead: early frames that carry captures themselves, and a stretch without any byte to guess from.
+    nested = wire.pcap([*payloads[:50], *[wire.pcap(payloads[:100])] * 2, *payloads])
+    contents = {
+        "nested.pcap": nested,
+        "nested.pcapng": wire.pcapng([*payloads[:50], wire.pcapng(payloads[:100]), *payloads]),
+        "blank.pcap": wire.pcap([b""] * 9000 + payloads),
+        "damaged.pcap": nested + b"\xff" * 16 + nested[24:],
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    captures = find_captures(spark, str(tmp_path))
+    ranged = read_records(captures, range_bytes=4096).withColumn("task", F.spark_partition_id()).toArrow()
+    assert_same_rows(ranged.drop_columns("task"), read_records(captures))
+    last_frames = ranged.to_pandas().sort_values("frame_number").groupby("source_file").tail(500)
+    assert last_frames.groupby("source_file").task.nunique().min() >= 5
+
+
 def test_several_tasks_frame_the_long_cell_among_the_uplink_captures(spark, data_root):
     captures = read_table(spark, str(data_root / "sf0.1"), "trunk_captures")
     name, _, content = captures.orderBy(F.octet_length("file_bytes").desc()).first()

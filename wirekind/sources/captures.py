@@ -6,9 +6,10 @@ A table of captures has ``source_file`` and either the content, ``file_bytes``,
 
 import io
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -151,8 +152,8 @@ def _proved_ranges(spans: DataFrame) -> DataFrame:
     """Move the ends of spans to frame boundaries, and add the number of frames before each.
 
     The formats have no sync markers, so the boundaries are guessed in parallel and then proved: a range is
-    sound if walking it ends exactly where the next one starts. From a capture's first range that is not
-    sound, one task reads on to the end of the file. A wrong guess thus costs time but never a frame.
+    sound if walking it ends exactly where the next one starts. In a file, one that is not is joined with those after
+    it until it is. In a cell, or at damage, one task reads on to the end. A wrong guess costs time but never a frame.
     """
     surveys = spans.mapInArrow(_survey_ranges, from_arrow_schema(_SURVEYS))
     return surveys.groupBy("source_file").applyInArrow(_chain_ranges, from_arrow_schema(_RANGES))
@@ -184,9 +185,14 @@ def _open_captures(batch: pa.RecordBatch) -> Iterator[tuple[dict, CaptureReader]
     else:
         roots = {uri: open_root(uri) for uri in batch["root_uri"].unique().to_pylist()}
         for piece in batch.to_pylist():
-            files, root = roots[piece["root_uri"]]
-            with closing(files.open_input_file(f"{root}/{piece['source_file']}")) as raw:
-                yield piece, CaptureReader(io.BufferedReader(raw, _READ_BUFFER_BYTES), piece["size_bytes"])
+            with _file_reader(piece, *roots[piece["root_uri"]]) as reader:
+                yield piece, reader
+
+
+@contextmanager
+def _file_reader(piece: dict, files: FileSystem, root: str) -> Iterator[CaptureReader]:
+    with closing(files.open_input_file(f"{root}/{piece['source_file']}")) as raw:
+        yield CaptureReader(io.BufferedReader(raw, _READ_BUFFER_BYTES), piece["size_bytes"])
 
 
 def _survey_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,7 +208,7 @@ def _survey_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _chain_ranges(surveys: pa.Table) -> pa.Table:
     """Carry the frame count and the declared interfaces of one capture from each sound range to the next."""
     ranges, frames, declarations = [], 0, b""
-    for piece in surveys.sort_by("range_no").to_pylist():
+    for piece in _without_wrong_ends(surveys.sort_by("range_no").to_pylist()):
         ranges.append(piece | {"frames_before": frames, "declarations": declarations})
         survey = Survey(piece["frames"], piece["byte_order"], piece["outline"])
         if survey.frames is None or (declarations := CaptureReader.declarations_after(declarations, survey)) is None:
@@ -212,6 +218,27 @@ def _chain_ranges(surveys: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(ranges, _RANGES)
 
 
+def _without_wrong_ends(pieces: list[dict]) -> Iterator[dict]:
+    """Extend each range of a file whose end was guessed wrong over the next 1, 2, 4, ... until it ends at a boundary.
+
+    Frames that carry a capture themselves mislead the guess. Only their stretch is then walked by a single task.
+    """
+    place = 0
+    while place < len(pieces):
+        piece, joined = pieces[place], 0
+        while piece["frames"] is None and piece["root_uri"] and place + (joined := 2 * joined or 1) < len(pieces):
+            piece = _surveyed_up_to(piece, pieces[place + joined]["stop"])
+        yield piece
+        place += 1 + joined
+
+
+def _surveyed_up_to(piece: dict, stop: int | None) -> dict:
+    """The range with ``stop`` for its end if a walk from its start ends there, and otherwise as it is."""
+    with _file_reader(piece, *open_root(piece["root_uri"])) as reader:
+        survey = stop and reader.survey(piece["start"], stop)
+    return piece | survey._asdict() | {"stop": stop} if survey else piece
+
+
 def _piece_rows(piece: dict, reader: CaptureReader) -> Iterator[tuple]:
     name, stop, damage = piece["source_file"], piece.get("stop"), None
     try:
