@@ -40,18 +40,25 @@ def brute_force(vectors: list, compression: Compression) -> tuple[list[bytes], l
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.integers(0, 999), st.integers(1, 70), st.integers(0, 5), st.sampled_from([1, 3, 1000, 2**26]))
+@given(st.integers(0, 999), st.integers(1, 70), st.integers(0, 12), st.sampled_from([1, 3, 1000, 3000, 2**26]))
 def test_the_search_equals_a_full_one_also_on_ties(seed, size, width, spread):
     generator = np.random.default_rng(seed)
     entries, points = (generator.integers(-spread, spread + 1, (count, width)) for count in (size, seed % 60))
     assert np.array_equal(Codebook(entries).nearest(points), full_search(points, entries))
 
 
-def test_an_entry_exactly_twice_as_far_can_still_win_the_tie():
-    indexes, distances = Codebook(np.array([[0], [10]])).nearest(np.array([[5]]))
+@pytest.mark.parametrize("entries", [[[0], [10]], [[10], [0]]])
+def test_an_entry_exactly_twice_as_far_can_still_win_the_tie(entries):
+    indexes, distances = Codebook(np.array(entries)).nearest(np.array([[5]]))
     assert (indexes.tolist(), distances.tolist()) == ([0], [25])
 
 
+@pytest.mark.parametrize("middle", [2044, 2047, 2052, 5000])
+def test_close_entries_are_told_apart_on_both_sides_of_the_limit_of_floats(middle):
+    entries, points = (middle + np.random.default_rng(count).integers(-3, 4, (count, 4)) for count in (64, 500))
+    assert np.array_equal(Codebook(entries).nearest(points), full_search(points, entries))
+
+
 @pytest.mark.parametrize(("width", "share"), [(2, 0.25), (16, 1)])
 def test_no_entry_is_measured_twice_and_few_are_in_few_dimensions(width, share):
     entries, points = (np.random.default_rng(count).integers(0, 1000, (count, width)) for count in (256, 5000))

@@ -11,6 +11,24 @@ import numpy as np
 # Places of a list that a point looks at in one step, and points that walk in step. Neither affects the result.
 _STRIDE, _POINTS_IN_STEP = 16, 2048
 
+# The first guess looks at this many axes. A good one saves jumps, and no guess affects the result.
+_GUESS_AXES = 10
+
+
+class _FirstGuess:
+    """The widest axes cut the space into orthants around the entries' mean. Each knows the entry nearest its middle."""
+
+    def __init__(self, entries: np.ndarray):
+        offsets = entries - entries.mean(axis=0)
+        widths = np.abs(offsets).mean(axis=0)
+        self._axes = np.argsort(-widths, kind="stable")[:_GUESS_AXES]
+        self._centre, self._bits = entries.mean(axis=0)[self._axes], 1 << np.arange(len(self._axes))
+        middles = np.where(np.arange(1 << len(self._axes))[:, None] & self._bits, 1, -1) * widths[self._axes]
+        self._entries = (_squared_lengths(offsets) - 2 * middles @ offsets[:, self._axes].T).argmin(axis=1)
+
+    def __call__(self, points: np.ndarray) -> np.ndarray:
+        return self._entries[(points[:, self._axes] > self._centre) @ self._bits]
+
 
 class Codebook:
     """Integer entries with their neighbour lists. All distances are squared, so twice as far is four times as much."""
@@ -18,53 +36,57 @@ class Codebook:
     def __init__(self, entries: np.ndarray):
         self.entries = entries
         self.distances_measured = 0
-        squares = (entries * entries).sum(axis=1)
-        apart = squares[:, None] + squares - 2 * entries @ entries.T
+        self._squares = _squared_lengths(entries)
+        apart = self._squares[:, None] + self._squares - 2 * entries @ entries.T
         neighbours = np.argsort(apart, axis=1, kind="stable")
         # Each list is filled up to whole strides, with at least one place that is too far for any point.
         filling = ((0, 0), (0, _STRIDE - len(entries) % _STRIDE))
         apart = np.pad(np.take_along_axis(apart, neighbours, 1), filling, constant_values=np.iinfo(np.int64).max)
         self._apart = apart.reshape(len(entries), -1, _STRIDE)
         self._neighbours = np.pad(neighbours, filling, mode="edge").reshape(self._apart.shape)
-        self._by_sum = np.argsort(entries.sum(axis=1), kind="stable")
+        self._first_guess = _FirstGuess(entries)
 
     def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index of each point's nearest entry, the lowest of equally near ones, and its squared distance."""
-        # Half as many bytes are moved if no distance can outgrow 32 bits.
-        spread = int(np.abs(points).max(initial=0) + np.abs(self.entries).max(initial=0))
-        exact_type = np.int32 if spread**2 * points.shape[1] < 2**31 else np.int64
-        entries, points = self.entries.astype(exact_type), points.astype(exact_type)
-        found = [self._walk(part, entries) for part in np.array_split(points, len(points) // _POINTS_IN_STEP + 1)]
+        squares = _squared_lengths(points)
+        # No partial sum of an inner product exceeds the product of the lengths, and floats count exactly up to 2**24.
+        is_short = int(squares.max(initial=0)) * int(self._squares.max()) < 2**48
+        entries, points = (values.astype(np.float32 if is_short else np.int64) for values in (self.entries, points))
+        parts = (np.array_split(values, len(points) // _POINTS_IN_STEP + 1) for values in (points, squares))
+        found = [self._walk(*part, entries) for part in zip(*parts, strict=True)]
         indexes, distances = map(np.concatenate, zip(*found, strict=True))
         return indexes, distances
 
-    def _walk(self, points: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        walking, size = np.arange(len(points)), len(entries)
-        # The first guess is an entry whose components have about the same sum.
-        best = self._by_sum[np.searchsorted(entries.sum(axis=1)[self._by_sum][:-1], points.sum(axis=1))]
-        distance, stride = self._measure(points, entries[best]), np.zeros_like(walking)
+    def _walk(self, points: np.ndarray, squares: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def measure(point: np.ndarray, entry: np.ndarray) -> np.ndarray:
+            """Each distance less the point's squared length, which is the same for all entries."""
+            self.distances_measured += len(point)
+            products = np.einsum("ij,ij->i", points.take(point, axis=0), entries.take(entry, axis=0))
+            return self._squares.take(entry) - 2 * products.astype(np.int64)
+
+        walking, size, best = np.arange(len(points)), len(entries), self._first_guess(points)
+        excess, stride = measure(walking, best), np.zeros_like(walking)
         visited = np.zeros(len(points) * size, bool)
         visited[walking * size + best] = True
         while len(walking):
             place = best[walking], stride[walking]
-            in_reach = self._apart[place] <= 4 * distance[walking, None]
-            marks = (walking[:, None] * size + self._neighbours[place])[in_reach]
-            marks = marks[~visited[marks]]
+            in_reach = self._apart[place] <= 4 * (squares[walking] + excess[walking])[:, None]
+            marks = walking[:, None] * size + self._neighbours[place]
+            marks = marks[in_reach & ~visited.take(marks)]
             visited[marks] = True
             point = marks // size
             entry = marks - point * size
-            measured = self._measure(points.take(point, axis=0), entries.take(entry, axis=0))
+            measured = measure(point, entry)
 
-            better = np.flatnonzero(measured - (entry < best[point]) < distance[point])
+            near = np.flatnonzero(measured <= excess.take(point))
+            better = near[(measured[near] < excess[point[near]]) | (entry[near] < best[point[near]])]
             better = better[np.lexsort((entry[better], measured[better], point[better]))]
             jumping, first = np.unique(point[better], return_index=True)
             stride[walking] += 1
-            best[jumping], distance[jumping], stride[jumping] = entry[better[first]], measured[better[first]], 0
+            best[jumping], excess[jumping], stride[jumping] = entry[better[first]], measured[better[first]], 0
             walking = walking[in_reach[:, -1] | (stride[walking] == 0)]
-        return best, distance
+        return best, squares + excess
+
 
-    def _measure(self, points: np.ndarray, entries: np.ndarray) -> np.ndarray:
-        """The distance of each point from its entry. ``entries`` is overwritten."""
-        self.distances_measured += len(points)
-        differences = np.subtract(points, entries, out=entries)
-        return np.einsum("ij,ij->i", differences, differences).astype(np.int64)
+def _squared_lengths(points: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", points, points)
