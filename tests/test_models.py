@@ -175,6 +175,19 @@ def test_newton_steps_over_many_tasks_reach_the_minimum_that_gradient_descent_fi
     np.testing.assert_allclose(objective(weights), objective(descended), rtol=2 * hinge.TOLERANCE)
 
 
+def test_a_scan_multiplies_only_the_rows_that_crossed_the_margin():
+    generator = np.random.default_rng(3)
+    features, labels = generator.normal(size=(3000, 3)), generator.integers(0, 2, 3000)
+    problem, signs = hinge.Problem(np.asarray, 3, np.array([0.5, 2.0]), [1.0]), 2.0 * labels - 1
+    rows, gram, scanned = np.column_stack([features, signs]), 0, None
+    for trial in np.array([[0, 0, 0], [2, -1, 1], [2.1, -1, 1], [-3, 1, 0]]):
+        ((_, change),) = hinge._gram_changes(problem, [(0, 1, trial, scanned)], features, labels)
+        gram, scanned = gram + change, trial
+        weights = problem.class_weights[labels] * (signs * (features @ trial) < 1)
+        np.testing.assert_allclose(gram, rows.T * weights @ rows, rtol=0, atol=1e-9)
+    assert not list(hinge._gram_changes(problem, [(0, 1, scanned, scanned)], features, labels))
+
+
 def test_newton_steps_converge_at_a_very_high_cost(rings):
     model = replace(SVM, probabilities=False).fit(rings, SvmSetting(c=10_000.0, gamma=1.0))
     assert model.converged
