@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import table
 from wirekind.errors import InputError, ModelNotFoundError
-from wirekind.models import hinge
+from wirekind.models import hinge, svm
 from wirekind.models.base import FoldFit
 from wirekind.models.comparison import compare_versions
 from wirekind.models.evaluator import F1Evaluator, f1_score
@@ -204,6 +204,23 @@ def test_many_costs_share_their_scans(rings, monkeypatch):
     assert len(scans) <= 4 * len(SVM.c_values)
 
 
+def test_the_costs_of_a_kernel_map_their_held_out_rows_once(spark, rings):
+    folded = rings.selectExpr("*", "int(frame_number DIV 6 % 3) AS fold")
+    instances, mapped = svm._Instances(SVM, folded, "fold"), spark.sparkContext.accumulator(0)
+
+    class CountingMap(KernelMap):
+        def __call__(self, features):
+            mapped.add(len(features))
+            return super().__call__(features)
+
+    fits = [FoldFit(SvmSetting(cost, 0.01), 0) for cost in (0.01, 100.0)]
+    models = [replace(model, kernel_map=CountingMap(**vars(model.kernel_map))) for model in instances.fit(fits, 0)]
+    results = instances.held_out_results(dict(zip(fits, models, strict=True)))
+    assert mapped.value == 300
+    for model, result in zip(models, results, strict=True):
+        assert result.confusion == Counter(rows_of(model.score(folded.where("fold = 0")), "label", "predicted"))
+
+
 def test_a_fit_that_its_limit_stops_says_so(rings):
     search = tune(replace(SVM, c_values=(1e-9, 100.0), gamma_values=(1.0,), max_scans=3, probabilities=False), rings)
     assert ([trial.converged for trial in search.trials], search.model.converged) == ([True, False], False)
