@@ -13,8 +13,9 @@ from wirekind.cli import main
 from wirekind.errors import InputError
 from wirekind.jobs.archive import load_packet_archive
 from wirekind.jobs.flow_labeling import label_flow_folder
-from wirekind.sources import lines
+from wirekind.sources import lines, trees
 from wirekind.sources.lines import read_lines
+from wirekind.sources.tables import small_table
 
 CODECS = {"": bytes, ".gz": gzip.compress, ".bz2": bz2.compress}
 LONG_TEXT = b"".join(b"%d,%x\n" % (n, random.Random(n).getrandbits(128)) for n in range(1, 12_001))
@@ -76,3 +77,30 @@ def test_a_labelled_tree_keeps_the_compression_of_each_file(spark, tmp_path):
     for ending, decompress in zip(CODECS, (bytes, gzip.decompress, bz2.decompress), strict=True):
         written = decompress((tmp_path / f"out/a.csv{ending}").read_bytes()).decode()
         assert written == f"src_mac,klasa_urzadzen\n{CAMERA.upper()},camera\n"
+
+
+def test_parts_that_span_batches_are_written_whole_and_without_a_folder_each(spark, tmp_path, monkeypatch):
+    stage, folders = trees.stage, []
+    monkeypatch.setattr(trees, "LINES_PER_PART", 11_000)
+    monkeypatch.setattr(trees, "stage", lambda rows: folders.extend(tmp_path.glob("_draft-*/*/")) or stage(rows))
+    texts = [*LONG_TEXT.decode().splitlines(), None, "küche"]
+    rows = [(f"a.csv{ending}", number, text) for ending in CODECS for number, text in enumerate(texts)]
+    trees.write_tree(small_table(spark, rows, "relative_path string, line_no bigint, line_text string"), str(tmp_path))
+    assert not folders and len(list(tmp_path.iterdir())) == 3
+    for ending, decode in zip(CODECS, (bytes, gzip.decompress, bz2.decompress), strict=True):
+        assert decode((tmp_path / f"a.csv{ending}").read_bytes()) == LONG_TEXT + "\nküche\n".encode()
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path, monkeypatch):
+    session, cores, stage, tasks = spark.newSession(), spark.sparkContext.defaultParallelism, lines._stage_pieces, []
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    for number in range(10 * cores):
+        (tmp_path / f"{number}.csv").write_text(f"{number}\n")
+
+    def count_tasks(*given):
+        tasks.append(given[-1].rdd.getNumPartitions())
+        return stage(*given)
+
+    monkeypatch.setattr(lines, "_stage_pieces", count_tasks)
+    assert rows_of(read_lines(session, str(tmp_path))) == sorted((f"{n}.csv", 1, str(n)) for n in range(10 * cores))
+    assert tasks[0] <= 2 * cores
