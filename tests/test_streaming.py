@@ -162,6 +162,23 @@ def test_prediction_windows_do_not_depend_on_arrival_order(store, deliver, tiny_
     assert_same_rows(store.read(live_tables.PREDICTION_WINDOWS), run_sql("stream_prediction_windows", tiny_tables))
 
 
+def test_many_short_runs_keep_their_state_on_disk_and_need_no_python_call_each(spark, store, deliver):
+    output = {"model_name": "m", "frame_time_epoch": 7200, "predicted": "a", "classes": ["a"]}
+    rows = [output | {"run_id": n // 2, "sample_idx": n % 2, "probabilities": [0.25 + n % 2 / 2]} for n in range(400)]
+    provider, started = "spark.sql.streaming.stateStore.providerClass", []
+    before = spark.conf.get(provider)
+
+    def start(outputs):
+        started.append(live_tables.start_prediction_windows(outputs, store))
+        return started[-1]
+
+    deliver(start, "model_outputs", rows[:300] * 2, rows[100:])
+    assert rows_of(store.read(live_tables.PREDICTION_WINDOWS), "packets", "avg_confidence") == [(400, 0.5)]
+    operators = {operator.operatorName: operator for operator in started[-1].lastProgress.stateOperators}
+    assert set(operators) == {"dedupe", "stateStoreSave"} and "rocksdbSstFileSize" in operators["dedupe"].customMetrics
+    assert spark.conf.get(provider) == before
+
+
 def test_the_state_has_a_row_per_block_and_knows_a_repeat_many_batches_later(spark, store, deliver):
     rows = [frame(number) for number in [-(2**63), -1, *range(300), 2**15 - 1, 2**15, 2**63 - 1]]
     start = partial(live_tables.start_labelling, mapping=mapping(spark), store=store)

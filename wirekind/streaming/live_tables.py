@@ -16,7 +16,8 @@ from wirekind.schema import FRAME_KEY, OUTPUT_KEY
 from wirekind.scratch import stage
 from wirekind.sources.store import Commit, Table, TableStore
 from wirekind.streaming.repeats import first_deliveries
-from wirekind.streaming.runner import start_stream
+from wirekind.streaming.runner import start_stream, state_on_disk
+from wirekind.streaming.state import without_close_copies
 
 LABELLED_PACKETS = Table("labelled_packets")
 DEVICES = Table("devices", key=("mac",))
@@ -56,8 +57,13 @@ def start_device_tracking(
 def start_prediction_windows(outputs: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
     """Keep in ``PREDICTION_WINDOWS`` the packets, mean confidence and unsure ones per model, UTC hour and class.
 
-    Outputs without a time are left out.
+    Outputs without a time are left out. Scoring runs are many and mostly short, and the bitmaps of ``first_deliveries``
+    would cost a Python call for each. Spark drops the repeats itself instead, and keeps their keys in RocksDB.
     """
+
+    def write(batch: DataFrame, commit: Commit) -> None:
+        commit.append(PREDICTION_WINDOWS, batch)
+
     timed = with_confidence(outputs.where("frame_time_epoch IS NOT NULL"))
     hour = slice_start("frame_time_epoch", 3600).alias("hour_start")
     totals = exprs(
@@ -66,8 +72,9 @@ def start_prediction_windows(outputs: DataFrame, store: TableStore, interval: st
         f"count_if(confidence < {UNSURE_BELOW!r}D) AS unsure_packets",
     )
     windows = (
-        first_deliveries(timed.select(*OUTPUT_KEY, "model_name", hour, "predicted", "confidence"), OUTPUT_KEY)
+        without_close_copies(timed.select(*OUTPUT_KEY, "model_name", hour, "predicted", "confidence"))
+        .dropDuplicates(list(OUTPUT_KEY))
         .groupBy("model_name", *exprs("timestamp_seconds(hour_start) AS window_start", "predicted AS device_name"))
         .agg(*totals)
     )
-    return start_stream(windows, store, lambda batch, to: to.append(PREDICTION_WINDOWS, batch), interval, "update")
+    return start_stream(windows, store, write, interval, "update", state_on_disk(outputs.sparkSession))
