@@ -1,5 +1,6 @@
 """Classifiers on small synthetic problems whose answers are known."""
 
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 
@@ -149,6 +150,17 @@ def test_fourier_features_approximate_the_radial_kernel():
     np.testing.assert_allclose(mapped @ mapped.T, np.exp(-0.3 * distances), atol=0.03)
 
 
+def test_the_kernel_map_needs_little_memory_besides_its_result():
+    points = np.random.default_rng(1).normal(size=(10_001, 3))
+    kernel_map = KernelMap.draw(Scaler(PLANE, [0.0] * 3, [1.0] * 3), gamma=0.3, components=256, seed=0)
+    tracemalloc.start()
+    mapped, (_, peak) = kernel_map(points), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1.2 * mapped.nbytes
+    waves = np.cos(points @ kernel_map.frequencies + kernel_map.phases) * np.sqrt(2 / 256)
+    np.testing.assert_allclose(mapped, np.column_stack([waves, np.ones(len(points))]), rtol=0, atol=1e-6)
+
+
 def test_newton_steps_over_many_tasks_reach_the_minimum_that_gradient_descent_finds(spark, monkeypatch):
     generator = np.random.default_rng(2)
     labels, folds = generator.integers(0, 3, 400), np.arange(400) % 4
