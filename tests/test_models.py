@@ -7,6 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import table
@@ -103,6 +104,13 @@ def test_the_order_in_which_rows_reach_a_task_changes_no_forest(rings):
     assert_same_rows(forwards.score(rings), backwards.score(rings))
 
 
+def test_a_fit_computes_its_input_once(spark, rings):
+    computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda x: computed.add(1) or x, "double")
+    FOREST.fit(rings.withColumn("x", counted("x")), ForestSetting(4, 3))
+    assert computed.value == 900
+
+
 def test_trees_that_cannot_split_are_the_same_without_their_histograms(rings, monkeypatch):
     setting = ForestSetting(n_estimators=30, min_samples_split=800, max_samples=0.5)
     lean = FOREST.fit(rings, setting)
