@@ -13,6 +13,7 @@ from wirekind.errors import InputError
 from wirekind.models import block_forest
 from wirekind.models.block_forest import Binning
 from wirekind.models.forest import ForestSetting, ForestTrainer
+from wirekind.models.pipelines import forest_validator
 from wirekind.models.storage import Signature, load_model, save_model
 from wirekind.models.tree_nodes import ROOT, Sample, SplitRules
 from wirekind.scratch import stage
@@ -122,3 +123,13 @@ def test_unusable_features_and_settings_are_refused(points):
         FOREST.fit(points.selectExpr("* EXCEPT (x)", "if(frame_number = 5, NULL, x) AS x"), FEW_TREES)
     with pytest.raises(ValueError, match="No forest"):
         FOREST.fit(points, replace(FEW_TREES, max_samples=1.5))
+
+
+def test_sparks_cross_validator_grows_large_forests_on_blocks(points, tmp_path, no_mllib_fits):
+    settings = [replace(FEW_TREES, max_depth=1), FEW_TREES]
+    validator = forest_validator(["absent", "camera", "hub", "plug"], settings, replace(FOREST, folds=2))
+    validated = validator.fit(points.selectExpr("*", "int(frame_number % 2) AS fold"))
+    assert validated.avgMetrics[0] < 0.8 and validated.avgMetrics[1] > 0.9
+    validated.bestModel.save(str(tmp_path / "best"))
+    loaded = PipelineModel.load(str(tmp_path / "best"))
+    assert loaded.transform(points).where("predicted = label").count() > 0.92 * SIZE
