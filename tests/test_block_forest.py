@@ -1,5 +1,6 @@
 """Forests on blocks of binned rows. The points are made up for the tests."""
 
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from tests.support.compare import rows_of
 from wirekind.errors import InputError
 from wirekind.models import block_forest
+from wirekind.models.base import FoldFit, FoldResult
 from wirekind.models.block_forest import Binning
 from wirekind.models.forest import ForestSetting, ForestTrainer
 from wirekind.models.pipelines import forest_validator
@@ -133,3 +135,14 @@ def test_sparks_cross_validator_grows_large_forests_on_blocks(points, tmp_path,
     validated.bestModel.save(str(tmp_path / "best"))
     loaded = PipelineModel.load(str(tmp_path / "best"))
     assert loaded.transform(points).where("predicted = label").count() > 0.92 * SIZE
+
+
+def test_a_search_bins_each_fold_once_and_scores_as_single_fits_do(points, monkeypatch, no_mllib_fits):
+    folded, built, results = points.selectExpr("*", "int(frame_number % 2) AS fold"), [], []
+    fits = [FoldFit(ForestSetting(3, depth), fold) for depth in (2, 8) for fold in range(2)]
+    blocks_of = block_forest.Blocks.of
+    monkeypatch.setattr(block_forest.Blocks, "of", lambda *given: built.append(given[1]) or blocks_of(*given))
+    FOREST.fit_folds(folded, fits, 1, results.extend)
+    assert built == [SIZE // 2] * 2 and len(results) == 4
+    alone = FOREST.fit(folded.where("fold != 1"), fits[-1].setting, 1).score(folded.where("fold = 1"))
+    assert FoldResult(fits[-1], Counter(rows_of(alone, "label", "predicted"))) in results
