@@ -17,7 +17,7 @@ from wirekind.models.block_forest import Binning
 from wirekind.models.forest import ForestSetting, ForestTrainer
 from wirekind.models.pipelines import forest_validator
 from wirekind.models.storage import Signature, load_model, save_model
-from wirekind.models.tree_nodes import ROOT, Sample, SplitRules
+from wirekind.models.tree_nodes import ROOT, Sample, SplitRules, long_runs
 from wirekind.scratch import stage
 from wirekind.sources.tables import small_table
 
@@ -146,3 +146,13 @@ def test_a_search_bins_each_fold_once_and_scores_as_single_fits_do(points, monke
     assert built == [SIZE // 2] * 2 and len(results) == 4
     alone = FOREST.fit(folded.where("fold != 1"), fits[-1].setting, 1).score(folded.where("fold = 1"))
     assert FoldResult(fits[-1], Counter(rows_of(alone, "label", "predicted"))) in results
+
+
+def test_counting_by_runs_equals_counting_by_rows():
+    codes = np.random.default_rng(2).integers(0, 8, (2, 30_000))
+    codes[0].sort()
+    rules, runs = SplitRules([4, 4], np.ones(2), 5, 2, 1, 1.0, "gini", 0), long_runs(codes)
+    drawn = rules.sample(0, 0, 30_000)
+    assert list(runs) == [0]
+    for sample in (drawn, drawn.where(np.isin(codes[0, drawn.rows], [1, 2, 5]))):
+        np.testing.assert_equal(rules.histogram(codes, sample, [1, 0], runs), rules.histogram(codes, sample, [1, 0]))
