@@ -14,7 +14,7 @@ from wirekind.errors import InputError
 from wirekind.models import block_forest
 from wirekind.models.base import FoldFit, FoldResult
 from wirekind.models.block_forest import Binning
-from wirekind.models.forest import ForestSetting, ForestTrainer
+from wirekind.models.forest import ForestModel, ForestSetting, ForestTrainer
 from wirekind.models.pipelines import forest_validator
 from wirekind.models.storage import Signature, load_model, save_model
 from wirekind.models.tree_nodes import ROOT, Sample, SplitRules, long_runs
@@ -58,7 +58,7 @@ def test_a_large_deep_forest_grows_without_mllibs_passes(points, no_mllib_fits):
 def test_trees_over_several_blocks_equal_those_from_the_same_draws_in_one_place(points, setting):
     sizes = dict(rows_of(points.groupBy("label").count()))
     blocks = replace(FOREST, block_rows=9000)._blocks(points, sizes, 1)
-    rules, copies = blocks.rules(FOREST.mllib_params(setting), 1), blocks.copies.collectAsMap()
+    rules, copies = blocks.binning.rules(FOREST.mllib_params(setting), 1), blocks.copies.collectAsMap()
     parts = [copies[block * blocks.lanes].codes() for block in range(3)]
     codes, starts, expected = np.hstack(parts), np.cumsum([0, *(part.shape[1] for part in parts)]), []
     assert np.bincount(codes[0] % 3).tolist() == list(sizes.values())
@@ -156,3 +156,13 @@ def test_counting_by_runs_equals_counting_by_rows():
     assert list(runs) == [0]
     for sample in (drawn, drawn.where(np.isin(codes[0, drawn.rows], [1, 2, 5]))):
         np.testing.assert_equal(rules.histogram(codes, sample, [1, 0], runs), rules.histogram(codes, sample, [1, 0]))
+
+
+def test_a_loaded_forest_keeps_its_counts_and_is_not_rebuilt_for_each_task(spark, points, tmp_path):
+    model = FOREST.fit(points, FEW_TREES)
+    save_model(spark, model, Signature.of(points, model.classes, PLANE), str(tmp_path))
+    loaded = load_model(spark, str(tmp_path))
+    for tree, fitted in zip(loaded.binned.trees.value, model.binned.trees.value, strict=True):
+        np.testing.assert_equal([tree.counts, tree.feature], [fitted.counts, fitted.feature])
+    by_mllib, scored = ForestModel(model.classes, PLANE, loaded.forest), ("frame_number", "probabilities")
+    assert rows_of(loaded.score(points), *scored) == rows_of(by_mllib.score(points), *scored)
